@@ -23,9 +23,13 @@ TRUE_WORDS = ("1", "true", "yes")
 TRUE_WORDS_AND_INITIALS = ("1", "true", "t", "yes", "y")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(_quoted(name))
 
 
 def any_of(texts: Iterable[str]) -> str:
@@ -43,9 +47,10 @@ def trim_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def null_if_missing(text: Column) -> Column:
-    """Turn the exact missing-value tokens into null and leave all else untouched."""
-    return F.when(~is_one_of(text, MISSING_TOKENS), text)
+def null_if_missing(column: str) -> Column:
+    """The named column as text, with the exact missing-value tokens turned into null."""
+    text, tokens = f"string({_quoted(column)})", ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"IF({text} IN ({tokens}), NULL, {text})")
 
 
 def is_true(flag: Column | str, spellings: Iterable[str] = TRUE_WORDS) -> Column:

@@ -19,8 +19,7 @@ from cytobin.scaling.arrays import flat_values, task_count, to_lists, to_matrix
 from cytobin.scaling.keys import number_rows
 from cytobin.scaling.lineage import Measured, materialize, measure
 
-MIN_BLOCKS = 8
-MAX_BLOCK_CELLS = 4096
+MIN_BLOCK_CELLS, MAX_BLOCK_CELLS = 128, 4096
 
 # A cell with more edges than this is a hub, as arises from thousands of equal vectors. Its edges to
 # other blocks are held only by those blocks, which keeps the hub's own block bounded.
@@ -161,7 +160,7 @@ def build_block_graph(space: CellSpace, pairs: DataFrame, max_degree: int = MAX_
 
 def link_nodes(cells: Measured, links: DataFrame, max_degree: int = MAX_DEGREE) -> BlockGraph:
     """Build the graph of numbered cells and the links between nodes `a` and `b` with `weights`."""
-    blocks = max(MIN_BLOCKS, math.ceil(cells.rows / MAX_BLOCK_CELLS))
+    blocks = max(2, min(8, math.ceil(cells.rows / MIN_BLOCK_CELLS)), math.ceil(cells.rows / MAX_BLOCK_CELLS))
     block_size = max(1, math.ceil(cells.rows / blocks))
     pairs = measure(links.where("array_max(weights) > 0"), weight="float(coalesce(sum(weights[0]), 0))")
     ends = pairs.table.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "weights")

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytobin.graph.space import CellSpace, row_chunks, squared_distances
-from cytobin.scaling.arrays import task_count, to_matrix
+from cytobin.graph.space import CellSpace, squared_distances
+from cytobin.scaling.arrays import row_chunks, task_count, to_matrix
 from cytobin.scaling.keys import uniform_draw
 from cytobin.scaling.lineage import Measured, materialize, measure
 

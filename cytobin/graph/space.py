@@ -10,18 +10,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.scaling.arrays import share, shared, sum_over_partitions, to_matrix
+from cytobin.scaling.arrays import row_chunks, share, shared, sum_over_partitions, to_matrix
 from cytobin.scaling.lineage import Measured, measure
 
 MAX_ZONES = 65_536
 _CELLS_PER_ZONE = 2048
-_MAX_MATRIX_ENTRIES = 2**21
-
-
-def row_chunks(rows: int, width: int) -> Iterator[slice]:
-    """Cut `rows` rows into slices whose matrices of the given width stay small."""
-    step = max(1, _MAX_MATRIX_ENTRIES // max(1, width))
-    return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ def check_sample_sheet(sheet: DataFrame) -> DataFrame:
     require_columns(sheet, "the sample sheet", "sample_id", "condition")
 
     def cleaned(column: str) -> Column:
-        return trim_space(F.coalesce(null_if_missing(F.col(column).cast("string")), F.lit("")))
+        return trim_space(F.coalesce(null_if_missing(column), F.lit("")))
 
     status = (
         F.when(F.expr("sample_id = ''"), "empty_id")
@@ -47,11 +47,10 @@ def check_sample_sheet(sheet: DataFrame) -> DataFrame:
     )
 
 
-def judge_annotations(export: DataFrame) -> DataFrame:
-    """Per exported row: `cell_id`, `match_id`, its cleaned `labels`, and a `reason` if it's rejected.
+def standardize_annotations(export: DataFrame) -> DataFrame:
+    """Per exported row: `cell_id`, the canonical `match_id`, and the struct of its cleaned `labels`.
 
-    Missing-value tokens become null, and an alias stands in only for an absent standard column. All
-    rows of a cell that has several are rejected, because nothing says which is right.
+    Missing-value tokens become null, and an alias stands in only for an absent standard column.
     """
     require_columns(export, "the annotation table", "cell_id")
     origins = {
@@ -60,31 +59,35 @@ def judge_annotations(export: DataFrame) -> DataFrame:
     }
     taken = {*origins.values(), *_DERIVED_COLUMNS}
     origins |= {column: column for column in export.columns if column not in taken}
-
-    def value(origin: str | None) -> Column:
-        return F.expr("string(NULL)") if origin is None else null_if_missing(named(origin).cast("string"))
-
-    labels = {column: value(origin) for column, origin in origins.items()}
+    absent = F.expr("string(NULL)")
+    labels = {column: null_if_missing(origin) if origin else absent for column, origin in origins.items()}
     labels["condition"] = F.upper(labels["condition"])
-    rows = export.select(
+    return export.select(
         "cell_id",
-        canonical_cell_id(value("cell_id")).alias("match_id"),
+        canonical_cell_id(null_if_missing("cell_id")).alias("match_id"),
         F.struct(*(label.alias(column) for column, label in labels.items())).alias("labels"),
     )
-    return flag_repeats(rows, "match_id").selectExpr(
-        "cell_id",
-        "match_id",
-        "labels",
-        "CASE WHEN match_id IS NULL THEN 'missing_cell_id' WHEN repeated THEN 'repeated_cell' END AS reason",
+
+
+def rejected_annotations(rows: DataFrame) -> DataFrame:
+    """The standardized rows without an id or with one that another row has too, with the `reason`."""
+    return (
+        flag_repeats(rows, "match_id")
+        .where("match_id IS NULL OR repeated")
+        .selectExpr("cell_id", "match_id", "labels", "IF(repeated, 'repeated_cell', 'missing_cell_id') AS reason")
     )
 
 
-def accepted_annotations(judged: DataFrame, strict: bool = False) -> DataFrame:
-    """One row of labels per `match_id`; in `strict` mode a rejected row is an error."""
+def accepted_annotations(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """One row of labels per `match_id`; in `strict` mode a rejected row is an error.
+
+    A cell with several rows gets none of them, because nothing says which is right.
+    """
     if strict:
-        rejected = judged.where("reason IS NOT NULL").selectExpr("coalesce(match_id, cell_id) AS id", "reason")
+        rejected = rejected_annotations(rows).selectExpr("coalesce(match_id, cell_id) AS id", "reason")
         refuse_any(rejected.distinct(), "rejected annotation rows")
-    return judged.where("reason IS NULL").select("match_id", "labels.*")
+    per_cell = rows.groupBy("match_id").agg(F.expr("count(match_id) AS rows"), F.expr("first(labels) AS labels"))
+    return per_cell.where("rows = 1").select("match_id", "labels.*")
 
 
 def is_excluded(annotated: DataFrame, spellings: tuple[str, ...] = TRUE_WORDS) -> Column:
@@ -101,13 +104,15 @@ class Annotator:
     sample_pattern: str = SAMPLE_IN_CELL_ID
 
     def annotate(self, cells: DataFrame) -> DataFrame:
-        """Add `match_id`, `matched` and all annotation columns, replacing any of the same name.
+        """Add `match_id`, `matched` and all annotation columns, replacing text columns of the same name.
 
         No cell is dropped and no label is null. The annotation's sample beats the one in the id.
         The condition comes from the sheet for that sample, else from the annotation, else from the
         sheet for the sample in the id.
         """
-        extras = [column for column in self.annotations.columns if column not in ("match_id", *LABEL_COLUMNS)]
+        # An export may repeat coordinates or numbers as text; the cells' own typed columns win.
+        reserved = {"match_id", *LABEL_COLUMNS, *(name.lower() for name, kind in cells.dtypes if kind != "string")}
+        extras = [column for column in self.annotations.columns if column.lower() not in reserved - {EXCLUSION_FLAG}]
         replaced = {*_DERIVED_COLUMNS, *LABEL_COLUMNS, *extras}
         carried = [column for column in cells.columns if column not in replaced]
         found = self.annotations.select("match_id", F.struct("*").alias("_found"))

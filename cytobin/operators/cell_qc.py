@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cytobin.config import QcBounds
 from cytobin.functions.calls import context_matches, is_valid_call
 from cytobin.functions.cell_ids import canonical_cell_id, infer_sample_id
-from cytobin.scaling.lineage import Measured, measure
+from cytobin.operators.counts import count_bins
+from cytobin.scaling.keys import with_derived
+from cytobin.scaling.lineage import measure
 
 TOTAL = "TOTAL"
 
@@ -47,17 +49,15 @@ def judge_cells(calls: DataFrame, bounds: QcBounds = QcBounds()) -> DataFrame:
     return qc_verdicts(positions.groupBy("cell_id").agg(F.expr("count(pos) AS sites"), *sums), bounds)
 
 
-def sequenced_cells(calls: DataFrame) -> Measured:
-    """Each distinct `cell_id` with its inferred `sample_id`, so that ids are parsed once per cell."""
-    cells = calls.select("cell_id").distinct()
-    return measure(cells.withColumn("sample_id", infer_sample_id(canonical_cell_id("cell_id"))))
+def _with_sample(table: DataFrame, calls: DataFrame) -> DataFrame:
+    cells = measure(calls.select("cell_id").distinct())
+    return with_derived(table, cells, "cell_id", "sample_id", infer_sample_id(canonical_cell_id("cell_id")))
 
 
 def estimate_distinct_sites(calls: DataFrame) -> DataFrame:
     """Estimate the distinct CG positions and cells per sample, and from merged sketches in total."""
     sketches = (
-        calls.where(_is_qc_call())
-        .join(sequenced_cells(calls).lookup(), "cell_id")
+        _with_sample(calls.where(_is_qc_call()), calls)
         .groupBy("sample_id")
         .agg(
             F.expr("count(*) AS calls"),
@@ -76,10 +76,10 @@ def estimate_distinct_sites(calls: DataFrame) -> DataFrame:
     )
 
 
-def estimate_coverage_quantiles(counts: DataFrame, cells: Measured) -> DataFrame:
+def estimate_coverage_quantiles(calls: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
     """Estimate each sample's quantiles of `cov` per cell and bin, to a rank error of 0.1%."""
     return (
-        counts.join(cells.lookup(), "cell_id")
+        _with_sample(count_bins(calls, chrom_sizes), calls)
         .groupBy("sample_id")
         .agg(
             F.expr("count(*) AS entries"),

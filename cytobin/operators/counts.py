@@ -82,20 +82,33 @@ def count_bins(
     )
 
 
-def summarize_cells(calls: DataFrame, regions: Regions, cells: DataFrame, context: str = _CONTEXT) -> DataFrame:
-    """Per canonical cell: the calls that came in, those that were counted, and its largest sums."""
-    counted_in = F.when(context_matches(context) & is_valid_call(), F.col("feature_index"))
-    per_region = (
+def tally_regions(calls: DataFrame, regions: Regions, context: str = _CONTEXT) -> DataFrame:
+    """Sum per cell and region, and account for all other calls in the same scan.
+
+    A cell's calls that aren't counted are tallied under a null `feature_index`, where `suspect`
+    tells how many of them have the right context but impossible numbers.
+    """
+    valid = is_valid_call().eqNullSafe(True)
+    roles = {
+        "feature_index": F.when(context_matches(context) & valid, F.col("feature_index")),
+        "suspect": context_matches(context) & ~valid,
+    }
+    return (
         assign_to_regions(calls, regions, "left")
-        .withColumn("feature_index", counted_in)
+        .withColumns(roles)
         .groupBy("cell_id", "feature_index")
         .agg(
-            F.expr("count(*) AS sites"),
             F.expr("sum(IF(feature_index IS NULL, 0, mc)) AS mc"),
             F.expr("sum(IF(feature_index IS NULL, 0, cov)) AS cov"),
+            F.expr("count(*) AS sites"),
+            F.expr("count_if(suspect) AS suspect"),
         )
-        .join(canonical_ids(cells), "cell_id", "left_semi")
     )
+
+
+def summarize_cells(calls: DataFrame, regions: Regions, cells: DataFrame, context: str = _CONTEXT) -> DataFrame:
+    """Per canonical cell: the calls that came in, those that were counted, and its largest sums."""
+    per_region = tally_regions(calls, regions, context).join(canonical_ids(cells), "cell_id", "left_semi")
     per_cell = per_region.groupBy("cell_id").agg(
         F.expr("sum(sites) AS input_sites"),
         F.expr("sum(IF(feature_index IS NULL, 0, sites)) AS selected_sites"),

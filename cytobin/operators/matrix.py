@@ -27,21 +27,24 @@ def row_key() -> Column:
     return F.expr("concat(format_string('%06d', cell_index), '.', left(sha1(cell_id), 10))")
 
 
-def pack_rows(counts: DataFrame) -> DataFrame:
-    """Gather each cell's counts into the aligned lists `indices`, `mc` and `cov`."""
-    entries = F.expr("sort_array(collect_list(struct(feature_index, mc, cov))) AS entries")
+def pack_rows(counts: DataFrame, *summed: str) -> DataFrame:
+    """Gather each cell's covered regions into the aligned lists `indices`, `mc` and `cov`.
+
+    The `summed` columns are added up per cell on the way.
+    """
+    entries = F.expr("sort_array(collect_list(IF(cov > 0, struct(feature_index, mc, cov), NULL))) AS entries")
     return (
         counts.groupBy("cell_id")
-        .agg(entries)
-        .selectExpr("cell_id", "entries.feature_index AS indices", "entries.mc AS mc", "entries.cov AS cov")
+        .agg(entries, *(F.sum(name).alias(name) for name in summed))
+        .selectExpr("cell_id", "entries.feature_index AS indices", "entries.mc AS mc", "entries.cov AS cov", *summed)
     )
 
 
-def sparse_rows(cells: DataFrame, counts: DataFrame) -> DataFrame:
+def sparse_rows(cells: DataFrame, counts: DataFrame, *summed: str) -> DataFrame:
     """One packed row per indexed cell; two spellings of a cell both get its counts."""
-    packed = pack_rows(counts).withColumnRenamed("cell_id", "match_id")
+    packed = pack_rows(counts, *summed).withColumnRenamed("cell_id", "match_id")
     lists = (f"coalesce({name}, array()) AS {name}" for name in ROW_LISTS)
-    return cells.join(packed, "match_id", "left").selectExpr("cell_index", "cell_id", *lists)
+    return cells.join(packed, "match_id", "left").selectExpr("cell_index", "cell_id", *lists, *summed).fillna(0)
 
 
 def is_sound_row() -> Column:

@@ -11,10 +11,11 @@ from cytobin.operators.annotations import (
     Annotator,
     accepted_annotations,
     check_sample_sheet,
-    judge_annotations,
+    rejected_annotations,
+    standardize_annotations,
 )
 from cytobin.operators.tabulations import cross_samples_and_conditions
-from cytobin.scaling.lineage import materialize, measure
+from cytobin.scaling.lineage import measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
 
@@ -28,17 +29,17 @@ def load_annotator(study: Study, settings: Settings = DEFAULTS) -> Annotator:
         given = study.optional(name)
         return study.spark.range(0).selectExpr(*(f"'' AS {column}" for column in columns)) if given is None else given
 
-    annotations = accepted_annotations(judge_annotations(table("cell_annotations", "cell_id")), settings.strict)
+    annotations = accepted_annotations(standardize_annotations(table("cell_annotations", "cell_id")), settings.strict)
     sheet = check_sample_sheet(table("sample_sheet", "sample_id", "condition")).where("status = 'ok'")
     return Annotator(annotations, sheet.select("sample_id", "condition"), settings.sample_pattern)
 
 
 def clean_annotation_table(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the accepted annotations, and the rejected rows with their reason."""
-    judged = materialize(judge_annotations(study["cell_annotations"]))
-    accepted = accepted_annotations(judged, settings.strict)
+    rows = standardize_annotations(study["cell_annotations"])
+    tables = {"annotations": accepted_annotations(rows, settings.strict), "quarantine": rejected_annotations(rows)}
     with out.publish() as result:
-        written = result.write_all({"annotations": accepted, "quarantine": judged.where("reason IS NOT NULL")})
+        written = result.write_all(tables)
     return written["annotations"]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import MAX_EXAMPLES, DataQualityError
-from cytobin.operators.annotations import check_sample_sheet, judge_annotations
+from cytobin.operators.annotations import check_sample_sheet, standardize_annotations
 from cytobin.operators.catalogs import staged_site_files
 from cytobin.operators.regions import index_regions
 from cytobin.plans.annotations import load_annotator
@@ -30,7 +30,7 @@ AUDIT_SCHEMA = (
 
 
 def _repeated_annotations(study: Study) -> DataFrame:
-    return repeated_keys(judge_annotations(study["cell_annotations"]).select("match_id").dropna(), "match_id")
+    return repeated_keys(standardize_annotations(study["cell_annotations"]).select("match_id").dropna(), "match_id")
 
 
 def find_duplicate_keys(study: Study, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,6 @@ finished and verified result.
 """
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import DataQualityError, StoreConflictError, refuse_any
-from cytobin.operators.counts import count_regions, invalid_calls
+from cytobin.operators.counts import count_regions, invalid_calls, tally_regions
 from cytobin.operators.digests import cell_digest, region_digest
 from cytobin.operators.matrix import (
     ROW_LISTS,
@@ -29,6 +28,7 @@ from cytobin.operators.matrix import (
 from cytobin.operators.regions import Regions, index_regions
 from cytobin.plans.annotations import load_annotator
 from cytobin.scaling.actions import run_together
+from cytobin.scaling.keys import in_parts, rows_of_part
 from cytobin.scaling.lineage import Measured, measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
@@ -139,24 +139,25 @@ def _inspect_rows(axes: Axes, out: Folder) -> Measured:
     return measure(verdicts, valid="count_if(valid)")
 
 
-def _count_part(study: Study, axes: Axes, cells: DataFrame, out: Folder, settings: Settings) -> None:
-    context, wanted = settings.counts.context, axes.cells.lookup(cells.selectExpr("match_id AS cell_id"))
-    calls = study["site_calls"].join(wanted, "cell_id", "left_semi")
-    sequenced = calls.selectExpr("cell_id AS match_id").distinct()
+def _count_part(study: Study, axes: Axes, cells: Measured, out: Folder, settings: Settings) -> None:
+    """Count some cells in one scan. A second one, for the quarantine, runs only if it has rows to find."""
+    context, calls = settings.counts.context, rows_of_part(study["site_calls"], "cell_id", cells, "match_id")
+    tallies = tally_regions(calls, axes.regions, context)
     with (out / "rows").publish(addition=True) as part:
-        written = part.write_all(
+        rows = part.write("rows", sparse_rows(cells.table, tallies, "sites", "suspect"))
+        doubtful = calls.limit(0) if rows.where("suspect > 0").isEmpty() else calls
+        reports = part.write_all(
             {
-                "rows": sparse_rows(cells, count_regions(calls, axes.regions, context=context)),
-                "invalid_calls": invalid_calls(calls, axes.regions.chromosomes(), context),
-                "cells_without_calls": cells.join(sequenced, "match_id", "left_anti").select("cell_id"),
+                "invalid_calls": invalid_calls(doubtful, axes.regions.chromosomes(), context),
+                "cells_without_calls": rows.where("sites = 0").select("cell_id"),
             }
         )
         if settings.strict:
-            refuse_any(written["invalid_calls"].select("cell_id", "rule").distinct(), "invalid site calls")
-            refuse_any(written["cells_without_calls"], "selected cells have no site calls")
+            refuse_any(reports["invalid_calls"].select("cell_id", "rule").distinct(), "invalid site calls")
+            refuse_any(reports["cells_without_calls"], "selected cells have no site calls")
 
 
-def _complete_rows(study: Study, axes: Axes, out: Folder, settings: Settings) -> Measured:
+def _complete_rows(study: Study, axes: Axes, out: Folder, settings: Settings) -> DataFrame:
     """Count the cells that lack a valid stored row; return each cell's `status`, reused or built."""
     cells = axes.cells.table.withColumn("valid", F.lit(False))
     if (out / "rows").versions():
@@ -167,13 +168,8 @@ def _complete_rows(study: Study, axes: Axes, out: Folder, settings: Settings) ->
             with (out / "rows").publish() as repaired:
                 repaired.write("rows", stored_rows(out).join(valid, "cell_index", "left_semi"))
         cells = axes.cells.table.join(valid, "cell_index", "left")
-    statuses = measure(
-        cells.selectExpr("cell_index", "cell_id", "match_id", "IF(valid, 'reused', 'built') AS status"),
-        built="count_if(status = 'built')",
-    )
-    parts = math.ceil(statuses.totals["built"] / settings.counts.cells_per_part)
-    for part in range(parts):
-        pending = statuses.table.where(f"status = 'built' AND pmod(hash(match_id), {parts}) = {part}")
+    statuses = cells.selectExpr("cell_index", "cell_id", "match_id", "IF(valid, 'reused', 'built') AS status")
+    for pending in in_parts(statuses.where("status = 'built'"), "match_id", settings.counts.cells_per_part):
         _count_part(study, axes, pending, out, settings)
     final = _inspect_rows(axes, out)
     if not final.rows == final.totals["valid"] == axes.cells.rows:
@@ -188,7 +184,7 @@ def resume_rows(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Dat
     """
     axes = Axes.of(study, settings)
     guard_manifest(axes, out, settings)
-    statuses = _complete_rows(study, axes, out, settings).table.drop("match_id")
+    statuses = _complete_rows(study, axes, out, settings).drop("match_id")
     sums = (f"aggregate({layer}, 0L, (total, count) -> total + count) AS total_{layer}" for layer in ("mc", "cov"))
     sizes = stored_rows(out).selectExpr("cell_index", "bigint(size(indices)) AS regions", *sums)
     return statuses.join(sizes, "cell_index")
@@ -229,7 +225,7 @@ def build_matrix(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Da
         log.info("reusing the verified count matrix in %s", finished.path)
         return CountMatrix.open(out).table()
 
-    built = _complete_rows(study, axes, out, settings).totals["built"]
+    built = _complete_rows(study, axes, out, settings).where("status = 'built'").count()
     with finished.publish() as version:
         version.write_all(
             {

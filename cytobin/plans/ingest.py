@@ -8,10 +8,10 @@ from cytobin.errors import refuse_any
 from cytobin.functions.paths import site_file_cell_id
 from cytobin.operators.site_files import parse_site_lines
 from cytobin.scaling.actions import run_together
-from cytobin.scaling.keys import flag_repeats
+from cytobin.scaling.keys import flag_repeats, with_derived
 from cytobin.scaling.lineage import measure
 from cytobin.sources.folders import Folder
-from cytobin.sources.study import Study
+from cytobin.sources.study import STORED_SITES, Study
 
 SITES_SCHEMA = (
     "file_path string, line_no bigint, cell_id string, chrom string, pos bigint, strand string, "
@@ -23,7 +23,12 @@ FILES_SCHEMA = "file_path string, cell_id string, last_line bigint"
 
 def ingested_sites(store: Folder) -> DataFrame:
     """The typed site table: one row per accepted line."""
-    return store.read_parts("lines/outcome=accepted", SITES_SCHEMA)
+    return store.read_parts(STORED_SITES, SITES_SCHEMA)
+
+
+def ingested_files(store: Folder) -> DataFrame:
+    """Each part's files, with their `cell_id` and the `last_line` that the part holds."""
+    return store.read_parts("files", FILES_SCHEMA)
 
 
 def quarantined_lines(store: Folder) -> DataFrame:
@@ -47,18 +52,19 @@ def file_report(store: Folder) -> DataFrame:
 
 def store_lines(lines: DataFrame, part: Folder, strict: bool = False) -> DataFrame:
     """Parse the lines once and route each to the table of its outcome; return the files involved."""
-    per_file = lines.groupBy("file_path").agg(F.expr("max(line_no) AS last_line"))
-    files = measure(per_file.select("file_path", site_file_cell_id("file_path").alias("cell_id"), "last_line"))
-    parsed = parse_site_lines(lines.join(files.lookup(), "file_path").drop("last_line")).withColumn(
+    cell_id = site_file_cell_id("file_path")
+    per_file = measure(lines.groupBy("file_path").agg(F.expr("max(line_no) AS last_line")))
+    files = per_file.table.select("file_path", cell_id.alias("cell_id"), "last_line")
+    parsed = parse_site_lines(with_derived(lines, per_file, "file_path", "cell_id", cell_id)).withColumn(
         "line_text", F.expr("IF(outcome = 'quarantined', line_text, NULL)")
     )
     stored, _ = run_together(
-        part.spark, lambda: part.write("lines", parsed, ["outcome"]), lambda: part.write("files", files.table)
+        part.spark, lambda: part.write("lines", parsed, ["outcome"]), lambda: part.write("files", files)
     )
     if strict:
         faults = stored.where("outcome = 'quarantined'").select("file_path", "line_no", "reason")
         refuse_any(faults, "site files have faulty lines")
-    return files.table
+    return files
 
 
 def ingest_sites(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,7 +72,7 @@ def ingest_sites(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Da
 
     The store remembers each file's last line, so a rerun adds only new files and appended lines.
     """
-    lines, known = study["site_lines"], out.read_parts("files", FILES_SCHEMA)
+    lines, known = study["site_lines"], ingested_files(out)
     if out.versions():
         progress = measure(known.groupBy("file_path").agg(F.expr("max(last_line) AS stored_up_to")))
         lines = lines.join(progress.lookup(), "file_path", "left")

@@ -13,8 +13,9 @@ from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
 from cytobin.graph.silhouette import silhouettes
 from cytobin.graph.space import index_space
 from cytobin.operators.embeddings import STORED_VECTORS, check_vectors, usable_cells
+from cytobin.operators.plots import rasterize
 from cytobin.operators.reduction import compare_components
-from cytobin.plans.figures import export_embedding, plot_embedding
+from cytobin.plans.figures import colour_embedding, export_embedding, plot_embedding
 from cytobin.queries.annotations import labelled_cells
 from cytobin.scaling.actions import run_together
 from cytobin.sources.folders import scratch_folder
@@ -64,6 +65,11 @@ def original_embedding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return plot_embedding(Study(spark, data_dir), scratch_folder(spark, "figures"))
 
 
+def embedding_raster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That layout reduced to a fixed grid of pixels, so that a cohort of any size can be drawn."""
+    return rasterize(colour_embedding(Study(spark, data_dir)))
+
+
 def significant_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which leading uncorrected components carry signal, by comparing successive distributions."""
     return compare_components(embedded_cells(spark, data_dir), "uncorrected")

@@ -5,12 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cytobin.functions.cell_ids import canonical_cell_id, infer_sample_id
-from cytobin.operators import catalogs
-from cytobin.operators.coverage_files import repeated_coordinates
+from cytobin.operators import catalogs, coverage_files, whitelist
 from cytobin.operators.regions import index_regions
 from cytobin.operators.site_files import judge_site_files
 from cytobin.operators.tabulations import count_funnel
-from cytobin.operators.whitelist import check_provenance
 from cytobin.plans.annotations import load_annotator
 from cytobin.plans.audit import audit_inputs, find_duplicate_keys
 from cytobin.plans.coverage import convert_coverage
@@ -33,7 +31,7 @@ def canonical_cell_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def provenance_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sample's upstream QC ran with exactly the configured thresholds."""
     study = Study(spark, data_dir)
-    return check_provenance(study["qc_headers"], study["qc_provenance"])
+    return whitelist.check_provenance(study["qc_headers"], study["qc_provenance"])
 
 
 def qc_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +39,18 @@ def qc_whitelist(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_whitelist(Study(spark, data_dir), scratch_folder(spark, "whitelist"))
 
 
+def whitelist_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells each sample has on the whitelist, and on how many header lines."""
+    return whitelist.whitelist_summary(load_whitelist(Study(spark, data_dir)))
+
+
+def whitelist_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a strict whitelist build would stop on: each broken rule with its directory or cell."""
+    study = Study(spark, data_dir)
+    lines = whitelist.judge_header_lines(study["qc_headers"], study["qc_provenance"])
+    return whitelist.whitelist_violations(lines, study["qc_provenance"])
+
+
 def site_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site files of each flat folder by canonical cell id, which exposes collisions."""
     return catalogs.catalog_site_files(Study(spark, data_dir)["file_listing"])
@@ -71,7 +81,13 @@ def cell_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates that a coverage file repeats, including repeats that lie far apart."""
-    return repeated_coordinates(Study(spark, data_dir)["coverage_lines"])
+    return coverage_files.repeated_coordinates(Study(spark, data_dir)["coverage_lines"])
+
+
+def check_coverage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coverage file's cell and lines, with the reason and line if conversion would reject it."""
+    lines = Study(spark, data_dir)["coverage_lines"]
+    return coverage_files.judge_coverage_files(coverage_files.name_coverage_files(lines), lines)
 
 
 def convert_coverage_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,4 @@
--- uses: coverage_fields
-WITH files AS (
-    SELECT file_path, string_split(file_path, '/') AS parts,
-           bool_and(len(f) >= 6 AND NOT repeats_previous AND regexp_full_match(f[2], '[0-9]{1,18}')
-                    AND regexp_full_match(f[5], '[0-9]{1,18}') AND regexp_full_match(f[6], '[0-9]{1,18}')) AS sound
-    FROM coverage_fields GROUP BY file_path
-), accepted AS (
-    SELECT file_path,
-           if(parts[-2] = 'cov_dedup_probability',
-              nullif(regexp_extract(parts[-3], '^[0-9]+_((?:IR|NR)[0-9]{2})_Met$', 1), '') || '__', '')
-               || regexp_replace(parts[-1], '\.cov(\.gz)?$', '') AS cell_id
-    FROM files QUALIFY sound AND cell_id IS NOT NULL AND count(*) OVER (PARTITION BY cell_id) = 1
-)
-SELECT cell_id, line_no, f[1] AS chrom, f[2]::BIGINT AS pos, '+' AS strand, 'CGN' AS context,
+-- uses: coverage_fields, check_coverage_files
+SELECT cell_id, c.line_no, f[1] AS chrom, f[2]::BIGINT AS pos, '+' AS strand, 'CGN' AS context,
        f[5]::BIGINT AS mc, f[5]::BIGINT + f[6]::BIGINT AS cov, 1 AS flag
-FROM coverage_fields JOIN accepted USING (file_path)
+FROM coverage_fields c JOIN check_coverage_files USING (file_path) WHERE reason IS NULL

@@ -17,7 +17,9 @@ MAX_SHARED_BYTES = 2**30
 
 # Partial sums up to this total size are added where the job was submitted, larger ones by Spark.
 MAX_GATHERED_BYTES = 64 * 2**20
+
 _SLICE_LENGTH = 2**14
+_CHUNK_ENTRIES = 2**21
 _SHARD_BYTES = 256 * 2**20
 
 
@@ -46,6 +48,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def row_chunks(rows: int, width: int) -> Iterator[slice]:
+    """Cut `rows` rows into slices whose matrices of the given width stay small."""
+    step = max(1, _CHUNK_ENTRIES // max(1, width))
+    return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
+
+
 def task_count(spark: SparkSession, units: int) -> int:
     """How many tasks to spread `units` pieces of heavy work over.
 

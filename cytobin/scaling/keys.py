@@ -1,6 +1,7 @@
 """Numbering and uniqueness checks that never gather a table or a hot key in one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from itertools import accumulate
 
@@ -31,6 +32,24 @@ def number_rows(table: DataFrame, order: Sequence[str | Column], name: str, **to
     return replace(ranges, table=numbered)
 
 
+def in_parts(pending: DataFrame, key: str, size: int) -> Iterator[Measured]:
+    """Cut a to-do list into consecutive ranges of `key`, each of at most `size` rows."""
+    bounds = {"first": f"min({key})", "last": f"max({key})"}
+    whole = measure(pending, **bounds)
+    if whole.rows > size:
+        numbered = number_rows(whole.table, [key], "place").table
+        for part in range(math.ceil(whole.rows / size)):
+            yield measure(numbered.where(f"place DIV {size} = {part}").drop("place"), **bounds)
+    elif whole.rows:
+        yield whole
+
+
+def rows_of_part(table: DataFrame, column: str, part: Measured, key: str) -> DataFrame:
+    """The rows whose `column` is a `key` of the part. The part's range lets the scan skip other files."""
+    in_range = table.where(F.col(column).between(part.totals["first"], part.totals["last"]))
+    return in_range.join(part.lookup(part.table.select(key).toDF(column)), column, "left_semi")
+
+
 def repeated_keys(table: DataFrame, *keys: str) -> DataFrame:
     """The key values that occur more than once, with their `occurrences`."""
     return table.groupBy(*keys).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
@@ -46,6 +65,17 @@ def flag_repeats(table: DataFrame, *keys: str, among: str = "true") -> DataFrame
     return flagged.withColumn("repeated", F.expr("occurrences IS NOT NULL")).drop("occurrences")
 
 
+def with_derived(table: DataFrame, keys: Measured, key: str, name: str, value: Column) -> DataFrame:
+    """Add `name`, a costly `value` that depends only on `key`, whose distinct values are in `keys`.
+
+    While those can be broadcast it is computed once per key. Beyond that it is computed per row,
+    which is still far cheaper than shuffling the table.
+    """
+    if keys.is_small:
+        return table.join(keys.lookup(keys.table.select(key, value.alias(name))), key, "left")
+    return table.withColumn(name, value)
+
+
 def uniform_draw(key: str, seed: int, purpose: str) -> str:
     """SQL for a pseudo-random number in [0, 1) that depends only on a row's key.
 

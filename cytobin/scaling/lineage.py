@@ -41,14 +41,20 @@ class Measured:
     size_bytes: int
     totals: dict
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= MAX_BROADCAST_BYTES
+
     def lookup(self, part: DataFrame | None = None) -> DataFrame:
         """The table, or a selection `part` of it, as the small side of a join.
 
         It is broadcast only if its measured size allows. Otherwise the join shuffles, and adaptive
         execution splits its hot keys.
         """
-        side = self.table if part is None else part
-        return F.broadcast(side) if self.size_bytes <= MAX_BROADCAST_BYTES else side.hint("merge")
+        if self.is_small:
+            return F.broadcast(self.table if part is None else part)
+        return self.table.hint("merge") if part is None else measure(part).lookup()
 
 
 def measure(table: DataFrame, **totals: str) -> Measured:

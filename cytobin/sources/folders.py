@@ -42,6 +42,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def absolute_path(self) -> str:
+        """The path from the top of its file system, without scheme or host."""
+        files, location = self._locate()
+        return files.makeQualified(location).toUri().getPath()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         files, location = self._locate()

@@ -1,5 +1,10 @@
-"""Turn folders of raw files into the tables that the operators work on."""
+"""Turn folders of raw files into the tables that the operators work on.
 
+Paths below an optional `base` folder are reported from there on, as in `/main/...`, so that the
+base's subfolders act as the study's data roots wherever it is mounted.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,37 +13,39 @@ from pyspark.sql import functions as F
 from cytobin.functions.paths import COVERAGE_ENDINGS, SITE_ENDINGS
 from cytobin.functions.text import extract
 from cytobin.scaling.lineage import measure
-from cytobin.sources.folders import scratch_folder
+from cytobin.sources.folders import Folder, scratch_folder
 
 
-def _decoded_path(uri: str) -> Column:
-    """The plain path of a file URI: no scheme, no host and no percent escapes."""
+def _decoded_path(spark: SparkSession, uri: str, base: str | None = None) -> Column:
+    """The plain path of a file URI: no scheme, no host, no percent escapes and no `base`."""
     path = F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    prefix = Folder(spark, base).absolute_path().rstrip("/") if base else ""
+    return F.regexp_replace(decoded, rf"\A{re.escape(prefix)}/", "/")
 
 
-def list_files(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """List `file_path`, `size_bytes` and `modified_at` below a folder, without opening any file.
 
     As in every Spark file source, empty files and names that start with `_` or `.` are left out.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
-        _decoded_path("_metadata.file_path").alias("file_path"),
+        _decoded_path(spark, "_metadata.file_path", base).alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
 
 
-def read_lines(spark: SparkSession, folder: str, endings: Sequence[str]) -> DataFrame:
-    """Read plain and gzip files below a folder as `file_path`, `line_no` from 1, and `line_text`.
+def read_lines(spark: SparkSession, paths: str | list[str], endings: Sequence[str], base: str | None) -> DataFrame:
+    """Read the plain and gzip files in or below `paths` as `file_path`, `line_no` from 1, and `line_text`.
 
     Blank lines are kept, because they are faults. Lines are numbered without a shuffle: each file
     split numbers its own and is shifted by the line counts of the splits before it. The text is
     unpacked once into Parquet, which also lets later steps split a large gzip file.
     """
     pattern = "*{" + ",".join(endings) + "}"
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+    text = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
@@ -50,20 +57,20 @@ def read_lines(spark: SparkSession, folder: str, endings: Sequence[str]) -> Data
         lines.groupBy("uri", "split_start")
         .agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place"))
         .withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last_place"))
-        .select("uri", "split_start", "shift", _decoded_path("uri").alias("file_path"))
+        .select("uri", "split_start", "shift", _decoded_path(spark, "uri", base).alias("file_path"))
     )
     numbered = lines.join(measure(splits).lookup(), ["uri", "split_start"])
     return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
 
 
-def read_site_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_site_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """The lines of all site files below a folder."""
-    return read_lines(spark, folder, SITE_ENDINGS)
+    return read_lines(spark, folder, SITE_ENDINGS, base)
 
 
-def read_coverage_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_coverage_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """The lines of all coverage files below a folder."""
-    return read_lines(spark, folder, COVERAGE_ENDINGS)
+    return read_lines(spark, folder, COVERAGE_ENDINGS, base)
 
 
 def read_chrom_sizes(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +79,7 @@ def read_chrom_sizes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _lines_by_sample_dir(spark: SparkSession, pattern: str) -> DataFrame:
-    path = _decoded_path("_metadata.file_path")
+    path = _decoded_path(spark, "_metadata.file_path")
     sample_dir = F.coalesce(extract(path, r".*/([^/]+_Met)/"), extract(path, r"([^/]+)/[^/]*\z"))
     return spark.read.text(pattern).select(sample_dir.alias("sample_dir"), "value")
 

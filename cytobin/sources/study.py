@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytobin.errors import CytobinError
 from cytobin.sources import raw_files
 from cytobin.sources.delimited import read_export
 from cytobin.sources.folders import Folder
@@ -24,10 +25,15 @@ SCHEMAS = {
 }
 TABLES = (*SCHEMAS, "sample_sheet", "cell_annotations", "retained_regions", "cell_embeddings")
 
-_RAW_READERS = {
+# Where each part of an ingest or conversion output keeps its site rows.
+STORED_SITES = "lines/outcome=accepted"
+
+_FOLDER_READERS = {
     "site_lines": raw_files.read_site_lines,
     "coverage_lines": raw_files.read_coverage_lines,
     "file_listing": raw_files.list_files,
+}
+_FILE_READERS = {
     "qc_headers": raw_files.read_qc_headers,
     "qc_provenance": raw_files.read_qc_provenance,
     "chrom_sizes": raw_files.read_chrom_sizes,
@@ -36,12 +42,18 @@ _RAW_READERS = {
 }
 
 
+def _is_raw(source: DataFrame | str | None) -> bool:
+    return isinstance(source, str) and not source.rstrip("/").endswith(".parquet")
+
+
 class Study:
     """Looks tables up by name: `study["site_calls"]` reads `<folder>/site_calls.parquet`.
 
     `sources` replaces single tables by a DataFrame or another path. A path that doesn't end in
     `.parquet` is read in the table's raw form where it has one, such as a TSV sample sheet or a
-    folder of gzip site files.
+    folder of gzip site files, and `site_calls` may be the output of an ingest or a conversion. If
+    `file_listing` is a real folder, that is the `raw_root`: its subfolders are the data roots, and
+    all raw file paths are reported from there on.
     """
 
     def __init__(
@@ -56,13 +68,16 @@ class Study:
         self.spark, self.folder = spark, folder
         self._in_folder = {name: f"{folder}/{name}.parquet" for name in TABLES} if folder else {}
         self._sources = {**self._in_folder, **(sources or {})}
+        self._tables: dict[str, DataFrame] = {}
+        listing = self._sources.get("file_listing")
+        self.raw_root = listing if _is_raw(listing) else None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._sources:
-            raise ValueError(f"no source was given for the table {name}")
-        if isinstance(self._sources[name], str):
-            self._sources[name] = self._read(name, self._sources[name])
-        return self._sources[name]
+            raise CytobinError(f"no source was given for the table {name}")
+        if name not in self._tables:
+            self._tables[name] = self._read(name, self._sources[name])
+        return self._tables[name]
 
     def optional(self, name: str) -> DataFrame | None:
         """The table, or `None` if it was given no source and the study's folder lacks it."""
@@ -72,13 +87,21 @@ class Study:
 
     def replace(self, **sources: DataFrame | str) -> "Study":
         """The same study with some tables taken from elsewhere."""
-        return Study(self.spark, self.folder, {**self._sources, **sources})
-
-    def _read(self, name: str, path: str) -> DataFrame:
-        if name in _RAW_READERS and not path.rstrip("/").endswith(".parquet"):
-            return _RAW_READERS[name](self.spark, path)
+        changed = Study(self.spark, self.folder, {**self._sources, **self._tables, **sources})
+        changed.raw_root = changed.raw_root or self.raw_root
+        return changed
+
+    def _read(self, name: str, source: DataFrame | str) -> DataFrame:
+        if isinstance(source, DataFrame):
+            return source
+        if _is_raw(source) and name in _FOLDER_READERS:
+            return _FOLDER_READERS[name](self.spark, source, self.raw_root)
+        if _is_raw(source) and name in _FILE_READERS:
+            return _FILE_READERS[name](self.spark, source)
+        if _is_raw(source) and name == "site_calls" and (store := Folder(self.spark, source)).versions():
+            return store.read_parts(STORED_SITES, SCHEMAS[name])
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(path)
+        return reader.parquet(source)
 
 
 def stream_table(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:

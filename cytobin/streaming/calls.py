@@ -16,14 +16,15 @@ from cytobin.streaming.sinks import RunningJob, UpsertTable, is_replay, start
 
 
 def follow_region_counts(
-    calls: DataFrame, study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
+    study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> RunningJob:
     """Keep the selected cells' region counts current, and quarantine their invalid calls.
 
     Sums without coverage are stored too, so that such calls count in `sites` once coverage arrives.
     """
     context, regions = settings.counts.context, index_regions(study["retained_regions"], settings.counts.bin_size)
-    selected = calls.join(measure(canonical_ids(study["selected_cells"])).lookup(), "cell_id", "left_semi")
+    cells = measure(canonical_ids(study["selected_cells"]))
+    selected = study["site_calls"].join(cells.lookup(), "cell_id", "left_semi")
     schema = "cell_id string, feature_index bigint, mc bigint, cov bigint, sites bigint"
     counts = UpsertTable(out / "counts", ["cell_id", "feature_index"], schema)
     invalid = invalid_calls(selected, regions.chromosomes(), context)
@@ -35,15 +36,13 @@ def follow_region_counts(
     return RunningJob(queries, lambda: counts.read().where("cov > 0"))
 
 
-def follow_cell_qc(
-    calls: DataFrame, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
-) -> RunningJob:
+def follow_cell_qc(study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None) -> RunningJob:
     """Keep each cell's QC verdict current.
 
     Counting distinct positions exactly needs one state entry per cell and position. That key spreads
     even the deepest cell evenly; at whole-genome depth, run it with the RocksDB state store.
     """
-    readings = qc_readings(calls)
+    readings = qc_readings(study["site_calls"])
     new_sites = readings.where("pos IS NOT NULL").select("cell_id", "chrom", "pos").dropDuplicates()
     totals = (
         readings.selectExpr("cell_id", "0L AS sites", "mc", "cov")
@@ -56,14 +55,16 @@ def follow_cell_qc(
     return RunningJob([verdicts.follow(qc_verdicts(totals, settings.qc), out / "progress", interval)], verdicts.read)
 
 
-def follow_site_lines(lines: DataFrame, out: Folder, interval: str | None = None) -> RunningJob:
+def follow_site_lines(
+    study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
+) -> RunningJob:
     """Append arriving lines to the site table or the quarantine; the result is a report per file."""
     store = out / "sites"
 
     def append(batch: DataFrame, batch_no: int) -> None:
         if not is_replay(batch, batch_no, store):
             with store.publish(addition=True, number=batch_no) as part:
-                store_lines(batch, part)
+                store_lines(batch, part, settings.strict)
 
-    query = start(lines.writeStream.foreachBatch(append), out / "progress", interval)
+    query = start(study["site_lines"].writeStream.foreachBatch(append), out / "progress", interval)
     return RunningJob([query], lambda: file_report(store))

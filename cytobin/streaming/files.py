@@ -16,14 +16,15 @@ _READY_SCHEMA = "file_path string, cell_id string, ready_at timestamp, stale_ind
 
 
 def follow_indexed_files(
-    listing: DataFrame, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
+    study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> RunningJob:
     """Append each raw site file to a manifest once both it and its non-empty index have appeared.
 
     Whichever comes first waits in the query's state under the site file's path, across restarts.
     """
     halves = (
-        listing.withColumn("is_index", F.col("file_path").endswith(INDEX_ENDING))
+        study["file_listing"]
+        .withColumn("is_index", F.col("file_path").endswith(INDEX_ENDING))
         .where("NOT is_index OR size_bytes > 0")
         .withColumn("file_path", without_ending("file_path", INDEX_ENDING))
     )
@@ -51,10 +52,10 @@ def follow_indexed_files(
 
 
 def follow_daily_arrivals(
-    listing: DataFrame, study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
+    study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> RunningJob:
     """Keep count, per sample and UTC day, of arriving raw site files and of the whitelisted ones."""
-    files, whitelist = raw_site_files(listing, settings.site_folder), load_whitelist(study, settings)
+    files, whitelist = raw_site_files(study["file_listing"], settings.site_folder), load_whitelist(study, settings)
     if whitelist is None:
         files = files.withColumn("whitelisted", F.lit(True))
     else:

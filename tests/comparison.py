@@ -1,11 +1,14 @@
-"""Compare a Spark result with the DuckDB statement of the same query."""
+"""Run queries and compare their results, with each other or with a DuckDB statement."""
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cytobin.sources.study import TABLES
 
@@ -40,3 +43,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_agree, found, wanted)), (found, wanted)
+
+
+@contextmanager
+def results_of(spark: SparkSession, data_dir: str, queries: Iterable[Callable]) -> Iterator[dict[Callable, Future]]:
+    """Run the queries a few at a time, since each alone would leave most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(lambda query=query: query(spark, data_dir).toArrow()) for query in queries}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    return sorted((tuple(row) for row in table.select(*columns or ["*"]).collect()), key=repr)
