@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
@@ -9,8 +10,23 @@ from pyspark.sql import DataFrame
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import CytobinError
-from cytobin.plans import annotations, audit, bin_dataset, clustering, count_matrix, coverage, deliveries
-from cytobin.plans import figures, guided, ingest, latent, stages, staging, upstream, whitelist
+from cytobin.plans import (
+    annotations,
+    audit,
+    bin_dataset,
+    clustering,
+    count_matrix,
+    coverage,
+    deliveries,
+    figures,
+    guided,
+    ingest,
+    latent,
+    stages,
+    staging,
+    upstream,
+    whitelist,
+)
 from cytobin.session import build_session
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import TABLES, Study, stream_table
@@ -69,6 +85,18 @@ def _stream(study: Study, out: Folder, settings: Settings, result: str, landing:
     return follow(study.replace(**{table: stream_table(study.spark, table, landing)}), out, settings, every).finish()
 
 
+def _query(study: Study, out: Folder, settings: Settings, name: str) -> DataFrame:
+    """Run a ready-made query of `cytobin.queries` on the --data folder, and store its result as Parquet."""
+    try:
+        query = pkgutil.resolve_name(f"cytobin.queries.{name}")
+    except (ImportError, AttributeError, ValueError) as error:
+        raise CytobinError(f"there is no query {name}") from error
+    if settings != DEFAULTS:
+        raise CytobinError("ready-made queries use the default settings; run the job to change them")
+    with out.publish() as result:
+        return result.write("result", query(study.spark, study.folder))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser. A subcommand's own options are passed to its `job` by name."""
     common = argparse.ArgumentParser(add_help=False)
@@ -96,10 +124,13 @@ def build_parser() -> argparse.ArgumentParser:
         command(name, job)
     command("train", _train).add_argument("--matrix", metavar="FOLDER", required=True, help="the output of build")
     command("encode", _encode).add_argument("--trained", metavar="FOLDER", required=True, help="the output of train")
+    command("query", _query).add_argument("name", help="module and function, such as counts.region_counts")
+    validate = command("validate", clustering.validate_labels)
+    validate.add_argument("--label", default="cell_type", help="an annotation, or a column of the embedding")
     stream = command("stream", _stream)
     stream.add_argument("result", choices=STREAMS)
     stream.add_argument("--landing", metavar="FOLDER", required=True, help="where new Parquet files arrive")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when caught up")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else just catch up")
     return parser
 
 

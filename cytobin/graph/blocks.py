@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cytobin.graph.space import CellSpace
@@ -37,6 +37,7 @@ class Block:
         self.number = state["block"][0].as_py()
         self.state = state.drop_columns("block").sort_by("node")
         self.nodes = self.state["node"].to_numpy()
+        self.strength = self.state["strength"].to_numpy().astype(float)
         first, end = np.searchsorted(self.nodes, [self.number * block_size, (self.number + 1) * block_size])
         self.own = slice(int(first), int(end))
         self.src = np.searchsorted(self.nodes, flat_values(edges["src"]))
@@ -81,7 +82,7 @@ class BlockGraph:
         """The number of blocks."""
         return math.ceil(self.size / self.block_size)
 
-    def by_block(self, table: DataFrame):
+    def by_block(self, table: DataFrame) -> GroupedData:
         """Group a table by its `block` column, with blocks dealt evenly to tasks."""
         tasks = task_count(table.sparkSession, self.blocks)
         return table.repartitionById(tasks, "block").groupBy("block")

@@ -1,0 +1,67 @@
+"""Shrink graph summaries that are too large for a task, with joins alone.
+
+A summary has `run`, `a`, `b`, `weight` and `community`. A row with a = b stands for fragment a, with
+its strength and community; all other rows are edges between fragments.
+"""
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cytobin.scaling.keys import uniform_draw
+from cytobin.scaling.lineage import materialize, measure
+
+
+def _gainful_merges(nodes: DataFrame, edges: DataFrame, penalty: float) -> DataFrame:
+    """The merges of `a` into `b` that gain modularity, with how tight the `tie` is and if they are `kin`."""
+    return (
+        edges.selectExpr("run", "stack(2, a, b, b, a) AS (a, b)", "weight")
+        .join(nodes.toDF("run", "a", "strength_a", "community_a"), ["run", "a"])
+        .join(nodes.toDF("run", "b", "strength_b", "community_b"), ["run", "b"])
+        .selectExpr("run", "a", "b", "community_a = community_b AS kin", "weight / strength_a / strength_b AS tie")
+        .where(F.col("tie") > penalty)
+    )
+
+
+def _follow(table: DataFrame, moves: DataFrame, end: str) -> DataFrame:
+    moved = table.join(moves.toDF("run", end, "target"), ["run", end], "left")
+    return moved.withColumn(end, F.coalesce("target", end)).drop("target")
+
+
+def _merge(nodes: DataFrame, edges: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    weight = F.expr("float(sum(weight)) AS weight")
+    strongest_community = F.expr("max(struct(weight, community)).community AS community")
+    merged_nodes = _follow(nodes, moves, "a").groupBy("run", "a").agg(weight, strongest_community)
+    merged_edges = (
+        _follow(_follow(edges, moves, "a"), moves, "b")
+        .where("a != b")
+        .groupBy("run", F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
+        .agg(weight)
+    )
+    return materialize(merged_nodes), materialize(merged_edges)
+
+
+def contract_stars(summary: DataFrame, penalty: float, seed: int, max_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Merge fragments until no run has more than `max_edges` edges.
+
+    In each step a random half of the fragments join their most tightly linked neighbour in the other
+    half, preferably of their own community. Returns the new summary, and what each `fragment` became.
+    """
+    nodes = summary.where("a = b").select("run", "a", "weight", "community")
+    edges = summary.where("a != b").select("run", "a", "b", "weight")
+    became = nodes.selectExpr("run", "a", "a AS fragment")
+    for step in itertools.count():
+        if edges.groupBy("run").count().where(f"count > {max_edges}").isEmpty():
+            break
+        offers = measure(_gainful_merges(nodes, edges, penalty))
+        if not offers.rows:
+            # No merge gains modularity, so each fragment is already a community of its own.
+            edges = edges.limit(0)
+            break
+        leaves, stays = (uniform_draw(f"run, {end}", seed, f"star {step}") for end in "ab")
+        chosen = offers.table.where(f"{leaves} < 0.5 AND {stays} >= 0.5").groupBy("run", "a")
+        moves = materialize(chosen.agg(F.expr("max(struct(kin, tie, b)).b")))
+        became = materialize(_follow(became, moves, "a"))
+        nodes, edges = _merge(nodes, edges, moves)
+    return nodes.withColumn("b", F.col("a")).unionByName(edges.withColumn("community", F.lit(0))), became

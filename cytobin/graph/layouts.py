@@ -107,9 +107,10 @@ def _tsne_epochs(block, weights, points, sample, progress, rng, *, cells: int) -
 def _starting_position(space: CellSpace, scale: float, seed: int) -> str:
     """SQL for a cell's first two principal components, with jitter that separates equal vectors."""
     variances, axes = np.linalg.eigh(space.covariance)
-    axes = np.pad(axes[:, ::-1], [(0, 0), (0, 1)])[:, :2] * (scale / math.sqrt(variances[-1]) if variances[-1] > 0 else 0)
+    stretch = scale / math.sqrt(variances[-1]) if variances[-1] > 0 else 0
+    plane = np.pad(axes[:, ::-1], [(0, 0), (0, 1)])[:, :2] * stretch
     coordinates = []
-    for name, axis in zip("xy", axes.T):
+    for name, axis in zip("xy", plane.T):
         terms = [f"(vector[{i}] - ({centre}D)) * ({load}D)" for i, (centre, load) in enumerate(zip(space.mean, axis))]
         coordinates.append(f"float({' + '.join(terms)} + {scale / 100}D * {uniform_draw('cell_id', seed, name)})")
     return f"array({', '.join(coordinates)})"
@@ -126,7 +127,9 @@ def _advance(block: Block, optimize: Optimizer, exchange: int, seed: int) -> pa.
     return block.result(position=np.ascontiguousarray(layouts.T[block.own]).view(np.float32))
 
 
-def _lay_out(space: CellSpace, graph: BlockGraph, optimize: Optimizer, scale: float, layers: int, seed: int):
+def _lay_out(
+    space: CellSpace, graph: BlockGraph, optimize: Optimizer, scale: float, layers: int, seed: int
+) -> DataFrame:
     position = f"flatten(array_repeat({_starting_position(space, scale, seed)}, {layers})) AS position"
     state = graph.nodes.table.selectExpr("node", "strength", "readers", position)
     for exchange in range(EXCHANGES):

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cytobin.graph.space import CellSpace, squared_distances
@@ -106,7 +106,7 @@ class _Search:
     @classmethod
     def prepare(cls, space: CellSpace, k: int, tile_members: int, tile_visitors: int) -> "_Search":
         # Spark applies this limit before the shuffle, so a third of all cells can share a vector.
-        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("cell_id"))
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("cell_id"))
         members = space.vectors.table.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
         return cls(space, measure(space.with_zones(members)), k, tile_members, tile_visitors)
 
@@ -117,7 +117,7 @@ class _Search:
         # There are at most `MAX_ZONES` of these rows.
         return table.drop("pieces").join(F.broadcast(sizes), "zone")
 
-    def _tiles(self, table: DataFrame, *key: str):
+    def _tiles(self, table: DataFrame, *key: str) -> GroupedData:
         units = len(self.space.centres.value) + self.members.rows // self.tile_members
         return table.repartition(task_count(table.sparkSession, units), *key).groupBy(*key)
 

@@ -11,6 +11,13 @@ from cytobin.sources.delimited import require_columns
 STORED_VECTORS = {"latent": 20, "uncorrected": 30}
 
 
+def usual_lengths(cells: DataFrame, *columns: str) -> dict[str, int]:
+    """The most frequent length of each vector column, for tables whose dimensions aren't known."""
+    require_columns(cells, "the embedding table", *columns)
+    lengths = (f"coalesce(mode(array_size({name}), true), 1) AS {name}" for name in columns)
+    return cells.selectExpr(*lengths).first().asDict()
+
+
 def check_vectors(cells: DataFrame, lengths: Mapping[str, int] = STORED_VECTORS) -> DataFrame:
     """Add `<column>_status` for each vector column, and `usable` where all of them are ok."""
     require_columns(cells, "the embedding table", *lengths)

@@ -16,11 +16,11 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The jobs here are tiny, so quick compilation and short plan texts matter more than peak speed.
+        # The jobs here are tiny, so quick compilation and quick sockets matter more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
+        # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
     session = build_session("local[*]", conf)

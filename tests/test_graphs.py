@@ -146,7 +146,8 @@ def test_cores_that_cannot_be_told_apart_are_merged(cells_at):
 def test_cross_validation_never_learns_from_a_cells_own_fold(frame):
     schema = "cell_id string, kind string, vector array<float>"
     cells = frame(schema, [("a", "T", [0.0]), ("b", "NK", [9.0]), ("c", None, [8.0])])
-    assert rows_of(cross_validate(cells, "kind", "vector"), "cell_id", "predicted") == [("a", "NK"), ("b", "T"), ("c", "NK")]
+    predictions = cross_validate(cells, "kind", "vector")
+    assert rows_of(predictions, "cell_id", "predicted") == [("a", "NK"), ("b", "T"), ("c", "NK")]
     lone = cross_validate(cells.where("cell_id != 'b'"), "kind", "vector")
     assert rows_of(lone, "cell_id", "predicted", "probability") == [("a", None, None), ("c", "T", 1.0)]
 

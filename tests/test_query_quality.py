@@ -110,7 +110,8 @@ def test_guided_layouts_keep_neighbors_and_labels_together(result, vectors_of, l
     layouts = dict(list(result(clusters.label_guided_layouts).groupby(["weight_tag", "target_weight"])))
     assert list(layouts) == [("0p2", 0.2), ("0p5", 0.5), ("0p7", 0.7), ("0p9", 0.9)]
     for layout in layouts.values():
-        points, labels, plane = vectors_of("latent", layout.cell_id), label_of(layout.cell_id), layout[["umap1", "umap2"]]
+        points, plane = vectors_of("latent", layout.cell_id), layout[["umap1", "umap2"]]
+        labels = label_of(layout.cell_id)
         assert_keeps_neighbors(points, plane)
         unguided = brute_force.neighbor_agreement(points, labels)
         assert brute_force.neighbor_agreement(plane.to_numpy(), labels) >= unguided - 0.02

@@ -64,7 +64,8 @@ def test_a_recurring_position_is_one_site_but_all_its_reads_count(follow):
 
 def test_each_line_is_routed_exactly_once(follow, out):
     path, good = "/in/IR01_A.tsv", "chr1\t5\t+\tCAA\t1\t2"
-    report = follow(calls.follow_site_lines, "site_lines", [[(path, 4, good), (path, 3, "")], [(path, 1, "#"), (path, 2, good)]])
+    deliveries = [[(path, 4, good), (path, 3, "")], [(path, 1, "#"), (path, 2, good)]]
+    report = follow(calls.follow_site_lines, "site_lines", deliveries)
     assert rows_of(report) == [(path, "IR01__A", 2, 1, 1, 2, 4)]
     assert rows_of(quarantined_lines(out / "sites"), "line_no", "reason") == [(3, "short_line")]
 
@@ -73,7 +74,8 @@ def test_a_file_and_its_index_find_each_other_across_a_restart(follow):
     first = {"A_allc.gz": 9, "B_allc.gz.tbi": 9, "C_allc.gz": 9, "D_allc.gz": 0, "D_allc.gz.tbi": 9}
     second = {"A_allc.gz.tbi": 9, "B_allc.gz": 9, "C_allc.gz.tbi": 0, "E_allc.gz.tbi": 9}
     deliveries = [
-        [(f"{SITES}/{name}", size, march(day)) for name, size in sizes.items()] for day, sizes in ((1, first), (20, second))
+        [(f"{SITES}/{name}", size, march(day)) for name, size in sizes.items()]
+        for day, sizes in ((1, first), (20, second))
     ]
     ready = follow(files.follow_indexed_files, "file_listing", deliveries)
     assert rows_of(ready.selectExpr("cell_id", "unix_seconds(ready_at)", "stale_index")) == [

@@ -69,6 +69,13 @@ def test_all_stages_run_in_order_and_a_restart_reuses_the_matrix(spark, small_di
     assert all((out / "logs" / stage).latest().read_json("status.json")["status"] == "succeeded" for stage in STAGES)
 
 
+def test_a_ready_made_query_is_stored_by_name(spark, small_dir, out):
+    folders = [f"--data={small_dir}", f"--out={out.path}"]
+    assert main(["query", "counts.tile_genomes", *folders]) == 1
+    assert main(["query", "counts.tile_genome", *folders]) == 0
+    assert out.latest().read("result").columns == ["chrom", "bin", "start_pos", "end_pos"]
+
+
 def test_a_failed_audit_stops_a_strict_run_with_a_failure_status(spark, small_dir, out, capsys):
     assert main(["run", "all", "--strict", f"--data={small_dir}", f"--out={out.path}"]) == 1
     assert "audit failed" in capsys.readouterr().err
