@@ -1,6 +1,6 @@
 """Find each cell's files in a listing, and reconcile them with the cells that should exist."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, StudyDesign
@@ -19,25 +19,29 @@ def _prefer(files: DataFrame, group: str, preferred: Column) -> DataFrame:
     return marked.join(best, [group, "preferred"], "left_semi").select(files.columns)
 
 
+def _site_files_by_cell(listing: DataFrame) -> GroupedData:
+    files = listing.where(
+        paths.has_ending("file_path", paths.COMPRESSED_SITE_ENDING, paths.PLAIN_SITE_ENDING)
+    ).select("file_path", paths.folder_of("file_path").alias("folder"))
+    taken = _prefer(files, "folder", paths.has_ending("file_path", paths.COMPRESSED_SITE_ENDING))
+    return taken.groupBy("folder", paths.site_file_cell_id("file_path").alias("cell_id"))
+
+
 def catalog_site_files(listing: DataFrame) -> DataFrame:
     """Index flat folders of site files by `folder` and canonical `cell_id`.
 
     A folder's plain files count only if it has no compressed one. `files` above 1 is a collision.
     """
-    files = listing.where(
-        paths.has_ending("file_path", paths.COMPRESSED_SITE_ENDING, paths.PLAIN_SITE_ENDING)
-    ).select("file_path", paths.folder_of("file_path").alias("folder"))
-    return (
-        _prefer(files, "folder", paths.has_ending("file_path", paths.COMPRESSED_SITE_ENDING))
-        .groupBy("folder", paths.site_file_cell_id("file_path").alias("cell_id"))
-        .agg(F.expr("count(*) AS files"), F.expr("sort_array(collect_list(file_path)) AS file_paths"))
+    return _site_files_by_cell(listing).agg(
+        F.expr("count(*) AS files"), F.expr("sort_array(collect_list(file_path)) AS file_paths")
     )
 
 
 def staged_site_files(listing: DataFrame, folder: str = DEFAULTS.staged_folder) -> DataFrame:
-    """The site file catalog of one folder."""
-    inside = listing.where(F.col("file_path").startswith(folder))
-    return catalog_site_files(inside).where(F.col("folder") == folder)
+    """The catalog of one folder, with each cell's `first_path` in place of all its paths."""
+    cells = _site_files_by_cell(listing.where(F.col("file_path").startswith(folder)))
+    catalog = cells.agg(F.expr("count(*) AS files"), F.expr("min(file_path) AS first_path"))
+    return catalog.where(F.col("folder") == folder)
 
 
 def _coverage_files(listing: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def reconcile_roots(
 def match_cells_to_files(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """Compare cells with one folder's catalog by canonical id, keeping the ids of either side."""
     selected = cells.groupBy(canonical_cell_id("cell_id").alias("match_id")).count()
-    files = catalog.selectExpr("cell_id AS match_id", "files", "IF(files = 1, file_paths[0], NULL) AS file_path")
+    files = catalog.selectExpr("cell_id AS match_id", "files", "IF(files = 1, first_path, NULL) AS file_path")
     return selected.join(files, "match_id", "full").selectExpr(
         "match_id",
         "coalesce(count, 0) AS selected_rows",

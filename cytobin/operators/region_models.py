@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.functions.probability import beta_binomial_log_pmf, binomial_log_pmf
+from cytobin.functions.probability import beta_binomial_factors, binomial_log_pmf, log_rising_factorial
 from cytobin.functions.text import named
 from cytobin.scaling.lineage import materialize, measure
 
@@ -72,17 +72,18 @@ def log_likelihoods(counts: DataFrame) -> DataFrame:
         "try_divide(mean_rate * (1 - dispersion), dispersion) AS alpha",
         "try_divide((1 - mean_rate) * (1 - dispersion), dispersion) AS beta",
     )
-    # For a single read the two models agree.
-    overdispersed = f"least(0D, {beta_binomial_log_pmf('mc', 'cov', 'alpha', 'beta')})"
+    # Without dispersion, and for a single read, the two models agree.
+    rows = counts.join(measure(models).lookup(), "feature_index").selectExpr("*", "alpha IS NULL OR cov = 1 AS agree")
+    plain = rows.selectExpr("*", f"IF(rate IN (0, 1), 0D, {binomial_log_pmf('mc', 'cov', 'rate')}) AS binomial")
+    factors = rows.where("NOT agree").selectExpr("cell_id", beta_binomial_factors("mc", "cov", "alpha", "beta"))
     return (
-        counts.join(measure(models).lookup(), "feature_index")
-        .selectExpr("*", f"IF(rate IN (0, 1), 0D, {binomial_log_pmf('mc', 'cov', 'rate')}) AS binomial")
-        .selectExpr("*", f"IF(alpha IS NULL OR cov = 1, binomial, {overdispersed}) AS beta_binomial")
+        plain.selectExpr("cell_id", "1 AS regions", "binomial", "IF(agree, binomial, 0) AS beta_binomial")
+        .union(factors.selectExpr("cell_id", "0", "0", f"sign * {log_rising_factorial('base', 'steps')}"))
         .groupBy("cell_id")
         .agg(
-            F.expr("count(*) AS regions"),
+            F.expr("sum(regions) AS regions"),
             F.expr("sum(binomial) AS binomial"),
-            F.expr("sum(beta_binomial) AS beta_binomial"),
+            F.expr("least(sum(beta_binomial), 0) AS beta_binomial"),
         )
     )
 

@@ -11,17 +11,14 @@ from cytobin.operators.regions import Regions, index_regions
 from cytobin.plans.clustering import reduce_scores
 from cytobin.queries.annotations import annotate_cells, labelled_cells
 from cytobin.queries.counts import bin_counts
-from cytobin.scaling.actions import run_together
 from cytobin.scaling.lineage import Measured, materialize, measure
 from cytobin.sources.study import Study
 
 
 def _binary_matrix(counts: DataFrame) -> tuple[DataFrame, Measured]:
     """The hypomethylated pairs of cell and bin in materialized bin counts, and all covered cells."""
-    hypomethylated = scores.binarize(scores.score_hypomethylation(counts))
-    return run_together(
-        counts.sparkSession, lambda: materialize(hypomethylated), lambda: measure(counts.select("cell_id").distinct())
-    )
+    cells = measure(scores.cell_rates(counts))
+    return materialize(scores.binarize(scores.score_hypomethylation(counts, cells.lookup()))), cells
 
 
 def _selected_counts(study: Study) -> tuple[DataFrame, Regions]:
@@ -31,7 +28,9 @@ def _selected_counts(study: Study) -> tuple[DataFrame, Regions]:
 
 def hypo_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bins that are clearly less methylated than their cell's average, with a score of 0.9 or more."""
-    return scores.score_hypomethylation(bin_counts(spark, data_dir)).drop("end_pos")
+    counts = bin_counts(spark, data_dir).drop("end_pos")
+    # Both sides read the same shuffle, so the calls are scanned once.
+    return scores.score_hypomethylation(counts, scores.cell_rates(counts))
 
 
 def informative_bins(spark: SparkSession, data_dir: str) -> DataFrame:

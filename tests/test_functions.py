@@ -3,14 +3,15 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS
 from cytobin.functions.calls import bin_start, context_matches
 from cytobin.functions.cell_ids import barcode_from_raw, canonical_cell_id, infer_sample_id
-from cytobin.functions.probability import beta_binomial_log_pmf, binomial_lower_tail
+from cytobin.functions.probability import beta_binomial_factors, binomial_lower_tail, log_rising_factorial
 from cytobin.functions.text import TRUE_WORDS_AND_INITIALS, is_true, null_if_missing
 from cytobin.graph.affinities import parse_target_weights
-from cytobin.operators.scores import score_hypomethylation
+from cytobin.operators.scores import cell_rates, score_hypomethylation
 from cytobin.plans.guided import weight_tag
 
 
@@ -61,7 +62,7 @@ def test_hypomethylation_scores_equal_exact_tail_sums_on_both_sides_of_the_mean(
     counts = [(mc, cov) for cov in (1, 2, 7, 40, 300) for mc in sorted({0, 1, cov // 3, cov // 2, cov - 1, cov})]
     rate = Fraction(sum(mc for mc, _ in counts), sum(cov for _, cov in counts))
     bins = frame("cell_id string, mc bigint, cov bigint", [("cell", *pair) for pair in counts])
-    scored = score_hypomethylation(bins, cutoff=0).collect()
+    scored = score_hypomethylation(bins, cell_rates(bins), cutoff=0).collect()
     assert len(scored) == len(counts)
     for _, mc, cov, score in scored:
         tail = sum(math.comb(cov, k) * rate**k * (1 - rate) ** (cov - k) for k in range(mc + 1, cov + 1))
@@ -80,7 +81,9 @@ def test_beta_binomial_stays_accurate_for_tiny_and_huge_shapes(frame):
 
     cases = [(k, n, 0.3 * size, 0.7 * size) for k, n in ((0, 1), (2, 5), (900, 4000)) for size in (0.01, 8, 1e9)]
     table = frame("k bigint, n bigint, a double, b double", cases)
-    for k, n, a, b, found in table.selectExpr("*", beta_binomial_log_pmf("k", "n", "a", "b")).collect():
+    factors = table.selectExpr("*", beta_binomial_factors("k", "n", "a", "b"))
+    log_pmf = F.expr(f"sum(sign * {log_rising_factorial('base', 'steps')})")
+    for k, n, a, b, found in factors.groupBy(table.columns).agg(log_pmf).collect():
         expected = math.log(math.comb(n, k)) + rising(a, k) + rising(b, n - k) - rising(a + b, n)
         assert found == pytest.approx(expected, abs=1e-9)
 
