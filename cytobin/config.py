@@ -107,7 +107,10 @@ class ClusterSettings:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The variational count model and its training; `batch_column=None` corrects for nothing."""
+    """The variational count model and its training; `batch_column=None` corrects for nothing.
+
+    Smaller shards use more cores, but take fewer steps per epoch and each send back a set of weights.
+    """
 
     batch_column: str | None = "sample_id"
     likelihood: str = "betabinomial"
@@ -117,6 +120,7 @@ class ModelSettings:
     hidden_layers: int = 1
     max_epochs: int = 500
     minibatch_size: int = 32
+    cells_per_shard: int = 2048
     learning_rate: float = 0.01
     validation_share: float = 0.1
     patience: int = 5
@@ -124,9 +128,8 @@ class ModelSettings:
     def __post_init__(self) -> None:
         _require_choice("likelihood", self.likelihood, ("betabinomial", "binomial"))
         _require_choice("dispersion", self.dispersion, ("region", "region-cell"))
-        _require_positive(
-            self, "latent_size", "hidden_size", "hidden_layers", "max_epochs", "minibatch_size", "patience"
-        )
+        _require_positive(self, "latent_size", "hidden_size", "hidden_layers", "max_epochs")
+        _require_positive(self, "minibatch_size", "cells_per_shard", "learning_rate", "patience")
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ are complex numbers here, which keeps the force laws short.
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,13 +28,31 @@ EPOCHS_PER_EXCHANGE = 25
 
 _REPORTS_PER_CELL = 3
 _EXCHANGES_PER_CHECKPOINT = 5
-_NEGATIVE_SAMPLES = 5
-_EARLY_EXAGGERATION = 4
+
+_UMAP_RATE, _UMAP_MAX_STEP, _NEGATIVE_SAMPLES = 0.3, 4, 5
+
+_EARLY_EXAGGERATION, _EARLY_SHARE, _TSNE_MAX_STEP = 4, 0.25, 2
 _NEAR_SAMPLES, _FAR_SAMPLES = 64, 16
 
-# Moves a block's own points in place, given: the block, one layer's edge weights, all points seen,
-# the rows that form a uniform sample of the layout, each epoch's overall progress, and randomness.
-Optimizer = Callable[[Block, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.random.Generator], None]
+
+@dataclass(frozen=True)
+class Stint:
+    """A block's work on one layout between two exchanges.
+
+    `points` are the positions of all cells it sees, and `sample` the rows among them that form a uniform
+    sample of the whole layout. `progress` is how far the optimization is at each epoch, from 0 to 1.
+    """
+
+    block: Block
+    weights: np.ndarray
+    points: np.ndarray
+    sample: np.ndarray
+    progress: np.ndarray
+    rng: np.random.Generator
+
+
+# An optimizer moves the block's own points in place.
+Optimizer = Callable[[Stint], None]
 
 
 def _squared(offsets: np.ndarray) -> np.ndarray:
@@ -63,10 +82,11 @@ def similarity_curve(min_dist: float, spread: float) -> tuple[float, float]:
     return float(a / spread ** (2 * b)), float(b)
 
 
-def _umap_epochs(block, weights, points, sample, progress, rng, *, a: float, b: float) -> None:
+def _umap_epochs(stint: Stint, a: float, b: float) -> None:
     """Stochastic descent on UMAP's cross-entropy, with edges drawn by weight and negative sampling."""
-    for done in progress:
-        drawn = rng.random(len(weights), np.float32) < weights
+    block, points, sample, rng = stint.block, stint.points, stint.sample, stint.rng
+    for done in stint.progress:
+        drawn = rng.random(len(stint.weights), np.float32) < stint.weights
         src = block.src[drawn]
         offset = points[src] - points[block.dst[drawn]]
         squared = _squared(offset) + 1e-12
@@ -75,33 +95,34 @@ def _umap_epochs(block, weights, points, sample, progress, rng, *, a: float, b:
         forces = offset * (-4 * b * odds / (squared * (1 + odds)))
         offset = points[src, None] - points[rng.choice(sample, (len(src), _NEGATIVE_SAMPLES))]
         squared = _squared(offset) + 1e-3
-        push = np.minimum(2 * b / (squared * (1 + a * squared**b)), 4 / np.sqrt(squared))
+        push = np.minimum(2 * b / (squared * (1 + a * squared**b)), _UMAP_MAX_STEP / np.sqrt(squared))
         forces += (offset * push).sum(axis=1)
-        points[block.own] += 0.3 * (1 - done) * _capped(_sum_per_cell(block, src, forces), 4)
+        points[block.own] += _UMAP_RATE * (1 - done) * _capped(_sum_per_cell(block, src, forces), _UMAP_MAX_STEP)
 
 
-def _tsne_epochs(block, weights, points, sample, progress, rng, *, cells: int) -> None:
+def _tsne_epochs(stint: Stint, cells: int) -> None:
     """Descent on t-SNE's divergence, with each cell's step scaled by the stiffness of its edges.
 
     Repulsion is sampled in two strata: the block's cells and their neighbours, which lie close and
     push hard, and the rest of the layout.
     """
+    block, points, sample, rng = stint.block, stint.points, stint.sample, stint.rng
     own_rows = np.arange(block.own.start, block.own.stop)
     near = np.union1d(own_rows, block.dst)
     strata = [(near, len(near), _NEAR_SAMPLES), (np.setdiff1d(sample, near), cells - len(near), _FAR_SAMPLES)]
     partners = rng.choice(sample, (len(sample), 128))
     kernel = (1 / (1 + _squared(points[sample, None] - points[partners])))[partners != sample[:, None]]
     normalizer = float(kernel.mean()) * (cells - 1) if len(kernel) else 1.0
-    for done in progress:
+    for done in stint.progress:
         offset = points[block.src] - points[block.dst]
-        pull = weights * (_EARLY_EXAGGERATION if done < 0.25 else 1) / (1 + _squared(offset))
+        pull = stint.weights * (_EARLY_EXAGGERATION if done < _EARLY_SHARE else 1) / (1 + _squared(offset))
         forces = -_sum_per_cell(block, block.src, offset * pull)
         for rows, population, draws in strata:
             if len(rows):
                 offset = points[own_rows, None] - points[rng.choice(rows, (len(own_rows), draws))]
                 forces += (offset * (1 + _squared(offset)) ** -2).mean(axis=1) * population / normalizer
         stiffness = np.bincount(block.src, pull, block.own.stop)[block.own] + 1e-6
-        points[block.own] += min(1, 2 * (1 - done)) * _capped(forces / stiffness, 2)
+        points[block.own] += min(1, 2 * (1 - done)) * _capped(forces / stiffness, _TSNE_MAX_STEP)
 
 
 def _starting_position(space: CellSpace, scale: float, seed: int) -> str:
@@ -123,7 +144,8 @@ def _advance(block: Block, optimize: Optimizer, exchange: int, seed: int) -> pa.
     progress = (exchange + np.arange(EPOCHS_PER_EXCHANGE) / EPOCHS_PER_EXCHANGE) / EXCHANGES
     layouts = block.matrix("position").view(np.complex64).T.copy()
     for points, weights in zip(layouts, block.weights.T):
-        optimize(block, weights, points, sample, progress, np.random.default_rng([seed, exchange, block.number]))
+        rng = np.random.default_rng([seed, exchange, block.number])
+        optimize(Stint(block, weights, points, sample, progress, rng))
     return block.result(position=np.ascontiguousarray(layouts.T[block.own]).view(np.float32))
 
 

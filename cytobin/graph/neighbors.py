@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from cytobin.graph.space import CellSpace, squared_distances
+from cytobin.graph.space import CellSpace, squared_distances, squared_lengths
 from cytobin.scaling.arrays import row_chunks, task_count, to_matrix
 from cytobin.scaling.keys import uniform_draw
 from cytobin.scaling.lineage import Measured, materialize, measure
@@ -37,21 +37,22 @@ def _radius(points: np.ndarray, members: np.ndarray, squared: np.ndarray, k: int
     if len(members) <= k:
         return np.full(len(points), np.inf)
     closest = np.argpartition(squared, k, axis=1)[:, : k + 1]
-    return _distances(points[:, None], members[closest]).max(axis=1)
+    return _distances(points[:, None], members[closest]).max(axis=1) * (1 + 1e-12)
 
 
 def _plan_visits(tile: pa.Table, centres: np.ndarray, k: int, probes: int | None) -> Iterator[pa.Table]:
     """Give each searching cell of a tile its radius and the zones to visit, nearest first."""
     members, home = to_matrix(tile["vector"]), tile["zone"][0].as_py()
     searching = np.flatnonzero(tile["searches"].to_numpy())
-    spacing = _distances(centres, centres[home])
+    spacing, centre_lengths = _distances(centres, centres[home]), squared_lengths(centres)
     for rows in row_chunks(len(searching), max(len(members), len(centres), k * members.shape[1])):
         points = members[searching[rows]]
-        radius = _radius(points, members, squared_distances(points, members)[0], k)
+        radius = _radius(points, members, squared_distances(points, members), k)
         bounded = np.isfinite(radius)[:, None]
-        squared, error = squared_distances(points, centres)
+        squared = squared_distances(points, centres)
+        margin = 1e-9 * (squared_lengths(points)[:, None] + centre_lengths + centre_lengths[home])
         # A zone is out of reach if the plane halfway between its centre and the home centre is.
-        reach = 2 * spacing * np.where(bounded, radius[:, None], 0) + 1000 * (error + error[:, [home]])
+        reach = 2 * spacing * np.where(bounded, radius[:, None], 0) + margin
         order = np.argsort(np.where(np.arange(len(centres)) == home, -np.inf, squared), axis=1)
         visit = np.take_along_axis(squared - squared[:, [home]] <= reach, order, axis=1)
         visit[:, probes or len(centres) :] = False
@@ -71,9 +72,12 @@ def _search_tile(visitors: pa.Table, residents: pa.Table, k: int) -> Iterator[pa
     radius = visitors["radius"].to_numpy()
     itself = pc.index_in(visitors["cell_id"], value_set=residents["cell_id"]).fill_null(-1).to_numpy()
     for rows in row_chunks(len(points), max(len(members), k * members.shape[1])):
-        squared, error = squared_distances(points[rows], members)
-        limit = np.minimum(radius[rows], _radius(points[rows], members, squared, k))
-        visitor, member = np.nonzero(squared - error <= limit[:, None] ** 2)
+        squared = squared_distances(points[rows], members)
+        close = squared <= radius[rows, None] ** 2
+        # Where the radius lets many residents through, this tile can supply a tighter one.
+        loose = np.flatnonzero(np.count_nonzero(close, axis=1) > 3 * k)
+        close[loose] &= squared[loose] <= _radius(points[rows][loose], members, squared[loose], k)[:, None] ** 2
+        visitor, member = np.divmod(np.flatnonzero(close), len(members))
         other = member != itself[rows][visitor]
         visitor, member = visitor[other] + rows.start, member[other]
         distance = _distances(points[visitor], members[member])

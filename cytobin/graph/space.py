@@ -17,15 +17,26 @@ MAX_ZONES = 65_536
 _CELLS_PER_ZONE = 2048
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fast squared distances between two sets of points, and a bound on their rounding error."""
-    scale = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
-    return scale - 2 * left @ right.T, scale * 1e-12
+def squared_lengths(points: np.ndarray) -> np.ndarray:
+    """Each point's squared distance from the origin."""
+    return (points**2).sum(axis=1)
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances between two sets of points, from a single matrix product.
+
+    They are lowered by the most that rounding can add, which is a tiny part of the points' squared
+    lengths. They are thus safe for ruling pairs out, but close pairs have to be measured again.
+    """
+    lowered = 1 - 2 * (left.shape[1] + 2) * np.finfo(float).eps
+    rows = np.column_stack([left, lowered * squared_lengths(left), np.ones(len(left))])
+    columns = np.column_stack([-2 * right, np.ones(len(right)), lowered * squared_lengths(right)])
+    return rows @ columns.T
 
 
 def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     chunks = row_chunks(len(points), len(centres))
-    return np.concatenate([squared_distances(points[rows], centres)[0].argmin(axis=1) for rows in chunks])
+    return np.concatenate([squared_distances(points[rows], centres).argmin(axis=1) for rows in chunks])
 
 
 def _in_spatial_order(centres: np.ndarray) -> np.ndarray:

@@ -17,10 +17,11 @@ MAX_SHARED_BYTES = 2**30
 
 # Partial sums up to this total size are added where the job was submitted, larger ones by Spark.
 MAX_GATHERED_BYTES = 64 * 2**20
+PARTIALS_PER_GROUP = 256
 
 _SLICE_LENGTH = 2**14
 _CHUNK_ENTRIES = 2**21
-_SHARD_BYTES = 256 * 2**20
+_UNITS_PER_TASK = 8
 
 
 def _single(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -59,15 +60,16 @@ def task_count(spark: SparkSession, units: int) -> int:
 
     Adaptive execution sizes tasks by bytes, and would merge these small but slow pieces into one.
     """
-    return max(1, min(units, max(spark.sparkContext.defaultParallelism, math.ceil(units / 8))))
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(units, cores * math.ceil(units / _UNITS_PER_TASK / cores)))
 
 
-def shard_cells(rows: Measured) -> DataFrame:
+def shard_cells(rows: Measured, cells_per_shard: int) -> DataFrame:
     """Materialize one-row-per-cell data in shards that many passes can read without a shuffle.
 
     The shards depend on the data alone, so that results don't change with the size of the cluster.
     """
-    shards = max(2, min(8, math.ceil(rows.rows / 64)), math.ceil(rows.size_bytes / _SHARD_BYTES))
+    shards = max(2, min(8, math.ceil(rows.rows / 64)), math.ceil(rows.rows / cells_per_shard))
     return materialize(rows.table.repartition(shards, "cell_id").sortWithinPartitions(F.xxhash64("cell_id")))
 
 
@@ -91,7 +93,7 @@ def shared(spark: SparkSession, array: np.ndarray) -> Iterator[Broadcast]:
 def _add_slices(partials: pa.Table) -> pa.Table:
     ordered = partials.sort_by("part")
     total = to_matrix(ordered["values"]).sum(axis=0, keepdims=True)
-    return ordered.select(["slice", "part"]).slice(0, 1).append_column("values", to_lists(total))
+    return pa.table({"slice": ordered["slice"][:1], "part": ordered["next_part"][:1], "values": to_lists(total)})
 
 
 def sum_over_partitions(
@@ -102,8 +104,8 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the vector of `length` values that `summarize` makes of each partition's batches.
 
-    When the partial vectors are too large to gather, they are cut into slices that are summed across
-    the cluster, and only the total comes back. Partitions are added in order, so reruns agree.
+    When the partial vectors are too large to gather, they are cut into slices that are summed in a tree
+    across the cluster, and only the total comes back. Partitions are added in order, so reruns agree.
     """
     schema = f"slice int, part int, values array<{'float' if dtype == np.float32 else 'double'}>"
 
@@ -113,9 +115,11 @@ def sum_over_partitions(
         part = np.full(len(bounds) - 1, TaskContext.get().partitionId(), np.int32)
         yield pa.record_batch({"slice": bounds[:-1], "part": part, "values": pa.ListArray.from_arrays(bounds, vector)})
 
-    partials = table.mapInArrow(sliced, schema)
-    if table.rdd.getNumPartitions() * length * np.dtype(dtype).itemsize > MAX_GATHERED_BYTES:
-        partials = partials.groupBy("slice").applyInArrow(_add_slices, schema)
+    partials, parts = table.mapInArrow(sliced, schema), table.rdd.getNumPartitions()
+    while parts > 1 and parts * length * np.dtype(dtype).itemsize > MAX_GATHERED_BYTES:
+        grouped = partials.withColumn("next_part", F.expr(f"int(part DIV {PARTIALS_PER_GROUP})"))
+        partials = grouped.groupBy("slice", "next_part").applyInArrow(_add_slices, schema)
+        parts = math.ceil(parts / PARTIALS_PER_GROUP)
     gathered = partials.toArrow().sort_by("part")
     total = np.zeros(length, dtype)
     for start, values in zip(gathered["slice"].to_pylist(), gathered["values"]):

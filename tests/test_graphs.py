@@ -1,5 +1,7 @@
 """Graph operators on small made-up points, with limits lowered so that the paths for large data run."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from cytobin.graph.blocks import build_block_graph
 from cytobin.graph.communities import find_communities
 from cytobin.graph.components import connected_components
 from cytobin.graph.consensus import assign_clusters, co_clustering, find_cores
+from cytobin.graph.contraction import contract_stars
 from cytobin.graph.layouts import similarity_curve, umap
 from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
 from cytobin.graph.silhouette import silhouettes
@@ -89,7 +92,9 @@ def test_communities_survive_hubs_and_summaries_too_large_for_a_task(cells_at):
     graph = build_block_graph(near.space, pairs, max_degree=30)
     assert graph.nodes.totals["max_degree"] > 30
     assert graph.edges.selectExpr("explode(counted) AS counted").where("counted").count() == graph.pair_count
-    communities = find_communities(graph, restarts=2, max_summary_rows=400)
+    with patch("cytobin.graph.communities.contract_stars", wraps=contract_stars) as contraction:
+        communities = find_communities(graph, restarts=2, max_summary_rows=200)
+    assert contraction.called
     brute_force.assert_good_communities(
         rows_of(pairs, "cell_a", "cell_b", "weight"), dict(rows_of(communities, "cell_id", "community"))
     )
