@@ -105,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--table", metavar="NAME=PATH", help=f"another source for: {', '.join(TABLES)}", **repeated)
     common.add_argument("--out", metavar="FOLDER", required=True, help="where results are published")
     common.add_argument("--set", metavar="NAME=VALUE", help="a setting, such as counts.bin_size=10000", **repeated)
+    common.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **repeated)
     common.add_argument("--strict", action="store_true", help="stop on violations instead of reporting them")
     common.add_argument("--force", action="store_true", help="assemble a complete count matrix again")
 
@@ -144,7 +145,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cytobin").setLevel(logging.INFO)
     try:
         settings = DEFAULTS.override({**dict(options.pop("set")), **switches})
-        study = Study(build_session(), data, dict(tables))
+        study = Study(build_session(conf=dict(options.pop("conf"))), data, dict(tables))
     except ValueError as error:
         parser.error(str(error))
     try:

@@ -43,10 +43,15 @@ def qc_verdicts(totals: DataFrame, bounds: QcBounds) -> DataFrame:
 
 
 def judge_cells(calls: DataFrame, bounds: QcBounds = QcBounds()) -> DataFrame:
-    """Judge every cell by its number of distinct covered CG positions and its methylation."""
+    """Judge every cell by its number of distinct covered CG positions and its methylation.
+
+    Each stretch of 64 positions is one bit mask, so the neighbouring sites of a read are shuffled as one row.
+    """
     sums = [F.expr("sum(mc) AS mc"), F.expr("sum(cov) AS cov")]
-    positions = qc_readings(calls).groupBy("cell_id", "chrom", "pos").agg(*sums)
-    return qc_verdicts(positions.groupBy("cell_id").agg(F.expr("count(pos) AS sites"), *sums), bounds)
+    covered = F.expr("bit_or(shiftleft(1L, int(pos % 64))) AS covered")
+    stretches = qc_readings(calls).groupBy("cell_id", "chrom", F.expr("pos DIV 64")).agg(covered, *sums)
+    sites = F.expr("coalesce(sum(bit_count(covered)), 0) AS sites")
+    return qc_verdicts(stretches.groupBy("cell_id").agg(sites, *sums), bounds)
 
 
 def _with_sample(table: DataFrame, calls: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
+from cytobin.errors import refuse_any
 from cytobin.operators.annotations import (
     LABEL_COLUMNS,
     Annotator,
@@ -27,11 +28,17 @@ def load_annotator(study: Study, settings: Settings = DEFAULTS) -> Annotator:
 
     def table(name: str, *columns: str) -> DataFrame:
         given = study.optional(name)
-        return study.spark.range(0).selectExpr(*(f"'' AS {column}" for column in columns)) if given is None else given
+        if given is None:
+            log.info("annotating without %s, which the study doesn't have", name)
+            return study.spark.range(0).selectExpr(*(f"'' AS {column}" for column in columns))
+        return given
 
     annotations = accepted_annotations(standardize_annotations(table("cell_annotations", "cell_id")), settings.strict)
-    sheet = check_sample_sheet(table("sample_sheet", "sample_id", "condition")).where("status = 'ok'")
-    return Annotator(annotations, sheet.select("sample_id", "condition"), settings.sample_pattern)
+    sheet = check_sample_sheet(table("sample_sheet", "sample_id", "condition"))
+    if settings.strict:
+        refuse_any(sheet.where("status != 'ok'").select("status", "sample_id"), "the sample sheet has faulty rows")
+    samples = sheet.where("status = 'ok'").select("sample_id", "condition")
+    return Annotator(annotations, samples, settings.sample_pattern)
 
 
 def clean_annotation_table(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import DataQualityError, StoreConflictError, refuse_any
+from cytobin.operators.annotations import LABEL_COLUMNS
 from cytobin.operators.counts import count_regions, invalid_calls, tally_regions
 from cytobin.operators.digests import cell_digest, region_digest
 from cytobin.operators.matrix import (
@@ -29,7 +30,7 @@ from cytobin.operators.regions import Regions, index_regions
 from cytobin.plans.annotations import load_annotator
 from cytobin.scaling.actions import run_together
 from cytobin.scaling.keys import in_parts, rows_of_part
-from cytobin.scaling.lineage import Measured, measure
+from cytobin.scaling.lineage import Measured, materialize, measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
 
@@ -56,10 +57,13 @@ class CountMatrix:
         version = (out / "matrix").latest()
         return cls(*map(version.read, ("layers", "cells", "regions")), version.read_json("summary.json")["features"])
 
+    def with_counts(self, cells: DataFrame) -> DataFrame:
+        """Add the packed counts to a table of cells, moving the cells rather than the far larger layers."""
+        return measure(cells).lookup().join(self.layers.select("cell_index", *ROW_LISTS), "cell_index")
+
     def table(self) -> DataFrame:
         """One row per cell with its key, main labels and counts."""
-        labels = self.cells.select("cell_index", "cell_id", "row_key", "sample_id", "condition", "cell_type")
-        return labels.join(self.layers.select("cell_index", *ROW_LISTS), "cell_index")
+        return self.with_counts(self.cells.select("cell_index", "cell_id", "row_key", *LABEL_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -91,10 +95,10 @@ def unstored_layers(study: Study, axes: Axes, settings: Settings = DEFAULTS) ->
 
 
 def unstored_matrix(study: Study, settings: Settings = DEFAULTS) -> CountMatrix:
-    """The study's matrix as plans over its site calls, for a job that reads it only once."""
+    """The study's matrix without a store, for a job that needs it only while it runs."""
     axes = Axes.of(study, settings)
-    cells = _annotated_cells(study, axes, settings)
-    return CountMatrix(unstored_layers(study, axes, settings), cells, axes.regions.valid, axes.regions.count)
+    cells, layers = _annotated_cells(study, axes, settings), materialize(unstored_layers(study, axes, settings))
+    return CountMatrix(layers, cells, axes.regions.valid, axes.regions.count)
 
 
 def guard_manifest(axes: Axes, out: Folder, settings: Settings = DEFAULTS) -> dict:
@@ -122,8 +126,11 @@ def guard_manifest(axes: Axes, out: Folder, settings: Settings = DEFAULTS) -> di
 
 
 def stored_rows(out: Folder) -> DataFrame:
-    """The rows that builds into this folder have counted so far."""
-    return (out / "rows").read_parts("rows", ROWS_SCHEMA)
+    """The rows that builds into this folder have counted so far.
+
+    The cells of an unreadable file count as missing: a build rebuilds them, and checks that none is absent.
+    """
+    return (out / "rows").read_parts("rows", ROWS_SCHEMA, ignoreCorruptFiles=True)
 
 
 def _inspect_rows(axes: Axes, out: Folder) -> Measured:
@@ -225,12 +232,13 @@ def build_matrix(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Da
         log.info("reusing the verified count matrix in %s", finished.path)
         return CountMatrix.open(out).table()
 
+    cells = _annotated_cells(study, axes, settings)
     built = _complete_rows(study, axes, out, settings).where("status = 'built'").count()
     with finished.publish() as version:
         version.write_all(
             {
                 "layers": stored_rows(out),
-                "cells": _annotated_cells(study, axes, settings),
+                "cells": cells,
                 "regions": axes.regions.valid,
                 "invalid_regions": axes.regions.rejected,
             }

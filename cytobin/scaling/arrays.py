@@ -10,7 +10,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytobin.scaling.lineage import Measured, materialize
+from cytobin.scaling.lineage import materialize
 
 # Only model state is shared, never data. Its size depends on the genome and on settings.
 MAX_SHARED_BYTES = 2**30
@@ -64,13 +64,13 @@ def task_count(spark: SparkSession, units: int) -> int:
     return max(1, min(units, cores * math.ceil(units / _UNITS_PER_TASK / cores)))
 
 
-def shard_cells(rows: Measured, cells_per_shard: int) -> DataFrame:
+def shard_cells(rows: DataFrame, cells: int, cells_per_shard: int) -> DataFrame:
     """Materialize one-row-per-cell data in shards that many passes can read without a shuffle.
 
     The shards depend on the data alone, so that results don't change with the size of the cluster.
     """
-    shards = max(2, min(8, math.ceil(rows.rows / 64)), math.ceil(rows.rows / cells_per_shard))
-    return materialize(rows.table.repartition(shards, "cell_id").sortWithinPartitions(F.xxhash64("cell_id")))
+    shards = max(2, min(8, math.ceil(cells / 64)), math.ceil(cells / cells_per_shard))
+    return materialize(rows.repartition(shards, "cell_id").sortWithinPartitions(F.xxhash64("cell_id")))
 
 
 def share(spark: SparkSession, array: np.ndarray) -> Broadcast:

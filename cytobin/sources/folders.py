@@ -23,6 +23,10 @@ from cytobin.sources.delimited import read_delimited, write_delimited
 COMPLETE_MARKER = "_COMPLETE"
 _TEXT_ENDINGS = (".csv", ".tsv", ".csv.gz", ".tsv.gz")
 
+# A whole-genome row of counts is megabytes long but compresses well, and a reader may unpack a whole
+# row group at once. Tables with lists therefore get small row groups, checked after every few rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 4}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -84,7 +88,8 @@ class Folder:
         if name.endswith(_TEXT_ENDINGS):
             write_delimited(table, (self / name).path, partition_by)
         else:
-            table.write.partitionBy(*partition_by).parquet((self / name).path)
+            options = _SMALL_ROW_GROUPS if any(kind.startswith("array") for _, kind in table.dtypes) else {}
+            table.write.options(**options).partitionBy(*partition_by).parquet((self / name).path)
         return self.read(name, table.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -99,9 +104,10 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet((self / name).path)
 
-    def versions(self) -> list["Version"]:
-        """The complete versions, oldest first."""
-        files, markers = (self / f"[0-9]*-*-*/{COMPLETE_MARKER}")._locate()
+    def versions(self, number: int | None = None) -> list["Version"]:
+        """The complete versions, oldest first; optionally only those with the given number."""
+        prefix = "[0-9]*" if number is None else f"{number:08d}"
+        files, markers = (self / f"{prefix}-*-*/{COMPLETE_MARKER}")._locate()
         names = sorted(marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ())
         return [Version(self.spark, (self / name).path) for name in names]
 
@@ -118,12 +124,12 @@ class Folder:
         first = max((place for place, version in enumerate(versions) if version.is_full), default=0)
         return versions[first:]
 
-    def read_parts(self, name: str, schema: str) -> DataFrame:
+    def read_parts(self, name: str, schema: str, **options: object) -> DataFrame:
         """Read the Parquet table `name` from all current parts; empty if none has it."""
         paths = [(part / name).path for part in self.parts() if (part / name).exists()]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     @contextmanager
     def publish(self, *, addition: bool = False, number: int | None = None) -> Iterator["Version"]:

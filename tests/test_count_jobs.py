@@ -98,6 +98,7 @@ def test_damaged_rows_are_rebuilt_and_sound_ones_are_not_recounted(study, frame,
     stored = [(0, "IR01_A", [1], [7], [9]), (1, "IR01_X", [], [], []), (2, "IR01_C", [0], [2], [1])]
     with (out / "rows").publish(addition=True) as part:
         part.write("rows", frame(count_matrix.ROWS_SCHEMA, stored))
+        Path(part.path, "rows", "deliberately-corrupt.parquet").write_bytes(b"not a Parquet file")
     resumed = rows_of(count_matrix.resume_rows(study, out), "cell_index", "status", "total_cov")
     assert resumed == [(0, "reused", 9), (1, "built", 70_000), (2, "built", 0)]
     assert rows_of(count_matrix.resume_rows(study, out), "status") == [("reused",)] * 3

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cytobin.config import DEFAULTS
+from cytobin.errors import StoreConflictError
 from cytobin.plans.ingest import quarantined_lines
 from cytobin.sources.study import SCHEMAS, Study, stream_table
 from cytobin.streaming import calls, files
@@ -100,3 +101,5 @@ def test_snapshots_bound_the_parts_of_an_upserted_table(frame, out):
         table.upsert(frame(table.schema, rows), number)
     assert len(out.parts()) == 2
     assert rows_of(table.read()) == [("a", None), ("b", 3), ("c", 1)]
+    with pytest.raises(StoreConflictError, match="ahead"):
+        table.upsert(frame(table.schema, [("d", 1)]), 0)
