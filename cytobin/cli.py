@@ -22,6 +22,7 @@ from cytobin.plans import (
     guided,
     ingest,
     latent,
+    reports,
     stages,
     staging,
     upstream,
@@ -38,6 +39,7 @@ JOBS = {
     "stage": staging.stage_inputs,
     "convert": coverage.convert_coverage,
     "ingest": ingest.ingest_sites,
+    "qc": reports.report_cell_qc,
     "bins": bin_dataset.build_bins,
     "merge": deliveries.merge_delivery,
     "cluster": clustering.cluster_study,
@@ -74,6 +76,11 @@ def _train(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFr
     return latent.train_latent(count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
 
 
+def _compare(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
+    """Compare IR with NR per region and cell type, on the counts of a built matrix."""
+    return reports.compare_conditions(study, count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
+
+
 def _encode(study: Study, out: Folder, settings: Settings, trained: str) -> DataFrame:
     """Place the cells of new site files in a trained model's space."""
     return latent.encode_delivery(study, Folder(study.spark, trained).latest() / "model", out, settings)
@@ -123,7 +130,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", stages.run_stages).add_argument("stage", choices=[*stages.STAGES, "all"])
     for name, job in JOBS.items():
         command(name, job)
-    command("train", _train).add_argument("--matrix", metavar="FOLDER", required=True, help="the output of build")
+    for name, job in (("train", _train), ("compare", _compare)):
+        command(name, job).add_argument("--matrix", metavar="FOLDER", required=True, help="the output of build")
+    evaluate = command("evaluate", reports.evaluate_correction)
+    evaluate.add_argument("--before", metavar="PATH", help="an embedding with the uncorrected vectors")
     command("encode", _encode).add_argument("--trained", metavar="FOLDER", required=True, help="the output of train")
     command("query", _query).add_argument("name", help="module and function, such as counts.region_counts")
     validate = command("validate", clustering.validate_labels)

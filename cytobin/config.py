@@ -181,6 +181,7 @@ class Settings:
 
 
 DEFAULTS = Settings()
+ALWAYS_EXACT = Settings(exact_search_cells=None)
 
 
 def _assign(section, dotted_name: str, text: str):

@@ -61,6 +61,12 @@ class CountMatrix:
         """Add the packed counts to a table of cells, moving the cells rather than the far larger layers."""
         return measure(cells).lookup().join(self.layers.select("cell_index", *ROW_LISTS), "cell_index")
 
+    def entries(self) -> DataFrame:
+        """One row per canonical `cell_id` and covered `feature_index`; a cell with two spellings counts once."""
+        once = self.cells.groupBy(F.expr("match_id AS cell_id")).agg(F.expr("min(cell_index) AS cell_index"))
+        unpacked = "inline(arrays_zip(indices, mc, cov)) AS (feature_index, mc, cov)"
+        return self.with_counts(once).selectExpr("cell_id", unpacked)
+
     def table(self) -> DataFrame:
         """One row per cell with its key, main labels and counts."""
         return self.with_counts(self.cells.select("cell_index", "cell_id", "row_key", *LABEL_COLUMNS))

@@ -1,30 +1,28 @@
 """Queries on stored embeddings: checks, exports, neighbour graphs and measures of batch correction."""
 
 import logging
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytobin.config import DEFAULTS
+from cytobin.config import ALWAYS_EXACT, DEFAULTS
 from cytobin.graph import quality
 from cytobin.graph.affinities import fuzzy_pairs, guide_pairs, parse_target_weights
 from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
-from cytobin.graph.silhouette import silhouettes
+from cytobin.graph.silhouette import ANCHORS_PER_GROUP, silhouettes
 from cytobin.graph.space import index_space
 from cytobin.operators.embeddings import STORED_VECTORS, check_vectors, usable_cells
 from cytobin.operators.plots import rasterize
 from cytobin.operators.reduction import compare_components
 from cytobin.plans.figures import colour_embedding, export_embedding, plot_embedding
+from cytobin.plans.reports import edges_before_and_after, silhouette_members
 from cytobin.queries.annotations import labelled_cells
-from cytobin.scaling.actions import run_together
 from cytobin.sources.folders import scratch_folder
 from cytobin.sources.study import Study
 
 log = logging.getLogger(__name__)
 
 _NEIGHBORS = DEFAULTS.layout.neighbors
-_SILHOUETTE_ANCHORS = 1000
 
 
 def embedded_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,21 +30,9 @@ def embedded_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_cells(Study(spark, data_dir)["cell_embeddings"])
 
 
-def _edges_before_and_after(cells: DataFrame) -> DataFrame:
-    def search(column: str) -> DataFrame:
-        return exact_neighbors(index_space(cells, column), _NEIGHBORS).withColumn("representation", F.lit(column))
-
-    searches = [partial(search, column) for column in STORED_VECTORS]
-    return reduce(DataFrame.union, run_together(cells.sparkSession, *searches))
-
-
-def _silhouette_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     cells = embedded_cells(spark, data_dir)
-    groups = labelled_cells(Study(spark, data_dir), cells).selectExpr(
-        "cell_id", "stack(2, 'sample_id', sample_id, 'cell_type', label) AS (grouped_by, category)"
-    )
-    vectors = cells.unpivot("cell_id", list(STORED_VECTORS), "representation", "vector")
-    return vectors.join(groups.dropna(), "cell_id")
+    return cells, labelled_cells(Study(spark, data_dir), cells)
 
 
 def check_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +43,7 @@ def check_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of coordinates, current annotations and latent values, as read back from gzip TSV."""
-    return export_embedding(Study(spark, data_dir), scratch_folder(spark, "coordinates"))
+    return export_embedding(Study(spark, data_dir), scratch_folder(spark, "coordinates"), vectors=STORED_VECTORS)
 
 
 def original_embedding_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,34 +90,34 @@ def label_guided_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the latent graph splits along cell type, sample and condition."""
-    labelled = labelled_cells(Study(spark, data_dir), embedded_cells(spark, data_dir))
+    _, labelled = _labelled(spark, data_dir)
     cells = labelled.withColumn("cell_type", F.col("label"))
     return quality.score_modularity(fuzzy_graph(spark, data_dir), cells, ["cell_type", "sample_id", "condition"])
 
 
 def sample_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well samples mix in each cell type's neighbourhoods, before and after correction."""
-    cells = embedded_cells(spark, data_dir)
-    return quality.measure_sample_mixing(_edges_before_and_after(cells), labelled_cells(Study(spark, data_dir), cells))
+    cells, labelled = _labelled(spark, data_dir)
+    return quality.measure_sample_mixing(edges_before_and_after(cells, ALWAYS_EXACT), labelled)
 
 
 def label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cell types stay together in neighbourhoods, before and after correction."""
-    cells = embedded_cells(spark, data_dir)
-    return quality.measure_label_purity(_edges_before_and_after(cells), labelled_cells(Study(spark, data_dir), cells))
+    cells, labelled = _labelled(spark, data_dir)
+    return quality.measure_label_purity(edges_before_and_after(cells, ALWAYS_EXACT), labelled)
 
 
 def neighbor_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each cell's neighbourhood survives batch correction."""
     cells = embedded_cells(spark, data_dir)
-    return quality.measure_preservation(_edges_before_and_after(cells), cells)
+    return quality.measure_preservation(edges_before_and_after(cells, ALWAYS_EXACT), cells)
 
 
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact sample and cell-type silhouettes, before and after correction."""
-    return silhouettes(_silhouette_members(spark, data_dir))
+    return silhouettes(silhouette_members(*_labelled(spark, data_dir)))
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same silhouettes estimated in linear time, for cohorts too large for the exact ones."""
-    return silhouettes(_silhouette_members(spark, data_dir), _SILHOUETTE_ANCHORS)
+    return silhouettes(silhouette_members(*_labelled(spark, data_dir)), ANCHORS_PER_GROUP)

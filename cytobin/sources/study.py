@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cytobin.errors import CytobinError
@@ -76,7 +77,10 @@ class Study:
         if name not in self._sources:
             raise CytobinError(f"no source was given for the table {name}")
         if name not in self._tables:
-            self._tables[name] = self._read(name, self._sources[name])
+            try:
+                self._tables[name] = self._read(name, self._sources[name])
+            except AnalysisException as error:
+                raise CytobinError(f"the table {name} can't be read: {error.getMessage()}") from error
         return self._tables[name]
 
     def optional(self, name: str) -> DataFrame | None:

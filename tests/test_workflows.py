@@ -4,6 +4,7 @@ import pytest
 
 from cytobin.cli import main
 from cytobin.config import DEFAULTS
+from cytobin.plans.figures import export_embedding
 from cytobin.plans.stages import STAGES, run_stages
 from cytobin.plans.upstream import load_staged_calls, prepare_study
 from cytobin.sources.study import Study
@@ -67,6 +68,8 @@ def test_all_stages_run_in_order_and_a_restart_reuses_the_matrix(spark, small_di
     guided = (out / "supervised").latest().read_json("summary.json")
     assert guided["guided_cells"] + guided["unlabelled_cells"] == written["train"]
     assert all((out / "logs" / stage).latest().read_json("status.json")["status"] == "succeeded" for stage in STAGES)
+    trained = study.replace(cell_embeddings=(out / "train").latest().read("embedding"))
+    assert export_embedding(trained, out / "export", settings).select("x", "latent_4").count() == written["train"]
 
 
 def test_a_ready_made_query_is_stored_by_name(spark, small_dir, out):
@@ -76,6 +79,11 @@ def test_a_ready_made_query_is_stored_by_name(spark, small_dir, out):
     assert out.latest().read("result").columns == ["chrom", "bin", "start_pos", "end_pos"]
 
 
+def test_a_missing_input_is_named(spark, tmp_path, out, capsys):
+    assert main(["qc", f"--data={tmp_path}", f"--out={out.path}"]) == 1
+    assert "site_calls can't be read" in capsys.readouterr().err
+
+
 def test_a_failed_audit_stops_a_strict_run_with_a_failure_status(spark, small_dir, out, capsys):
     assert main(["run", "all", "--strict", f"--data={small_dir}", f"--out={out.path}"]) == 1
     assert "audit failed" in capsys.readouterr().err
