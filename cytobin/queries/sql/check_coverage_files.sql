@@ -1,9 +1,10 @@
 -- uses: coverage_fields
 WITH judged AS (
     SELECT file_path, line_no,
-           CASE WHEN len(f) >= 6 AND NOT regexp_full_match(f[2] || ' ' || f[5] || ' ' || f[6],
-                                                          '[0-9]{1,18} [0-9]{1,18} [0-9]{1,18}') THEN 'bad_number'
-                WHEN repeats_previous THEN 'repeated_coordinate' WHEN len(f) < 6 THEN 'short_line' END AS fault
+           CASE WHEN len(f) < 6 THEN 'short_line'
+                WHEN NOT regexp_full_match(concat_ws(' ', f[2], f[5], f[6]), '[0-9]{1,18} [0-9]{1,18} [0-9]{1,18}')
+                    THEN 'bad_number'
+                WHEN repeats_previous THEN 'repeated_coordinate' END AS fault
     FROM coverage_fields
 ), files AS (
     SELECT file_path, string_split(file_path, '/') AS parts, count(*) AS lines,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cytobin.sources.study import TABLES
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as database:
         database.execute("SET enable_progress_bar = false")
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = str(path / "*.parquet" if path.is_dir() else path)
+            table = database.from_arrow(replaced[name]) if name in replaced else database.read_parquet(files)
+            table.create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

@@ -14,6 +14,8 @@ from tests.comparison import results_of, run_sql
 QUERIES = [
     clusters.cluster_cells,
     latent.train_corrected_latent,
+    latent.train_region_cell_dispersion,
+    latent.run_all_stages,
     clusters.coverage_to_clusters,
     clusters.consensus_clusters,
     clusters.label_guided_layouts,
@@ -21,6 +23,7 @@ QUERIES = [
     clusters.umap_layout,
     clusters.tsne_layout,
     latent.encode_delivered_cells,
+    latent.training_history,
     clusters.label_cross_validation,
     methylation.lsi_components,
     methylation.batch_adjusted_components,
@@ -88,11 +91,22 @@ def test_consensus_clusters_recover_cell_types(query, result, label_of):
     assert_numbered_by_size(cells, "cluster", "c")
 
 
-def test_coverage_clusters_account_for_every_converted_cell(result, exact):
+def test_clustered_cells_are_the_whitelisted_ones_with_weights(result, medium_dir):
+    calls = run_sql(f"FROM site_calls SEMI JOIN ({statement('qc_whitelist')}) USING (cell_id)", medium_dir)
+    weights = run_sql(statement("tfidf_weights"), medium_dir, site_calls=calls)
+    cells = result(clusters.cluster_cells)
+    assert dict(zip(cells.cell_id, cells.weighted_bins)) == Counter(weights["cell_id"].to_pylist())
+    assert_numbered_by_size(cells, "community")
+
+
+def test_coverage_clusters_account_for_every_converted_cell(result, medium_dir):
     cells = result(clusters.coverage_to_clusters).set_index("cell_id")
-    assert cells.sites.to_dict() == Counter(exact("convert_coverage_files").cell_id)
-    assert (cells.sites >= cells.covered_bins).all() and (cells.covered_bins >= cells.scored_bins).all()
-    assert (cells.scored_bins >= cells.weighted_bins).all()
+    calls = run_sql(statement("convert_coverage_files"), medium_dir)
+    assert cells.sites.to_dict() == Counter(calls["cell_id"].to_pylist())
+    steps = {"covered_bins": "bin_counts", "scored_bins": "hypo_scores", "weighted_bins": "tfidf_weights"}
+    for column, step in steps.items():
+        rows = run_sql(statement(step), medium_dir, site_calls=calls)
+        assert Counter(cells[column].to_dict()) == Counter(rows["cell_id"].to_pylist())
     assert (cells.cluster.isna() == (cells.weighted_bins == 0)).all()
 
 
@@ -117,8 +131,9 @@ def test_guided_layouts_keep_neighbors_and_labels_together(result, vectors_of, l
         assert brute_force.neighbor_agreement(plane.to_numpy(), labels) >= unguided - 0.02
 
 
-def test_trained_latent_mixes_samples_and_separates_cell_types(result, exact, label_of):
-    cells, screened = result(latent.train_corrected_latent), exact("check_training_cells")
+@pytest.mark.parametrize("query", [latent.train_corrected_latent, latent.train_region_cell_dispersion])
+def test_trained_latent_mixes_samples_and_separates_cell_types(query, result, exact, label_of):
+    cells, screened = result(query), exact("check_training_cells")
     assert sorted(cells.cell_id) == sorted(screened.cell_id[screened.fault.isna()])
     points = np.stack(cells.latent)
     assert points.shape[1] == 20 and np.isfinite(points).all()
@@ -126,6 +141,21 @@ def test_trained_latent_mixes_samples_and_separates_cell_types(result, exact, la
     assert brute_force.neighbor_agreement(points, label_of(cells.cell_id)) >= 0.45
 
 
+def test_training_improves_on_held_out_cells_and_stops_after_its_best_epoch(result):
+    epochs = result(latent.training_history).sort_values("epoch", ignore_index=True)
+    assert epochs.epoch.tolist() == list(range(len(epochs))) and len(epochs) < 500
+    assert epochs.epoch[epochs.best].tolist() == [epochs.validation_loss.idxmin()]
+    assert 0 < epochs.validation_loss.idxmin() < len(epochs) - 1
+    assert epochs.train_loss.iloc[-1] < epochs.train_loss.iloc[0]
+
+
+def test_every_stage_writes_the_rows_of_its_own_query(result, exact):
+    screened, points = exact("check_training_cells"), result(embeddings.original_embedding_table)
+    trained = screened.fault.isna().sum()
+    written = result(latent.run_all_stages).sort_values("stage_no").output_rows.tolist()
+    assert written == [1, len(points), len(screened), trained, 3 * trained, 4 * trained]
+
+
 def test_delivered_cells_land_near_their_own_type(result, exact):
     cells = result(latent.encode_delivered_cells)
     assert sorted(cells.cell_id) == sorted(set(exact("ingest_site_files").cell_id))
