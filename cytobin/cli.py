@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import CytobinError
+from cytobin.graph.affinities import parse_target_weights
 from cytobin.plans import (
     annotations,
     audit,
@@ -30,7 +31,7 @@ from cytobin.plans import (
 )
 from cytobin.session import build_session
 from cytobin.sources.folders import Folder
-from cytobin.sources.study import TABLES, Study, stream_table
+from cytobin.sources.study import TABLES, Study, check_table_names, stream_table
 from cytobin.streaming import calls, files
 
 # Jobs that need nothing but a study, an output folder and the settings.
@@ -109,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     repeated = {"action": "append", "default": [], "type": _assignment}
     common.add_argument("--data", metavar="FOLDER", help="the study's tables, each as <name>.parquet")
+    common.add_argument("--prepared", metavar="FOLDER", help="take cells, regions and calls from prepare's output")
     common.add_argument("--table", metavar="NAME=PATH", help=f"another source for: {', '.join(TABLES)}", **repeated)
     common.add_argument("--out", metavar="FOLDER", required=True, help="where results are published")
     common.add_argument("--set", metavar="NAME=VALUE", help="a setting, such as counts.bin_size=10000", **repeated)
@@ -145,20 +147,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _open_study(options: dict, settings: Settings) -> Study:
+    spark, prepared = build_session(conf=dict(options.pop("conf"))), options.pop("prepared")
+    sources = upstream.prepared_tables(Folder(spark, prepared), settings) if prepared else {}
+    return Study(spark, options.pop("data"), {**sources, **dict(options.pop("table"))})
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The status is 0 on success, 1 if the job refuses its data, and 2 for bad usage."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, data, out, tables = (options.pop(name) for name in ("job", "data", "out", "table"))
+    job, out = options.pop("job"), options.pop("out")
     switches = {name: True for name in ("strict", "force") if options.pop(name)}
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("cytobin").setLevel(logging.INFO)
     try:
         settings = DEFAULTS.override({**dict(options.pop("set")), **switches})
-        study = Study(build_session(conf=dict(options.pop("conf"))), data, dict(tables))
+        parse_target_weights(settings.layout.target_weights)
+        check_table_names(name for name, _ in options["table"])
     except ValueError as error:
         parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cytobin").setLevel(logging.INFO)
     try:
+        study = _open_study(options, settings)
         job(study, Folder(study.spark, out), settings, **options)
     except CytobinError as error:
         print(f"cytobin: {error}", file=sys.stderr)

@@ -1,5 +1,6 @@
 """Stage the inputs: record which file stands for each whitelisted cell under every data root."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,12 @@ from cytobin.errors import DataQualityError, StoreConflictError, refuse_any
 from cytobin.operators.catalogs import choose_cell_files, files_without_sample, reconcile_roots
 from cytobin.plans.whitelist import load_whitelist
 from cytobin.scaling.actions import run_together
-from cytobin.scaling.lineage import materialize
+from cytobin.scaling.lineage import materialize, measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
 
+log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = "cell_id string, file_path string, root string"
 
 
@@ -25,7 +28,8 @@ def stage_inputs(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Da
     listing, whitelist = study["file_listing"], load_whitelist(study, settings)
     files = materialize(choose_cell_files(listing, whitelist, settings.site_folder))
     manifest = files.where("status = 'staged'").select("cell_id", "file_path", "root")
-    roots = reconcile_roots(files, whitelist, settings.design)
+    reconciled = measure(reconcile_roots(files, whitelist, settings.design), failed="count_if(NOT passed)")
+    roots = reconciled.table
     for earlier in out.versions():
         before = earlier.read("manifest.tsv", MANIFEST_SCHEMA).withColumnRenamed("file_path", "earlier_path")
         moved = manifest.join(before, ["root", "cell_id"]).where("file_path != earlier_path")
@@ -41,4 +45,6 @@ def stage_inputs(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Da
         run_together(
             study.spark, partial(result.write, "manifest.tsv", manifest, ["root"]), partial(result.write_all, reports)
         )
+    if reconciled.totals["failed"]:
+        log.warning("%d of %d roots don't reconcile; see %s", reconciled.totals["failed"], reconciled.rows, result.path)
     return files

@@ -1,6 +1,6 @@
 """The upstream workflow: from QC headers and raw files to the bin dataset and its clusters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
@@ -9,7 +9,7 @@ from cytobin.functions.paths import COMPRESSED_SITE_ENDING, COVERAGE_ENDINGS, RA
 from cytobin.plans.clustering import cluster_study
 from cytobin.plans.coverage import convert_coverage, converted_cells, converted_sites
 from cytobin.plans.ingest import ingest_sites, ingested_files, ingested_sites
-from cytobin.plans.staging import stage_inputs
+from cytobin.plans.staging import MANIFEST_SCHEMA, stage_inputs
 from cytobin.plans.whitelist import build_whitelist
 from cytobin.scaling.keys import in_parts
 from cytobin.sources.folders import Folder
@@ -20,6 +20,11 @@ from cytobin.sources.study import Study
 FILES_PER_SCAN = 100_000
 
 
+def _staged_path(settings: Settings, ending: str) -> Column:
+    """A raw file is named after its barcode alone; once staged, it goes by its cell's full id."""
+    return F.concat(F.lit(f"{settings.staged_folder}/"), "cell_id", F.lit(ending)).alias("file_path")
+
+
 def load_staged_calls(study: Study, files: DataFrame, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Read one root's staged files, and no others, into a stored site table; finished cells are skipped."""
     staged = files.where("status = 'staged'")
@@ -37,9 +42,7 @@ def load_staged_calls(study: Study, files: DataFrame, out: Folder, settings: Set
     for part in in_parts(pending, "cell_id", FILES_PER_SCAN):
         paths = [study.raw_root.rstrip("/") + file.file_path for file in part.table.collect()]
         lines = read_lines(study.spark, paths, (RAW_SITE_ENDING, *COVERAGE_ENDINGS), study.raw_root)
-        # A raw file is named after its barcode alone, so it is loaded under its cell's full id.
-        staged_name = F.concat(F.lit(f"{settings.staged_folder}/"), "cell_id", F.lit(ending)).alias("file_path")
-        renamed = lines.join(part.lookup(), "file_path").select(staged_name, "line_no", "line_text")
+        renamed = lines.join(part.lookup(), "file_path").select(_staged_path(settings, ending), "line_no", "line_text")
         load(study.replace(**{table: renamed}), out, settings)
     return stored(out)
 
@@ -62,3 +65,15 @@ def prepare_study(
     if study.optional("site_calls") is None:
         study = study.replace(site_calls=load_staged_calls(study, files, out / "sites", settings))
     return cluster_study(study, out, settings)
+
+
+def prepared_tables(out: Folder, settings: Settings = DEFAULTS) -> dict[str, DataFrame | str]:
+    """What `prepare_study` left in its output folder, as the sources of a `Study` for later jobs."""
+    clusters, manifest = (out / "clusters").latest(), (out / "staging").latest().read("manifest.tsv", MANIFEST_SCHEMA)
+    tables = {
+        "selected_cells": clusters.read("selected_cells"),
+        "retained_regions": clusters.read("retained_regions"),
+        "cell_embeddings": clusters.read("embedding"),
+        "file_listing": manifest.select(_staged_path(settings, COMPRESSED_SITE_ENDING)).distinct(),
+    }
+    return {**tables, "site_calls": (out / "sites").path} if (out / "sites").versions() else tables

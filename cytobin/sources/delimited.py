@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from cytobin.errors import DataQualityError
 
+TEXT_ENDINGS = (".csv", ".tsv", ".csv.gz", ".tsv.gz")
 _TAB_ENDINGS = (".tsv", ".tab", ".tsv.gz", ".tab.gz")
 
 # RFC 4180 quoting, with surrounding spaces kept.

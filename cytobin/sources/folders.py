@@ -18,10 +18,9 @@ from pyspark.sql.types import StructType
 from cytobin.errors import StoreConflictError
 from cytobin.scaling.actions import run_together
 from cytobin.scaling.lineage import shared_root
-from cytobin.sources.delimited import read_delimited, write_delimited
+from cytobin.sources.delimited import TEXT_ENDINGS, read_delimited, write_delimited
 
 COMPLETE_MARKER = "_COMPLETE"
-_TEXT_ENDINGS = (".csv", ".tsv", ".csv.gz", ".tsv.gz")
 
 # A whole-genome row of counts is megabytes long but compresses well, and a reader may unpack a whole
 # row group at once. Tables with lists therefore get small row groups, checked after every few rows.
@@ -85,7 +84,7 @@ class Folder:
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new table and return it as read back from storage."""
-        if name.endswith(_TEXT_ENDINGS):
+        if name.endswith(TEXT_ENDINGS):
             write_delimited(table, (self / name).path, partition_by)
         else:
             options = _SMALL_ROW_GROUPS if any(kind.startswith("array") for _, kind in table.dtypes) else {}
@@ -99,7 +98,7 @@ class Folder:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table. Text needs its schema; for Parquet it saves a look at the files."""
-        if name.endswith(_TEXT_ENDINGS):
+        if name.endswith(TEXT_ENDINGS):
             return read_delimited(self.spark, (self / name).path, schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet((self / name).path)

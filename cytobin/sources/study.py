@@ -1,13 +1,14 @@
 """The input tables of a study, from Parquet or from the raw files they describe."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytobin.errors import CytobinError
 from cytobin.sources import raw_files
-from cytobin.sources.delimited import read_export
+from cytobin.sources.delimited import TEXT_ENDINGS, read_export
 from cytobin.sources.folders import Folder
 
 # Tables with a fixed layout. Annotations, regions and embeddings are open to further columns.
@@ -41,6 +42,14 @@ _FILE_READERS = {
     "sample_sheet": read_export,
     "cell_annotations": read_export,
 }
+_ORDER_COLUMNS = {"selected_cells": "cell_no", "retained_regions": "feature_no"}
+
+
+def check_table_names(names: Iterable[str]) -> None:
+    """Fail on a name that isn't one of a study's tables."""
+    unknown = sorted(set(names) - set(TABLES))
+    if unknown:
+        raise ValueError(f"unknown table(s) {', '.join(unknown)}; choose from {', '.join(TABLES)}")
 
 
 def _is_raw(source: DataFrame | str | None) -> bool:
@@ -63,9 +72,7 @@ class Study:
         folder: str | None = None,
         sources: Mapping[str, DataFrame | str] | None = None,
     ) -> None:
-        unknown = sorted(set(sources or ()) - set(TABLES))
-        if unknown:
-            raise ValueError(f"unknown table(s) {', '.join(unknown)}; choose from {', '.join(TABLES)}")
+        check_table_names(sources or ())
         self.spark, self.folder = spark, folder
         self._in_folder = {name: f"{folder}/{name}.parquet" for name in TABLES} if folder else {}
         self._sources = {**self._in_folder, **(sources or {})}
@@ -104,6 +111,9 @@ class Study:
             return _FILE_READERS[name](self.spark, source)
         if _is_raw(source) and name == "site_calls" and (store := Folder(self.spark, source)).versions():
             return store.read_parts(STORED_SITES, SCHEMAS[name])
+        if source.endswith(TEXT_ENDINGS) and name in _ORDER_COLUMNS:
+            order = _ORDER_COLUMNS[name]
+            return read_export(self.spark, source).withColumn(order, F.col(order).cast("bigint"))
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(source)
 

@@ -6,7 +6,7 @@ import pytest
 from cytobin.errors import DataQualityError, StoreConflictError
 from cytobin.operators.annotations import check_sample_sheet
 from cytobin.operators.catalogs import catalog_site_files
-from cytobin.operators.regions import tile_chromosomes
+from cytobin.operators.regions import index_regions, tile_chromosomes
 from cytobin.sources.study import Study
 from tests.comparison import assert_same_rows, rows_of
 
@@ -48,6 +48,12 @@ def test_sample_sheets_are_read_as_text_by_their_ending(spark, tmp_path, name, s
         check_sample_sheet(sheet.drop("condition"))
 
 
+def test_regions_from_text_keep_their_numeric_order(spark, tmp_path):
+    write_files(tmp_path, {"regions.csv": "feature_no,feature,chr,start,end\n10,b,chr1,0,5000\n9,a,chr2,0,5000\n"})
+    features = Study(spark, sources={"retained_regions": str(tmp_path / "regions.csv")})["retained_regions"]
+    assert rows_of(index_regions(features).valid, "feature_index", "feature") == [(0, "a"), (1, "b")]
+
+
 def test_chromosome_sizes_are_read_from_text(spark, tmp_path):
     write_files(tmp_path, {"genome.sizes": "chr1\t10000\nchr2\t5001\n"})
     sizes = Study(spark, sources={"chrom_sizes": str(tmp_path / "genome.sizes")})["chrom_sizes"]

@@ -35,14 +35,16 @@ def raw_sources(tmp_path) -> dict[str, str]:
     }
 
 
-def test_raw_files_are_clustered_and_feed_a_count_matrix(spark, raw_sources, out):
+def test_raw_files_are_clustered_and_feed_a_count_matrix(spark, raw_sources, tmp_path, out):
     tables = [f"--table={name}={path}" for name, path in raw_sources.items()]
     assert main(["prepare", *tables, "--root=main", f"--out={out.path}"]) == 0
     result = (out / "clusters").latest()
     assert rows_of(result.read("embedding"), "cell_id", "cluster") == [("IR01__A", "c0"), ("IR01__B", "c0")]
 
-    axes = [f"--table={name}={result.path}/{name}" for name in ("selected_cells", "retained_regions")]
-    assert main(["size", *axes, f"--table=site_calls={out.path}/sites", f"--out={out.path}/size"]) == 0
+    sheet = write_files(tmp_path / "sheet", {"samples.csv": "sample_id,condition\nIR01,IR\n"}) + "/samples.csv"
+    for job in ("audit", "size"):
+        assert main([job, f"--prepared={out.path}", f"--table=sample_sheet={sheet}", f"--out={out.path}/{job}"]) == 0
+    assert (out / "audit").latest().read_json("audit.json")["failures"] == ["sample_sheet"]
     summary = (out / "size").latest().read_json("summary.json")
     assert (summary["cells"], summary["features"], summary["total_cov"]) == (2, 1, 18)
 
