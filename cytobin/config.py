@@ -152,8 +152,8 @@ class Settings:
     """Everything a job can be told.
 
     `strict` turns reported violations into errors, and `force` rebuilds a count matrix that is
-    already complete. Clustering and layout jobs search neighbours exactly for up to
-    `exact_search_cells` cells and approximately, with measured recall, beyond.
+    already complete. Neighbours are searched exactly. To trade a little recall for speed on a very
+    large cohort, set `exact_search_cells`: with more cells than that, the search is approximate.
     """
 
     strict: bool = False
@@ -163,7 +163,7 @@ class Settings:
     site_folder: str = "sites"
     staged_folder: str = "/staged"
     sample_pattern: str = SAMPLE_IN_CELL_ID
-    exact_search_cells: int | None = 200_000
+    exact_search_cells: int | None = None
     design: StudyDesign = StudyDesign()
     qc: QcBounds = QcBounds()
     counts: CountSettings = CountSettings()
@@ -181,7 +181,6 @@ class Settings:
 
 
 DEFAULTS = Settings()
-ALWAYS_EXACT = Settings(exact_search_cells=None)
 
 
 def _assign(section, dotted_name: str, text: str):

@@ -30,7 +30,7 @@ class Neighborhoods:
 
     @classmethod
     def search(cls, cells: DataFrame, column: str, k: int, settings: Settings = DEFAULTS) -> "Neighborhoods":
-        """Find k neighbours per cell, exactly up to `settings.exact_search_cells` cells."""
+        """Find k neighbours per cell, exactly unless there are more cells than `settings.exact_search_cells`."""
         space = index_space(cells, column, settings.seed)
         if settings.exact_search_cells is None or space.vectors.rows <= settings.exact_search_cells:
             return cls(space, materialize(exact_neighbors(space, k)))

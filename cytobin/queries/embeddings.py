@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytobin.config import ALWAYS_EXACT, DEFAULTS
+from cytobin.config import DEFAULTS
 from cytobin.graph import quality
 from cytobin.graph.affinities import fuzzy_pairs, guide_pairs, parse_target_weights
 from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
@@ -98,19 +98,19 @@ def modularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well samples mix in each cell type's neighbourhoods, before and after correction."""
     cells, labelled = _labelled(spark, data_dir)
-    return quality.measure_sample_mixing(edges_before_and_after(cells, ALWAYS_EXACT), labelled)
+    return quality.measure_sample_mixing(edges_before_and_after(cells), labelled)
 
 
 def label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cell types stay together in neighbourhoods, before and after correction."""
     cells, labelled = _labelled(spark, data_dir)
-    return quality.measure_label_purity(edges_before_and_after(cells, ALWAYS_EXACT), labelled)
+    return quality.measure_label_purity(edges_before_and_after(cells), labelled)
 
 
 def neighbor_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each cell's neighbourhood survives batch correction."""
     cells = embedded_cells(spark, data_dir)
-    return quality.measure_preservation(edges_before_and_after(cells, ALWAYS_EXACT), cells)
+    return quality.measure_preservation(edges_before_and_after(cells), cells)
 
 
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot cell or file even where that costs the following step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task sums into millions of bins, so the small first-level hash map is always full and only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs plan many small steps; these keep planning from outweighing the work.

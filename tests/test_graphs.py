@@ -5,7 +5,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from cytobin.config import ClusterSettings
+from cytobin.config import ClusterSettings, Settings
 from cytobin.graph.affinities import fuzzy_pairs, guide_pairs
 from cytobin.graph.blocks import build_block_graph
 from cytobin.graph.communities import find_communities
@@ -76,6 +76,15 @@ def test_approximate_search_reaches_the_recall_it_reports(cells_at):
     assert len(pairs & true_pairs) / len(pairs) == pytest.approx(found.recall, abs=0.02)
 
 
+def test_jobs_search_approximately_only_when_asked_to(cells_at):
+    cells = cells_at(blobs([40]))
+    with patch("cytobin.plans.neighborhoods.approximate_neighbors", wraps=approximate_neighbors) as approximate:
+        Neighborhoods.search(cells, "vector", 3)
+        assert not approximate.called
+        assert Neighborhoods.search(cells, "vector", 3, Settings(exact_search_cells=39)).edges.count() == 120
+        assert approximate.called
+
+
 def test_full_guidance_cuts_edges_between_labels(frame):
     pairs = frame("cell_a string, cell_b string, weight double", [("a", "b", 0.5), ("a", "c", 1.0), ("b", "d", 0.5)])
     labels = frame("cell_id string, label string", [("a", "T"), ("b", "T"), ("c", "NK"), ("d", None)])
