@@ -55,6 +55,11 @@ class Folder:
         files, location = self._locate()
         return files.exists(location)
 
+    def size_bytes(self) -> int:
+        """The total size of the files in and below this folder."""
+        files, location = self._locate()
+        return files.getContentSummary(location).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Write a new small file under a hidden name first, so that it is never seen half-written."""
         files, target = (self / name)._locate()

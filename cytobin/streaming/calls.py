@@ -20,17 +20,23 @@ def follow_region_counts(
 ) -> RunningJob:
     """Keep the selected cells' region counts current, and quarantine their invalid calls.
 
+    Each batch's sums are added to the stored ones, so the matrix is not also held as streaming state.
     Sums without coverage are stored too, so that such calls count in `sites` once coverage arrives.
     """
     context, regions = settings.counts.context, index_regions(study["retained_regions"], settings.counts.bin_size)
     cells = measure(canonical_ids(study["selected_cells"]))
     selected = study["site_calls"].join(cells.lookup(), "cell_id", "left_semi")
     schema = "cell_id string, feature_index bigint, mc bigint, cov bigint, sites bigint"
-    counts = UpsertTable(out / "counts", ["cell_id", "feature_index"], schema)
+    counts = UpsertTable(out / "counts", ["cell_id", "feature_index"], schema, additive=True)
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        counts.upsert(sum_by_region(batch, regions), batch_no)
+
+    counted = selected.where(context_matches(context)).select("cell_id", "chrom", "pos", "mc", "cov")
     invalid = invalid_calls(selected, regions.chromosomes(), context)
     quarantine = invalid.writeStream.format("parquet").option("path", (out / "quarantine").path)
     queries = [
-        counts.follow(sum_by_region(selected.where(context_matches(context)), regions), out / "progress", interval),
+        start(counted.writeStream.foreachBatch(add), out / "progress", interval),
         start(quarantine, out / "quarantine_progress", interval),
     ]
     return RunningJob(queries, lambda: counts.read().where("cov > 0"))

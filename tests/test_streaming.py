@@ -95,6 +95,15 @@ def test_late_files_count_on_their_own_utc_day(follow):
     assert rows_of(days) == [(date(2024, 3, 1), "IR01", 2, 5, 2), (date(2024, 3, 25), "IR01", 1, 2, 1)]
 
 
+def test_a_large_snapshot_is_not_rewritten_for_small_changes(spark, frame, out):
+    table = UpsertTable(out, ["key"], "key bigint, value bigint", additive=True, batches_per_snapshot=2)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "1L AS value"), 0)
+    for number in (1, 2, 2, 3):
+        table.upsert(frame(table.schema, [(7, 10)]), number)
+    assert [part.number for part in out.parts()] == [1, 2, 3]
+    assert rows_of(table.read().where("value != 1")) == [(7, 31)]
+
+
 def test_snapshots_bound_the_parts_of_an_upserted_table(frame, out):
     table = UpsertTable(out, ["key"], "key string, value int", batches_per_snapshot=2)
     for number, rows in enumerate([[("a", 1), ("b", 1), ("c", 1)], [("a", None)], [("b", 3)]]):
