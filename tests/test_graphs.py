@@ -109,6 +109,16 @@ def test_communities_survive_hubs_and_summaries_too_large_for_a_task(cells_at):
     )
 
 
+def test_copies_of_a_vector_are_summarized_together_and_stay_connected(cells_at):
+    near = Neighborhoods.search(cells_at(np.vstack([blobs([60, 50]), np.full((900, 5), -9)])), "vector", 8)
+    with patch("cytobin.graph.communities.contract_stars", wraps=contract_stars) as contraction:
+        communities = find_communities(near.fuzzy_graph(8), restarts=2, max_summary_rows=1000)
+    assert not contraction.called
+    brute_force.assert_good_communities(
+        rows_of(near.fuzzy_pairs(8), "cell_a", "cell_b", "weight"), dict(rows_of(communities, "cell_id", "community"))
+    )
+
+
 def test_communities_and_layouts_do_not_depend_on_how_the_input_is_partitioned(spark, cells_at):
     def analyse(cells) -> list:
         near = Neighborhoods.search(cells, "vector", 10)
