@@ -43,8 +43,8 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": names, "root": names.take(root), "priority": priority[order][root]})
 
 
-def connected_components(cells: DataFrame, pairs: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Give each `cell_id` a `component` that it shares with all cells that `pairs` chain it to.
+def linked_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Give each `node` of the links (`a`, `b`) a `component`: one of the nodes that they chain it to.
 
     This is randomized contraction (Boegeholz, Brand and Todor, 2020), sped up by letting each
     partition merge whatever its own links connect. Even a long chain needs few steps, and the links
@@ -55,18 +55,26 @@ def connected_components(cells: DataFrame, pairs: DataFrame, links_per_task: int
         joined = table.join(roots.withColumnRenamed("node", column), column, "left")
         return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
-    labels = cells.selectExpr("cell_id", "cell_id AS component")
-    links = measure(pairs.selectExpr("cell_a AS a", "cell_b AS b"))
+    kind = links.schema["a"].dataType.simpleString()
+    remaining = measure(links.select("a", "b"))
+    labels = remaining.table.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr("*", "node AS component")
     for step in itertools.count():
-        if not links.rows:
-            return labels.select("cell_id", "component")
-        tasks = max(math.ceil(links.rows / links_per_task), 1 if step else 4)
-        roots = measure(
-            links.table.repartition(tasks, "a", "b")
+        if not remaining.rows:
+            return labels.select("node", "component")
+        tasks = max(math.ceil(remaining.rows / links_per_task), 1 if step else 4)
+        roots = materialize(
+            remaining.table.repartition(tasks)
             .selectExpr("a", "b", f"xxhash64(a, {step}) AS priority_a", f"xxhash64(b, {step}) AS priority_b")
-            .mapInArrow(_local_roots, "node string, root string, priority bigint")
+            .mapInArrow(_local_roots, f"node {kind}, root {kind}, priority bigint")
             .groupBy("node")
             .agg(F.expr("min_by(root, priority) AS root"))
-        ).lookup()
+        )
         labels = renamed(labels, "component", roots)
-        links = measure(renamed(renamed(links.table, "a", roots), "b", roots).where("a != b").distinct())
+        remaining = measure(renamed(renamed(remaining.table, "a", roots), "b", roots).where("a != b").distinct())
+
+
+def connected_components(cells: DataFrame, pairs: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Give each `cell_id` a `component` that it shares with all cells that `pairs` chain it to."""
+    linked = linked_components(pairs.selectExpr("cell_a AS a", "cell_b AS b"), links_per_task)
+    labelled = cells.select("cell_id").join(linked.withColumnRenamed("node", "cell_id"), "cell_id", "left")
+    return labelled.selectExpr("cell_id", "coalesce(component, cell_id) AS component")

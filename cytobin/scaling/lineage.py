@@ -1,6 +1,6 @@
 """Cut lineage in shared storage, and learn a table's size while doing so."""
 
-import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,19 +13,27 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Where that is unset, a new folder in the session's warehouse is used and removed when Spark exits.
+    On a cluster the warehouse must then be on a shared file system.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="cytobin-")
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _warehouse_scratch(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
 
 
+def _warehouse_scratch(spark: SparkSession) -> str:
+    root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch-{uuid.uuid4().hex}"
+    location = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getScheme() == "file" and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return root
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute `table` once into a reliable checkpoint, for reuse or to end a long plan."""
     shared_root(table.sparkSession)

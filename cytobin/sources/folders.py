@@ -41,29 +41,30 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _locate(self):
+    def locate(self):
+        """The Hadoop file system that holds this folder, and the Hadoop path to it."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def absolute_path(self) -> str:
         """The path from the top of its file system, without scheme or host."""
-        files, location = self._locate()
+        files, location = self.locate()
         return files.makeQualified(location).toUri().getPath()
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
-        files, location = self._locate()
+        files, location = self.locate()
         return files.exists(location)
 
     def size_bytes(self) -> int:
         """The total size of the files in and below this folder."""
-        files, location = self._locate()
+        files, location = self.locate()
         return files.getContentSummary(location).getLength()
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new small file under a hidden name first, so that it is never seen half-written."""
-        files, target = (self / name)._locate()
-        _, draft = (self / f".{uuid.uuid4().hex}.draft")._locate()
+        files, target = (self / name).locate()
+        _, draft = (self / f".{uuid.uuid4().hex}.draft").locate()
         stream = files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -78,7 +79,7 @@ class Folder:
 
     def read_json(self, name: str) -> dict | None:
         """Read one JSON document; `None` if it doesn't exist."""
-        files, location = (self / name)._locate()
+        files, location = (self / name).locate()
         if not files.exists(location):
             return None
         stream = files.open(location)
@@ -111,7 +112,7 @@ class Folder:
     def versions(self, number: int | None = None) -> list["Version"]:
         """The complete versions, oldest first; optionally only those with the given number."""
         prefix = "[0-9]*" if number is None else f"{number:08d}"
-        files, markers = (self / f"{prefix}-*-*/{COMPLETE_MARKER}")._locate()
+        files, markers = (self / f"{prefix}-*-*/{COMPLETE_MARKER}").locate()
         names = sorted(marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ())
         return [Version(self.spark, (self / name).path) for name in names]
 
@@ -146,7 +147,7 @@ class Folder:
         name = f"{number:08d}-{'add' if addition else 'full'}-{uuid.uuid4().hex[:8]}"
         version = Version(self.spark, (self / name).path)
         yield version
-        files, marker = (version / COMPLETE_MARKER)._locate()
+        files, marker = (version / COMPLETE_MARKER).locate()
         files.create(marker, False).close()
 
 
