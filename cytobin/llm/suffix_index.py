@@ -64,8 +64,8 @@ class SuffixIndex:
         sample = partial(_sample_suffixes, self.min_bytes)
         with self.folder.publish(addition=True) as batch, workspace(docs.sparkSession) as work:
             texts = docs.selectExpr(*DOC_KEY, TEXT_BYTES)
-            suffixes = store(map_chunks(texts, "data", sample, f"prefix binary, {PLACE}"), work)
-            newest = self._write_level(suffixes.withColumn("suffixes", F.lit(1)), batch / "suffixes")
+            suffixes = store(map_chunks(texts, "data", sample, _LEVEL), work)
+            newest = self._write_level(suffixes, batch / "suffixes")
             store(self._merge_scan(suffixes, self._read_level(newest), work), batch, "ties")
 
             levels, merging = list(self.levels), [newest]
@@ -126,8 +126,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _picked_suffixes(text: bytes, length: int, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The leading bytes, `start` and `stop` of the suffixes that the text's windows pick, a stretch at a time."""
+def _picked_suffixes(text: bytes, length: int, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The `prefix`, number, `start` and `stop` of the suffixes that the text's windows pick, a stretch at a time."""
     for base in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
         data = text[base : base + _WINDOWS_AT_ONCE + length - 1]
         prefixes = every_window(data, f"S{depth}")
@@ -137,17 +137,17 @@ def _picked_suffixes(text: bytes, length: int, depth: int) -> Iterator[tuple[np.
         first = np.flatnonzero(run_starts(picked))
         prefixes = prefixes[picked[first] % 2**_POSITION_BITS]
         # Periodic text picks a new suffix in every period. They begin alike, so they can share an entry.
-        distinct = run_starts(prefixes, first // length)
-        first = base + first[distinct]
-        yield prefixes[distinct], first, np.append(first[1:], base + len(picked)) + length - 1
+        entries = np.flatnonzero(run_starts(prefixes, first // length))
+        suffixes, start = np.diff(entries, append=len(first)), base + first[entries]
+        yield prefixes[entries], suffixes, start, np.append(start[1:], base + len(picked)) + length - 1
 
 
 def _sample_suffixes(length: int, rows: pa.RecordBatch) -> Columns:
     depth = length // 6
-    parts = [(np.empty(0, int), np.empty(0, f"S{depth}"), np.empty(0, int), np.empty(0, int))]
+    parts = [(np.empty(0, int), np.empty(0, f"S{depth}"), *np.empty((3, 0), int))]
     for row, text in enumerate(rows["data"].to_pylist()):
         parts += [(np.full(len(part[0]), row), *part) for part in _picked_suffixes(text, length, depth)]
-    owner, prefixes, start, stop = map(np.concatenate, zip(*parts))
+    owner, prefixes, suffixes, start, stop = map(np.concatenate, zip(*parts))
     prefix = pa.Array.from_buffers(pa.binary(depth), len(prefixes), [None, pa.py_buffer(prefixes.tobytes())])
     keys = {name: rows[name].take(owner) for name in ("doc", "version")}
-    return {"prefix": prefix.cast(pa.binary()), **keys, "start": start, "stop": stop}
+    return {"prefix": prefix.cast(pa.binary()), "suffixes": suffixes, **keys, "start": start, "stop": stop}
