@@ -89,8 +89,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     def decode(texts: pa.Array) -> Columns:
         margins = _margins(texts, weights.value)
-        losses = np.logaddexp(0, -margins) @ (trust * (codewords > 0)).T
-        losses += np.logaddexp(0, margins) @ (trust * (codewords < 0)).T
+        losses = sum(
+            np.einsum("tb,lb->tl", np.logaddexp(0, -bit * margins), trust * (codewords == bit)) for bit in (1, -1)
+        )
         odds = np.exp(losses.min(axis=1, keepdims=True, initial=np.inf) - losses)
         shares = np.pad(odds / odds.sum(axis=1, keepdims=True), ((0, 0), (0, 2)))
         best, second = np.argsort(np.pad(losses, ((0, 0), (0, 2)), constant_values=np.inf), kind="stable")[:, :2].T

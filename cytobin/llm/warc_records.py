@@ -85,9 +85,10 @@ def _scan(source: pa.NativeFile, limit: int, within_member: bool) -> Iterator[Re
     while position < size:
         try:
             if not within_member and source.read_at(len(_GZIP_MAGIC), position) == _GZIP_MAGIC:
-                found = _read_member(source, position, limit)
+                found, length = _read_member(source, position, limit)
             else:
-                found = [_read_record(source, position, limit)]
+                record = _read_record(source, position, limit)
+                found, length = [record], record.length
         except _Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
             position = _next_start(source, position + 1)
@@ -95,7 +96,7 @@ def _scan(source: pa.NativeFile, limit: int, within_member: bool) -> Iterator[Re
         if gap:
             yield replace(gap, length=position - gap.offset)
         yield from found
-        position, gap = position + found[0].length, None
+        position, gap = position + length, None
     if gap:
         yield replace(gap, length=size - gap.offset)
 
@@ -107,7 +108,8 @@ def _next_start(source: pa.NativeFile, position: int) -> int:
     return source.size()
 
 
-def _read_member(source: pa.NativeFile, offset: int, limit: int) -> list[Record | Gap]:
+def _read_member(source: pa.NativeFile, offset: int, limit: int) -> tuple[list[Record | Gap], int]:
+    """What a gzip member holds, which may be nothing, and its length in the file."""
     inflater, content, position, step = zlib.decompressobj(wbits=31), bytearray(), offset, _FIRST_READ_BYTES
     while not inflater.eof:
         if not (packed := source.read_at(step, position)):
@@ -121,9 +123,9 @@ def _read_member(source: pa.NativeFile, offset: int, limit: int) -> list[Record
         position, step = position + len(packed), _READ_BYTES
     length = position - len(inflater.unused_data) - offset
     found = list(_scan(pa.BufferReader(pa.py_buffer(content)), limit, within_member=True))
-    if not any(isinstance(entry, Record) for entry in found):
-        raise _Damage(found[0].reason if found else "empty member")
-    return [replace(entry, offset=offset, length=length) for entry in found]
+    if found and not any(isinstance(entry, Record) for entry in found):
+        raise _Damage(found[0].reason)
+    return [replace(entry, offset=offset, length=length) for entry in found], length
 
 
 def _read_header(source: pa.NativeFile, offset: int) -> tuple[dict[str, str], int]:
