@@ -21,16 +21,20 @@ from cytobin.scaling.lineage import Measured, materialize, measure
 
 MIN_BLOCK_CELLS, MAX_BLOCK_CELLS = 128, 4096
 
-# A cell with more edges than this is a hub, as arises from thousands of equal vectors. Its edges to
-# other blocks are held only by those blocks, which keeps the hub's own block bounded.
-MAX_DEGREE = 1024
+# A cell with more edges than this is a hub, as arises from thousands of equal vectors. Its edges are
+# held by the blocks at their far ends, and what they contribute there is added up between blocks.
+HUB_DEGREE = 1024
+
+# What every node's state starts with.
+NODE_COLUMNS = ("node", "strength", "hub", "readers")
+NODE_SCHEMA = "node int, strength float, hub boolean, readers array<int>"
 
 
 class Block:
-    """What a task sees of the graph: the edges that leave its own cells, and all states involved.
+    """What a task sees of the graph: the edges of its own cells, a share of the hubs', and all states involved.
 
     `src` and `dst` are row numbers in `state`, and `own` is the slice of the block's own rows.
-    `weights` has a column per layer. Most edges exist in both directions, of which one is `counted`.
+    `weights` has a column per layer. Every edge exists in both directions, of which one is `counted`.
     """
 
     def __init__(self, edges: pa.Table, state: pa.Table, block_size: int) -> None:
@@ -38,6 +42,7 @@ class Block:
         self.state = state.drop_columns("block").sort_by("node")
         self.nodes = self.state["node"].to_numpy()
         self.strength = self.state["strength"].to_numpy().astype(float)
+        self.hub = self.state["hub"].to_numpy()
         first, end = np.searchsorted(self.nodes, [self.number * block_size, (self.number + 1) * block_size])
         self.own = slice(int(first), int(end))
         self.src = np.searchsorted(self.nodes, flat_values(edges["src"]))
@@ -50,9 +55,10 @@ class Block:
         """A list column of the state, with a row per cell for which the task received it."""
         return to_matrix(self.state[column].drop_null())
 
-    def result(self, **columns: np.ndarray) -> pa.Table:
-        """The next state of the block's own cells, with these matrices as list columns."""
-        kept = self.state.select(["node", "strength", "readers"])[self.own]
+    def result(self, rows: np.ndarray | None = None, **columns: np.ndarray) -> pa.Table:
+        """The next state of the given `rows`, by default the own cells, with these matrices as list columns."""
+        kept = self.state.select(NODE_COLUMNS)
+        kept = kept[self.own] if rows is None else kept.take(rows)
         for name, matrix in columns.items():
             kept = kept.append_column(name, to_lists(matrix))
         return kept
@@ -62,8 +68,8 @@ class Block:
 class BlockGraph:
     """An undirected graph whose cells are numbered as `node`, with `block_size` nodes per block.
 
-    `nodes` has `node`, `cell_id`, `vector`, the summed edge weight `strength`, and `readers`: the
-    blocks that need the node's state. `edges` has one row of packed edges per block.
+    `nodes` has `node`, `cell_id`, `vector`, the summed edge weight `strength`, `hub`, and `readers`:
+    the blocks that need the node's state. `edges` has one row of packed edges per block.
     """
 
     nodes: Measured
@@ -82,6 +88,11 @@ class BlockGraph:
         """The number of blocks."""
         return math.ceil(self.size / self.block_size)
 
+    @property
+    def has_hubs(self) -> bool:
+        """Whether any cell's edges are spread over several blocks."""
+        return self.nodes.totals["hubs"] > 0
+
     def by_block(self, table: DataFrame) -> GroupedData:
         """Group a table by its `block` column, with blocks dealt evenly to tasks."""
         tasks = task_count(table.sparkSession, self.blocks)
@@ -111,7 +122,7 @@ class BlockGraph:
         self, state: DataFrame, task: Callable[[Block], pa.Table], columns: str, more_readers: Column | None = None
     ) -> DataFrame:
         """Like `read`, for a task that returns `Block.result` with the given `columns`."""
-        return self.read(state, task, f"node int, strength float, readers array<int>, {columns}", more_readers)
+        return self.read(state, task, f"{NODE_SCHEMA}, {columns}", more_readers)
 
     def with_cell_ids(self, table: DataFrame) -> DataFrame:
         """Replace `node` by `cell_id`."""
@@ -126,17 +137,14 @@ def _pack_edges(edges: pa.Table) -> pa.Table:
     return pa.table({"block": ordered["block"][:1], **{name: to_lists(row[None]) for name, row in packed.items()}})
 
 
-def _assign_edges(ends: DataFrame, nodes: Measured, block_size: int, max_degree: int) -> DataFrame:
-    """Drop the direction that leaves a hub's block, and mark the direction of each pair that counts."""
-    if (nodes.totals["max_degree"] or 0) <= max_degree:
-        return ends.withColumn("counted", F.expr("src < dst"))
-    hubs = nodes.table.where(f"degree > {max_degree}")
-    return (
-        ends.join(nodes.lookup(hubs.selectExpr("node AS src", "degree AS src_degree")), "src", "left")
-        .join(nodes.lookup(hubs.selectExpr("node AS dst", "degree AS dst_degree")), "dst", "left")
-        .withColumn("counted", F.expr("(coalesce(src_degree, 0), src) < (coalesce(dst_degree, 0), dst)"))
-        .where(f"counted OR src_degree IS NULL OR src DIV {block_size} = dst DIV {block_size}")
-    )
+def _with_holder(ends: DataFrame, nodes: Measured) -> DataFrame:
+    """Add the `holder` in whose block an edge is kept: its source, or for a hub's edge the end of lower degree."""
+    if not nodes.totals["hubs"]:
+        return ends.withColumn("holder", F.col("src"))
+    hubs = nodes.table.where("hub")
+    for end in ("src", "dst"):
+        ends = ends.join(nodes.lookup(hubs.selectExpr(f"node AS {end}", f"degree AS {end}_degree")), end, "left")
+    return ends.withColumn("holder", F.expr("IF(src_degree > coalesce(dst_degree, 0), dst, src)"))
 
 
 def number_nodes(space: CellSpace) -> Measured:
@@ -144,7 +152,7 @@ def number_nodes(space: CellSpace) -> Measured:
     return number_rows(space.with_zones(space.vectors.table), ["zone", F.expr("vector[0]"), "cell_id"], "node")
 
 
-def build_block_graph(space: CellSpace, pairs: DataFrame, max_degree: int = MAX_DEGREE) -> BlockGraph:
+def build_block_graph(space: CellSpace, pairs: DataFrame, hub_degree: int = HUB_DEGREE) -> BlockGraph:
     """Cut the graph of the pairs `cell_a`, `cell_b` with a `weight` into blocks of nearby cells.
 
     Several graphs on the same pairs can share the work: give their weights as a list, `weights`.
@@ -156,10 +164,10 @@ def build_block_graph(space: CellSpace, pairs: DataFrame, max_degree: int = MAX_
     for end in "ab":
         nodes = cells.table.selectExpr(f"cell_id AS cell_{end}", f"int(node) AS {end}")
         links = links.join(cells.lookup(nodes), f"cell_{end}")
-    return link_nodes(cells, links.select("a", "b", "weights"), max_degree)
+    return link_nodes(cells, links.select("a", "b", "weights"), hub_degree)
 
 
-def link_nodes(cells: Measured, links: DataFrame, max_degree: int = MAX_DEGREE) -> BlockGraph:
+def link_nodes(cells: Measured, links: DataFrame, hub_degree: int = HUB_DEGREE) -> BlockGraph:
     """Build the graph of numbered cells and the links between nodes `a` and `b` with `weights`."""
     blocks = max(2, min(8, math.ceil(cells.rows / MIN_BLOCK_CELLS)), math.ceil(cells.rows / MAX_BLOCK_CELLS))
     block_size = max(1, math.ceil(cells.rows / blocks))
@@ -176,13 +184,14 @@ def link_nodes(cells: Measured, links: DataFrame, max_degree: int = MAX_DEGREE)
         .selectExpr(
             "* EXCEPT (strength, readers)",
             "float(coalesce(strength, 0)) AS strength",
+            f"coalesce(degree, 0) > {hub_degree} AS hub",
             f"array_union(array(int(node DIV {block_size})), coalesce(readers, array())) AS readers",
         )
     )
-    nodes = measure(described, max_degree="max(degree)")
+    nodes = measure(described, hubs="count_if(hub)")
     edges = (
-        _assign_edges(ends, nodes, block_size, max_degree)
-        .withColumn("block", F.expr(f"int(src DIV {block_size})"))
+        _with_holder(ends, nodes)
+        .selectExpr("src", "dst", "weights", "src < dst AS counted", f"int(holder DIV {block_size}) AS block")
         .repartitionById(task_count(links.sparkSession, blocks), "block")
         .groupBy("block")
         .applyInArrow(

@@ -4,6 +4,9 @@ Attraction acts along edges, whose far ends a block is told about at every excha
 between all cells and is estimated from random ones: at each exchange every cell also reports its
 position to a few random blocks. No task sees the whole layout of a large study. Points in the plane
 are complex numbers here, which keeps the force laws short.
+
+A hub's edges are spread over many blocks. It therefore rests between exchanges, while each block adds
+up the force and stiffness of its share, and then moves to where all of them balance.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS
 from cytobin.errors import DataQualityError
-from cytobin.graph.blocks import Block, BlockGraph
+from cytobin.graph.blocks import NODE_COLUMNS, Block, BlockGraph
 from cytobin.graph.space import CellSpace
 from cytobin.scaling.keys import uniform_draw
 from cytobin.scaling.lineage import materialize, measure
@@ -28,6 +31,7 @@ EPOCHS_PER_EXCHANGE = 25
 
 _REPORTS_PER_CELL = 3
 _EXCHANGES_PER_CHECKPOINT = 5
+_MIN_STIFFNESS, _HUB_MAX_STEP, _STRAIN_MEMORY = 1e-6, 8, 0.8
 
 _UMAP_RATE, _UMAP_MAX_STEP, _NEGATIVE_SAMPLES = 0.3, 4, 5
 
@@ -41,6 +45,7 @@ class Stint:
 
     `points` are the positions of all cells it sees, and `sample` the rows among them that form a uniform
     sample of the whole layout. `progress` is how far the optimization is at each epoch, from 0 to 1.
+    `strain` collects the force and stiffness that have lately acted on each cell.
     """
 
     block: Block
@@ -49,6 +54,13 @@ class Stint:
     sample: np.ndarray
     progress: np.ndarray
     rng: np.random.Generator
+    strain: np.ndarray
+
+    def move(self, pace: float, steps: np.ndarray, forces: np.ndarray, stiffness: np.ndarray) -> None:
+        """Let the own cells that aren't hubs take their steps at this `pace`, and note what acted on all cells."""
+        self.points[self.block.own] += np.where(self.block.hub[self.block.own], 0, pace * steps)
+        # A hub goes half the way, since its neighbours come towards it too.
+        self.strain[:] = _STRAIN_MEMORY * self.strain + (pace * forces.real, pace * forces.imag, 2 * stiffness)
 
 
 # An optimizer moves the block's own points in place.
@@ -60,7 +72,7 @@ def _squared(offsets: np.ndarray) -> np.ndarray:
 
 
 def _sum_per_cell(block: Block, rows: np.ndarray, forces: np.ndarray) -> np.ndarray:
-    real, imaginary = (np.bincount(rows, part, block.own.stop)[block.own] for part in (forces.real, forces.imag))
+    real, imaginary = (np.bincount(rows, part, len(block.nodes)) for part in (forces.real, forces.imag))
     return real + 1j * imaginary
 
 
@@ -92,12 +104,14 @@ def _umap_epochs(stint: Stint, a: float, b: float) -> None:
         squared = _squared(offset) + 1e-12
         odds = a * squared**b
         # Twice the gradient, because the opposite direction of the edge pulls on this end too.
-        forces = offset * (-4 * b * odds / (squared * (1 + odds)))
+        pull = 4 * b * odds / (squared * (1 + odds))
+        forces = -pull * offset
         offset = points[src, None] - points[rng.choice(sample, (len(src), _NEGATIVE_SAMPLES))]
         squared = _squared(offset) + 1e-3
         push = np.minimum(2 * b / (squared * (1 + a * squared**b)), _UMAP_MAX_STEP / np.sqrt(squared))
-        forces += (offset * push).sum(axis=1)
-        points[block.own] += _UMAP_RATE * (1 - done) * _capped(_sum_per_cell(block, src, forces), _UMAP_MAX_STEP)
+        forces = _sum_per_cell(block, src, forces + (offset * push).sum(axis=1))
+        steps = _UMAP_RATE * _capped(forces[block.own], _UMAP_MAX_STEP)
+        stint.move(1 - done, steps, forces, np.bincount(src, pull, len(points)))
 
 
 def _tsne_epochs(stint: Stint, cells: int) -> None:
@@ -120,9 +134,10 @@ def _tsne_epochs(stint: Stint, cells: int) -> None:
         for rows, population, draws in strata:
             if len(rows):
                 offset = points[own_rows, None] - points[rng.choice(rows, (len(own_rows), draws))]
-                forces += (offset * (1 + _squared(offset)) ** -2).mean(axis=1) * population / normalizer
-        stiffness = np.bincount(block.src, pull, block.own.stop)[block.own] + 1e-6
-        points[block.own] += min(1, 2 * (1 - done)) * _capped(forces / stiffness, _TSNE_MAX_STEP)
+                forces[block.own] += (offset * (1 + _squared(offset)) ** -2).mean(axis=1) * population / normalizer
+        stiffness = np.bincount(block.src, pull, len(points))
+        steps = _capped((forces / (stiffness + _MIN_STIFFNESS))[block.own], _TSNE_MAX_STEP)
+        stint.move(min(1, 2 * (1 - done)), steps, forces, stiffness)
 
 
 def _starting_position(space: CellSpace, scale: float, seed: int) -> str:
@@ -143,17 +158,32 @@ def _advance(block: Block, optimize: Optimizer, exchange: int, seed: int) -> pa.
         sample = np.arange(len(block.nodes))
     progress = (exchange + np.arange(EPOCHS_PER_EXCHANGE) / EPOCHS_PER_EXCHANGE) / EXCHANGES
     layouts = block.matrix("position").view(np.complex64).T.copy()
-    for points, weights in zip(layouts, block.weights.T):
+    strains = np.zeros((len(layouts), 3, len(block.nodes)))
+    for points, weights, strain in zip(layouts, block.weights.T, strains):
         rng = np.random.default_rng([seed, exchange, block.number])
-        optimize(Stint(block, weights, points, sample, progress, rng))
-    return block.result(position=np.ascontiguousarray(layouts.T[block.own]).view(np.float32))
+        optimize(Stint(block, weights, points, sample, progress, rng, strain))
+    rows = np.union1d(np.arange(block.own.start, block.own.stop), np.flatnonzero(block.hub))
+    position = np.ascontiguousarray(layouts.T[rows]).view(np.float32)
+    return block.result(rows, position=position, strain=strains.reshape(-1, len(block.nodes)).T[rows])
+
+
+def _settle_hubs(state: DataFrame, layers: int) -> DataFrame:
+    """Add up what all blocks report for a hub, and move it by its force over its stiffness."""
+    coordinates = []
+    for layer in range(layers):
+        x, y, stiffness = (f"sum(IF(hub, strain[{3 * layer + part}], 0))" for part in range(3))
+        resistance = f"greatest({stiffness}, hypot({x}, {y}) / {_HUB_MAX_STEP}, {_MIN_STIFFNESS})"
+        for axis, force in enumerate((x, y)):
+            coordinates.append(f"float(max(position[{2 * layer + axis}]) + {force} / {resistance})")
+    position = F.expr(f"array({', '.join(coordinates)}) AS position")
+    return state.groupBy("node", "strength", "hub").agg(F.expr("max(readers) AS readers"), position)
 
 
 def _lay_out(
     space: CellSpace, graph: BlockGraph, optimize: Optimizer, scale: float, layers: int, seed: int
 ) -> DataFrame:
     position = f"flatten(array_repeat({_starting_position(space, scale, seed)}, {layers})) AS position"
-    state = graph.nodes.table.selectExpr("node", "strength", "readers", position)
+    state = graph.nodes.table.selectExpr(*NODE_COLUMNS, position)
     for exchange in range(EXCHANGES):
         if exchange and exchange % _EXCHANGES_PER_CHECKPOINT == 0:
             state = materialize(state)
@@ -162,9 +192,10 @@ def _lay_out(
         state = graph.update(
             state.withColumn("reported_to", reported_to),
             partial(_advance, optimize=optimize, exchange=exchange, seed=seed),
-            "position array<float>",
+            "position array<float>, strain array<double>",
             F.col("reported_to"),
         )
+        state = _settle_hubs(state, layers) if graph.has_hubs else state.drop("strain")
     placed = measure(
         graph.with_cell_ids(state.select("node", "position"))
         .selectExpr("*", f"explode(sequence(0, {layers - 1})) AS layer")

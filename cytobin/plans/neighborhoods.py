@@ -30,9 +30,9 @@ class Neighborhoods:
 
     @classmethod
     def search(cls, cells: DataFrame, column: str, k: int, settings: Settings = DEFAULTS) -> "Neighborhoods":
-        """Find k neighbours per cell, exactly unless there are more cells than `settings.exact_search_cells`."""
+        """Find k neighbours per cell, exactly or approximately as `settings.neighbor_search` says."""
         space = index_space(cells, column, settings.seed)
-        if settings.exact_search_cells is None or space.vectors.rows <= settings.exact_search_cells:
+        if settings.neighbor_search == "exact":
             return cls(space, materialize(exact_neighbors(space, k)))
         found = approximate_neighbors(space, k, seed=settings.seed)
         log.info("approximate neighbours from %d zones per cell, estimated recall %.3f", found.probes, found.recall)

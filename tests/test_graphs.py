@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 
 from cytobin.config import ClusterSettings, Settings
+from cytobin.graph import levels
 from cytobin.graph.affinities import fuzzy_pairs, guide_pairs
 from cytobin.graph.blocks import build_block_graph
-from cytobin.graph.communities import find_communities
+from cytobin.graph.communities import find_communities, repeat_leiden
 from cytobin.graph.components import connected_components
 from cytobin.graph.consensus import assign_clusters, co_clustering, find_cores
-from cytobin.graph.contraction import contract_stars
-from cytobin.graph.layouts import similarity_curve, umap
+from cytobin.graph.layouts import similarity_curve, tsne, umap
 from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
 from cytobin.graph.silhouette import silhouettes
 from cytobin.graph.space import index_space
@@ -81,7 +81,7 @@ def test_jobs_search_approximately_only_when_asked_to(cells_at):
     with patch("cytobin.plans.neighborhoods.approximate_neighbors", wraps=approximate_neighbors) as approximate:
         Neighborhoods.search(cells, "vector", 3)
         assert not approximate.called
-        assert Neighborhoods.search(cells, "vector", 3, Settings(exact_search_cells=39)).edges.count() == 120
+        assert Neighborhoods.search(cells, "vector", 3, Settings(neighbor_search="approximate")).edges.count() == 120
         assert approximate.called
 
 
@@ -95,28 +95,54 @@ def test_full_guidance_cuts_edges_between_labels(frame):
     ]
 
 
-def test_communities_survive_hubs_and_summaries_too_large_for_a_task(cells_at):
+def test_communities_survive_hubs_and_summaries_of_many_shards(cells_at):
     near = Neighborhoods.search(cells_at(np.vstack([blobs([70, 60, 50], distance=5), np.ones((90, 5))])), "vector", 8)
     pairs = near.fuzzy_pairs(8)
-    graph = build_block_graph(near.space, pairs, max_degree=30)
-    assert graph.nodes.totals["max_degree"] > 30
-    assert graph.edges.selectExpr("explode(counted) AS counted").where("counted").count() == graph.pair_count
-    with patch("cytobin.graph.communities.contract_stars", wraps=contract_stars) as contraction:
-        communities = find_communities(graph, restarts=2, max_summary_rows=200)
-    assert contraction.called
+    graph = build_block_graph(near.space, pairs, hub_degree=30)
+    assert graph.has_hubs
+    with patch("cytobin.graph.levels._contract", wraps=levels._contract) as further_level:
+        communities = find_communities(graph, restarts=2, rows_per_shard=60)
+    assert further_level.called
     brute_force.assert_good_communities(
         rows_of(pairs, "cell_a", "cell_b", "weight"), dict(rows_of(communities, "cell_id", "community"))
     )
 
 
-def test_copies_of_a_vector_are_summarized_together_and_stay_connected(cells_at):
-    near = Neighborhoods.search(cells_at(np.vstack([blobs([60, 50]), np.full((900, 5), -9)])), "vector", 8)
-    with patch("cytobin.graph.communities.contract_stars", wraps=contract_stars) as contraction:
-        communities = find_communities(near.fuzzy_graph(8), restarts=2, max_summary_rows=1000)
-    assert not contraction.called
-    brute_force.assert_good_communities(
-        rows_of(near.fuzzy_pairs(8), "cell_a", "cell_b", "weight"), dict(rows_of(communities, "cell_id", "community"))
+def test_levels_end_when_nothing_merges_although_no_shard_holds_the_graph(cells_at, frame):
+    links = [(name_of(place), name_of(place + 20), 1.0) for place in range(20)]
+    space = index_space(cells_at(blobs([40])), "vector")
+    graph = build_block_graph(space, frame("cell_a string, cell_b string, weight double", links))
+    fragments = [(0, node, node, 1.0, node % 20) for node in range(40)]
+    summary = frame(levels.SUMMARY_SCHEMA, fragments + [(0, node, node + 20, 1.0, 0) for node in range(20)])
+    solved, top = levels.settle_summary(graph, summary, 1, 1 / 40, [0], rows_per_shard=8)
+    assert sorted(rows_of(solved, "a", "community", "total")) == [(node, node % 20, 2) for node in range(40)]
+    assert (top.totals["cut"], top.totals["squares"]) == (0, 80)
+    runs = repeat_leiden(graph, 1.0, 2)
+    assert [row.modularity for row in runs.scores.collect()] == pytest.approx([0.95, 0.95])
+
+
+def test_hubs_keep_all_their_edges_when_a_third_of_the_vectors_are_equal(spark, cells_at):
+    distinct = blobs([900, 700, 600], distance=6)
+    near = Neighborhoods.search(cells_at(np.vstack([distinct, np.full((1100, 5), -6)])), "vector", 15)
+    pairs = near.fuzzy_pairs(15)
+    graph = build_block_graph(near.space, pairs)
+    assert graph.nodes.table.where("degree > 1024").count() == graph.nodes.totals["hubs"] > 0
+    directions = graph.edges.selectExpr("explode(counted) AS counted").groupBy("counted").count()
+    assert rows_of(directions) == [(False, graph.pair_count), (True, graph.pair_count)]
+
+    communities, *layouts = run_together(
+        spark,
+        lambda: dict(rows_of(find_communities(graph), "cell_id", "community")),
+        lambda: rows_of(umap(near.space, graph), "cell_id", "umap1", "umap2"),
+        lambda: rows_of(tsne(near.space, near.perplexity_graph(5))),
     )
+    brute_force.assert_good_communities(rows_of(pairs, "cell_a", "cell_b", "weight"), communities)
+    linear = brute_force.kept_neighbors(distinct, brute_force.principal_plane(distinct))
+    for plane in (np.array([point for _, *point in layout]) for layout in layouts):
+        assert brute_force.kept_neighbors(distinct, plane[:2200]) >= 1.2 * linear
+        hubs, copies = plane[2200:2215], plane[2215:]
+        assert np.linalg.norm(hubs - copies.mean(axis=0), axis=1).max() < np.linalg.norm(copies.std(axis=0))
+        assert (brute_force.nearest(plane, 15)[2200:] >= 2200).mean() > 0.95
 
 
 def test_communities_and_layouts_do_not_depend_on_how_the_input_is_partitioned(spark, cells_at):
