@@ -46,6 +46,24 @@ class StudyDesign:
         ]
 
 
+@dataclass(frozen=True)
+class CellKeys:
+    """The cell columns that training reads sample and condition from, and the conditions that are allowed."""
+
+    sample_column: str = "sample_id"
+    condition_column: str = "condition"
+    conditions: str = ",".join(CONDITIONS)
+
+    def __post_init__(self) -> None:
+        if not self.allowed_conditions:
+            raise ValueError("conditions must name at least one condition")
+
+    @property
+    def allowed_conditions(self) -> tuple[str, ...]:
+        """The comma-separated `conditions` in upper case."""
+        return tuple(filter(None, (name.strip().upper() for name in self.conditions.split(","))))
+
+
 @dataclass(frozen=True)
 class QcBounds:
     """Inclusive bounds on a cell's covered CG sites and methylation percent; `None` is no bound."""
@@ -62,16 +80,19 @@ SHALLOW_QC = QcBounds(min_sites=300, max_sites=10_000)
 
 @dataclass(frozen=True)
 class CountSettings:
-    """Which calls are counted, into which bins, and how much work one resumable part holds."""
+    """Which calls are counted, into which bins, and about how many make one resumable part.
+
+    A stop loses at most one part. The default is a few minutes' work for one machine; raise it on a cluster.
+    """
 
     context: str = "CGN"
     bin_size: int = 5000
     width: str = "auto"
-    cells_per_part: int = 1_000_000
+    calls_per_part: int = 250_000_000
 
     def __post_init__(self) -> None:
         _require_choice("width", self.width, ("auto", "uint16", "uint32", "uint64"))
-        _require_positive(self, "bin_size", "cells_per_part")
+        _require_positive(self, "bin_size", "calls_per_part")
 
 
 @dataclass(frozen=True)
@@ -109,7 +130,8 @@ class ClusterSettings:
 class ModelSettings:
     """The variational count model and its training; `batch_column=None` corrects for nothing.
 
-    Smaller shards use more cores, but take fewer steps per epoch and each send back a set of weights.
+    `workers` tasks train side by side, and their weights are averaged after about `steps_per_averaging`
+    minibatches each. More cells therefore mean more averagings per epoch, not larger ones.
     """
 
     batch_column: str | None = "sample_id"
@@ -120,7 +142,8 @@ class ModelSettings:
     hidden_layers: int = 1
     max_epochs: int = 500
     minibatch_size: int = 32
-    cells_per_shard: int = 2048
+    workers: int = 8
+    steps_per_averaging: int = 64
     learning_rate: float = 0.01
     validation_share: float = 0.1
     patience: int = 5
@@ -129,7 +152,7 @@ class ModelSettings:
         _require_choice("likelihood", self.likelihood, ("betabinomial", "binomial"))
         _require_choice("dispersion", self.dispersion, ("region", "region-cell"))
         _require_positive(self, "latent_size", "hidden_size", "hidden_layers", "max_epochs")
-        _require_positive(self, "minibatch_size", "cells_per_shard", "learning_rate", "patience")
+        _require_positive(self, "minibatch_size", "workers", "steps_per_averaging", "learning_rate", "patience")
 
 
 @dataclass(frozen=True)
@@ -152,8 +175,7 @@ class Settings:
     """Everything a job can be told.
 
     `strict` turns reported violations into errors, and `force` rebuilds a count matrix that is
-    already complete. Neighbours are searched exactly. To trade a little recall for speed on a very
-    large cohort, set `exact_search_cells`: with more cells than that, the search is approximate.
+    already complete. `neighbor_search` and `silhouettes` are each `exact` or `approximate`, at any size.
     """
 
     strict: bool = False
@@ -163,7 +185,9 @@ class Settings:
     site_folder: str = "sites"
     staged_folder: str = "/staged"
     sample_pattern: str = SAMPLE_IN_CELL_ID
-    exact_search_cells: int | None = None
+    neighbor_search: str = "exact"
+    silhouettes: str = "approximate"
+    keys: CellKeys = CellKeys()
     design: StudyDesign = StudyDesign()
     qc: QcBounds = QcBounds()
     counts: CountSettings = CountSettings()
@@ -172,6 +196,10 @@ class Settings:
     model: ModelSettings = ModelSettings()
     layout: LayoutSettings = LayoutSettings()
 
+    def __post_init__(self) -> None:
+        for name in ("neighbor_search", "silhouettes"):
+            _require_choice(name, getattr(self, name), ("exact", "approximate"))
+
     def override(self, values: Mapping[str, object]) -> "Settings":
         """Return a copy with dotted names changed, as in `{"model.max_epochs": "50"}`."""
         settings = self

@@ -5,15 +5,37 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+RECORDS_PER_CHUNK = 1024
 _ROWS_PER_PIECE = 100_000
 
+# A cell and a matrix column, as SQL for the text that stands for them in a digest.
+CELL_RECORD = "concat(cell_id, char(0))"
+REGION_RECORD = r"concat(concat_ws('\t', feature, chrom, start_pos, end_pos), '\n')"
+
+
+def lines_checksum(among: str = "true") -> str:
+    """An SQL aggregate that fingerprints numbered lines, in whatever order or pieces they are read."""
+    return f"coalesce(bit_xor(xxhash64(line_no, line_text)) FILTER (WHERE {among}), 0)"
+
+
+def chunked_digest(table: DataFrame, index: str, text: str) -> tuple[int, str]:
+    """Fingerprint the SQL expression `text` over rows that `index` numbers from 0; return chunks and digest.
+
+    Each chunk of 1,024 rows gets its own SHA-256, in parallel, and the result is the SHA-256 of those
+    digests in order. It changes with the order of the rows, yet no row leaves the executors.
+    """
+    digest = F.expr("sha2(array_join(sort_array(collect_list(struct(place, text))).text, ''), 256) AS text")
+    records = table.selectExpr(f"{index} AS place", f"{text} AS text")
+    chunks = records.groupBy(F.expr(f"place DIV {RECORDS_PER_CHUNK} AS chunk")).agg(digest)
+    return tuple(chunks.withColumnRenamed("chunk", "place").agg(F.count("*"), digest).first())
+
 
 def ordered_digest(table: DataFrame, order: str, text: str) -> str:
     """The SHA-256 of the SQL expression `text` over all rows, in the order of a unique integer column.
 
     SHA-256 can only be advanced in sequence. Spark therefore sorts and concatenates the rows into
-    pieces of bounded size, and these stream through the hash one partition at a time. This suits
-    lists of cells and regions; `table_checksum` is the fully parallel choice where order is moot.
+    pieces of bounded size, and these stream through the hash one partition at a time. It is for
+    comparing with other tools. Stores are guarded by `chunked_digest`, which is parallel.
     """
     pieces = (
         table.selectExpr(f"{order} AS place", f"{text} AS text")
@@ -27,17 +49,6 @@ def ordered_digest(table: DataFrame, order: str, text: str) -> str:
     return digest.hexdigest()
 
 
-def cell_digest(selected_cells: DataFrame) -> str:
-    """Fingerprint the cell ids as spelled, in `cell_no` order."""
-    return ordered_digest(selected_cells, "cell_no", "concat(cell_id, char(0))")
-
-
-def region_digest(valid_regions: DataFrame) -> str:
-    """Fingerprint the matrix columns with their coordinates, in order."""
-    line = r"concat(concat_ws('\t', feature, chrom, start_pos, end_pos), '\n')"
-    return ordered_digest(valid_regions, "feature_index", line)
-
-
 def table_checksum(table: DataFrame) -> str:
     """Fingerprint a table's rows regardless of their order, by summing pieces of row hashes."""
     hashes = table.selectExpr("sha2(to_json(struct(*)), 256) AS hash")

@@ -13,6 +13,13 @@ from cytobin.sources.delimited import require_columns
 WIDTH_LIMITS = {"uint16": 2**16 - 1, "uint32": 2**32 - 1, "uint64": 2**64 - 1}
 
 ROW_LISTS = ("indices", "mc", "cov")
+
+# SQL for how many regions a row covers, and for its summed counts.
+ROW_TOTALS = (
+    "bigint(size(indices)) AS regions",
+    *(f"aggregate({layer}, 0L, (total, count) -> total + count) AS total_{layer}" for layer in ("mc", "cov")),
+)
+
 _INTEGER_LISTS = ("array<bigint>", "array<int>", "array<smallint>", "array<tinyint>")
 
 

@@ -2,26 +2,28 @@
 
 The output folder holds `manifest.json`, which ties it to one list of cells and regions; `rows/`,
 where counted cells accumulate part by part, so that a stopped build can resume; and `matrix/`, the
-finished and verified result.
+finished result: the cell and region tables, and the list of the verified parts that hold its counts.
 """
 
 import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import DataQualityError, StoreConflictError, refuse_any
+from cytobin.functions.calls import context_matches
 from cytobin.operators.annotations import LABEL_COLUMNS
 from cytobin.operators.counts import count_regions, invalid_calls, tally_regions
-from cytobin.operators.digests import cell_digest, region_digest
+from cytobin.operators.digests import CELL_RECORD, REGION_RECORD, chunked_digest, ordered_digest
 from cytobin.operators.matrix import (
     ROW_LISTS,
+    ROW_TOTALS,
     choose_width,
     index_cells,
     is_sound_row,
-    require_integer_layers,
     row_key,
     sparse_rows,
     summarize_counts,
@@ -37,6 +39,10 @@ from cytobin.sources.study import Study
 log = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = (
+    "cells bigint, features bigint, cell_chunks bigint, region_chunks bigint, cell_digest string, "
+    "region_digest string, context string, bin_size int"
+)
+PLAIN_MANIFEST_SCHEMA = (
     "cells bigint, features bigint, cell_sha256 string, region_sha256 string, context string, bin_size int"
 )
 ROWS_SCHEMA = "cell_index bigint, cell_id string, indices array<bigint>, mc array<bigint>, cov array<bigint>"
@@ -44,18 +50,25 @@ ROWS_SCHEMA = "cell_index bigint, cell_id string, indices array<bigint>, mc arra
 
 @dataclass(frozen=True)
 class CountMatrix:
-    """The packed `layers`, the annotated `cells` by `cell_index`, and the `regions` by `feature_index`."""
+    """The packed `layers`, the annotated `cells` by `cell_index`, and the `regions` by `feature_index`.
+
+    `context` and `bin_size` are those that the calls were counted with.
+    """
 
     layers: DataFrame
     cells: DataFrame
     regions: DataFrame
     features: int
+    context: str
+    bin_size: int
 
     @classmethod
     def open(cls, out: Folder) -> "CountMatrix":
         """The finished matrix in a build's output folder."""
         version = (out / "matrix").latest()
-        return cls(*map(version.read, ("layers", "cells", "regions")), version.read_json("summary.json")["features"])
+        summary = version.read_json("summary.json")
+        tables = _read_parts(out, summary["parts"]), version.read("cells"), version.read("regions")
+        return cls(*tables, summary["features"], summary["context"], summary["bin_size"])
 
     def with_counts(self, cells: DataFrame) -> DataFrame:
         """Add the packed counts to a table of cells, moving the cells rather than the far larger layers."""
@@ -104,22 +117,35 @@ def unstored_matrix(study: Study, settings: Settings = DEFAULTS) -> CountMatrix:
     """The study's matrix without a store, for a job that needs it only while it runs."""
     axes = Axes.of(study, settings)
     cells, layers = _annotated_cells(study, axes, settings), materialize(unstored_layers(study, axes, settings))
-    return CountMatrix(layers, cells, axes.regions.valid, axes.regions.count)
+    regions = axes.regions
+    return CountMatrix(layers, cells, regions.valid, regions.count, settings.counts.context, regions.bin_size)
 
 
-def guard_manifest(axes: Axes, out: Folder, settings: Settings = DEFAULTS) -> dict:
-    """Write the manifest into an empty store, accept an equal one, and refuse anything else."""
-    cell_sha256, region_sha256 = run_together(
-        out.spark, lambda: cell_digest(axes.cells.table), lambda: region_digest(axes.regions.valid)
+def _manifest(axes: Axes, settings: Settings, **digests: object) -> dict:
+    counted_as = {"context": settings.counts.context, "bin_size": settings.counts.bin_size}
+    return {"cells": axes.cells.rows, "features": axes.regions.count, **digests, **counted_as}
+
+
+def build_manifest(axes: Axes, settings: Settings = DEFAULTS) -> dict:
+    """What a build's counts depend on: its ordered cells and regions, the context and the bin size."""
+    (cell_chunks, cell_digest), (region_chunks, region_digest) = run_together(
+        axes.cells.table.sparkSession,
+        lambda: chunked_digest(axes.cells.table, "cell_index", CELL_RECORD),
+        lambda: chunked_digest(axes.regions.valid, "feature_index", REGION_RECORD),
     )
-    manifest = {
-        "cells": axes.cells.rows,
-        "features": axes.regions.count,
-        "cell_sha256": cell_sha256,
-        "region_sha256": region_sha256,
-        "context": settings.counts.context,
-        "bin_size": settings.counts.bin_size,
-    }
+    chunks = {"cell_chunks": cell_chunks, "region_chunks": region_chunks}
+    return _manifest(axes, settings, **chunks, cell_digest=cell_digest, region_digest=region_digest)
+
+
+def plain_manifest(axes: Axes, settings: Settings = DEFAULTS) -> dict:
+    """The same with one plain SHA-256 each for cells and regions, which any other tool can recompute."""
+    cells = ordered_digest(axes.cells.table, "cell_index", CELL_RECORD)
+    regions = ordered_digest(axes.regions.valid, "feature_index", REGION_RECORD)
+    return _manifest(axes, settings, cell_sha256=cells, region_sha256=regions)
+
+
+def guard_store(manifest: dict, out: Folder) -> dict:
+    """Write the manifest into an empty store, accept an equal one, and refuse anything else."""
     stored = out.read_json("manifest.json")
     if stored is None:
         if (out / "rows").exists() or (out / "matrix").exists():
@@ -131,38 +157,64 @@ def guard_manifest(axes: Axes, out: Folder, settings: Settings = DEFAULTS) -> di
     return manifest
 
 
-def stored_rows(out: Folder) -> DataFrame:
-    """The rows that builds into this folder have counted so far.
+def _current_parts(out: Folder) -> list[str]:
+    return [part.name for part in (out / "rows").parts()]
 
-    The cells of an unreadable file count as missing: a build rebuilds them, and checks that none is absent.
-    """
-    return (out / "rows").read_parts("rows", ROWS_SCHEMA, ignoreCorruptFiles=True)
+
+def _read_parts(out: Folder, parts: list[str], **options: object) -> DataFrame:
+    return (out / "rows").read_all([f"{part}/rows" for part in parts], ROWS_SCHEMA, **options)
 
 
-def _inspect_rows(axes: Axes, out: Folder) -> Measured:
-    """Tell per stored `cell_index` whether it is `valid`: one sound row that names the right cell."""
+def _inspect_rows(axes: Axes, rows: DataFrame) -> Measured:
+    """Tell per stored `cell_index` whether it is `valid`, one sound row that names the right cell, and add up."""
     expected = axes.cells.lookup(axes.cells.table.selectExpr("cell_index", "cell_id AS expected_id"))
+    figures = {"entries": F.size("indices"), "max_mc": F.array_max("mc"), "max_cov": F.array_max("cov")}
+    valid = F.expr("count(*) = 1 AND count_if(sound AND cell_id = expected_id) = 1 AS valid")
     verdicts = (
-        stored_rows(out)
-        .select("cell_index", "cell_id", is_sound_row().alias("sound"))
+        rows.withColumns({"sound": is_sound_row(), **figures})
         .join(expected, "cell_index", "left")
         .groupBy("cell_index")
-        .agg(F.expr("count(*) = 1 AND count_if(sound AND cell_id = expected_id) = 1 AS valid"))
+        .agg(valid, *(F.max(name).alias(name) for name in figures))
     )
-    return measure(verdicts, valid="count_if(valid)")
+    return measure(
+        verdicts,
+        valid="count_if(valid)",
+        entries="coalesce(sum(entries), 0)",
+        cells_without_counts="count_if(entries = 0)",
+        max_mc="coalesce(max(max_mc), 0)",
+        max_cov="coalesce(max(max_cov), 0)",
+    )
+
+
+def _reusable_cells(axes: Axes, out: Folder) -> DataFrame:
+    """The `valid` stored cells. If the store holds anything else, they are first copied into a sound part."""
+    rows, unreadable = _read_parts(out, _current_parts(out)), False
+    try:
+        verdicts = _inspect_rows(axes, rows)
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        rows, unreadable = _read_parts(out, _current_parts(out), ignoreCorruptFiles=True), True
+        verdicts = _inspect_rows(axes, rows)
+    valid = verdicts.lookup(verdicts.table.where("valid").select("cell_index", "valid"))
+    if unreadable or verdicts.totals["valid"] < verdicts.rows:
+        log.warning("%s has damaged rows or files; keeping its %d valid rows", out.path, verdicts.totals["valid"])
+        with (out / "rows").publish() as repaired:
+            repaired.write("rows", rows.join(valid, "cell_index", "left_semi"))
+    return valid
 
 
 def _count_part(study: Study, axes: Axes, cells: Measured, out: Folder, settings: Settings) -> None:
     """Count some cells in one scan. A second one, for the quarantine, runs only if it has rows to find."""
-    context, calls = settings.counts.context, rows_of_part(study["site_calls"], "cell_id", cells, "match_id")
-    tallies = tally_regions(calls, axes.regions, context)
+    context = settings.counts.context
+    calls = rows_of_part(study["site_calls"].where(context_matches(context)), "cell_id", cells, "match_id")
     with (out / "rows").publish(addition=True) as part:
-        rows = part.write("rows", sparse_rows(cells.table, tallies, "sites", "suspect"))
+        rows = part.write("rows", sparse_rows(cells.table, tally_regions(calls, axes.regions, context), "suspect"))
         doubtful = calls.limit(0) if rows.where("suspect > 0").isEmpty() else calls
         reports = part.write_all(
             {
                 "invalid_calls": invalid_calls(doubtful, axes.regions.chromosomes(), context),
-                "cells_without_calls": rows.where("sites = 0").select("cell_id"),
+                "cells_without_calls": cells.table.where("calls = 0").select("cell_id"),
             }
         )
         if settings.strict:
@@ -170,24 +222,33 @@ def _count_part(study: Study, axes: Axes, cells: Measured, out: Folder, settings
             refuse_any(reports["cells_without_calls"], "selected cells have no site calls")
 
 
-def _complete_rows(study: Study, axes: Axes, out: Folder, settings: Settings) -> DataFrame:
-    """Count the cells that lack a valid stored row; return each cell's `status`, reused or built."""
+def _complete_rows(study: Study, axes: Axes, out: Folder, settings: Settings) -> tuple[DataFrame, int]:
+    """Count the cells that lack a valid stored row; return each cell's `status`, and how many were built.
+
+    A part is a range of cell ids, so with calls stored cell by cell its scan skips those of other parts.
+    """
+    resuming = bool((out / "rows").versions())
     cells = axes.cells.table.withColumn("valid", F.lit(False))
-    if (out / "rows").versions():
-        verdicts = _inspect_rows(axes, out)
-        valid = verdicts.lookup(verdicts.table.where("valid"))
-        if verdicts.totals["valid"] < verdicts.rows:
-            log.warning("replacing %d damaged rows in %s", verdicts.rows - verdicts.totals["valid"], out.path)
-            with (out / "rows").publish() as repaired:
-                repaired.write("rows", stored_rows(out).join(valid, "cell_index", "left_semi"))
-        cells = axes.cells.table.join(valid, "cell_index", "left")
+    if resuming:
+        cells = axes.cells.table.join(_reusable_cells(axes, out), "cell_index", "left")
     statuses = cells.selectExpr("cell_index", "cell_id", "match_id", "IF(valid, 'reused', 'built') AS status")
-    for pending in in_parts(statuses.where("status = 'built'"), "match_id", settings.counts.cells_per_part):
-        _count_part(study, axes, pending, out, settings)
-    final = _inspect_rows(axes, out)
-    if not final.rows == final.totals["valid"] == axes.cells.rows:
-        raise DataQualityError(f"{out.path} has {final.totals['valid']} valid rows for {axes.cells.rows} cells")
-    return statuses
+    pending, built = statuses.where("status = 'built'"), 0
+    if not (resuming and pending.isEmpty()):
+        depths = study["site_calls"].groupBy(F.expr("cell_id AS match_id")).agg(F.expr("count(*) AS calls"))
+        sized = pending.join(depths, "match_id", "left").fillna(0, ["calls"])
+        for part in in_parts(sized, "match_id", settings.counts.calls_per_part, "calls"):
+            _count_part(study, axes, part, out, settings)
+            built += part.rows
+    return statuses, built
+
+
+def _verify_rows(axes: Axes, out: Folder, parts: list[str]) -> dict:
+    """Read the parts back, check that they hold one valid row for every cell, and return their totals."""
+    verdicts = _inspect_rows(axes, _read_parts(out, parts))
+    totals = dict(verdicts.totals)
+    if not verdicts.rows == (valid := totals.pop("valid")) == axes.cells.rows:
+        raise DataQualityError(f"{out.path} has {valid} valid rows of {verdicts.rows}, for {axes.cells.rows} cells")
+    return totals
 
 
 def resume_rows(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
@@ -196,33 +257,23 @@ def resume_rows(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Dat
     Returns each cell's `status`, reused or built, with the length and sums of its stored row.
     """
     axes = Axes.of(study, settings)
-    guard_manifest(axes, out, settings)
-    statuses = _complete_rows(study, axes, out, settings).drop("match_id")
-    sums = (f"aggregate({layer}, 0L, (total, count) -> total + count) AS total_{layer}" for layer in ("mc", "cov"))
-    sizes = stored_rows(out).selectExpr("cell_index", "bigint(size(indices)) AS regions", *sums)
-    return statuses.join(sizes, "cell_index")
-
-
-def _verify(version: Folder, manifest: dict) -> dict:
-    """Read a written matrix back, check its shape and layers, and return its totals."""
-    layers = version.read("layers")
-    require_integer_layers(layers)
-    totals = layers.select(
-        F.count_if(is_sound_row()).alias("sound_rows"),
-        F.expr("coalesce(sum(size(indices)), 0) AS entries"),
-        F.expr("count_if(size(indices) = 0) AS cells_without_counts"),
-        F.expr("coalesce(max(array_max(mc)), 0) AS max_mc"),
-        F.expr("coalesce(max(array_max(cov)), 0) AS max_cov"),
-    )
-    found, cells, features = run_together(
-        version.spark,
-        lambda: totals.first().asDict(),
+    guard_store(build_manifest(axes, settings), out)
+    statuses, _ = _complete_rows(study, axes, out, settings)
+    _verify_rows(axes, out, parts := _current_parts(out))
+    return statuses.drop("match_id").join(_read_parts(out, parts).selectExpr("cell_index", *ROW_TOTALS), "cell_index")
+
+
+def _verify(axes: Axes, out: Folder, version: Folder, parts: list[str]) -> dict:
+    """Read a matrix back, check its shape and layers, and return its totals."""
+    totals, cells, features = run_together(
+        out.spark,
+        lambda: _verify_rows(axes, out, parts),
         lambda: version.read("cells", "cell_index bigint").count(),
         lambda: version.read("regions", "feature_index bigint").count(),
     )
-    if (found.pop("sound_rows"), cells, features) != (manifest["cells"], manifest["cells"], manifest["features"]):
+    if (cells, features) != (axes.cells.rows, axes.regions.count):
         raise StoreConflictError(f"the matrix in {version.path} doesn't have the shape of its manifest")
-    return found
+    return totals
 
 
 def build_matrix(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
@@ -232,26 +283,20 @@ def build_matrix(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Da
     current annotations, still from the stored rows.
     """
     axes = Axes.of(study, settings)
-    manifest, finished = guard_manifest(axes, out, settings), out / "matrix"
+    manifest, finished = guard_store(build_manifest(axes, settings), out), out / "matrix"
     if finished.versions() and not settings.force:
-        choose_width(_verify(finished.latest(), manifest)["max_cov"], settings.counts.width)
+        totals = _verify(axes, out, finished.latest(), finished.latest().read_json("summary.json")["parts"])
+        choose_width(totals["max_cov"], settings.counts.width)
         log.info("reusing the verified count matrix in %s", finished.path)
         return CountMatrix.open(out).table()
 
     cells = _annotated_cells(study, axes, settings)
-    built = _complete_rows(study, axes, out, settings).where("status = 'built'").count()
+    _, built = _complete_rows(study, axes, out, settings)
     with finished.publish() as version:
-        version.write_all(
-            {
-                "layers": stored_rows(out),
-                "cells": cells,
-                "regions": axes.regions.valid,
-                "invalid_regions": axes.regions.rejected,
-            }
-        )
-        totals = _verify(version, manifest)
+        version.write_all({"cells": cells, "regions": axes.regions.valid, "invalid_regions": axes.regions.rejected})
+        totals = _verify(axes, out, version, parts := _current_parts(out))
         width = choose_width(totals["max_cov"], settings.counts.width)
-        progress = {"cells_built": built, "cells_reused": axes.cells.rows - built}
+        progress = {"cells_built": built, "cells_reused": axes.cells.rows - built, "parts": parts}
         version.write_json("summary.json", {**manifest, **totals, "count_width": width, **progress})
     return CountMatrix.open(out).table()
 

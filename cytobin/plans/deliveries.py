@@ -22,17 +22,18 @@ _CELLS_SCHEMA = "cell_id string, origin string, part int"
 
 
 def current_counts(store: Folder) -> DataFrame:
-    """Every cell's latest bin counts; `origin` tells whether they were kept, replaced or inserted."""
+    """Every cell's latest bin counts; `origin` tells whether the last delivery kept, replaced or inserted them."""
     latest = (
         store.read_parts("cells", _CELLS_SCHEMA)
         .groupBy("cell_id")
         .agg(F.expr("max(part) AS latest_part"), F.expr("max_by(origin, part) AS origin"))
     )
+    origin = f"IF(latest_part = {store.latest().number}, origin, 'kept') AS origin"
     return (
         store.read_parts("counts", _COUNTS_SCHEMA)
         .join(measure(latest).lookup(), "cell_id", "left")
         .where("latest_part IS NULL OR part = latest_part")
-        .selectExpr("cell_id", "chrom", "start_pos", "mc", "cov", "coalesce(origin, 'kept') AS origin")
+        .selectExpr("cell_id", "chrom", "start_pos", "mc", "cov", origin)
     )
 
 

@@ -1,24 +1,32 @@
 """Ingest raw site files into a typed site table, with a quarantine for faulty lines."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
-from cytobin.errors import refuse_any
+from cytobin.errors import DataQualityError, refuse_any
 from cytobin.functions.paths import site_file_cell_id
+from cytobin.operators.digests import lines_checksum
 from cytobin.operators.site_files import parse_site_lines
 from cytobin.scaling.actions import run_together
 from cytobin.scaling.keys import flag_repeats, with_derived
-from cytobin.scaling.lineage import measure
+from cytobin.scaling.lineage import Measured, measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import STORED_SITES, Study
 
+log = logging.getLogger(__name__)
+
 SITES_SCHEMA = (
     "file_path string, line_no bigint, cell_id string, chrom string, pos bigint, strand string, "
     "context string, mc bigint, cov bigint"
 )
 QUARANTINE_SCHEMA = "file_path string, line_no bigint, cell_id string, reason string, line_text string"
-FILES_SCHEMA = "file_path string, cell_id string, last_line bigint"
+FILES_SCHEMA = "file_path string, cell_id string, last_line bigint, lines bigint, checksum bigint"
+_LINES_SCHEMA = f"{SITES_SCHEMA}, reason string, line_text string"
+_OUTCOMES = ("accepted", "quarantined", "comment")
 
 
 def ingested_sites(store: Folder) -> DataFrame:
@@ -27,7 +35,7 @@ def ingested_sites(store: Folder) -> DataFrame:
 
 
 def ingested_files(store: Folder) -> DataFrame:
-    """Each part's files, with their `cell_id` and the `last_line` that the part holds."""
+    """Each part's files, with their `cell_id` and the `last_line`, number and `checksum` of their `lines` in it."""
     return store.read_parts("files", FILES_SCHEMA)
 
 
@@ -50,34 +58,71 @@ def file_report(store: Folder) -> DataFrame:
     return lines.groupBy("file_path", "cell_id").agg(*(F.sum(figure).alias(figure) for figure in figures))
 
 
-def store_lines(lines: DataFrame, part: Folder, strict: bool = False) -> DataFrame:
-    """Parse the lines once and route each to the table of its outcome; return the files involved."""
+def _stored_lines(store: Folder) -> DataFrame:
+    tables = (store.read_parts(f"lines/outcome={name}", _LINES_SCHEMA) for name in _OUTCOMES)
+    return reduce(DataFrame.union, (table.withColumn("outcome", F.lit(name)) for table, name in zip(tables, _OUTCOMES)))
+
+
+def store_lines(
+    lines: DataFrame, part: Folder, strict: bool = False, carried: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Parse the lines once and route each to the table of its outcome; return the part's files.
+
+    A part that is to replace all earlier ones also takes over their `carried` lines and files.
+    """
     cell_id = site_file_cell_id("file_path")
-    per_file = measure(lines.groupBy("file_path").agg(F.expr("max(line_no) AS last_line")))
-    files = per_file.table.select("file_path", cell_id.alias("cell_id"), "last_line")
+    figures = ("max(line_no) AS last_line", "count(*) AS lines", f"{lines_checksum()} AS checksum")
+    per_file = measure(lines.groupBy("file_path").agg(*map(F.expr, figures)), lines="coalesce(sum(lines), 0)")
+    files, expected = per_file.table.withColumn("cell_id", cell_id), per_file.totals["lines"]
     parsed = parse_site_lines(with_derived(lines, per_file, "file_path", "cell_id", cell_id)).withColumn(
         "line_text", F.expr("IF(outcome = 'quarantined', line_text, NULL)")
     )
+    if carried:
+        parsed, files = parsed.unionByName(carried[0]), files.unionByName(carried[1])
+        expected += carried[1].selectExpr("coalesce(sum(lines), 0)").first()[0]
     stored, _ = run_together(
         part.spark, lambda: part.write("lines", parsed, ["outcome"]), lambda: part.write("files", files)
     )
+    if (found := stored.count()) != expected:
+        raise DataQualityError(f"accepted, quarantined and comment lines add up to {found} instead of {expected}")
     if strict:
         faults = stored.where("outcome = 'quarantined'").select("file_path", "line_no", "reason")
         refuse_any(faults, "site files have faulty lines")
     return files
 
 
+def carried_over(store: Folder, without: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The store's lines and files for `store_lines`, less those with a `file_path` in `without`."""
+    tables = _stored_lines(store), ingested_files(store)
+    return tables if without is None else tuple(table.join(without, "file_path", "left_anti") for table in tables)
+
+
+def _compare_with_store(lines: DataFrame, store: Folder) -> Measured:
+    """For each file that comes again: how far it is `stored_up_to`, and whether that much of it has `changed`."""
+    figures = ("max(last_line) AS stored_up_to", "sum(lines) AS lines", "bit_xor(checksum) AS checksum")
+    known = measure(ingested_files(store).groupBy("file_path").agg(*map(F.expr, figures)))
+    old = "line_no <= stored_up_to"
+    changed = F.expr(f"count_if({old}) != max(lines) OR {lines_checksum(old)} != max(checksum) AS changed")
+    compared = lines.join(known.lookup(), "file_path").groupBy("file_path", "stored_up_to").agg(changed)
+    return measure(compared, changed="count_if(changed)")
+
+
 def ingest_sites(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the lines that aren't stored yet, report files that share a cell, and return the site table.
+    """Bring the store up to date with the site files, report files that share a cell, and return the site table.
 
-    The store remembers each file's last line, so a rerun adds only new files and appended lines.
+    A checksum tells whether a file still begins with its stored lines. If so, only lines appended since are
+    added. A file that has changed in any other way is replaced whole, which rewrites the store.
     """
-    lines, known = study["site_lines"], ingested_files(out)
+    lines, carried = study["site_lines"], None
     if out.versions():
-        progress = measure(known.groupBy("file_path").agg(F.expr("max(last_line) AS stored_up_to")))
-        lines = lines.join(progress.lookup(), "file_path", "left")
-        lines = lines.where("stored_up_to IS NULL OR line_no > stored_up_to").drop("stored_up_to")
-    with out.publish(addition=True) as part:
-        files = store_lines(lines, part, settings.strict).union(known).select("cell_id", "file_path").distinct()
-        part.write("shared_cells.tsv", flag_repeats(files, "cell_id").where("repeated").drop("repeated"))
+        compared = _compare_with_store(lines, out)
+        new = "stored_up_to IS NULL OR changed OR line_no > stored_up_to"
+        lines = lines.join(compared.lookup(), "file_path", "left").where(new).select(*lines.columns)
+        if compared.totals["changed"]:
+            log.warning("replacing %d changed files in %s", compared.totals["changed"], out.path)
+            carried = carried_over(out, without=compared.lookup(compared.table.where("changed")))
+    with out.publish(addition=carried is None) as part:
+        files = store_lines(lines, part, settings.strict, carried).unionByName(ingested_files(out))
+        shared = flag_repeats(files.select("cell_id", "file_path").distinct(), "cell_id")
+        part.write("shared_cells.tsv", shared.where("repeated").drop("repeated"))
     return ingested_sites(out)

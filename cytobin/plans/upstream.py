@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import DataQualityError
-from cytobin.functions.paths import COMPRESSED_SITE_ENDING, COVERAGE_ENDINGS, RAW_SITE_ENDING, root_of
+from cytobin.functions.paths import COMPRESSED_SITE_ENDING, COVERAGE_ENDINGS, root_of
 from cytobin.plans.clustering import cluster_study
 from cytobin.plans.coverage import convert_coverage, converted_cells, converted_sites
 from cytobin.plans.ingest import ingest_sites, ingested_files, ingested_sites
@@ -41,7 +41,7 @@ def load_staged_calls(study: Study, files: DataFrame, out: Folder, settings: Set
     pending = staged.select("cell_id", "file_path").join(finished(out), "cell_id", "left_anti")
     for part in in_parts(pending, "cell_id", FILES_PER_SCAN):
         paths = [study.raw_root.rstrip("/") + file.file_path for file in part.table.collect()]
-        lines = read_lines(study.spark, paths, (RAW_SITE_ENDING, *COVERAGE_ENDINGS), study.raw_root)
+        lines = read_lines(study.spark, paths, study.raw_root)
         renamed = lines.join(part.lookup(), "file_path").select(_staged_path(settings, ending), "line_no", "line_text")
         load(study.replace(**{table: renamed}), out, settings)
     return stored(out)

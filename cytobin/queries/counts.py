@@ -86,11 +86,22 @@ def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_matrix.summarize_build(Study(spark, data_dir), scratch_folder(spark, "summary"))
 
 
-def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fingerprint of a build's ordered cells and regions, as written into a new store."""
+def _as_stored(spark: SparkSession, manifest: dict, schema: str) -> DataFrame:
     store = scratch_folder(spark, "manifest")
-    count_matrix.guard_manifest(count_matrix.Axes.of(Study(spark, data_dir)), store)
-    return spark.read.json((store / "manifest.json").path, schema=count_matrix.MANIFEST_SCHEMA, multiLine=True)
+    count_matrix.guard_store(manifest, store)
+    return spark.read.json((store / "manifest.json").path, schema=schema, multiLine=True)
+
+
+def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain SHA-256 of a build's ordered cells and of its regions, as written into a new store."""
+    manifest = count_matrix.plain_manifest(count_matrix.Axes.of(Study(spark, data_dir)))
+    return _as_stored(spark, manifest, count_matrix.PLAIN_MANIFEST_SCHEMA)
+
+
+def chunked_input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint that builds guard their stores with: digests of chunk digests, computed in parallel."""
+    manifest = count_matrix.build_manifest(count_matrix.Axes.of(Study(spark, data_dir)))
+    return _as_stored(spark, manifest, count_matrix.MANIFEST_SCHEMA)
 
 
 def build_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

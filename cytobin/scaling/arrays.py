@@ -65,9 +65,9 @@ def task_count(spark: SparkSession, units: int) -> int:
 
 
 def shard_cells(rows: DataFrame, cells: int, cells_per_shard: int) -> DataFrame:
-    """Materialize one-row-per-cell data in shards that many passes can read without a shuffle.
+    """Materialize one-row-per-cell data in shards that many passes can sum over without a shuffle.
 
-    The shards depend on the data alone, so that results don't change with the size of the cluster.
+    The shards depend on the data alone, so that not even rounding changes with the size of the cluster.
     """
     shards = max(2, min(8, math.ceil(cells / 64)), math.ceil(cells / cells_per_shard))
     return materialize(rows.repartition(shards, "cell_id").sortWithinPartitions(F.xxhash64("cell_id")))

@@ -1,6 +1,5 @@
 """Numbering and uniqueness checks that never gather a table or a hot key in one task."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from itertools import accumulate
@@ -8,11 +7,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.scaling.lineage import Measured, measure
+from cytobin.scaling.lineage import Measured, materialize, measure
 
 # `monotonically_increasing_id` keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
+# Running sums are taken within stretches of this many rows, and then over the stretches.
+_ROWS_PER_STRETCH = 2**16
+
 
 def number_rows(table: DataFrame, order: Sequence[str | Column], name: str, **totals: str) -> Measured:
     """Add `name`, numbering the rows from 0 without gaps in the given order.
@@ -32,16 +34,21 @@ def number_rows(table: DataFrame, order: Sequence[str | Column], name: str, **to
     return replace(ranges, table=numbered)
 
 
-def in_parts(pending: DataFrame, key: str, size: int) -> Iterator[Measured]:
-    """Cut a to-do list into consecutive ranges of `key`, each of at most `size` rows."""
-    bounds = {"first": f"min({key})", "last": f"max({key})"}
+def in_parts(pending: DataFrame, key: str, size: int, work: str = "1") -> Iterator[Measured]:
+    """Cut a to-do list into consecutive ranges of `key`, each with `size` of `work` plus at most one row's."""
+    bounds = {"first": f"min({key})", "last": f"max({key})", "work": f"sum({work})"}
     whole = measure(pending, **bounds)
-    if whole.rows > size:
-        numbered = number_rows(whole.table, [key], "place").table
-        for part in range(math.ceil(whole.rows / size)):
-            yield measure(numbered.where(f"place DIV {size} = {part}").drop("place"), **bounds)
-    elif whole.rows:
+    if whole.rows and whole.totals["work"] <= size:
         yield whole
+    elif whole.rows:
+        numbered = number_rows(whole.table, [key], "_place").table
+        rows = numbered.selectExpr("*", f"_place DIV {_ROWS_PER_STRETCH} AS _stretch", f"{work} AS _work")
+        stretches = rows.groupBy("_stretch").agg(F.expr("sum(_work) AS _work"))
+        starts = stretches.selectExpr("_stretch", "sum(_work) OVER (ORDER BY _stretch) - _work AS _start")
+        before = "_start + sum(_work) OVER (PARTITION BY _stretch ORDER BY _place) - _work"
+        dealt = materialize(rows.join(starts, "_stretch").withColumn("_part", F.expr(f"({before}) DIV {size}")))
+        for (part,) in sorted(dealt.select("_part").distinct().collect()):
+            yield measure(dealt.where(f"_part = {part}").select(*pending.columns), **bounds)
 
 
 def rows_of_part(table: DataFrame, column: str, part: Measured, key: str) -> DataFrame:

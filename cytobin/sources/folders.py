@@ -129,12 +129,15 @@ class Folder:
         first = max((place for place, version in enumerate(versions) if version.is_full), default=0)
         return versions[first:]
 
-    def read_parts(self, name: str, schema: str, **options: object) -> DataFrame:
-        """Read the Parquet table `name` from all current parts; empty if none has it."""
-        paths = [(part / name).path for part in self.parts() if (part / name).exists()]
-        if not paths:
+    def read_all(self, names: Sequence[str], schema: str, **options: object) -> DataFrame:
+        """Read several Parquet tables below this folder as one; empty if there are no names."""
+        if not names:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+        return self.spark.read.schema(schema).options(**options).parquet(*((self / name).path for name in names))
+
+    def read_parts(self, name: str, schema: str) -> DataFrame:
+        """Read the Parquet table `name` from all current parts; empty if none has it."""
+        return self.read_all([f"{part.name}/{name}" for part in self.parts() if (part / name).exists()], schema)
 
     @contextmanager
     def publish(self, *, addition: bool = False, number: int | None = None) -> Iterator["Version"]:
@@ -154,18 +157,20 @@ class Folder:
 class Version(Folder):
     """One result in an output folder, named `<number>-<full or add>-<attempt>`."""
 
-    def _name_fields(self) -> list[str]:
-        return self.path.rpartition("/")[2].split("-")
+    @property
+    def name(self) -> str:
+        """The version's name within its folder."""
+        return self.path.rpartition("/")[2]
 
     @property
     def number(self) -> int:
         """The version's place in the folder's history."""
-        return int(self._name_fields()[0])
+        return int(self.name.split("-")[0])
 
     @property
     def is_full(self) -> bool:
         """Whether the version stands alone, rather than adding to the ones before it."""
-        return self._name_fields()[1] == "full"
+        return self.name.split("-")[1] == "full"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:

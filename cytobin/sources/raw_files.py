@@ -4,48 +4,76 @@ Paths below an optional `base` folder are reported from there on, as in `/main/.
 base's subfolders act as the study's data roots wherever it is mounted.
 """
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytobin.functions.paths import COVERAGE_ENDINGS, SITE_ENDINGS
+from cytobin.errors import CytobinError
+from cytobin.functions.paths import COVERAGE_ENDINGS, INDEX_ENDING, has_ending
 from cytobin.functions.text import extract
 from cytobin.scaling.lineage import measure
 from cytobin.sources.folders import Folder, scratch_folder
 
+log = logging.getLogger(__name__)
+
+LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
+
+_FILES_PER_BATCH = 100_000
+_LISTING_TYPES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")})
+
+
+def _prefix(spark: SparkSession, base: str | None) -> str:
+    return Folder(spark, base).absolute_path().rstrip("/") if base else ""
+
 
 def _decoded_path(spark: SparkSession, uri: str, base: str | None = None) -> Column:
     """The plain path of a file URI: no scheme, no host, no percent escapes and no `base`."""
     path = F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    prefix = Folder(spark, base).absolute_path().rstrip("/") if base else ""
-    return F.regexp_replace(decoded, rf"\A{re.escape(prefix)}/", "/")
+    return F.regexp_replace(decoded, rf"\A{re.escape(_prefix(spark, base))}/", "/")
+
+
+def _walk(folder: Folder, prefix: str) -> Iterator[tuple[str, int, int]]:
+    files, location = folder.locate()
+    pending = [files.globStatus(location)]
+    if pending[0] is None:
+        raise CytobinError(f"{folder.path} doesn't exist")
+    while pending:
+        for entry in pending.pop():
+            if entry.isDirectory():
+                pending.append(files.listStatus(entry.getPath()))
+            else:
+                path = entry.getPath().toUri().getPath()
+                shown = path.removeprefix(prefix) if path.startswith(f"{prefix}/") else path
+                yield shown, entry.getLen(), entry.getModificationTime()
 
 
 def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """List `file_path`, `size_bytes` and `modified_at` below a folder, without opening any file.
+    """List `file_path`, `size_bytes` and `modified_at` of all files below a folder, without opening any.
 
-    As in every Spark file source, empty files and names that start with `_` or `.` are left out.
+    Spark's own listing leaves out empty files and names that start with `_` or `.`. So the file system is
+    walked directly, and the entries are stored in batches as they come.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        _decoded_path(spark, "_metadata.file_path", base).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    listing, names = scratch_folder(spark, "listing"), []
+    for batch in batched(_walk(Folder(spark, folder), _prefix(spark, base)), _FILES_PER_BATCH):
+        names.append(f"batch{len(names)}")
+        listing.write(names[-1], spark.createDataFrame(pa.table(list(zip(*batch)), schema=_LISTING_TYPES)))
+    return listing.read_all(names, LISTING_SCHEMA)
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], endings: Sequence[str], base: str | None) -> DataFrame:
-    """Read the plain and gzip files in or below `paths` as `file_path`, `line_no` from 1, and `line_text`.
+def read_lines(spark: SparkSession, paths: str | list[str], base: str | None, wanted: str = "true") -> DataFrame:
+    """Read the `wanted` plain and gzip files in or below `paths` as `file_path`, `line_no` from 1, and `line_text`.
 
     Blank lines are kept, because they are faults. Lines are numbered without a shuffle: each file
     split numbers its own and is shifted by the line counts of the splits before it. The text is
     unpacked once into Parquet, which also lets later steps split a large gzip file.
     """
-    pattern = "*{" + ",".join(endings) + "}"
-    text = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+    text = spark.read.text(paths, recursiveFileLookup=True).where(wanted).selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
@@ -63,14 +91,27 @@ def read_lines(spark: SparkSession, paths: str | list[str], endings: Sequence[st
     return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
 
 
+def _read_folder(spark: SparkSession, folder: str, base: str | None, wanted: str) -> DataFrame:
+    """Like `read_lines`, and report every file but an index that gave no line."""
+    lines = read_lines(spark, folder, base, wanted)
+    listed = list_files(spark, folder, base).where(~has_ending("file_path", INDEX_ENDING))
+    report = scratch_folder(spark, "unread")
+    unread = report.write("files.tsv", listed.join(lines.select("file_path").distinct(), "file_path", "left_anti"))
+    if examples := [file.file_path for file in unread.orderBy("file_path").take(5)]:
+        message = "%d files are empty, hidden or of another kind, such as %s; all are listed in %s"
+        log.warning(message, unread.count(), ", ".join(examples), report.path)
+    return lines
+
+
 def read_site_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """The lines of all site files below a folder."""
-    return read_lines(spark, folder, SITE_ENDINGS, base)
+    """The lines of all files below a folder, whatever their ending, except those of indexes."""
+    return _read_folder(spark, folder, base, f"NOT endswith(_metadata.file_name, '{INDEX_ENDING}')")
 
 
 def read_coverage_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """The lines of all coverage files below a folder."""
-    return read_lines(spark, folder, COVERAGE_ENDINGS, base)
+    wanted = " OR ".join(f"endswith(_metadata.file_name, '{ending}')" for ending in COVERAGE_ENDINGS)
+    return _read_folder(spark, folder, base, wanted)
 
 
 def read_chrom_sizes(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ SCHEMAS = {
     ),
     "site_lines": "file_path string, line_no bigint, line_text string",
     "coverage_lines": "file_path string, line_no bigint, line_text string",
-    "file_listing": "file_path string, size_bytes bigint, modified_at timestamp",
+    "file_listing": raw_files.LISTING_SCHEMA,
     "qc_headers": "sample_dir string, raw_cell string",
     "qc_provenance": "sample_dir string, setting string, setting_value string",
     "selected_cells": "cell_no bigint, cell_id string",

@@ -1,5 +1,6 @@
 """Counting, and the stores that hold counts: manifests, checksums, resuming and merging."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from cytobin.config import DEFAULTS, QcBounds
 from cytobin.errors import DataQualityError, StoreConflictError
 from cytobin.operators.cell_qc import judge_cells
 from cytobin.operators.counts import count_call_violations, summarize_cells
+from cytobin.operators.digests import chunked_digest
 from cytobin.operators.matrix import choose_width
 from cytobin.operators.regions import index_regions
 from cytobin.plans import count_matrix
@@ -77,7 +79,7 @@ def test_counts_are_never_clipped():
 
 
 def test_a_verified_matrix_is_reused_unless_forced(study, out):
-    built = count_matrix.build_matrix(study, out, DEFAULTS.override({"counts.cells_per_part": 2}))
+    built = count_matrix.build_matrix(study, out, DEFAULTS.override({"counts.calls_per_part": 4}))
     assert rows_of(built, "cell_id", "indices", "mc", "cov") == MATRIX
     summary = (out / "matrix").latest().read_json("summary.json")
     assert (summary["cells_built"], summary["max_cov"], summary["count_width"]) == (3, 70_000, "uint32")
@@ -92,8 +94,34 @@ def test_a_verified_matrix_is_reused_unless_forced(study, out):
     assert (out / "matrix").latest().read_json("summary.json")["cells_reused"] == 3
 
 
+def test_an_interrupted_build_reuses_its_finished_parts_and_stores_counts_once(study, out, monkeypatch):
+    settings, count_part = DEFAULTS.override({"counts.calls_per_part": 4}), count_matrix._count_part
+
+    def stop_after_one_part(*arguments):
+        if (out / "rows").versions():
+            raise KeyboardInterrupt
+        count_part(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(count_matrix, "_count_part", stop_after_one_part)
+        count_matrix.build_matrix(study, out, settings)
+    rest = study.replace(site_calls=study["site_calls"].where("cell_id != 'IR01__A'"))
+    assert rows_of(count_matrix.build_matrix(rest, out, settings), "cell_id", "indices", "mc", "cov") == MATRIX
+    summary = (out / "matrix").latest().read_json("summary.json")
+    assert (summary["cells_reused"], summary["cells_built"], len(summary["parts"])) == (1, 2, 2)
+    assert all(f"{out.path}/rows/" in path for path in count_matrix.CountMatrix.open(out).layers.inputFiles())
+
+
+@pytest.mark.parametrize("records", [0, 1024, 2049])
+def test_a_chunked_digest_is_the_digest_of_its_chunks_digests(spark, records):
+    chunks = ["".join(f"{no}é" for no in range(at, min(at + 1024, records))) for at in range(0, records, 1024)]
+    expected = hashlib.sha256("".join(hashlib.sha256(chunk.encode()).hexdigest() for chunk in chunks).encode())
+    found = chunked_digest(spark.range(records).repartition(3), "id", "concat(id, 'é')")
+    assert found == (len(chunks), expected.hexdigest())
+
+
 def test_damaged_rows_are_rebuilt_and_sound_ones_are_not_recounted(study, frame, out):
-    count_matrix.guard_manifest(count_matrix.Axes.of(study), out)
+    count_matrix.guard_store(count_matrix.build_manifest(count_matrix.Axes.of(study)), out)
     # Made-up stored rows: a sound one that differs from the calls, a wrong cell, and mc above cov.
     stored = [(0, "IR01_A", [1], [7], [9]), (1, "IR01_X", [], [], []), (2, "IR01_C", [0], [2], [1])]
     with (out / "rows").publish(addition=True) as part:
@@ -105,16 +133,15 @@ def test_damaged_rows_are_rebuilt_and_sound_ones_are_not_recounted(study, frame,
 
 
 def test_a_store_of_other_inputs_or_without_a_manifest_is_refused(study, out):
-    axes = count_matrix.Axes.of(study)
-    manifest = count_matrix.guard_manifest(axes, out / "known")
+    manifest = count_matrix.guard_store(count_matrix.build_manifest(count_matrix.Axes.of(study)), out / "known")
     reordered = study.replace(selected_cells=study["selected_cells"].selectExpr("-cell_no AS cell_no", "cell_id"))
-    with pytest.raises(StoreConflictError, match="differs in cell_sha256;"):
+    with pytest.raises(StoreConflictError, match="differs in cell_digest;"):
         count_matrix.build_matrix(reordered, out / "known")
     assert (out / "known").read_json("manifest.json") == manifest
     with (out / "unknown" / "rows").publish(addition=True):
         pass
     with pytest.raises(StoreConflictError, match="no manifest"):
-        count_matrix.guard_manifest(axes, out / "unknown")
+        count_matrix.guard_store(manifest, out / "unknown")
 
 
 def test_a_strict_build_stops_on_invalid_calls(study, out):
@@ -148,3 +175,5 @@ def test_deliveries_replace_whole_cells_and_can_be_merged_again(study, frame, ou
     assert deliver(study, delivery) == [replaced, kept, ("IR01__N", 0, 1, "inserted")]
     without_calls = study.replace(site_calls="/nowhere.parquet")
     assert deliver(without_calls, {**delivery, "IR01_N": "chr1\t1\t+\tCAA\t1\t1"}) == [replaced, kept]
+    later = deliver(without_calls, {"IR01_M": "chr1\t1\t+\tCGA\t1\t1"})
+    assert [origin for *_, origin in later] == ["kept", "kept", "inserted"]

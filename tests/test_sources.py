@@ -7,6 +7,7 @@ from cytobin.errors import DataQualityError, StoreConflictError
 from cytobin.operators.annotations import check_sample_sheet
 from cytobin.operators.catalogs import catalog_site_files
 from cytobin.operators.regions import index_regions, tile_chromosomes
+from cytobin.plans.ingest import ingest_sites
 from cytobin.sources.study import Study
 from tests.comparison import assert_same_rows, rows_of
 
@@ -34,11 +35,30 @@ def test_lines_are_numbered_across_splits_and_blank_ones_are_kept(spark, tmp_pat
 def test_a_real_folder_is_catalogued_without_reading_contents(spark, tmp_path):
     names = ["staged/IR01_A.allc.tsv.gz", "staged/IR01-A.allc.tsv.gz", "staged/IR01_B.allc.tsv", "x/IR01_B.allc.tsv"]
     listing = Study(spark, sources={"file_listing": write_files(tmp_path, dict.fromkeys(names, "x"))})["file_listing"]
-    assert "content" not in listing._jdf.queryExecution().executedPlan().toString().partition("ReadSchema")[2]
+    assert not any(str(tmp_path) in path for path in listing.inputFiles())
     found = rows_of(catalog_site_files(listing), "folder", "cell_id", "files")
     assert found == [("/staged", "IR01__A", 2), ("/x", "IR01__B", 1)]
 
 
+def test_empty_and_hidden_files_are_listed(spark, tmp_path):
+    folder = write_files(tmp_path, {"staged/IR01_B.allc.tsv": "x", "_old/.notes": "xy"})
+    (tmp_path / "staged" / "IR01_A.allc.tsv.gz").touch()
+    listing = Study(spark, sources={"file_listing": folder})["file_listing"]
+    sizes = {"/_old/.notes": 2, "/staged/IR01_A.allc.tsv.gz": 0, "/staged/IR01_B.allc.tsv": 1}
+    assert dict(rows_of(listing, "file_path", "size_bytes")) == sizes
+    modified = listing.where("size_bytes = 2").selectExpr("unix_seconds(modified_at)").first()[0]
+    assert modified == int((tmp_path / "_old" / ".notes").stat().st_mtime)
+    assert rows_of(catalog_site_files(listing), "cell_id") == [("IR01__A",)]
+
+
+def test_site_files_of_any_ending_are_ingested_and_unread_ones_reported(spark, tmp_path, out, caplog):
+    line = "chr1\t5\t+\tCGA\t1\t2"
+    texts = {"IR01_A.allc.tsv.gz": line, "IR01_C.txt": line, "IR01_D.tsv": "", "_IR01_E.tsv": line}
+    sites = ingest_sites(Study(spark, sources={"site_lines": write_files(tmp_path / "in", texts)}), out)
+    assert rows_of(sites, "cell_id", "mc") == [("IR01__A", 1), ("IR01__C", 1)]
+    assert all(part in caplog.text for part in ("2 files", "IR01_D.tsv", "_IR01_E.tsv"))
+
+
 @pytest.mark.parametrize("name, separator", [("sheet.csv", ","), ("sheet.tsv", "\t"), ("sheet.tab.gz", "\t")])
 def test_sample_sheets_are_read_as_text_by_their_ending(spark, tmp_path, name, separator):
     write_files(tmp_path, {name: "sample_id;condition\n007; ir \nNA;NR\n".replace(";", separator)})
