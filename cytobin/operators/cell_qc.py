@@ -42,16 +42,24 @@ def qc_verdicts(totals: DataFrame, bounds: QcBounds) -> DataFrame:
     return rated.withColumn("status", F.coalesce(*broken, F.lit("pass")))
 
 
-def judge_cells(calls: DataFrame, bounds: QcBounds = QcBounds()) -> DataFrame:
-    """Judge every cell by its number of distinct covered CG positions and its methylation.
+def covered_stretches(calls: DataFrame) -> DataFrame:
+    """Per cell and `stretch` of 64 positions on a `chrom`: a bit mask of the `covered` ones, and their counts.
 
-    Each stretch of 64 positions is one bit mask, so the neighbouring sites of a read are shuffled as one row.
+    The neighbouring sites of a read so become one row, and masks from different calls merge by OR.
     """
-    sums = [F.expr("sum(mc) AS mc"), F.expr("sum(cov) AS cov")]
-    covered = F.expr("bit_or(shiftleft(1L, int(pos % 64))) AS covered")
-    stretches = qc_readings(calls).groupBy("cell_id", "chrom", F.expr("pos DIV 64")).agg(covered, *sums)
-    sites = F.expr("coalesce(sum(bit_count(covered)), 0) AS sites")
-    return qc_verdicts(stretches.groupBy("cell_id").agg(sites, *sums), bounds)
+    figures = ("bit_or(shiftleft(1L, int(pos % 64))) AS covered", "sum(mc) AS mc", "sum(cov) AS cov")
+    return qc_readings(calls).groupBy("cell_id", "chrom", F.expr("pos DIV 64 AS stretch")).agg(*map(F.expr, figures))
+
+
+def judge_stretches(stretches: DataFrame, bounds: QcBounds) -> DataFrame:
+    """Judge the cells of `covered_stretches`."""
+    figures = ("coalesce(sum(bit_count(covered)), 0) AS sites", "sum(mc) AS mc", "sum(cov) AS cov")
+    return qc_verdicts(stretches.groupBy("cell_id").agg(*map(F.expr, figures)), bounds)
+
+
+def judge_cells(calls: DataFrame, bounds: QcBounds = QcBounds()) -> DataFrame:
+    """Judge every cell by its number of distinct covered CG positions and its methylation."""
+    return judge_stretches(covered_stretches(calls), bounds)
 
 
 def _with_sample(table: DataFrame, calls: DataFrame) -> DataFrame:

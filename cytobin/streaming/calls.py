@@ -1,18 +1,17 @@
 """Jobs on streams of site calls and of raw site lines."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.functions.calls import context_matches
-from cytobin.operators.cell_qc import qc_readings, qc_verdicts
+from cytobin.operators.cell_qc import covered_stretches, judge_stretches
 from cytobin.operators.counts import canonical_ids, invalid_calls, sum_by_region
 from cytobin.operators.regions import index_regions
-from cytobin.plans.ingest import file_report, store_lines
+from cytobin.plans.ingest import carried_over, file_report, store_lines
 from cytobin.scaling.lineage import measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
-from cytobin.streaming.sinks import RunningJob, UpsertTable, is_replay, start
+from cytobin.streaming.sinks import RunningJob, UpsertTable, is_due_for_snapshot, is_replay, start
 
 
 def follow_region_counts(
@@ -27,7 +26,8 @@ def follow_region_counts(
     cells = measure(canonical_ids(study["selected_cells"]))
     selected = study["site_calls"].join(cells.lookup(), "cell_id", "left_semi")
     schema = "cell_id string, feature_index bigint, mc bigint, cov bigint, sites bigint"
-    counts = UpsertTable(out / "counts", ["cell_id", "feature_index"], schema, additive=True)
+    sums = dict.fromkeys(("mc", "cov", "sites"), "sum")
+    counts = UpsertTable(out / "counts", ["cell_id", "feature_index"], schema, sums)
 
     def add(batch: DataFrame, batch_no: int) -> None:
         counts.upsert(sum_by_region(batch, regions), batch_no)
@@ -45,20 +45,21 @@ def follow_region_counts(
 def follow_cell_qc(study: Study, out: Folder, settings: Settings = DEFAULTS, interval: str | None = None) -> RunningJob:
     """Keep each cell's QC verdict current.
 
-    Counting distinct positions exactly needs one state entry per cell and position. That key spreads
-    even the deepest cell evenly; at whole-genome depth, run it with the RocksDB state store.
+    The positions seen so far are bit masks in a stored table, so the query itself has no state. A batch adds
+    its masks, and the cells that it touches are judged again from theirs.
     """
-    readings = qc_readings(study["site_calls"])
-    new_sites = readings.where("pos IS NOT NULL").select("cell_id", "chrom", "pos").dropDuplicates()
-    totals = (
-        readings.selectExpr("cell_id", "0L AS sites", "mc", "cov")
-        .union(new_sites.selectExpr("cell_id", "1L", "NULL", "NULL"))
-        .groupBy("cell_id")
-        .agg(F.expr("sum(sites) AS sites"), F.expr("sum(mc) AS mc"), F.expr("sum(cov) AS cov"))
-    )
+    schema = "cell_id string, chrom string, stretch bigint, covered bigint, mc bigint, cov bigint"
+    merged_by = {"covered": "bit_or", "mc": "sum", "cov": "sum"}
+    masks = UpsertTable(out / "masks", ["cell_id", "chrom", "stretch"], schema, merged_by)
     schema = "cell_id string, sites bigint, meth_percent double, status string"
     verdicts = UpsertTable(out / "verdicts", ["cell_id"], schema)
-    return RunningJob([verdicts.follow(qc_verdicts(totals, settings.qc), out / "progress", interval)], verdicts.read)
+
+    def judge(batch: DataFrame, batch_no: int) -> None:
+        masks.upsert(covered_stretches(batch), batch_no)
+        verdicts.upsert(judge_stretches(masks.touched(batch_no, "cell_id"), settings.qc), batch_no)
+
+    query = start(study["site_calls"].writeStream.foreachBatch(judge), out / "progress", interval)
+    return RunningJob([query], verdicts.read)
 
 
 def follow_site_lines(
@@ -69,8 +70,9 @@ def follow_site_lines(
 
     def append(batch: DataFrame, batch_no: int) -> None:
         if not is_replay(batch, batch_no, store):
-            with store.publish(addition=True, number=batch_no) as part:
-                store_lines(batch, part, settings.strict)
+            carried = carried_over(store) if is_due_for_snapshot(store, batch_no) else None
+            with store.publish(addition=carried is None, number=batch_no) as part:
+                store_lines(batch, part, settings.strict, carried)
 
     query = start(study["site_lines"].writeStream.foreachBatch(append), out / "progress", interval)
     return RunningJob([query], lambda: file_report(store))

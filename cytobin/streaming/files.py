@@ -10,7 +10,7 @@ from cytobin.operators.catalogs import raw_site_files
 from cytobin.plans.whitelist import load_whitelist
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
-from cytobin.streaming.sinks import RunningJob, UpsertTable, is_replay, start
+from cytobin.streaming.sinks import RunningJob, UpsertTable, start
 
 _READY_SCHEMA = "file_path string, cell_id string, ready_at timestamp, stale_index boolean"
 
@@ -20,7 +20,7 @@ def follow_indexed_files(
 ) -> RunningJob:
     """Append each raw site file to a manifest once both it and its non-empty index have appeared.
 
-    Whichever comes first waits in the query's state under the site file's path, across restarts.
+    Whichever comes first waits in a stored table under the site file's path, so the query has no state.
     """
     halves = (
         study["file_listing"]
@@ -28,27 +28,20 @@ def follow_indexed_files(
         .where("NOT is_index OR size_bytes > 0")
         .withColumn("file_path", without_ending("file_path", INDEX_ENDING))
     )
-    ready = (
-        raw_site_files(halves, settings.site_folder)
-        .groupBy("file_path", "cell_id")
-        .agg(
-            F.expr("max(IF(is_index, NULL, modified_at)) AS file_at"),
-            F.expr("max(IF(is_index, modified_at, NULL)) AS index_at"),
-        )
-        .dropna()
-        .selectExpr(
-            "file_path", "cell_id", "greatest(file_at, index_at) AS ready_at", "index_at < file_at AS stale_index"
-        )
-    )
-    manifest = out / "manifest"
+    key, times = ["file_path", "cell_id"], {"file_at": "NOT is_index", "index_at": "is_index"}
+    schema = "file_path string, cell_id string, file_at timestamp, index_at timestamp"
+    seen = UpsertTable(out / "seen", key, schema, dict.fromkeys(times, "max"))
+    manifest = UpsertTable(out / "manifest", ["file_path"], _READY_SCHEMA)
 
-    def append(batch: DataFrame, batch_no: int) -> None:
-        if not is_replay(batch, batch_no, manifest):
-            with manifest.publish(addition=True, number=batch_no) as part:
-                part.write("files", batch)
+    def announce(batch: DataFrame, batch_no: int) -> None:
+        arrivals = (F.expr(f"max(modified_at) FILTER (WHERE {half}) AS {name}") for name, half in times.items())
+        seen.upsert(batch.groupBy(key).agg(*arrivals), batch_no)
+        ready = seen.touched(batch_no, "file_path").dropna()
+        described = ("greatest(file_at, index_at) AS ready_at", "index_at < file_at AS stale_index")
+        manifest.upsert(ready.selectExpr(*key, *described), batch_no)
 
-    query = start(ready.writeStream.outputMode("update").foreachBatch(append), out / "progress", interval)
-    return RunningJob([query], lambda: manifest.read_parts("files", _READY_SCHEMA))
+    writer = raw_site_files(halves, settings.site_folder).writeStream.foreachBatch(announce)
+    return RunningJob([start(writer, out / "progress", interval)], manifest.read)
 
 
 def follow_daily_arrivals(

@@ -10,7 +10,7 @@ from cytobin.config import DEFAULTS
 from cytobin.errors import StoreConflictError
 from cytobin.plans.ingest import quarantined_lines
 from cytobin.sources.study import SCHEMAS, Study, stream_table
-from cytobin.streaming import calls, files
+from cytobin.streaming import calls, files, sinks
 from cytobin.streaming.sinks import UpsertTable
 from tests.comparison import rows_of
 
@@ -57,18 +57,22 @@ def test_region_counts_keep_uncovered_calls_and_count_a_replayed_batch_once(foll
     assert rows_of(out.read("quarantine"), "cell_id", "rule") == [("IR01__B", "mc_above_cov")]
 
 
-def test_a_recurring_position_is_one_site_but_all_its_reads_count(follow):
+def test_a_recurring_position_is_one_site_but_all_its_reads_count(follow, out):
     deliveries = [[call("A", 1, 0, 1), call("B", 1, 1, 1, "CAA")], [call("A", 1, 2, 2), call("A", 2, 1, 1)]]
     verdicts = follow(calls.follow_cell_qc, "site_calls", deliveries, DEFAULTS.override({"qc.min_sites": 2}))
     assert rows_of(verdicts) == [("IR01__A", 2, 75.0, "pass"), ("IR01__B", 0, None, "too_few_sites")]
+    assert not Path(out.path, "progress", "state").exists()
 
 
-def test_each_line_is_routed_exactly_once(follow, out):
+@pytest.mark.parametrize(("batches_per_snapshot", "parts"), [(32, 2), (2, 1)])
+def test_each_line_is_routed_exactly_once(follow, out, monkeypatch, batches_per_snapshot, parts):
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
     path, good = "/in/IR01_A.tsv", "chr1\t5\t+\tCAA\t1\t2"
     deliveries = [[(path, 4, good), (path, 3, "")], [(path, 1, "#"), (path, 2, good)]]
     report = follow(calls.follow_site_lines, "site_lines", deliveries)
     assert rows_of(report) == [(path, "IR01__A", 2, 1, 1, 2, 4)]
     assert rows_of(quarantined_lines(out / "sites"), "line_no", "reason") == [(3, "short_line")]
+    assert len((out / "sites").parts()) == parts
 
 
 def test_a_file_and_its_index_find_each_other_across_a_restart(follow):
@@ -96,7 +100,7 @@ def test_late_files_count_on_their_own_utc_day(follow):
 
 
 def test_a_large_snapshot_is_not_rewritten_for_small_changes(spark, frame, out):
-    table = UpsertTable(out, ["key"], "key bigint, value bigint", additive=True, batches_per_snapshot=2)
+    table = UpsertTable(out, ["key"], "key bigint, value bigint", {"value": "sum"}, batches_per_snapshot=2)
     table.upsert(spark.range(20_000).selectExpr("id AS key", "1L AS value"), 0)
     for number in (1, 2, 2, 3):
         table.upsert(frame(table.schema, [(7, 10)]), number)
