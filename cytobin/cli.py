@@ -19,10 +19,12 @@ from cytobin.plans import (
     count_matrix,
     coverage,
     deliveries,
+    end_to_end,
     figures,
     guided,
     ingest,
     latent,
+    model_comparison,
     reports,
     stages,
     staging,
@@ -53,6 +55,8 @@ JOBS = {
     "plots": figures.plot_embedding,
     "export": figures.export_embedding,
     "guided": guided.guide_layouts,
+    "guided-plots": guided.plot_guided_layouts,
+    "cluster-and-train": end_to_end.cluster_and_correct,
 }
 
 # Streaming jobs, each with the table whose rows arrive.
@@ -82,6 +86,11 @@ def _compare(study: Study, out: Folder, settings: Settings, matrix: str) -> Data
     return reports.compare_conditions(study, count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
 
 
+def _compare_models(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
+    """Train the configured model, a batch-free and a binomial one on a built matrix, and compare their latents."""
+    return model_comparison.compare_models(count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
+
+
 def _encode(study: Study, out: Folder, settings: Settings, trained: str) -> DataFrame:
     """Place the cells of new site files in a trained model's space."""
     return latent.encode_delivery(study, Folder(study.spark, trained).latest() / "model", out, settings)
@@ -132,8 +141,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", stages.run_stages).add_argument("stage", choices=[*stages.STAGES, "all"])
     for name, job in JOBS.items():
         command(name, job)
-    for name, job in (("train", _train), ("compare", _compare)):
+    for name, job in (("train", _train), ("compare", _compare), ("compare-models", _compare_models)):
         command(name, job).add_argument("--matrix", metavar="FOLDER", required=True, help="the output of build")
+    cluster_plots = command("cluster-plots", figures.plot_clusters)
+    cluster_plots.add_argument("--clustered", metavar="FOLDER", help="the output of cluster; else it runs first")
     evaluate = command("evaluate", reports.evaluate_correction)
     evaluate.add_argument("--before", metavar="PATH", help="an embedding with the uncorrected vectors")
     command("encode", _encode).add_argument("--trained", metavar="FOLDER", required=True, help="the output of train")

@@ -1,5 +1,6 @@
 """Give cells their sample, condition and cell type from the annotation table and the sample sheet."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from cytobin.errors import refuse_any
 from cytobin.functions.cell_ids import canonical_cell_id, infer_sample_id
 from cytobin.functions.text import TRUE_WORDS, is_true, named, null_if_missing, trim_space
 from cytobin.scaling.keys import flag_repeats
+from cytobin.scaling.lineage import Measured
 from cytobin.sources.delimited import require_columns
 
 LABEL_COLUMNS = ("sample_id", "condition", "cell_type")
@@ -26,7 +28,7 @@ COLUMN_ALIASES = {
 _DERIVED_COLUMNS = ("cell_id", "match_id", "matched")
 
 
-def check_sample_sheet(sheet: DataFrame) -> DataFrame:
+def check_sample_sheet(sheet: DataFrame, conditions: Sequence[str] = CONDITIONS) -> DataFrame:
     """Clean the sample sheet to one row per `sample_id`; only an `ok` row keeps its `condition`."""
     require_columns(sheet, "the sample sheet", "sample_id", "condition")
 
@@ -36,7 +38,7 @@ def check_sample_sheet(sheet: DataFrame) -> DataFrame:
     status = (
         F.when(F.expr("sample_id = ''"), "empty_id")
         .when(F.expr("sheet_rows > 1"), "duplicate")
-        .when(F.col("condition").isin(*CONDITIONS), "ok")
+        .when(F.col("condition").isin(*conditions), "ok")
         .otherwise("bad_condition")
     )
     return (
@@ -100,7 +102,7 @@ class Annotator:
     """Today's knowledge about cells: accepted `annotations` and the sheet's ok `samples`."""
 
     annotations: DataFrame
-    samples: DataFrame
+    samples: Measured
     sample_pattern: str = SAMPLE_IN_CELL_ID
 
     def annotate(self, cells: DataFrame) -> DataFrame:
@@ -116,8 +118,8 @@ class Annotator:
         replaced = {*_DERIVED_COLUMNS, *LABEL_COLUMNS, *extras}
         carried = [column for column in cells.columns if column not in replaced]
         found = self.annotations.select("match_id", F.struct("*").alias("_found"))
-        by_sample = self.samples.selectExpr("sample_id", "condition AS _sample_condition")
-        by_inferred = self.samples.selectExpr("sample_id AS _inferred", "condition AS _inferred_condition")
+        by_sample = self.samples.lookup().selectExpr("sample_id", "condition AS _sample_condition")
+        by_inferred = self.samples.lookup().selectExpr("sample_id AS _inferred", "condition AS _inferred_condition")
         return (
             cells.select("cell_id", canonical_cell_id("cell_id").alias("match_id"), *map(named, carried))
             .join(found, "match_id", "left")
@@ -154,6 +156,6 @@ class Annotator:
         )
         return totals.select(
             self.annotations.selectExpr("count(*)").scalar().alias("annotation_rows"),
-            self.samples.selectExpr("count(*)").scalar().alias("sheet_samples"),
+            F.lit(self.samples.rows).cast("bigint").alias("sheet_samples"),
             "*",
         )

@@ -1,10 +1,11 @@
 """Checks and reshaping for tables that hold a vector per cell."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytobin.config import CONDITIONS
 from cytobin.sources.delimited import require_columns
 
 # The vector columns of a stored embedding, with their lengths.
@@ -43,3 +44,42 @@ def spread_vector(cells: DataFrame, column: str, length: int) -> DataFrame:
     """Replace a vector column by `<column>_1` to `<column>_<length>` at the end of the table."""
     values = (f"{column}[{place}] AS {column}_{place + 1}" for place in range(length))
     return cells.selectExpr(f"* EXCEPT ({column})", *values)
+
+
+def split_variation(cells: DataFrame, columns: Sequence[str], conditions: Sequence[str] = CONDITIONS) -> DataFrame:
+    """Per vector column, as `representation`, and `label`: how much variance lies between conditions and samples.
+
+    `condition_share` is the part of `total_variance` between the conditions' means, and `sample_share` that
+    between the samples' means within a condition. A correction that erased the condition effect shows as a
+    condition share near zero. Unlabelled cells and other conditions are left out. The cells are read once,
+    for each sample's mean and variance, and the rest follows from the law of total variance.
+    """
+    key, widened = ["representation", "label"], {name: F.col(name).cast("array<double>") for name in columns}
+    compared = cells.where(F.col("label").isNotNull() & F.col("condition").isin(*conditions)).withColumns(widened)
+    samples = (
+        compared.unpivot(["label", "condition", "sample_id"], list(columns), "representation", "vector")
+        .selectExpr("* EXCEPT (vector)", "posexplode(vector) AS (axis, value)")
+        .groupBy(*key, "axis", "condition", "sample_id")
+        .agg(F.expr("count(*) AS cells"), F.expr("avg(value) AS mean"), F.expr("var_pop(value) AS variance"))
+    )
+
+    def pooled_mean(*within: str) -> Column:
+        peers = Window.partitionBy(*key, "axis", *within)
+        return F.expr("sum(cells * mean)").over(peers) / F.sum("cells").over(peers)
+
+    sample_counts = {
+        f"{name.lower()}_samples": F.count_if((F.col("axis") == 0) & (F.col("condition") == name)) for name in conditions
+    }
+    sums = (
+        samples.withColumns({"overall_mean": pooled_mean(), "condition_mean": pooled_mean("condition")})
+        .groupBy(key)
+        .agg(
+            F.expr("sum(IF(axis = 0, cells, 0)) AS cells"),
+            *(count.alias(name) for name, count in sample_counts.items()),
+            F.expr("sum(cells * (variance + pow(mean - overall_mean, 2))) AS total"),
+            F.expr("sum(cells * pow(condition_mean - overall_mean, 2)) AS condition"),
+            F.expr("sum(cells * pow(mean - condition_mean, 2)) AS sample"),
+        )
+    )
+    shares = (F.expr(f"IF(total / cells < 1e-9, NULL, {part} / total) AS {part}_share") for part in ("condition", "sample"))
+    return sums.select(*key, "cells", *sample_counts, F.expr("total / cells AS total_variance"), *shares)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.config import UNANNOTATED
+from cytobin.config import UNANNOTATED, CellKeys
 from cytobin.functions.cell_ids import canonical_cell_id, infer_sample_id
+from cytobin.functions.text import named
 from cytobin.operators.annotations import LABEL_COLUMNS, is_excluded
 from cytobin.operators.cell_qc import TOTAL
 from cytobin.scaling.lineage import materialize
@@ -22,19 +23,20 @@ def count_labels(annotated: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -
     )
 
 
-def cross_samples_and_conditions(annotated: DataFrame) -> DataFrame:
+def sample_and_condition(keys: CellKeys = CellKeys()) -> tuple[Column, Column]:
+    """A cell's `sample_id` and upper-cased `condition`, from the columns that `keys` name."""
+    sample, condition = (named(column).cast("string") for column in (keys.sample_column, keys.condition_column))
+    return sample.alias("sample_id"), F.upper(condition).alias("condition")
+
+
+def cross_samples_and_conditions(annotated: DataFrame, keys: CellKeys = CellKeys()) -> DataFrame:
     """Count each sample's cells by condition; `single_condition` marks a confounded sample."""
-    return (
-        annotated.groupBy("sample_id", "condition")
-        .agg(F.expr("count(*) AS cells"))
-        .groupBy("sample_id")
-        .agg(
-            F.expr("sum(IF(condition = 'IR', cells, 0)) AS ir_cells"),
-            F.expr("sum(IF(condition = 'NR', cells, 0)) AS nr_cells"),
-            F.expr("sum(IF(condition IN ('IR', 'NR'), 0, cells)) AS other_cells"),
-            F.expr("count(*) = 1 AS single_condition"),
-        )
-    )
+    condition = F.col("condition")
+    groups = {name.lower(): condition == name for name in keys.allowed_conditions}
+    groups["other"] = condition.isNull() | ~condition.isin(*keys.allowed_conditions)
+    totals = (F.sum(F.when(fits, F.col("cells")).otherwise(0)).alias(f"{name}_cells") for name, fits in groups.items())
+    pairs = annotated.groupBy(*sample_and_condition(keys)).agg(F.expr("count(*) AS cells"))
+    return pairs.groupBy("sample_id").agg(*totals, F.expr("count(*) = 1 AS single_condition"))
 
 
 def count_type_changes(cells: DataFrame, old: str, new: str) -> DataFrame:

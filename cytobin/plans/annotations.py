@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.config import DEFAULTS, Settings
+from cytobin.config import DEFAULTS, CellKeys, Settings
 from cytobin.errors import refuse_any
 from cytobin.operators.annotations import (
     LABEL_COLUMNS,
@@ -34,10 +34,10 @@ def load_annotator(study: Study, settings: Settings = DEFAULTS) -> Annotator:
         return given
 
     annotations = accepted_annotations(standardize_annotations(table("cell_annotations", "cell_id")), settings.strict)
-    sheet = check_sample_sheet(table("sample_sheet", "sample_id", "condition"))
+    sheet = check_sample_sheet(table("sample_sheet", "sample_id", "condition"), settings.keys.allowed_conditions)
     if settings.strict:
         refuse_any(sheet.where("status != 'ok'").select("status", "sample_id"), "the sample sheet has faulty rows")
-    samples = sheet.where("status = 'ok'").select("sample_id", "condition")
+    samples = measure(sheet.where("status = 'ok'").select("sample_id", "condition"))
     return Annotator(annotations, samples, settings.sample_pattern)
 
 
@@ -50,9 +50,9 @@ def clean_annotation_table(study: Study, out: Folder, settings: Settings = DEFAU
     return written["annotations"]
 
 
-def write_sample_by_condition(annotated: DataFrame, folder: Folder) -> DataFrame:
+def write_sample_by_condition(annotated: DataFrame, folder: Folder, keys: CellKeys = DEFAULTS.keys) -> DataFrame:
     """Write the sample-by-condition table, and warn if samples and conditions are fully confounded."""
-    samples = measure(cross_samples_and_conditions(annotated), confounded="bool_and(single_condition)")
+    samples = measure(cross_samples_and_conditions(annotated, keys), confounded="bool_and(single_condition)")
     if samples.totals["confounded"]:
         log.warning("every sample has a single condition, so correcting for samples may erase the condition effect")
     folder.write("sample_by_condition.csv", samples.table)

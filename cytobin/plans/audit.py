@@ -76,7 +76,7 @@ def _findings(study: Study, settings: Settings) -> dict:
     )
     missing = cells.table.join(files.table, "match_id", "left_anti")
     extra = files.table.join(cells.table, "match_id", "left_anti")
-    absent = annotator.samples.join(cells.table.select("sample_id").distinct(), "sample_id", "left_anti")
+    absent = annotator.samples.table.join(cells.table.select("sample_id").distinct(), "sample_id", "left_anti")
     annotated = study.optional("cell_annotations") is not None
     figures = annotator.coverage(cells.table).withColumns(
         {

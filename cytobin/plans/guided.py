@@ -1,46 +1,62 @@
 """Layouts of a latent that current labels pull together, at several strengths."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
-from cytobin.errors import DataQualityError, refuse_any
+from cytobin.errors import refuse_any
 from cytobin.graph.affinities import guide_pairs, parse_target_weights
 from cytobin.graph.blocks import build_block_graph
 from cytobin.graph.layouts import umap
-from cytobin.operators.classify import MAX_CLASSES
 from cytobin.operators.embeddings import check_vectors
 from cytobin.operators.labels import encode_labels, with_labels
+from cytobin.operators.plots import COLOURINGS, colour_points
 from cytobin.plans.annotations import load_annotator
 from cytobin.plans.neighborhoods import Neighborhoods
-from cytobin.scaling.lineage import measure
+from cytobin.scaling.lineage import materialize, measure
+from cytobin.sources.delimited import require_columns
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
 
+# A summary spells out the codes of up to this many labels. The tables always have them all.
+_MAX_LISTED_LABELS = 100_000
+
 
 def weight_tag(weight: float) -> str:
     """A weight as part of a file name: 0.2 becomes `0p2`."""
     return f"{weight:.15g}".translate(str.maketrans(".-", "pm"))
 
 
-def _label_mapping(cells: DataFrame) -> dict[str, int]:
-    codes = cells.select("label", "label_code").dropna().distinct().take(MAX_CLASSES + 1)
-    if len(codes) > MAX_CLASSES:
-        raise DataQualityError(f"the target column has over {MAX_CLASSES} labels; it looks like an identifier")
-    return dict(sorted(codes))
+def _label_mapping(cells: DataFrame) -> dict[str, int] | None:
+    codes = cells.select("label", "label_code").dropna().distinct().take(_MAX_LISTED_LABELS + 1)
+    return dict(sorted(codes)) if len(codes) <= _MAX_LISTED_LABELS else None
 
 
-def guide_layouts(
-    study: Study, out: Folder, settings: Settings = DEFAULTS, vectors: dict[str, int] | None = None
-) -> DataFrame:
-    """Write one coordinates table per target weight, and return them stacked.
+@dataclass(frozen=True)
+class _Guided:
+    """The usable, annotated `cells`, their `layouts` by weight, the `unusable` cells, and a `summary`."""
 
-    Cells are unusable, and quarantined, if any of the columns in `vectors` (by default just the
-    latent) isn't complete and finite. Unlabelled and excluded cells stay in the layouts without
-    guiding them. All strengths share one neighbour search and are optimized in the same tasks.
-    """
+    cells: DataFrame
+    layouts: DataFrame
+    unusable: DataFrame
+    summary: dict
+
+    @property
+    def tags(self) -> list[str]:
+        return [weight_tag(weight) for weight in self.summary["target_weights"]]
+
+    def publish(self, out: Folder, tables: dict[str, DataFrame]) -> DataFrame:
+        with out.publish() as result:
+            written = result.write_all({**tables, "quarantine": self.unusable})
+            result.write_json("summary.json", {**self.summary, "tables": list(tables)})
+        return reduce(DataFrame.union, (written[name] for name in tables))
+
+
+def _lay_out(study: Study, settings: Settings, vectors: dict[str, int] | None, needed: Sequence[str] = ()) -> _Guided:
     options, lengths = settings.layout, vectors or {"latent": settings.model.latent_size}
     weights = parse_target_weights(options.target_weights)
     checked = check_vectors(study["cell_embeddings"], lengths)
@@ -50,6 +66,7 @@ def guide_layouts(
         refuse_any(unusable, "cells have unusable vectors")
     nested = [name for name, kind in checked.dtypes if "<" in kind]
     annotated = load_annotator(study, settings).annotate(checked.drop(*nested, *statuses))
+    require_columns(annotated, "the cell table", *needed)
     cells = measure(
         encode_labels(with_labels(annotated, options.target_column), strict=True),
         guided_cells="count_if(usable AND label IS NOT NULL)",
@@ -61,13 +78,49 @@ def guide_layouts(
     near = Neighborhoods.search(checked.where("usable"), "latent", options.neighbors, settings)
     graph = build_block_graph(near.space, guide_pairs(near.fuzzy_pairs(options.neighbors), cells.table, weights))
     layouts = umap(near.space, graph, options.min_dist, options.spread, settings.seed, layers=len(weights))
-    placed = layouts.join(cells.table.drop("usable", "umap1", "umap2"), "cell_id")
-    tables = {}
-    for layer, weight in enumerate(weights):
-        strength = {"weight_tag": F.lit(weight_tag(weight)), "target_weight": F.lit(weight)}
-        table = placed.where(f"layer = {layer}").drop("layer").withColumns(strength)
-        tables[f"coordinates_{weight_tag(weight)}.tsv.gz"] = table
-    with out.publish() as result:
-        written = result.write_all({**tables, "quarantine": unusable})
-        result.write_json("summary.json", {**summary, "target_weights": weights, "tables": list(tables)})
-    return reduce(DataFrame.union, (written[name] for name in tables))
+    strengths = {"weight_tag": [weight_tag(weight) for weight in weights], "target_weight": weights}
+    layouts = layouts.withColumns({name: F.lit(values)[F.col("layer")] for name, values in strengths.items()})
+    usable = cells.table.where("usable").drop("usable", "umap1", "umap2", *strengths)
+    return _Guided(usable, layouts.drop("layer"), unusable, {**summary, "target_weights": weights})
+
+
+def guide_layouts(
+    study: Study, out: Folder, settings: Settings = DEFAULTS, vectors: dict[str, int] | None = None
+) -> DataFrame:
+    """Write one coordinates table per target weight, and return them stacked.
+
+    Cells are unusable, and quarantined, if any of the columns in `vectors` (by default just the
+    latent) isn't complete and finite. Unlabelled and excluded cells stay in the layouts without
+    guiding them. All strengths share one neighbour search and are optimized in the same tasks.
+    """
+    guided = _lay_out(study, settings, vectors)
+    placed = materialize(guided.layouts.join(guided.cells, "cell_id"))
+    tables = {f"coordinates_{tag}.tsv.gz": placed.where(F.col("weight_tag") == tag) for tag in guided.tags}
+    return guided.publish(out, tables)
+
+
+def plot_guided_layouts(
+    study: Study,
+    out: Folder,
+    settings: Settings = DEFAULTS,
+    vectors: dict[str, int] | None = None,
+    colourings: Sequence[str] = COLOURINGS,
+) -> DataFrame:
+    """Write the guided layouts as one plot-ready table per target weight and colouring, and return them stacked.
+
+    Colours and the drawing order are worked out once per cell, so they are the same at every weight.
+    """
+    guided = _lay_out(study, settings, vectors, colourings)
+    colours = colour_points(guided.cells, colourings, settings.seed, carried=())
+    panels = materialize(
+        guided.layouts.join(colours, "cell_id").selectExpr(
+            *("cell_id", "weight_tag", "colouring", "target_weight", "umap1 AS x", "umap2 AS y"),
+            *("category", "category_code", "color_position", "draw_order"),
+        )
+    )
+    tables = {
+        f"{tag}_{colouring}": panels.where((F.col("weight_tag") == tag) & (F.col("colouring") == colouring))
+        for tag in guided.tags
+        for colouring in colourings
+    }
+    return guided.publish(out, tables)

@@ -11,9 +11,11 @@ from cytobin.graph.affinities import fuzzy_pairs, guide_pairs, parse_target_weig
 from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
 from cytobin.graph.silhouette import ANCHORS_PER_GROUP, silhouettes
 from cytobin.graph.space import index_space
-from cytobin.operators.embeddings import STORED_VECTORS, check_vectors, usable_cells
+from cytobin.operators.embeddings import STORED_VECTORS, check_vectors, split_variation, usable_cells
+from cytobin.operators.labels import with_labels
 from cytobin.operators.plots import rasterize
 from cytobin.operators.reduction import compare_components
+from cytobin.plans.annotations import load_annotator
 from cytobin.plans.figures import colour_embedding, export_embedding, plot_embedding
 from cytobin.plans.reports import edges_before_and_after, silhouette_members
 from cytobin.queries.annotations import labelled_cells
@@ -113,6 +115,12 @@ def neighbor_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure_preservation(edges_before_and_after(cells), cells)
 
 
+def condition_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each cell type's variation lies between conditions and samples, before and after correction."""
+    cells = embedded_cells(spark, data_dir).select("cell_id", *STORED_VECTORS)
+    return split_variation(with_labels(load_annotator(Study(spark, data_dir)).annotate(cells)), STORED_VECTORS)
+
+
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact sample and cell-type silhouettes, before and after correction."""
     return silhouettes(silhouette_members(*_labelled(spark, data_dir)))

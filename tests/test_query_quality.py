@@ -10,9 +10,14 @@ from cytobin.queries import clusters, counts, embeddings, latent, methylation
 from cytobin.queries.sql import statement
 from tests import brute_force
 from tests.comparison import results_of, run_sql
+from tests.conftest import sample_study
 
 QUERIES = [
     clusters.cluster_cells,
+    latent.whitelist_to_latent,
+    latent.compare_latent_models,
+    clusters.cluster_plot_tables,
+    clusters.guided_plot_tables,
     latent.train_corrected_latent,
     latent.train_region_cell_dispersion,
     latent.run_all_stages,
@@ -110,6 +115,70 @@ def test_coverage_clusters_account_for_every_converted_cell(result, medium_dir):
     assert (cells.cluster.isna() == (cells.weighted_bins == 0)).all()
 
 
+def test_coverage_clusters_of_a_larger_study_recover_cell_types(spark):
+    data_dir = sample_study("sf0.1")
+    cells = clusters.coverage_to_clusters(spark, data_dir).dropna().toArrow()
+    listed = cells.select(["sites", "cell_id"]).rename_columns(["cell_no", "cell_id"])
+    labels = run_sql(statement("annotated_ids"), data_dir, selected_cells=listed).to_pandas().set_index("cell_id").label
+    assert len(cells) >= 500
+    assert brute_force.adjusted_rand(cells["cluster"].to_pylist(), labels[cells["cell_id"].to_pylist()].tolist()) >= 0.25
+
+
+def test_cluster_panels_show_the_clustering_in_both_layouts(result):
+    cells = result(clusters.cluster_cells).set_index("cell_id").sort_index()
+    panels, legend = result(clusters.cluster_plot_tables).groupby(["basis", "colouring"]), sorted(set(cells.cluster))
+    colours = {
+        "cluster": cells.cluster.map(legend.index) / (len(legend) - 1),
+        "probability": (cells.probability - cells.probability.min()) / np.ptp(cells.probability),
+    }
+    assert len(panels) == 4
+    for (basis, colouring), panel in panels:
+        panel = panel.set_index("cell_id").sort_index()
+        shown = panel[["x", "y", "cluster", "probability"]].values.tolist()
+        assert shown == cells[[f"{basis}1", f"{basis}2", "cluster", "probability"]].values.tolist()
+        assert panel.color_position.tolist() == pytest.approx(colours[colouring].tolist())
+        assert panel.category_code.isna().all() == (colouring == "probability")
+        assert sorted(panel.draw_order) == list(range(len(cells)))
+
+
+def test_guided_panels_show_each_layout_in_the_same_colours_and_order(result, exact):
+    points, labels = result(clusters.guided_plot_tables), exact("refresh_annotations").set_index("cell_id")
+    both = points.merge(result(clusters.label_guided_layouts), on=["cell_id", "weight_tag", "target_weight"], how="outer")
+    assert (both.x == both.umap1).all() and (both.y == both.umap2).all()
+    assert points.groupby("cell_id").draw_order.agg(["size", "nunique"]).drop_duplicates().values.tolist() == [[12, 1]]
+    for colouring, panels in points.groupby("colouring"):
+        assert panels.category.tolist() == labels[colouring][panels.cell_id].tolist()
+        assert panels.category_code.tolist() == list(map(sorted(set(panels.category)).index, panels.category))
+
+
+def test_compared_models_count_their_own_neighbors(result, label_of):
+    models = dict(list(result(latent.compare_latent_models).sort_values("cell_id").groupby("model")))
+    assert list(models) == ["binomial", "corrected", "no_batch"]
+    for name, cells in models.items():
+        near = brute_force.nearest(np.stack(cells.latent).astype(float), 15)
+        sample, label, known = cells.sample_id.to_numpy(), cells.label.to_numpy(), cells.label.notna().to_numpy()
+        assert label.tolist() == label_of(cells.cell_id)
+        assert (cells.same_sample == (sample[near] == sample[:, None]).sum(axis=1)).all()
+        assert (cells.labelled_neighbors == known * known[near].sum(axis=1)).all()
+        assert (cells.same_label == known * (label[near] == label[:, None]).sum(axis=1)).all()
+        assert cells.same_label.sum() >= (0.35 if name == "binomial" else 0.45) * cells.labelled_neighbors.sum()
+        assert name == "no_batch" or cells.same_sample.mean() <= 0.25 * 15
+
+
+def test_clustered_cells_are_counted_over_their_retained_bins_and_corrected(result, medium_dir, label_of):
+    calls = run_sql(f"FROM site_calls SEMI JOIN ({statement('qc_whitelist')}) USING (cell_id)", medium_dir)
+    totals = f"""SELECT cell_id, count(*), sum(mc)::BIGINT, sum(cov)::BIGINT FROM ({statement("bin_counts")})
+                 SEMI JOIN ({statement("informative_bins")}) USING (chrom, start_pos) GROUP BY cell_id"""
+    expected = run_sql(totals, medium_dir, site_calls=calls).to_pandas().set_index("cell_id")
+    cells, clustered = result(latent.whitelist_to_latent), result(clusters.cluster_cells)
+    assert dict(zip(cells.cell_id, cells.cluster)) == dict(zip(clustered.cell_id, clustered.cluster))
+    assert cells[["regions", "total_mc", "total_cov"]].values.tolist() == expected.loc[cells.cell_id].values.tolist()
+    assert (cells.trained == (cells.sample_id != "Unknown") & cells.condition.isin(["IR", "NR"])).all()
+    trained = cells[cells.trained]
+    assert brute_force.neighbor_agreement(np.stack(trained.latent), trained.sample_id.tolist()) <= 0.25
+    assert brute_force.neighbor_agreement(np.stack(trained.latent), label_of(trained.cell_id)) >= 0.45
+
+
 def test_umap_keeps_neighbors(result, vectors_of):
     layout = result(clusters.umap_layout)
     assert_keeps_neighbors(vectors_of("latent", layout.cell_id), layout[["umap1", "umap2"]])
