@@ -1,21 +1,25 @@
 """Nearest neighbours by a zoned join (after Lu et al., 2012) instead of a comparison of all pairs.
 
 A cell first finds k neighbours in its own zone, which bounds how far its true neighbours can be. It
-then visits only the zones that reach into that radius. A task returns at most k rows per visitor.
+then visits only the zones that reach into that radius: to get to a member of another zone, it has to
+cross the plane halfway between their centres, and then the clearance that the zone's members keep from
+that plane. A task returns at most k rows per visitor.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cytobin.graph.space import CellSpace, squared_distances, squared_lengths
-from cytobin.scaling.arrays import row_chunks, task_count, to_matrix
+from cytobin.scaling.arrays import row_chunks, share, task_count, to_matrix
 from cytobin.scaling.keys import uniform_draw
 from cytobin.scaling.lineage import Measured, materialize, measure
 
@@ -23,6 +27,9 @@ from cytobin.scaling.lineage import Measured, materialize, measure
 TILE_MEMBERS = 8192
 TILE_VISITORS = 65_536
 
+# A zone's clearance is measured towards this many of the nearest zones, and taken as 0 towards the rest.
+_MEASURED_SIDES = 64
+
 _AUDITED_CELLS = 1000
 _PLAN_SCHEMA = "cell_id string, vector array<double>, radius double, zones array<int>"
 _FOUND_SCHEMA = "src string, dst string, distance double, probe int"
@@ -40,19 +47,32 @@ def _radius(points: np.ndarray, members: np.ndarray, squared: np.ndarray, k: int
     return _distances(points[:, None], members[closest]).max(axis=1) * (1 + 1e-12)
 
 
-def _plan_visits(tile: pa.Table, centres: np.ndarray, k: int, probes: int | None) -> Iterator[pa.Table]:
+def _measure_clearances(tile: pa.Table, centres: np.ndarray) -> pa.Table:
+    """By how much, in squared distance, all the tile's members are farther from another centre than from theirs."""
+    members, zone = to_matrix(tile["vector"]), tile["zone"][0].as_py()
+    sides = np.append(zone, np.argsort(_distances(centres, centres[zone]))[:_MEASURED_SIDES])
+    squared, lengths = squared_distances(members, centres[sides]), squared_lengths(centres[sides])
+    margin = 1e-9 * (squared_lengths(members)[:, None] + lengths + lengths[0])
+    clearance = np.maximum((squared - squared[:, :1] - margin).min(axis=0), 0)
+    return pa.table({"side": sides, "zone": np.full(len(sides), zone), "clearance": clearance})
+
+
+def _plan_visits(
+    tile: pa.Table, centres: np.ndarray, clearances: np.ndarray, k: int, probes: int | None
+) -> Iterator[pa.Table]:
     """Give each searching cell of a tile its radius and the zones to visit, nearest first."""
     members, home = to_matrix(tile["vector"]), tile["zone"][0].as_py()
     searching = np.flatnonzero(tile["searches"].to_numpy())
     spacing, centre_lengths = _distances(centres, centres[home]), squared_lengths(centres)
+    _, zones, measured = clearances[:, slice(*np.searchsorted(clearances[0], [home, home + 1]))]
+    clearance = np.bincount(zones.astype(int), measured, len(centres))
     for rows in row_chunks(len(searching), max(len(members), len(centres), k * members.shape[1])):
         points = members[searching[rows]]
         radius = _radius(points, members, squared_distances(points, members), k)
         bounded = np.isfinite(radius)[:, None]
         squared = squared_distances(points, centres)
         margin = 1e-9 * (squared_lengths(points)[:, None] + centre_lengths + centre_lengths[home])
-        # A zone is out of reach if the plane halfway between its centre and the home centre is.
-        reach = 2 * spacing * np.where(bounded, radius[:, None], 0) + margin
+        reach = 2 * spacing * np.where(bounded, radius[:, None], 0) + margin - clearance
         order = np.argsort(np.where(np.arange(len(centres)) == home, -np.inf, squared), axis=1)
         visit = np.take_along_axis(squared - squared[:, [home]] <= reach, order, axis=1)
         visit[:, probes or len(centres) :] = False
@@ -125,15 +145,27 @@ class _Search:
         units = len(self.space.centres.value) + self.members.rows // self.tile_members
         return table.repartition(task_count(table.sparkSession, units), *key).groupBy(*key)
 
+    @property
+    def _residents(self) -> DataFrame:
+        dealt = self._with_pieces(self.members.table, self.members.table, self.tile_members)
+        return dealt.withColumn("part", F.expr("pmod(hash(cell_id, 'part'), pieces)"))
+
+    @cached_property
+    def _clearances(self) -> Broadcast:
+        """Rows of `side`, `zone` and `clearance`, sorted by side; their length is bounded by `MAX_ZONES`."""
+        centres, schema = self.space.centres, "side bigint, zone bigint, clearance double"
+        tiles = self._tiles(self._residents.select("zone", "part", "vector"), "zone", "part")
+        measured = tiles.applyInArrow(lambda tile: _measure_clearances(tile, centres.value), schema)
+        least = measured.groupBy("side", "zone").min("clearance").toArrow().sort_by("side")
+        return share(self.members.table.sparkSession, np.array([column.to_numpy() for column in least.columns]))
+
     def run(self, searches: str = "true", probes: int | None = None) -> DataFrame:
         """Rank the neighbours of the members that satisfy `searches`, visiting up to `probes` zones."""
         k, centres, members = self.k, self.space.centres, self.members.table
         every_piece = F.expr("explode(sequence(0, pieces - 1))")
-        residents = self._with_pieces(members, members, self.tile_members).withColumn(
-            "part", F.expr("pmod(hash(cell_id, 'part'), pieces)")
-        )
+        residents, clearances = self._residents, self._clearances
         plans = self._tiles(residents.withColumn("searches", F.expr(searches)), "zone", "part").applyInArrow(
-            lambda tile: _joined(_plan_visits(tile, centres.value, k, probes)), _PLAN_SCHEMA
+            lambda tile: _joined(_plan_visits(tile, centres.value, clearances.value, k, probes)), _PLAN_SCHEMA
         )
         if self.members.rows > self.tile_visitors:
             plans = materialize(plans)

@@ -83,7 +83,7 @@ def index_space(cells: DataFrame, column: str, seed: int = 0) -> CellSpace:
     if not vectors.rows:
         return CellSpace(vectors, share(spark, np.zeros((1, 1))), np.zeros(1), np.zeros((1, 1)))
 
-    zones = max(min(8, vectors.rows / 32), math.sqrt(vectors.rows) / 4, vectors.rows / _CELLS_PER_ZONE)
+    zones = max(min(8, vectors.rows / 32), math.sqrt(vectors.rows) / 2, vectors.rows / _CELLS_PER_ZONE)
     drawn = vectors.table.orderBy(F.xxhash64(F.lit(seed), "cell_id"), "cell_id")
     starts = np.unique(to_matrix(drawn.limit(min(math.ceil(zones), MAX_ZONES)).toArrow()["vector"]), axis=0)
     zones, length = starts.shape

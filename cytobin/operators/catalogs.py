@@ -9,14 +9,14 @@ from cytobin.functions.cell_ids import canonical_cell_id, make_cell_id, sample_p
 from cytobin.functions.text import without_ending
 from cytobin.operators.whitelist import keep_whitelisted
 from cytobin.scaling.keys import flag_repeats
-from cytobin.scaling.lineage import materialize
+from cytobin.scaling.lineage import materialize, measure
 
 
 def _prefer(files: DataFrame, group: str, preferred: Column) -> DataFrame:
     """Keep a group's preferred files, and its others only if it has no preferred one."""
     marked = files.withColumn("preferred", preferred)
     best = marked.groupBy(group).agg(F.expr("bool_or(preferred) AS preferred"))
-    return marked.join(best, [group, "preferred"], "left_semi").select(files.columns)
+    return marked.join(measure(best).lookup(), [group, "preferred"], "left_semi").select(files.columns)
 
 
 def _site_files_by_cell(listing: DataFrame) -> GroupedData:

@@ -67,9 +67,8 @@ def split_variation(cells: DataFrame, columns: Sequence[str], conditions: Sequen
         peers = Window.partitionBy(*key, "axis", *within)
         return F.expr("sum(cells * mean)").over(peers) / F.sum("cells").over(peers)
 
-    sample_counts = {
-        f"{name.lower()}_samples": F.count_if((F.col("axis") == 0) & (F.col("condition") == name)) for name in conditions
-    }
+    once = F.col("axis") == 0
+    sample_counts = {f"{name.lower()}_samples": F.count_if(once & (F.col("condition") == name)) for name in conditions}
     sums = (
         samples.withColumns({"overall_mean": pooled_mean(), "condition_mean": pooled_mean("condition")})
         .groupBy(key)
@@ -81,5 +80,6 @@ def split_variation(cells: DataFrame, columns: Sequence[str], conditions: Sequen
             F.expr("sum(cells * pow(mean - condition_mean, 2)) AS sample"),
         )
     )
-    shares = (F.expr(f"IF(total / cells < 1e-9, NULL, {part} / total) AS {part}_share") for part in ("condition", "sample"))
+    share = "IF(total / cells < 1e-9, NULL, {0} / total) AS {0}_share"
+    shares = (F.expr(share.format(part)) for part in ("condition", "sample"))
     return sums.select(*key, "cells", *sample_counts, F.expr("total / cells AS total_variance"), *shares)

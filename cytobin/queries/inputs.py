@@ -87,7 +87,7 @@ def coverage_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_coverage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coverage file's cell and lines, with the reason and line if conversion would reject it."""
     lines = Study(spark, data_dir)["coverage_lines"]
-    return coverage_files.judge_coverage_files(coverage_files.name_coverage_files(lines), lines)
+    return coverage_files.judge_coverage_files(coverage_files.name_coverage_files(lines), lines).drop("checksum")
 
 
 def convert_coverage_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
 _FILES_PER_BATCH = 100_000
-_LISTING_TYPES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")})
+_LISTING_TYPES = pa.schema({"file_path": "string", "size_bytes": "int64", "modified_at": pa.timestamp("ms", "UTC")})
 
 
 def _prefix(spark: SparkSession, base: str | None) -> str:

@@ -121,7 +121,8 @@ def test_coverage_clusters_of_a_larger_study_recover_cell_types(spark):
     listed = cells.select(["sites", "cell_id"]).rename_columns(["cell_no", "cell_id"])
     labels = run_sql(statement("annotated_ids"), data_dir, selected_cells=listed).to_pandas().set_index("cell_id").label
     assert len(cells) >= 500
-    assert brute_force.adjusted_rand(cells["cluster"].to_pylist(), labels[cells["cell_id"].to_pylist()].tolist()) >= 0.25
+    cell_types = labels[cells["cell_id"].to_pylist()].tolist()
+    assert brute_force.adjusted_rand(cells["cluster"].to_pylist(), cell_types) >= 0.25
 
 
 def test_cluster_panels_show_the_clustering_in_both_layouts(result):
@@ -143,7 +144,7 @@ def test_cluster_panels_show_the_clustering_in_both_layouts(result):
 
 def test_guided_panels_show_each_layout_in_the_same_colours_and_order(result, exact):
     points, labels = result(clusters.guided_plot_tables), exact("refresh_annotations").set_index("cell_id")
-    both = points.merge(result(clusters.label_guided_layouts), on=["cell_id", "weight_tag", "target_weight"], how="outer")
+    both = points.merge(result(clusters.label_guided_layouts), "outer", ["cell_id", "weight_tag", "target_weight"])
     assert (both.x == both.umap1).all() and (both.y == both.umap2).all()
     assert points.groupby("cell_id").draw_order.agg(["size", "nunique"]).drop_duplicates().values.tolist() == [[12, 1]]
     for colouring, panels in points.groupby("colouring"):

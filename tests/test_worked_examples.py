@@ -89,7 +89,7 @@ def test_dispersion_is_the_moment_estimate_within_its_limits(frame):
 
 def test_conditions_are_compared_by_welchs_t_over_samples(frame):
     rates = {0: ((0.5, 0.9), (0.1, 0.4)), 1: ((0.5, 0.5), (0.25, 0.25)), 2: ((0.5,), (0.1, 0.4))}
-    rows = [("T", region, name, rate) for region in rates for name, own in zip(("IR", "NR"), rates[region]) for rate in own]
+    rows = [("T", no, name, rate) for no in rates for name, own in zip(("IR", "NR"), rates[no]) for rate in own]
     assert_rows(
         contrast_conditions(frame("label string, feature_index bigint, condition string, rate double", rows)),
         [("T", 0, 2, 2, 0.7, 0.25, 0.45, 0.45 / 0.25), ("T", 1, 2, 2, 0.5, 0.25, 0.25, None)],
@@ -144,7 +144,8 @@ def test_the_funnel_counts_each_cell_once_under_any_spelling(frame):
 
 def test_cores_are_large_components_numbered_by_size_then_name(frame):
     links = frame("cell_a string, cell_b string", ["hg", "gf", "de", "ba"])
+    cores = {"ab": 1, "c": -1, "de": 2, "fgh": 0}
     assert_rows(
         link_cores(frame("cell_id string", "abcdefgh"), links, min_size=2),
-        [(cell, group[0], len(group), core) for group, core in (("ab", 1), ("c", -1), ("de", 2), ("fgh", 0)) for cell in group],
+        [(cell, group[0], len(group), core) for group, core in cores.items() for cell in group],
     )
