@@ -24,8 +24,8 @@ DOC_KEY = ("coalesce(bigint(doc_id), -9223372036854775808L) AS doc", "xxhash64(s
 CHUNK_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 256
 
-# The rows of one key are spread over up to this many tasks.
-SALTS = 4096
+# A key gets one salt per shuffle partition, but enough to even out over a few partitions too.
+_MIN_SALTS = 128
 
 Columns = Mapping[str, object]
 
@@ -97,7 +97,8 @@ def with_totals(rows: DataFrame, key: str, spread_by: str, having: str = "true",
     A total is a `sum`, `min` or `max` in SQL. Rows are salted by `spread_by` and aggregated per salt
     first, so no task gets all the rows of a key, however common it is.
     """
-    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
+    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
     parts = salted.groupBy(key, "salt").agg(*(F.expr(total).alias(name) for name, total in totals.items()))
     over_salts = {
         name: F.expr(f"{total.partition('(')[0]}({name})").over(Window.partitionBy(key))
