@@ -74,9 +74,12 @@ def shard_cells(rows: DataFrame, cells: int, cells_per_shard: int) -> DataFrame:
 
 
 def share(spark: SparkSession, array: np.ndarray) -> Broadcast:
-    """Broadcast an array after checking its size."""
-    if array.nbytes > MAX_SHARED_BYTES:
-        raise ValueError(f"{array.nbytes} bytes of model state are too many; use fewer regions or smaller sizes")
+    """Broadcast an array after checking its size. The session's `spark.cytobin.maxSharedBytes` sets another limit."""
+    if array.nbytes > int(spark.conf.get("spark.cytobin.maxSharedBytes", str(MAX_SHARED_BYTES))):
+        raise ValueError(
+            f"{array.nbytes} bytes of model state are too many; use fewer regions or smaller sizes, "
+            "or raise spark.cytobin.maxSharedBytes along with spark.driver.maxResultSize"
+        )
     return spark.sparkContext.broadcast(array)
 
 
