@@ -46,9 +46,10 @@ def of_text(function: Callable[[pa.Array], Columns], schema: str, size: int = CH
     """A struct of what `function` makes of each row's text. It gets a chunk of texts and returns columns."""
     fields = arrow_schema(schema)
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(function(texts[part]), schema=fields) for part in chunks(texts, size)]
-        return pa.concat_batches(parts).to_struct_array()
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in chunks(texts, size):
+                yield pa.record_batch(function(texts[part]), schema=fields).to_struct_array()
 
     return F.arrow_udf(in_chunks, StructType.fromDDL(schema))(F.expr(TEXT))
 

@@ -43,6 +43,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
             encoded = _encode_by_word(state.value, texts)
         else:
             encoded = _encode(state.value["tokenizer"], texts.to_pylist())
+        # Arrow would keep what the chunk's words took, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         documents = (ids + end for ids in encoded)
         return {"pieces": [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in documents]}
 
