@@ -34,7 +34,7 @@ WITH spelled AS (
     SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, strlen(coalesce(text, '')) AS n_bytes FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(n_bytes - 399)) AS start,
-        unnest(list_transform(range(n_bytes - 399), lambda place: md5_number(substr(digits, 2 * place + 1, 800)))) AS name
+        unnest(list_transform(range(n_bytes - 399), lambda i: md5_number(substr(digits, 2 * i + 1, 800)))) AS name
     FROM spelled
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY name) > 1

@@ -68,7 +68,8 @@ def judge_urls(
     vectors = described.withColumn("vector", array_to_vector(F.col("features")))
     known, unknown = vectors.where("label IS NOT NULL"), vectors.where("label IS NULL")
     if total := known.count():
-        sample = known.where(f"{uniform_draw('host, path, features', seed, 'url sample')} < {max_training_urls / total}")
+        draw = F.expr(uniform_draw("host, path, features", seed, "url sample"))
+        sample = known.where(draw < max_training_urls / total)
         learner = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
         model = learner.fit(sample.select("label", "vector").repartition(4))
         scored = model.transform(unknown).withColumn("block_score", vector_to_array(F.col("probability"))[1])

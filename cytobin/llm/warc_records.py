@@ -17,6 +17,7 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RESTART = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 2**24
 _FIRST_READ_BYTES = 2**12
 _READ_BYTES = 2**16
@@ -170,5 +171,5 @@ def _read_record(source: pa.NativeFile, offset: int, limit: int) -> Record:
 
 def _check_digest(label: str | None, data: bytes) -> None:
     algorithm = (label or "").partition(":")[0].lower().replace("-", "")
-    if algorithm in ("md5", "sha1", "sha256", "sha512") and hashlib.new(algorithm, data).hexdigest() != digest_hex(label):
+    if algorithm in _DIGESTS and hashlib.new(algorithm, data).hexdigest() != digest_hex(label):
         raise _Damage("wrong digest")

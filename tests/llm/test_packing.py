@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cytobin.llm import queries, tokens
 from cytobin.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from tests.comparison import rows_of
-from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashes
+from tests.llm.texts import DOCS, ODD_ROWS, prose
 
 
 def tokenizer_file(name=queries.TOKENIZER_NAME):
@@ -70,8 +70,8 @@ def test_tasks_together_pack_tightly_and_alike_on_any_partitioning(spark, many_p
 def test_ids_equal_those_of_whole_texts(frame, monkeypatch, name):
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 1000)
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 6000)
-    texts = ["It's  ΟΔΟΣ e\u0301 \u0301a\u00a0b\x1cc 2024!", "a <|endoftext|>b", *(prose(60, n % 7) for n in range(30))]
-    rows = list(enumerate(texts))
+    texts = ["It's  ΟΔΟΣ e\u0301 \u0301a\u00a0b\x1cc 2024!", "a <|endoftext|>b"]
+    rows = list(enumerate(texts + [prose(60, number % 7) for number in range(30)]))
     found = tokens.tokenize_pieces(frame(DOCS, rows).coalesce(1), tokenizer_file(name), 64, 1)
     assert rows_of(found) == sorted(plain_pieces(rows, 64, name), key=repr)
 
