@@ -59,8 +59,8 @@ def train_quality_model(
     own = flat_values(sample["features"]).reshape(-1, _OWN_FEATURES)
     label, sizes = sample["label"].to_numpy(), pc.list_value_length(sample["features"]).to_numpy() // _OWN_FEATURES
     document = np.repeat(np.arange(len(sample)), sizes)
-    reference = own if len(own) else np.zeros((1, _OWN_FEATURES), np.float32)
-    centre, spread = reference.mean(axis=0), reference.std(axis=0) + 0.01
+    seen = own if len(own) else np.zeros((1, _OWN_FEATURES), np.float32)
+    centre, spread = seen.mean(axis=0), seen.std(axis=0) + 0.01
     features = _with_neighbours((own - centre) / spread, run_starts(document))
     crf = ChainCrf.fit(features, label[document], run_starts(document // _DOCUMENTS_PER_CHAIN), penalty, steps)
     return QualityModel(crf, centre, spread, float((label[sizes == 0].sum() + 1) / (np.sum(sizes == 0) + 2)))
