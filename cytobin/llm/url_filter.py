@@ -2,18 +2,20 @@
 
 import string
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.llm.corpus import with_totals
 from cytobin.llm.storage import store
 from cytobin.scaling.keys import uniform_draw
+from cytobin.scaling.lineage import Measured, measure
 
 ALLOW, BLOCK = "allow", "block"
 
+_TRAINING_TASKS = 4
 _PARTS = "://([^/?#]*)([^?#]*)"
 _LEXICAL_FEATURES = {
     "url_length": "length(address)",
@@ -36,47 +38,63 @@ _SUFFIXES = {
 }
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """The `trees`, if there was anything to learn from, and the labelled URLs' counts by suffix."""
+
+    trees: GBTClassificationModel | None
+    suffixes: Measured
+
+
 def split_urls(pages: DataFrame) -> DataFrame:
     """Add the `host` of each `url`, with A-Z lower-cased, and its `path`; both empty if it is null or has no `://`."""
     host, path = (F.regexp_extract(F.expr("coalesce(string(url), '')"), _PARTS, part) for part in (1, 2))
     return pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
 
 
-def judge_urls(
-    pages: DataFrame,
-    labelled: DataFrame,
-    rules: Mapping[str, str] | None = None,
-    max_training_urls: int = 50_000,
-    trees: int = 12,
-    depth: int = 4,
-    seed: int = 0,
-) -> DataFrame:
+def train_url_model(
+    labelled: DataFrame, max_training_urls: int = 50_000, trees: int = 12, depth: int = 4, seed: int = 0
+) -> UrlModel:
+    """Learn from rows of `url` and `blocked`: suffix statistics from all, trees from about `max_training_urls`.
+
+    Null labels are ignored, a URL counts once, and of conflicting labels, blocked wins.
+    """
+    distinct = labelled.where("blocked IS NOT NULL").groupBy("url").agg(F.expr("max(double(blocked)) AS label"))
+    examples = split_urls(store(distinct)).withColumn("half", F.expr("pmod(xxhash64(host), 2)"))
+    endings = ", ".join(f"'{kind}', {ending}" for kind, ending in _SUFFIXES.items())
+    suffixes = measure(
+        examples.selectExpr("label", "half", f"stack({len(_SUFFIXES)}, {endings}) AS (kind, suffix)")
+        .groupBy("kind", "suffix")
+        .agg(
+            F.expr("array(count_if(half = 0), count_if(half = 1)) AS known"),
+            F.expr("array(count_if(half = 0 AND label = 1), count_if(half = 1 AND label = 1)) AS blocked"),
+        )
+    )
+    if not (total := examples.count()):
+        return UrlModel(None, suffixes)
+    sample = examples.where(F.expr(uniform_draw("url", seed, "url sample")) < max_training_urls / total)
+    # A labelled URL gets the statistics of the other half of all hosts, or the trees would read its label back.
+    described = _with_features(sample, suffixes, "2 * {0}[1 - half]").select("url", "label", "features")
+    ordered = described.repartitionById(_TRAINING_TASKS, F.hash("url")).sortWithinPartitions("url")
+    return UrlModel(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(ordered), suffixes)
+
+
+def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str] | None = None) -> DataFrame:
     """For each row of `page_id` and `url`: `host`, `path`, the `rule` that fits, `verdict` and `block_score`.
 
     `rules` maps texts like `example.org/docs/` to `allow` or `block`. A rule fits its host and all
     subdomains if the path starts with its own. The longest wins, and of equally long ones the last in
-    sort order. Without a rule, a URL is blocked if the trees score it above 0.5.
-
-    The trees learn from about `max_training_urls` of the `labelled` rows of `url` and `blocked`; suffix
-    statistics cover all rows of both tables. Null labels are ignored, and of conflicting ones, blocked
-    wins. Without labels every score is 0. A null URL is judged as an empty one.
+    sort order. Without a rule, a URL is blocked if the trees score it above 0.5; without trees every
+    score is 0. A null URL is judged as an empty one.
     """
-    rule = _longest_rule(rules or {})
-    examples = labelled.where("blocked IS NOT NULL").groupBy("url").agg(F.expr("max(double(blocked)) AS label"))
-    urls = pages.select("page_id", "url").unionByName(examples, allowMissingColumns=True)
-    described = store(_with_features(split_urls(urls)).select("page_id", "host", "path", "label", "features"))
-    vectors = described.withColumn("vector", array_to_vector(F.col("features")))
-    known, unknown = vectors.where("label IS NOT NULL"), vectors.where("label IS NULL")
-    if total := known.count():
-        draw = F.expr(uniform_draw("host, path, features", seed, "url sample"))
-        sample = known.where(draw < max_training_urls / total)
-        learner = GBTClassifier(featuresCol="vector", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed)
-        model = learner.fit(sample.select("label", "vector").repartition(4))
-        scored = model.transform(unknown).withColumn("block_score", vector_to_array(F.col("probability"))[1])
+    urls = split_urls(pages.select("page_id", "url")).withColumn("fit", _longest_rule(rules or {}))
+    if model.trees is None:
+        scored = urls.withColumn("block_score", F.lit(0.0))
     else:
-        scored = unknown.withColumn("block_score", F.lit(0.0))
+        scored = model.trees.transform(_with_features(urls, model.suffixes, "{0}[0] + {0}[1]"))
+        scored = scored.withColumn("block_score", vector_to_array(F.col("probability"))[1])
     verdict = f"coalesce(fit.verdict, if(block_score > 0.5, '{BLOCK}', '{ALLOW}')) AS verdict"
-    return scored.withColumn("fit", rule).selectExpr("page_id", "host", "path", "fit.rule", verdict, "block_score")
+    return scored.selectExpr("page_id", "host", "path", "fit.rule", verdict, "block_score")
 
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:
@@ -101,34 +119,21 @@ def _entropy(column: str) -> str:
         seen -> log2(greatest(length({column}), 1)) - seen.total / greatest(length({column}), 1))"""
 
 
-def _with_features(urls: DataFrame) -> DataFrame:
+def _with_features(urls: DataFrame, suffixes: Measured, counted: str) -> DataFrame:
     """Add `features`: the lexical ones, and for each suffix how common it is and how often it is blocked.
 
-    A labelled URL takes its block rates from the labels of the other half of all hosts. The trees would
-    otherwise read its own label back from them.
+    `counted` is SQL that turns a suffix's counts in the two halves of the labelled hosts into one.
     """
-    table = urls.withColumn("address", F.expr("coalesce(string(url), '')")).selectExpr(
-        "*", "regexp_extract(address, '^[^?#]*[?]([^#]*)') AS query", "xxhash64(host) < 0 AS half"
-    )
-    lexical = [*_LEXICAL_FEATURES.values(), _entropy("address"), _entropy("host")]
-    table = table.selectExpr(
-        *("page_id", "host", "path", "label", "half"),
-        *(f"{ending} AS {name}" for name, ending in _SUFFIXES.items()),
-        f"array({', '.join(f'double({feature})' for feature in lexical)}) AS features",
-    )
-    totals = {
-        "pages": "sum(int(label IS NULL))",
-        "known_a": "sum(int(label IS NOT NULL AND half))",
-        "known_b": "sum(int(label IS NOT NULL AND NOT half))",
-        "blocked_a": "sum(int(label <=> 1 AND half))",
-        "blocked_b": "sum(int(label <=> 1 AND NOT half))",
-    }
-    blocked, known = (
-        f"CASE WHEN label IS NULL THEN {name}_a + {name}_b WHEN half THEN {name}_b ELSE {name}_a END"
-        for name in ("blocked", "known")
+    known, blocked = (f"coalesce({counted.format(name)}, 0)" for name in ("known", "blocked"))
+    features = [*_LEXICAL_FEATURES.values(), _entropy("address"), _entropy("host")]
+    for kind, ending in _SUFFIXES.items():
+        counts = suffixes.lookup(suffixes.table.where(F.col("kind") == kind).drop("kind"))
+        statistics = {f"{kind}_count": f"log1p({known})", f"{kind}_rate": f"({blocked} + 1) / ({known} + 2)"}
+        joined = urls.withColumn("suffix", F.expr(ending)).join(counts, "suffix", "left")
+        urls = joined.selectExpr(*urls.columns, *(f"{value} AS {name}" for name, value in statistics.items()))
+        features += statistics
+    return (
+        urls.withColumn("address", F.expr("coalesce(string(url), '')"))
+        .withColumn("query", F.regexp_extract("address", "^[^?#]*[?]([^#]*)", 1))
+        .withColumn("features", array_to_vector(F.array(*(F.expr(value).cast("double") for value in features))))
     )
-    extended = F.expr(f"concat(features, array(log1p(pages), double(({blocked} + 1) / ({known} + 2))))")
-    for suffix in _SUFFIXES:
-        counted = with_totals(store(table), suffix, "page_id, host, path", **totals)
-        table = counted.withColumn("features", extended).drop(suffix, *totals)
-    return table

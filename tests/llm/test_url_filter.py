@@ -3,7 +3,8 @@ import random
 
 import pytest
 
-from cytobin.llm.url_filter import _entropy, judge_urls
+from cytobin.llm.url_filter import _entropy, judge_urls, train_url_model
+from cytobin.scaling import lineage
 from tests.comparison import rows_of
 from tests.llm.texts import with_clashes, words
 
@@ -24,14 +25,19 @@ def made_up_urls(count, seed):
         ][number % 5]
 
 
-def test_trees_judge_unseen_urls(frame):
+def test_trees_judge_unseen_urls(frame, monkeypatch):
     unseen = list(made_up_urls(300, 2))
-    pages = with_clashes(frame(PAGES, [(number, url) for number, (url, _) in enumerate(unseen)] + [(None, None)]))
+    odd = [(None, None), (-1, ""), (-2, "https://a.test/" + "x1/" * 50_000)]
+    pages = with_clashes(frame(PAGES, [(number, url) for number, (url, _) in enumerate(unseen)] + odd))
     labelled = with_clashes(frame(LABELLED, [*made_up_urls(600, 1), (None, False), ("https://a.test/", None)]))
-    verdicts = dict(judge_urls(pages, labelled, max_training_urls=400).select("page_id", "verdict").collect())
+    model = train_url_model(labelled, max_training_urls=400)
+    verdicts = dict(judge_urls(pages, model).select("page_id", "verdict").collect())
     assert sum((verdicts[number] == "block") == bad for number, (_, bad) in enumerate(unseen)) >= 291
     assert verdicts[None] in ("allow", "block")
 
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", 0)
+    assert dict(judge_urls(pages, model).select("page_id", "verdict").collect()) == verdicts
+
 
 def test_the_longest_fitting_rule_decides_and_odd_urls_have_empty_parts(frame):
     long_path = "/" + "x1" * 50_000
@@ -47,7 +53,7 @@ def test_the_longest_fitting_rule_decides_and_odd_urls_have_empty_parts(frame):
         (f"http://a.net{long_path}", "a.net", long_path, "net/", "block"),
         *((url, "", "", None, "allow") for url in ("example.net/en/", "", None, None, "://")),
     ]
-    judged = judge_urls(frame(PAGES, [(7, case[0]) for case in cases]), frame(LABELLED, []), RULES)
+    judged = judge_urls(frame(PAGES, [(7, case[0]) for case in cases]), train_url_model(frame(LABELLED, [])), RULES)
     assert rows_of(judged) == sorted(((7, *case[1:], 0.0) for case in cases), key=repr)
 
 
@@ -58,9 +64,9 @@ def test_entropy(frame):
 
 def test_an_empty_table_with_labels_of_one_class(frame):
     labelled = frame(LABELLED, [("http://a.test/", True), ("http://a.test/", False)])
-    assert judge_urls(frame(PAGES, []), labelled, trees=2).collect() == []
+    assert judge_urls(frame(PAGES, []), train_url_model(labelled, trees=2)).collect() == []
 
 
 def test_a_rule_needs_a_known_verdict(frame):
     with pytest.raises(ValueError):
-        judge_urls(frame(PAGES, []), frame(LABELLED, []), {"net/": "maybe"})
+        judge_urls(frame(PAGES, []), train_url_model(frame(LABELLED, [])), {"net/": "maybe"})
