@@ -4,6 +4,8 @@ A stage is a function of (spark, docs, data_dir). All but the last return docume
 came with, whatever those are named. Each gives an empty result for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cytobin.llm.quality_rules import STANDARD, keep_passing
 from cytobin.llm.queries import PIECE_COLUMNS, SEQUENCE_TOKENS, checksummed_pieces, read_table
 from cytobin.llm.repeats import cut_repeats
 from cytobin.llm.storage import store
+from cytobin.session import build_session
 from cytobin.sources.folders import Folder, scratch_folder
 
 # Fifty words of four letters and a space, so that a passage of more than fifty words is long enough to be cut.
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", metavar="FOLDER", required=True, help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", metavar="FOLDER", required=True, help="a new folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)
