@@ -95,8 +95,8 @@ def map_groups(
 def with_totals(rows: DataFrame, key: str, spread_by: str, having: str = "true", **totals: str) -> DataFrame:
     """Add totals over each row's `key`, and keep the rows whose totals satisfy `having`.
 
-    A total is a `sum`, `min` or `max` in SQL. Rows are salted by `spread_by` and aggregated per salt
-    first, so no task gets all the rows of a key, however common it is.
+    A total is a `sum`, `min`, `max` or `bit_xor` in SQL. Rows are salted by `spread_by` and aggregated per
+    salt first, so no task gets all the rows of a key, however common it is.
     """
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))

@@ -1,6 +1,7 @@
 """Shingle sets, their one-permutation MinHash signatures, and exact comparison within a small group."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -87,24 +88,36 @@ class Similarity:
         weighted = self.signatures(sets).reshape(-1, *shape) * odd_numbers(np.random.default_rng(self.seed), shape)
         return mix(weighted.sum(axis=2)).view(np.int64)
 
-    def star_links(self, sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
-        """Pairs of `labels` that suffice to connect all near copies among the sets.
+    def connect(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+        """Give all sets that near copies or equal `labels` connect the label of the first among them.
 
         The first set is the hub of a star over the others. Each later one becomes a hub only for the
         sets that it isn't connected to yet, so a group of near copies costs a single star.
         """
-        sizes, labels, links = np.array([len(shingles) for shingles in sets]), labels.copy(), []
-        bits = _shared_bits(sets, sizes)
+        sizes = np.array([len(shingles) for shingles in sets])
+        bits, earliest = _shared_bits(sets, sizes), {}
+        first = np.array([earliest.setdefault(label, place) for place, label in enumerate(labels.tolist())])
         for hub in range(len(sets) - 1):
-            others = hub + np.flatnonzero(labels[hub:] != labels[hub])
+            others = hub + np.flatnonzero(first[hub:] != first[hub])
             if not len(others):
                 break
             common = np.bitwise_count(bits[others] & bits[hub]).sum(axis=1, dtype=np.int64)
             near = others[100 * common >= self.percent * (sizes[others] + sizes[hub] - common)]
-            for label in set(labels[near].tolist()):
-                links.append((int(labels[hub]), label))
-                labels[labels == label] = labels[hub]
-        return links
+            if len(near):
+                joined = np.bincount(first[[hub, *near]], minlength=len(sets)) > 0
+                first[joined[first]] = joined.argmax()
+        return labels[first]
+
+    def rarest_shingles(self, sets: list[np.ndarray], sample: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """So many of each set's shingles, those rarest in `sample` first, that near copies are sure to share one.
+
+        This is prefix filtering (Xiao et al., 2008). It is exact with any sample, as long as that is the same.
+        """
+        sampled = np.sort(np.concatenate(sample))
+        for shingles in sets:
+            holders = np.searchsorted(sampled, shingles, "right") - np.searchsorted(sampled, shingles)
+            dispensable = len(shingles) * (100 - self.percent) // 100
+            yield shingles[np.argsort(holders, kind="stable")[: dispensable + 1]].view(np.int64)
 
 
 def _shared_bits(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:

@@ -5,8 +5,9 @@
    All edges of a hub form its star, and any two texts that share a bucket also share a star.
 3. Edges are confirmed on full shingle sets, a block of a star at a time. Members that the hub doesn't
    reach become hubs within their block, which finds the links that bypass the hub.
-4. A star of several blocks may still have links between blocks. Its members that aren't connected to
-   the hub, and that an exact bound can't rule out, meet the other blocks too.
+4. A star of several blocks may still have links between blocks. Such a pair must share one of the few
+   shingles in which each departs most from the rest of the star. So members that aren't connected yet meet
+   again under those shingles, unless their sizes already rule a link out.
 """
 
 from functools import partial
@@ -30,6 +31,12 @@ BLOCK_TEXTS = 256
 
 # When blocks are sized, a text counts once for every this many shingles begun.
 _WEIGHT = "ceil(n_shingles / 4096)"
+_PANELS_PER_BLOCK = 8
+
+_CONFIRMED = (
+    "hub bigint, doc_id bigint, n_shingles bigint, old_label bigint, label bigint, label_size bigint, "
+    "rarest array<bigint>"
+)
 
 
 def near_duplicate_groups(
@@ -50,11 +57,12 @@ def near_duplicate_groups(
         stars = store(_stars(sets.where("doc_id = first_id"), block_texts, work), work)
         members = store(texts.join(stars, "doc_id", "left_semi").withColumn("text", F.expr(TEXT)), work)
 
-        links = store(_confirm(_blocks(stars), members, similarity), work)
-        if not (large := stars.where("blocks > 1")).isEmpty():
-            contenders = store(_contenders(large, members, links, similarity, work), work)
-            links = links.union(store(_confirm(_meetings(contenders, block_texts), members, similarity), work))
+        confirmed = store(_confirm(_blocks(stars), members, similarity), work)
+        if not stars.where("blocks > 1").isEmpty():
+            meetings = _meetings(store(_contenders(confirmed, similarity.percent), work), block_texts)
+            confirmed = confirmed.union(store(_confirm(meetings, members, similarity), work))
 
+        links = confirmed.where("label != old_label").selectExpr("label AS a", "old_label AS b")
         copies = sets.where("doc_id != first_id").select("first_id", "doc_id")
         linked = store(linked_components(links.union(copies)), work)
         named = with_totals(linked, "component", "node", least_id="min(node)").selectExpr("node AS doc_id", "least_id")
@@ -105,74 +113,90 @@ def _stars(sets: DataFrame, block_texts: int, work: Folder) -> DataFrame:
 
 
 def _blocks(stars: DataFrame) -> DataFrame:
-    """Deal each star's members into its blocks. The hub joins them all."""
-    block = "explode(if(doc_id = hub, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))) AS block"
-    return stars.selectExpr("*", block).selectExpr(
-        "xxhash64(hub, block) AS group", "doc_id", "doc_id AS label", "doc_id = hub AS leads"
+    """Deal each star's members into its blocks.
+
+    The hub and a small random panel of members lead every block. All blocks so agree on which shingles are
+    rare, and on the labels of the larger groups.
+    """
+    leads = f"doc_id = hub OR (blocks > 1 AND pmod(xxhash64(doc_id, hub), blocks * {_PANELS_PER_BLOCK}) = 0)"
+    return (
+        stars.selectExpr("*", f"{leads} AS leads", "pmod(xxhash64(doc_id), blocks) AS home")
+        .withColumn("block", F.expr("explode(if(leads, sequence(0L, blocks - 1), array(home)))"))
+        .selectExpr(
+            *("xxhash64(hub, block) AS group", "hub", "doc_id", "doc_id AS label", "leads"),
+            "blocks > 1 AND block = home AS reports",
+        )
     )
 
 
-def _contenders(
-    stars: DataFrame, members: DataFrame, links: DataFrame, similarity: Similarity, work: Folder
-) -> DataFrame:
-    """The members that could still gain a link in their star, with the `label` of their component so far.
+def _contenders(confirmed: DataFrame, percent: int) -> DataFrame:
+    """The members that could still gain a link at each `site`, a shingle within a star.
 
-    A shingle that no other member has can't be in any intersection. That rules out, in linear time,
-    texts that meet in a bucket only because of shared boilerplate.
+    If a shingle is the rarest that two members share, they share at most those from there on. That
+    tells how large a partner may be at most, which rules out nearly all under a star's common shingles.
     """
-    labels = linked_components(links).selectExpr("node AS doc_id", "component")
-    labelled = store(stars.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")), work)
+    entries = confirmed.selectExpr("* EXCEPT (rarest)", "posexplode(rarest) AS (place, shingle)").selectExpr(
+        *("hub", "doc_id", "n_shingles", "label", "label_size"),
+        "xxhash64(hub, shingle) AS site",
+        f"(n_shingles - place) * {100 + percent} DIV {percent} - n_shingles AS largest_partner",
+    )
     totals = {
         "lowest": "min(label)",
         "highest": "max(label)",
-        "hub_label": "min(if(doc_id = hub, label, NULL))",
+        "main": "max(struct(label_size, label))",
         "smallest": "min(n_shingles)",
+        "largest_wanted": "max(if(label = hub, NULL, largest_partner))",
     }
-    unsettled = store(with_totals(labelled, "hub", "doc_id", having="lowest < highest", **totals), work)
-    shingles = of_text(lambda texts: {"all": _signed_sets(similarity, texts)}, "all array<bigint>")["all"]
-    private = (
-        unsettled.join(members, "doc_id")
-        .select("hub", "doc_id", F.explode(shingles).alias("shingle"))
-        .groupBy("hub", "shingle")
-        .agg(F.expr("count(*) AS holders"), F.expr("min(doc_id) AS doc_id"))
-        .where("holders = 1")
-        .groupBy("hub", "doc_id")
-        .agg(F.expr("count(*) AS private"))
+    return (
+        with_totals(entries, "site", "doc_id", having="lowest < highest", **totals)
+        .where("smallest <= largest_partner AND (label != hub OR n_shingles <= largest_wanted)")
+        .selectExpr("site", "hub", "doc_id", "n_shingles", "label", "label != main.label AS leads")
     )
-    # An id with several texts has no single set to bound.
-    bounded = private.join(members.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
-    shared, percent = "(n_shingles - coalesce(private, 0))", similarity.percent
-    best_union = f"n_shingles + greatest(smallest - {shared}, 0)"
-    possible = unsettled.join(bounded, ["hub", "doc_id"], "left").where(f"100 * {shared} >= {percent} * ({best_union})")
-    return possible.selectExpr("hub", "doc_id", "n_shingles", "label", "label != hub_label AS leads")
-
-
-def _signed_sets(similarity: Similarity, texts: pa.Array) -> list[np.ndarray]:
-    return [shingles.view(np.int64) for shingles in similarity.shingle_sets(texts)]
 
 
 def _meetings(contenders: DataFrame, block_texts: int) -> DataFrame:
-    """Bring each block of unconnected members together with every other block of its star."""
+    """Bring the contenders outside a site's main group together with all others there, block by block.
+
+    Sites with the same `company`, such as the shingles around one edit, hold just one meeting.
+    """
     weights = {"loose": f"sum(if(leads, {_WEIGHT}, 0))", "settled": f"sum(if(leads, 0, {_WEIGHT}))"}
+    totals = {**weights, "present": "sum(1)", "company": "bit_xor(xxhash64(doc_id, n_shingles, leads))"}
+    group = "xxhash64(company, loose, settled, least(own, other), greatest(own, other)) AS group"
     return (
-        with_totals(contenders, "hub", "doc_id", having="loose > 0", **weights)
+        with_totals(contenders, "site", "doc_id", having="loose > 0 AND present > 1", **totals)
         .withColumns({name: F.ceil(F.col(name) / block_texts) for name in weights})
         .withColumn("own", F.expr("if(leads, pmod(xxhash64(doc_id), loose), loose + pmod(xxhash64(doc_id), settled))"))
         .withColumn("other", F.expr("explode(sequence(0L, if(leads, loose + settled, loose) - 1))"))
         .where("own != other OR loose + settled = 1")
-        .selectExpr("xxhash64(hub, least(own, other), greatest(own, other)) AS group", "doc_id", "label", "leads")
+        .selectExpr(group, "hub", "doc_id", "label", "leads", "false AS reports")
+        .distinct()
     )
 
 
 def _confirm(groups: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (`a`, `b`) between the labels in each group. Members that lead are the first hubs."""
-
-    def link(rows: pa.RecordBatch) -> Columns:
-        rows = rows.sort_by([("group", "ascending"), ("leads", "descending"), ("label", "ascending")])
-        sets, labels = similarity.shingle_sets(rows["text"]), rows["label"].to_numpy()
-        bounds = [*np.flatnonzero(run_starts(rows["group"].to_numpy())), len(rows)]
-        stars = (similarity.star_links(sets[start:stop], labels[start:stop]) for start, stop in pairwise(bounds))
-        links = [pair for star in stars for pair in star]
-        return {"a": [a for a, _ in links], "b": [b for _, b in links]}
-
-    return map_groups(groups.join(members, "doc_id").drop("doc_id"), "text", link, "a bigint, b bigint")
+    """Each member's `label` after stars in its group, the hub's first; and if it `reports`, its `rarest` shingles."""
+
+    def compare(rows: pa.RecordBatch) -> Columns:
+        group, hub, doc_id, leads = (np.asarray(rows[name]) for name in ("group", "hub", "doc_id", "leads"))
+        rows = rows.take(np.lexsort((doc_id, ~leads, doc_id != hub, group)))
+        label, leads, reports = (np.array(rows[name]) for name in ("label", "leads", "reports"))
+        sets, label_size, rarest = similarity.shingle_sets(rows["text"]), np.zeros_like(label), {}
+        for start, stop in pairwise([*np.flatnonzero(run_starts(group)), len(rows)]):
+            label[start:stop] = own = similarity.connect(sets[start:stop], label[start:stop])
+            if reports[start:stop].any():
+                panel, reporting = (start + np.flatnonzero(flags[start:stop]) for flags in (leads, reports))
+                found = similarity.rarest_shingles([sets[row] for row in reporting], [sets[row] for row in panel])
+                rarest.update(zip(reporting.tolist(), found))
+                _, which, sizes = np.unique(own, return_inverse=True, return_counts=True)
+                label_size[start:stop] = sizes[which]
+        return {
+            "hub": rows["hub"],
+            "doc_id": rows["doc_id"],
+            "n_shingles": [len(shingles) for shingles in sets],
+            "old_label": rows["label"],
+            "label": label,
+            "label_size": label_size,
+            "rarest": [rarest.get(row) for row in range(len(rows))],
+        }
+
+    return map_groups(groups.join(members, "doc_id"), "text", compare, _CONFIRMED)

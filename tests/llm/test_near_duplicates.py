@@ -1,5 +1,6 @@
 import itertools
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +50,12 @@ def test_pairs_right_at_the_limit_share_a_bucket(size):
 def test_a_group_of_near_copies_is_linked_by_one_star():
     similarity, base = Similarity(), words(300, 1)
     texts = pa.array([" ".join(edited(base, min(seed, 2), seed)) for seed in range(50)])
-    links = similarity.star_links(similarity.shingle_sets(texts), np.arange(50))
-    assert sorted(links) == [(0, member) for member in range(1, 50)]
+    with patch("numpy.bitwise_count", wraps=np.bitwise_count) as star:
+        labels = similarity.connect(similarity.shingle_sets(texts), np.arange(50) + 7)
+    assert labels.tolist() == [7] * 50 and star.call_count == 1
 
 
-@pytest.mark.parametrize("block_texts", [256, 6])
+@pytest.mark.parametrize("block_texts", [256, 24, 3])
 def test_groups_equal_brute_force_whatever_the_block_size(frame, many_partitions, block_texts):
     base, chain, boilerplate, limit = words(200, 1), words(400, 2), words(80, 3), words(24, 4)
     far = [edited(base, 4, 500 + seed) for seed in range(15)]
