@@ -36,10 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long repeated passages out wherever they stand, drop texts that this empties, and recount `n_chars`."""
-    cut = cut_repeats(docs, REPEAT_BYTES)
-    if "n_chars" not in docs.columns:
-        return cut
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut_repeats(docs, REPEAT_BYTES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

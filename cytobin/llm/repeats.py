@@ -40,16 +40,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 3) -> D
     return cut.selectExpr("row.doc_id", "bigint(length(data)) AS n_bytes", "spans", "kept")
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 3) -> DataFrame:
-    """The documents with the passages of `remove_repeats` cut out of their `text`.
+def cut_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 3, length_column: str = "n_chars") -> DataFrame:
+    """The documents with the passages of `remove_repeats` cut out of their `text`, and any `length_column` recounted.
 
     A character that a span cuts into goes whole. A document that the cuts leave without words is
     dropped; one that had nothing to cut stays as it is, even if its text is null or empty.
     """
     cut = _cut(docs, _spans_in_batches(docs, min_bytes, batches), whole_characters=True)
-    text = F.expr("if(size(spans) = 0, row.text, string(kept))")
-    remaining = cut.where(r"size(spans) = 0 OR string(kept) RLIKE '\\S'")
-    return remaining.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.col("kept").cast("string")
+    shortened = F.col("row").withField("text", text)
+    if length_column in docs.columns:
+        shortened = shortened.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+    remaining = cut.where((F.size("spans") == 0) | text.rlike(r"\S"))
+    return remaining.select(F.when(F.size("spans") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def repeated_spans(
