@@ -4,7 +4,9 @@ import pytest
 
 from cytobin.cli import main
 from cytobin.config import DEFAULTS
+from cytobin.errors import DataQualityError
 from cytobin.plans.figures import export_embedding
+from cytobin.plans.guided import plot_guided_layouts
 from cytobin.plans.stages import STAGES, run_stages
 from cytobin.plans.upstream import load_staged_calls, prepare_study
 from cytobin.sources.study import Study
@@ -40,6 +42,8 @@ def test_raw_files_are_clustered_and_feed_a_count_matrix(spark, raw_sources, tmp
     assert main(["prepare", *tables, "--root=main", f"--out={out.path}"]) == 0
     result = (out / "clusters").latest()
     assert rows_of(result.read("embedding"), "cell_id", "cluster") == [("IR01__A", "c0"), ("IR01__B", "c0")]
+    assert main(["cluster-plots", f"--clustered={out.path}", f"--out={out.path}/figures"]) == 0
+    assert rows_of((out / "figures" / "plots").latest().read("tsne"), "color_position") == [(0.0,)] * 4
 
     sheet = write_files(tmp_path / "sheet", {"samples.csv": "sample_id,condition\nIR01,IR\n"}) + "/samples.csv"
     for job in ("audit", "size"):
@@ -74,6 +78,12 @@ def test_all_stages_run_in_order_and_a_restart_reuses_the_matrix(spark, small_di
     assert export_embedding(trained, out / "export", settings).select("x", "latent_4").count() == written["train"]
 
 
+def test_guided_plots_need_their_colouring_columns(spark, small_dir, out):
+    with pytest.raises(DataQualityError, match="tissue"):
+        plot_guided_layouts(Study(spark, small_dir), out, colourings=["tissue"])
+    assert not out.exists()
+
+
 def test_a_ready_made_query_is_stored_by_name(spark, small_dir, out):
     folders = [f"--data={small_dir}", f"--out={out.path}"]
     assert main(["query", "counts.tile_genomes", *folders]) == 1
