@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 from cytobin.llm.words import GOLDEN, Words, mix, odd_numbers, run_starts
 
+_MAX_BINS = 2048
+
 
 def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     hashes = np.zeros(max(len(word_hashes) - width + 1, 0), np.uint64)
@@ -38,6 +40,8 @@ class Similarity:
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.miss_rate < 1 and min(self.width, self.rows_per_band) > 0):
             raise ValueError("percent must be in 1..100, miss_rate between 0 and 1, and the sizes positive")
+        if self.bands * self.rows_per_band > _MAX_BINS:
+            raise ValueError(f"a similarity of {self.percent}% needs {self.bands} bands; lower rows_per_band")
 
     @property
     def bands(self) -> int:

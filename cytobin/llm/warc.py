@@ -1,6 +1,7 @@
 """Write web pages to WARC archives with duplicate payloads stored once, and read archives despite damage."""
 
 import hashlib
+import logging
 import math
 import re
 import string
@@ -21,6 +22,10 @@ from cytobin.llm.storage import shuffles_released, store, workspace
 from cytobin.llm.warc_records import Gap, Record, digest_hex, format_record, labelled_digest, salvage
 from cytobin.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
+ARCHIVE_PATTERN = "*.{warc,warc.gz}"
+
 # Archives up to this size reach their task through Spark. Larger ones are streamed from their store.
 MAX_LOADED_BYTES = 128 * 2**20
 
@@ -71,7 +76,7 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, pattern: str = "*.{warc,warc.gz}", max_loaded_bytes: int = MAX_LOADED_BYTES
+    spark: SparkSession, path: str, pattern: str = ARCHIVE_PATTERN, max_loaded_bytes: int = MAX_LOADED_BYTES
 ) -> DataFrame:
     """A row for each intact record and each quarantined gap in the archives below `path`.
 
@@ -85,6 +90,20 @@ def read_archives(
     return loaded.union(streamed).mapInArrow(partial(_entries, arrow_schema(_ENTRIES)), _ENTRIES)
 
 
+def salvage_archives(path: str, out: Folder, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
+    """Publish the intact records of the archives below `path`, with a log of the gaps in `quarantine.tsv`.
+
+    Returns the records as read back. Each archive is read once.
+    """
+    with out.publish() as result:
+        entries = store(read_archives(out.spark, path, pattern), result, "entries")
+        damaged = entries.where("gap_reason IS NOT NULL").select("path", "offset", "length", "gap_reason")
+        gaps, lost = result.write("quarantine.tsv", damaged).agg(F.count("*"), F.sum("length")).first()
+    if gaps:
+        log.warning("quarantined %d bytes in %d gaps; they are listed in %s", lost, gaps, result.path)
+    return entries.where("gap_reason IS NULL").drop("gap_reason")
+
+
 def page_id_of(record_id: str) -> str:
     """SQL for the page id in a record id that `write_archives` made; null for any other."""
     return f"try_cast(regexp_extract({record_id}, '^<urn:page:(-?[0-9]+):') AS bigint)"

@@ -47,6 +47,12 @@ def test_pairs_right_at_the_limit_share_a_bucket(size):
     assert (one == other).any(axis=1).all()
 
 
+@pytest.mark.parametrize("settings", [{"percent": 101}, {"percent": 40}, {"width": 0}, {"miss_rate": 0}])
+def test_unworkable_settings_are_refused(settings):
+    with pytest.raises(ValueError):
+        Similarity(**settings)
+
+
 def test_a_group_of_near_copies_is_linked_by_one_star():
     similarity, base = Similarity(), words(300, 1)
     texts = pa.array([" ".join(edited(base, min(seed, 2), seed)) for seed in range(50)])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from cytobin.llm import queries
 from cytobin.llm.statements import ARCHIVED_PAGES_SQL
-from cytobin.llm.warc import page_id_of, read_archives, write_archives
+from cytobin.llm.warc import page_id_of, read_archives, salvage_archives, write_archives
 from cytobin.llm.warc_records import Gap, Record, format_record, salvage
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.texts import prose, run_sql, with_clashes
@@ -103,7 +103,7 @@ def test_odd_pages_make_the_round_trip_through_standard_gzip_files(spark, frame,
     assert ("http://a.test/%0D%0AWARC-Type:%20x%20%C3%A9", 1000) in rows_of(entries, "target_uri", "payload_bytes")
 
 
-def test_loaded_and_streamed_archives_give_the_same_records_and_gaps(spark, tmp_path):
+def test_loaded_and_streamed_archives_give_the_same_records_and_gaps(spark, tmp_path, out, caplog):
     first, second = gzip.compress(record(0)), gzip.compress(record(1))
     (tmp_path / "a b%20.warc.gz").write_bytes(first + second[:50] + first)
     (tmp_path / "empty.warc").write_bytes(b"")
@@ -111,6 +111,10 @@ def test_loaded_and_streamed_archives_give_the_same_records_and_gaps(spark, tmp_
     assert rows_of(loaded) == rows_of(streamed) and loaded.count() == 3
     assert rows_of(loaded.where("gap_reason IS NOT NULL"), "offset", "length") == [(len(first), 50)]
 
+    assert rows_of(salvage_archives(str(tmp_path), out), "record_id") == [("<urn:test:0>",)] * 2
+    logged = out.latest().read("quarantine.tsv", "path string, offset int, length int, gap_reason string")
+    assert rows_of(logged, "offset", "length") == [(len(first), 50)] and "50 bytes in 1 gaps" in caplog.text
+
 
 def test_an_empty_table(spark, frame, data_dir):
     assert queries.archived_pages(spark, data_dir(pages=frame(PAGES, []))).collect() == []
