@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ MAX_SHARED_BYTES = 2**30
 MAX_GATHERED_BYTES = 64 * 2**20
 PARTIALS_PER_GROUP = 256
 
-_SLICE_LENGTH = 2**14
+_SLICE_LENGTH, _SLICES_PER_BATCH = 2**17, 16
 _CHUNK_ENTRIES = 2**21
 _UNITS_PER_TASK = 8
 
@@ -93,10 +94,10 @@ def shared(spark: SparkSession, array: np.ndarray) -> Iterator[Broadcast]:
         handle.destroy()
 
 
-def _add_slices(partials: pa.Table) -> pa.Table:
+def _add_slices(partials: pa.Table, dtype: type) -> pa.Table:
     ordered = partials.sort_by("part")
-    total = to_matrix(ordered["values"]).sum(axis=0, keepdims=True)
-    return pa.table({"slice": ordered["slice"][:1], "part": ordered["next_part"][:1], "values": to_lists(total)})
+    total = sum(np.frombuffer(values.as_buffer(), dtype) for values in ordered["values"])
+    return pa.table({"slice": ordered["slice"][:1], "part": ordered["next_part"][:1], "values": [total.tobytes()]})
 
 
 def sum_over_partitions(
@@ -110,21 +111,23 @@ def sum_over_partitions(
     When the partial vectors are too large to gather, they are cut into slices that are summed in a tree
     across the cluster, and only the total comes back. Partitions are added in order, so reruns agree.
     """
-    schema = f"slice int, part int, values array<{'float' if dtype == np.float32 else 'double'}>"
+    # As raw bytes a slice is copied in one piece; a list would be converted value by value.
+    schema = "slice bigint, part int, values binary"
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = np.zeros(length, dtype) + np.asarray(summarize(batches), dtype).ravel()
-        bounds = np.append(np.arange(0, length, _SLICE_LENGTH), length).astype(np.int32)
-        part = np.full(len(bounds) - 1, TaskContext.get().partitionId(), np.int32)
-        yield pa.record_batch({"slice": bounds[:-1], "part": part, "values": pa.ListArray.from_arrays(bounds, vector)})
+        vector = np.broadcast_to(np.asarray(summarize(batches), dtype).ravel(), length)
+        for starts in batched(range(0, length, _SLICE_LENGTH), _SLICES_PER_BATCH):
+            part = np.full(len(starts), TaskContext.get().partitionId(), np.int32)
+            values = [vector[start : start + _SLICE_LENGTH].tobytes() for start in starts]
+            yield pa.record_batch({"slice": starts, "part": part, "values": values})
 
     partials, parts = table.mapInArrow(sliced, schema), table.rdd.getNumPartitions()
     while parts > 1 and parts * length * np.dtype(dtype).itemsize > MAX_GATHERED_BYTES:
         grouped = partials.withColumn("next_part", F.expr(f"int(part DIV {PARTIALS_PER_GROUP})"))
-        partials = grouped.groupBy("slice", "next_part").applyInArrow(_add_slices, schema)
+        partials = grouped.groupBy("slice", "next_part").applyInArrow(lambda group: _add_slices(group, dtype), schema)
         parts = math.ceil(parts / PARTIALS_PER_GROUP)
     gathered = partials.toArrow().sort_by("part")
     total = np.zeros(length, dtype)
     for start, values in zip(gathered["slice"].to_pylist(), gathered["values"]):
-        total[start : start + len(values)] += values.values.to_numpy()
+        total[start : start + _SLICE_LENGTH] += np.frombuffer(values.as_buffer(), dtype)
     return total
