@@ -87,7 +87,7 @@ def store_lines(
         raise DataQualityError(f"accepted, quarantined and comment lines add up to {found} instead of {expected}")
     if strict:
         faults = stored.where("outcome = 'quarantined'").select("file_path", "line_no", "reason")
-        refuse_any(faults, "site files have faulty lines")
+        refuse_any(faults.join(per_file.lookup(), "file_path", "left_semi"), "site files have faulty lines")
     return files
 
 
