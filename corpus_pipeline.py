@@ -7,7 +7,6 @@ came with, whatever those are named. Each gives an empty result for an empty tab
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cytobin.llm.decontamination import drop_contaminated
 from cytobin.llm.minhash import Similarity
