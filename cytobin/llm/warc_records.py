@@ -2,14 +2,16 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, islice
 
 import pyarrow as pa
 
-MAX_MEMBER_BYTES = 2**30
+MAX_RECORD_BYTES = 2**30
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
@@ -22,6 +24,9 @@ _MAX_HEADER_BYTES = 2**24
 _FIRST_READ_BYTES = 2**12
 _READ_BYTES = 2**16
 
+# A member up to this size is kept from its check. A larger one is inflated again as it is read.
+_KEPT_MEMBER_BYTES = 2**22
+
 
 class _Damage(Exception):
     """A failed check; the message is the reason given for the gap."""
@@ -47,6 +52,65 @@ class Gap:
     reason: str
 
 
+class _Content:
+    """The content of a member, which is inflated as it is read and held only until it is passed."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int) -> None:
+        self._pieces, self._size, self._held, self._start = pieces, size, bytearray(), 0
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, position: int) -> bytes:
+        while self._start + len(self._held) < min(position + count, self._size):
+            self._held += next(self._pieces)
+        return bytes(memoryview(self._held)[position - self._start : position - self._start + count])
+
+    def forget_before(self, position: int) -> None:
+        del self._held[: position - self._start]
+        self._start = position
+
+
+_Source = pa.NativeFile | _Content
+
+
+class _Member:
+    """How far the gzip member at `offset` inflates: to `size` bytes of content, from the file's bytes up to `stop`.
+
+    That ends at the member's end, at its `damage`, or just short of `up_to` bytes of content. The last two
+    places are exact only if they lie after `bytewise_from`.
+    """
+
+    def __init__(self, source: pa.NativeFile, offset: int, bytewise_from: float = math.inf, up_to: float = math.inf):
+        self._source, self._bytewise_from, self._kept = source, bytewise_from, []
+        self.offset, self.stop, self.size, self.damage = offset, offset, 0, None
+        try:
+            for piece, position in self._inflate():
+                if self.size + len(piece) >= up_to:
+                    break
+                self.size, self.stop = self.size + len(piece), position
+                if self.size <= _KEPT_MEMBER_BYTES:
+                    self._kept.append(piece)
+        except _Damage as damage:
+            self.damage = str(damage)
+
+    def content(self) -> _Content:
+        pieces = self._kept if self.size <= _KEPT_MEMBER_BYTES else (piece for piece, _ in self._inflate())
+        return _Content(iter(pieces), self.size)
+
+    def _inflate(self) -> Iterator[tuple[bytes, int]]:
+        inflater, position, step = zlib.decompressobj(wbits=31), self.offset, _FIRST_READ_BYTES
+        while not inflater.eof:
+            if not (packed := self._source.read_at(step if position < self._bytewise_from else 1, position)):
+                raise _Damage("truncated member")
+            try:
+                piece = inflater.decompress(packed)
+            except zlib.error as error:
+                raise _Damage("corrupt member") from error
+            position, step = position + len(packed) - len(inflater.unused_data), _READ_BYTES
+            yield piece, position
+
+
 def labelled_digest(sha1: bytes) -> str:
     """A SHA-1 as WARC fields spell it."""
     return "sha1:" + base64.b32encode(sha1).decode()
@@ -70,26 +134,31 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([b"WARC/1.1\r\n", header.encode(), b"\r\n", block, _BLANK_LINE])
 
 
-def salvage(source: pa.NativeFile, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
-    """Go through an archive of plain records or gzip members, holding one of them at a time.
+def salvage(source: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
+    """Go through an archive of plain records or gzip members. Memory depends on its records' size, not its members'.
 
     A member must inflate with the right checksum. A record needs a version line, well-formed mandatory
     fields, its stated length, a closing blank line and right digests. After a failed check, reading
     resumes at the next member or version line that passes them, and the bytes between become one gap.
-    Damage inside a member that inflates is reported as a gap over that member, beside its intact records.
+
+    A member may hold many records, as when a file was compressed whole. If it inflates, damage inside it is
+    reported as a gap over the member, beside its intact records. If it doesn't, it gives up the records
+    that their block digests vouch for, and the gap starts after the last of them.
     """
-    return _scan(source, max_member_bytes, within_member=False)
+    return _scan(source, max_record_bytes)
 
 
-def _scan(source: pa.NativeFile, limit: int, within_member: bool) -> Iterator[Record | Gap]:
+def _scan(source: _Source, limit: int) -> Iterator[Record | Gap]:
     position, size, gap = 0, source.size(), None
     while position < size:
+        if within_member := isinstance(source, _Content):
+            source.forget_before(position)
         try:
             if not within_member and source.read_at(len(_GZIP_MAGIC), position) == _GZIP_MAGIC:
-                found, length = _read_member(source, position, limit)
+                found, length, broken_off = _read_member(source, position, limit)
             else:
                 record = _read_record(source, position, limit)
-                found, length = [record], record.length
+                found, length, broken_off = [record], record.length, None
         except _Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
             position = _next_start(source, position + 1)
@@ -97,39 +166,54 @@ def _scan(source: pa.NativeFile, limit: int, within_member: bool) -> Iterator[Re
         if gap:
             yield replace(gap, length=position - gap.offset)
         yield from found
-        position, gap = position + length, None
+        position += length
+        gap = Gap(position, 0, broken_off) if broken_off else None
     if gap:
         yield replace(gap, length=size - gap.offset)
 
 
-def _next_start(source: pa.NativeFile, position: int) -> int:
+def _next_start(source: _Source, position: int) -> int:
     for start in range(position, source.size(), _FIRST_READ_BYTES):
+        if isinstance(source, _Content):
+            source.forget_before(start)
         if found := _RESTART.search(source.read_at(_FIRST_READ_BYTES + len(b"WARC/1.1\r\n"), start)):
             return start + found.start()
     return source.size()
 
 
-def _read_member(source: pa.NativeFile, offset: int, limit: int) -> tuple[list[Record | Gap], int]:
-    """What a gzip member holds, which may be nothing, and its length in the file."""
-    inflater, content, position, step = zlib.decompressobj(wbits=31), bytearray(), offset, _FIRST_READ_BYTES
-    while not inflater.eof:
-        if not (packed := source.read_at(step, position)):
-            raise _Damage("truncated member")
-        try:
-            content += inflater.decompress(packed, limit + 1 - len(content))
-        except zlib.error as error:
-            raise _Damage("corrupt member") from error
-        if len(content) > limit:
-            raise _Damage("oversized member")
-        position, step = position + len(packed), _READ_BYTES
-    length = position - len(inflater.unused_data) - offset
-    found = list(_scan(pa.BufferReader(pa.py_buffer(content)), limit, within_member=True))
-    if found and not any(isinstance(entry, Record) for entry in found):
-        raise _Damage(found[0].reason)
-    return [replace(entry, offset=offset, length=length) for entry in found], length
-
-
-def _read_header(source: pa.NativeFile, offset: int) -> tuple[dict[str, str], int]:
+def _read_member(source: pa.NativeFile, offset: int, limit: int) -> tuple[Iterator[Record | Gap], int, str | None]:
+    """What a gzip member holds, which may be nothing; its length in the file; and why it breaks off, if it does."""
+    member = _Member(source, offset)
+    if member.damage:
+        found, stop = _recover(source, member, limit)
+    else:
+        entries = _scan(member.content(), limit)
+        # Gaps never follow each other, so if there is a record, one is among the first two entries.
+        leading = list(islice(entries, 2))
+        if leading and not any(isinstance(entry, Record) for entry in leading):
+            raise _Damage(leading[0].reason)
+        found, stop = chain(leading, entries), member.stop
+    return (replace(entry, offset=offset, length=stop - offset) for entry in found), stop - offset, member.damage
+
+
+def _recover(source: pa.NativeFile, damaged: _Member, limit: int) -> tuple[Iterator[Record], int]:
+    """The trustworthy records of a damaged member, and where in the file the last of them ends."""
+    member = _Member(source, damaged.offset, bytewise_from=damaged.stop)
+
+    def vouched_for() -> Iterator[Record]:
+        # A record that is alone in its member may well hold the damage in its header, which no digest covers.
+        for entry in _scan(member.content(), limit):
+            if isinstance(entry, Record) and entry.length < member.size:
+                if _digest_algorithm(entry.fields.get("warc-block-digest")):
+                    yield entry
+
+    if not (end := max((record.offset + record.length for record in vouched_for()), default=0)):
+        raise _Damage(damaged.damage)
+    roughly = _Member(source, member.offset, up_to=end).stop
+    return vouched_for(), _Member(source, member.offset, bytewise_from=roughly, up_to=end).stop
+
+
+def _read_header(source: _Source, offset: int) -> tuple[dict[str, str], int]:
     """The fields by lower-cased name, and the offset of the block."""
     head = source.read_at(_FIRST_READ_BYTES, offset)
     if not (version := _VERSION_LINE.match(head)):
@@ -147,17 +231,17 @@ def _read_header(source: pa.NativeFile, offset: int) -> tuple[dict[str, str], in
     return {name: line[2].strip() for name, line in zip(names, lines)}, offset + end + len(_BLANK_LINE)
 
 
-def _read_record(source: pa.NativeFile, offset: int, limit: int) -> Record:
+def _read_record(source: _Source, offset: int, limit: int) -> Record:
     fields, start = _read_header(source, offset)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("malformed header")
     stop = start + int(fields["content-length"])
     if stop + len(_BLANK_LINE) > source.size():
         raise _Damage("truncated record")
-    if source.read_at(len(_BLANK_LINE), stop) != _BLANK_LINE:
-        raise _Damage("wrong length")
     if stop - start > limit:
         raise _Damage("oversized record")
+    if source.read_at(len(_BLANK_LINE), stop) != _BLANK_LINE:
+        raise _Damage("wrong length")
     http_headers, payload = b"", source.read_at(stop - start, start)
     _check_digest(fields.get("warc-block-digest"), payload)
     if fields.get("content-type", "").startswith("application/http"):
@@ -169,7 +253,11 @@ def _read_record(source: pa.NativeFile, offset: int, limit: int) -> Record:
     return Record(offset, stop + len(_BLANK_LINE) - offset, fields, http_headers, payload)
 
 
-def _check_digest(label: str | None, data: bytes) -> None:
+def _digest_algorithm(label: str | None) -> str | None:
     algorithm = (label or "").partition(":")[0].lower().replace("-", "")
-    if algorithm in _DIGESTS and hashlib.new(algorithm, data).hexdigest() != digest_hex(label):
+    return algorithm if algorithm in _DIGESTS else None
+
+
+def _check_digest(label: str | None, data: bytes) -> None:
+    if (algorithm := _digest_algorithm(label)) and hashlib.new(algorithm, data).hexdigest() != digest_hex(label):
         raise _Damage("wrong digest")

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,7 +60,41 @@ def test_ends_nesting_and_size_limits():
     assert outline(record(0, record(1) + gzip.compress(record(2)))) == [0]
     assert outline(gzip.compress(record(0) + b"noise" + record(1))) == [0, "no version line", 1]
     bomb = gzip.compress(record(0, bytes(10**6)))
-    assert outline(bomb + record(1), max_member_bytes=1000) == ["oversized member", 1]
+    assert outline(bomb + record(1), max_record_bytes=1000) == ["oversized record", 1]
+
+
+@pytest.mark.parametrize("level", [0, 1, 9])
+@pytest.mark.parametrize("lost", [1, 8, 200, 20_000])
+def test_a_cut_file_that_was_compressed_whole_gives_up_each_complete_record_once(level, lost):
+    records = [record(number) for number in range(500)]
+    cut = gzip.compress(b"".join(records), level)[:-lost]
+    readable = zlib.decompressobj(wbits=31).decompress(cut)
+    complete = [number for number, whole in enumerate(records) if whole in readable]
+    assert len(complete) > 300 and outline(cut) == [*complete, "truncated member"]
+
+    *_, last, gap = salvage(pa.BufferReader(cut))
+    assert gap.offset == last.offset + last.length == len(cut) - gap.length and gap.length < len(records[-1])
+    continued = outline(cut + gzip.compress(record(900)))
+    assert [entry for entry in continued if isinstance(entry, int)] == [*complete, 900]
+
+
+def test_a_damaged_member_gives_up_no_record_without_a_digest():
+    unproven = record(1).replace(b"WARC-Block-Digest", b"X-Comment")
+    member = gzip.compress(record(0) + unproven)
+    assert outline(member) == [0, 1]
+    assert outline(member[:-6] + b"broken") == [0, "corrupt member"]
+
+
+def test_a_member_far_larger_than_any_record_is_read_in_little_memory():
+    records = b"".join(record(number, bytes(50_000)) for number in range(1000))
+    archive = gzip.compress(records + bytes(50_000_000) + record(1000), 0)
+    tracemalloc.start()
+    try:
+        found = outline(archive, max_record_bytes=60_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [*range(1000), "no version line", 1000] and peak < 10_000_000
 
 
 @settings(deadline=None, database=None, max_examples=300)
