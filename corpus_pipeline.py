@@ -12,7 +12,7 @@ from cytobin.llm.decontamination import drop_contaminated
 from cytobin.llm.minhash import Similarity
 from cytobin.llm.near_duplicates import drop_near_duplicates
 from cytobin.llm.packing import pack_pieces
-from cytobin.llm.quality_rules import STANDARD, keep_passing
+from cytobin.llm.quality_rules import TRAINING, keep_passing
 from cytobin.llm.queries import PIECE_COLUMNS, SEQUENCE_TOKENS, checksummed_pieces, read_table
 from cytobin.llm.repeats import cut_repeats
 from cytobin.llm.storage import store
@@ -24,8 +24,8 @@ REPEAT_BYTES = 250
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects, which includes null and empty texts. Each row is judged alone."""
-    return keep_passing(docs, STANDARD)
+    """Drop what the training policy rejects: junk, abuse, and null or empty texts. Each row is judged alone."""
+    return keep_passing(docs, TRAINING)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -93,6 +93,7 @@ STANDARD = Policy(
     soft=("repeated_lines", "mostly_bullets", "many_ellipses", "few_sentences", "many_digits", "abusive_words"),
     tolerance=1,
 )
+TRAINING = Policy("training-1", (*STANDARD.hard, "abusive_words"), STANDARD.soft, STANDARD.tolerance)
 STRICT = Policy("strict-1", STANDARD.hard + STANDARD.soft)
 
 
