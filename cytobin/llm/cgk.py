@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cytobin.llm.words import odd_numbers, places_within
+from cytobin.llm.words import odd_numbers, places_within, run_starts
 
 _TABLES_PER_WALK = 8
 _SAMPLED_STEPS = 5
-_FILTER_BITS = 22
+_MIN_FILTER_BITS = 18
 _CALIBRATION_COPIES = 2000
 _MAX_WALKS = 256
 
@@ -87,12 +87,9 @@ def index_items(items: Sequence[np.ndarray], edit_ratio: float, recall: float, s
         copies = _end_to_end([_edited(items[original], edit_ratio, width, random) for original in originals])
         found = np.zeros(len(originals), bool)
         for walk_seed in random.integers(2**32, size=_MAX_WALKS).tolist():
-            keys = Walk.draw(width, walk_seed).keys(words.astype(np.uint32), starts).ravel()
-            order = np.argsort(keys)
-            window = order % len(starts)
-            places = {"item": members[owner[window]], "offset": (starts - bounds[owner])[window]}
-            tables.append({"width": width, "seed": walk_seed, "keys": keys[order], **places})
-            copy, item, _ = candidates(tables[-1:], key_filter(tables[-1:]), *copies)
+            keys = Walk.draw(width, walk_seed).keys(words.astype(np.uint32), starts)
+            tables.append({"width": width, "seed": walk_seed, **_file_by_key(keys, members[owner])})
+            copy, item, _ = candidates(tables[-1:], *copies)
             found[copy[item == originals[copy]]] = True
             if found.mean() >= recall:
                 break
@@ -101,12 +98,30 @@ def index_items(items: Sequence[np.ndarray], edit_ratio: float, recall: float, s
     return tables
 
 
-def key_filter(tables: Sequence[dict]) -> np.ndarray:
-    """Which leading bits the tables' keys have, so that most other keys need no search."""
-    present = np.zeros(2**_FILTER_BITS, bool)
-    for table in tables:
-        present[table["keys"] >> (32 - _FILTER_BITS)] = True
-    return present
+def _file_by_key(keys: np.ndarray, items: np.ndarray) -> dict:
+    """The distinct pairs of `keys` and `item`, sorted, and a bit filter that spares most other keys the search.
+
+    The filter grows with the keys, so that at most one in 16 of its bits is set. A key's leading bits,
+    which `shift` leaves, choose a byte of it, and its last three a bit.
+    """
+    pairs = np.sort(keys.astype(np.uint64) << 32 | items.astype(np.uint64), axis=None)
+    pairs = pairs[run_starts(pairs)]
+    keys, bits = (pairs >> 32).astype(np.uint32), max(len(pairs).bit_length() + 1, _MIN_FILTER_BITS)
+    present = np.zeros(2**bits, np.uint8)
+    np.bitwise_or.at(present, keys >> (32 - bits), 1 << (keys.astype(np.uint8) & 7))
+    return {"keys": keys, "item": pairs.astype(np.int32), "present": present, "shift": 32 - bits}
+
+
+def _look_up(table: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item that is filed under one of the keys: the place of that key, and the item."""
+    passing = table["present"].take(keys >> table["shift"]) >> (keys.astype(np.uint8) & 7) & 1
+    probes = np.flatnonzero(passing.view(bool))
+    probes = probes[np.argsort(keys[probes])]
+    first = np.searchsorted(table["keys"], keys[probes])
+    filed = table["keys"].take(first, mode="clip") == keys[probes]
+    probes, first = probes[filed], first[filed]
+    counts = np.searchsorted(table["keys"], keys[probes], "right") - first
+    return np.repeat(probes, counts), table["item"][np.repeat(first, counts) + places_within(counts)]
 
 
 def _edited(item: np.ndarray, edit_ratio: float, width: int, random: np.random.Generator) -> np.ndarray:
@@ -119,8 +134,8 @@ def _edited(item: np.ndarray, edit_ratio: float, width: int, random: np.random.G
     return np.array(before + words + after, np.uint64)
 
 
-def candidates(tables: Sequence[dict], present: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where windows collide, as three sorted rows: the sequence, the item, and where the item would begin.
+def candidates(tables: Sequence[dict], words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where windows collide, as three sorted rows: the sequence, the item, and the start of the window.
 
     The tables hold an item's windows at every offset, so the sequences need a window only every quarter
     of a width.
@@ -130,11 +145,9 @@ def candidates(tables: Sequence[dict], present: np.ndarray, words: np.ndarray, b
     for table in tables:
         owner, starts = windows[table["width"]]
         keys = Walk.draw(table["width"], table["seed"]).keys(symbols, starts).ravel()
-        probes = np.flatnonzero(present.take(keys >> (32 - _FILTER_BITS)))
-        first, last = (np.searchsorted(table["keys"], keys[probes], side) for side in ("left", "right"))
-        entry = np.repeat(first, last - first) + places_within(last - first)
-        window = np.repeat(probes, last - first) % max(len(starts), 1)
-        found.append(np.stack([owner[window], table["item"][entry], starts[window] - table["offset"][entry]]))
+        probes, item = _look_up(table, keys)
+        window = probes % max(len(starts), 1)
+        found.append(np.stack([owner[window], item, starts[window]]))
     return np.unique(np.concatenate(found, axis=1), axis=1)
 
 

@@ -41,7 +41,7 @@ class LeakSearch:
     edit_ratio: float = 0.1
     recall: float = 0.95
     min_words: int = 5
-    block_bytes: int = 2**21
+    block_bytes: int = 2**22
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -100,7 +100,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         if usable:
             ids, items = [item_id for (item_id, _), _ in usable], [item for _, item in usable]
             tables = cgk.index_items(items, search.edit_ratio, search.recall, search.seed)
-            found.append(_scan(texts, (ids, items, tables, cgk.key_filter(tables)), search.edit_ratio))
+            found.append(_scan(texts, (ids, items, tables), search.edit_ratio))
     return reduce(DataFrame.union, found)
 
 
@@ -108,10 +108,10 @@ def _scan(texts: DataFrame, block: tuple, edit_ratio: float) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
     def search(rows: pa.RecordBatch) -> Columns:
-        ids, items, tables, present = shared.value
+        ids, items, tables = shared.value
         words = _plain_words(rows["text"].to_pylist())
         hashes = words.hashes()
-        suspects = cgk.candidates(tables, present, hashes, words.bounds)
+        suspects = cgk.candidates(tables, hashes, words.bounds)
         leaks = _verify(suspects, items, hashes, words.bounds, edit_ratio)
         owner = np.array([row for row, _ in leaks], np.int64)
         return {
@@ -132,13 +132,13 @@ def _verify(
     suspects: np.ndarray, items: list[np.ndarray], words: np.ndarray, bounds: np.ndarray, edit_ratio: float
 ) -> dict[tuple[int, int], tuple[int, int]]:
     """Align each item with the surroundings of its collisions; maps (text, item) to (edits, stop)."""
-    text, item, begin = suspects
-    length = np.array([len(items[number]) for number in item.tolist()], np.int64)
+    text, item, window = suspects
+    reach = np.array([3 * len(items[number]) // 2 for number in item.tolist()], np.int64)
     opens = run_starts(text, item)
-    opens[1:] |= np.diff(begin) > length[1:]
+    opens[1:] |= np.diff(window) > 2 * reach[1:]
     closes = np.roll(opens, -1)
-    starts = np.maximum(begin - length // 2, bounds[text])[opens]
-    stops = np.minimum(begin + length + length // 2, bounds[text + 1])[closes]
+    starts = np.maximum(window - reach, bounds[text])[opens]
+    stops = np.minimum(window + reach, bounds[text + 1])[closes]
     leaks: dict[tuple[int, int], tuple[int, int]] = {}
     for row, number, start, stop in zip(*(values.tolist() for values in (text[opens], item[opens], starts, stops))):
         wanted, passage = items[number].tolist(), words[start:stop].tolist()
