@@ -12,10 +12,12 @@ _ROWS_PER_PIECE = 100_000
 CELL_RECORD = "concat(cell_id, char(0))"
 REGION_RECORD = r"concat(concat_ws('\t', feature, chrom, start_pos, end_pos), '\n')"
 
+LINE_CHECKSUM = "xxhash64(line_no, line_text)"
+
 
 def lines_checksum(among: str = "true") -> str:
     """An SQL aggregate that fingerprints numbered lines, in whatever order or pieces they are read."""
-    return f"coalesce(bit_xor(xxhash64(line_no, line_text)) FILTER (WHERE {among}), 0)"
+    return f"coalesce(bit_xor({LINE_CHECKSUM}) FILTER (WHERE {among}), 0)"
 
 
 def chunked_digest(table: DataFrame, index: str, text: str) -> tuple[int, str]:
