@@ -62,15 +62,16 @@ def judge_cells(calls: DataFrame, bounds: QcBounds = QcBounds()) -> DataFrame:
     return judge_stretches(covered_stretches(calls), bounds)
 
 
-def _with_sample(table: DataFrame, calls: DataFrame) -> DataFrame:
-    cells = measure(calls.select("cell_id").distinct())
-    return with_derived(table, cells, "cell_id", "sample_id", infer_sample_id(canonical_cell_id("cell_id")))
+def _sample_of_cell() -> Column:
+    return infer_sample_id(canonical_cell_id("cell_id"))
 
 
 def estimate_distinct_sites(calls: DataFrame) -> DataFrame:
     """Estimate the distinct CG positions and cells per sample, and from merged sketches in total."""
+    # Listing the cells from their one column spares parsing an id for every call.
+    cells = measure(calls.select("cell_id").distinct())
     sketches = (
-        _with_sample(calls.where(_is_qc_call()), calls)
+        with_derived(calls.where(_is_qc_call()), cells, "cell_id", "sample_id", _sample_of_cell())
         .groupBy("sample_id")
         .agg(
             F.expr("count(*) AS calls"),
@@ -89,15 +90,17 @@ def estimate_distinct_sites(calls: DataFrame) -> DataFrame:
     )
 
 
-def estimate_coverage_quantiles(calls: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
-    """Estimate each sample's quantiles of `cov` per cell and bin, to a rank error of 0.1%."""
-    return (
-        _with_sample(count_bins(calls, chrom_sizes), calls)
-        .groupBy("sample_id")
-        .agg(
-            F.expr("count(*) AS entries"),
-            F.expr("percentile_approx(cov, array(0.5, 0.9, 0.99), 1000) AS cuts"),
-            F.expr("max(cov) AS max_cov"),
-        )
-        .selectExpr("sample_id", "entries", "cuts[0] AS p50", "cuts[1] AS p90", "cuts[2] AS p99", "max_cov")
+def coverage_quantiles(calls: DataFrame, chrom_sizes: DataFrame) -> DataFrame:
+    """Each sample's quantiles of `cov` per cell and bin: the least `cov` that so many percent don't exceed.
+
+    Coverage takes few values, so its histogram is as small as a sketch, and exact. The calls are scanned once.
+    """
+    per_cell = count_bins(calls, chrom_sizes).groupBy("cell_id", "cov").count()
+    histogram = per_cell.groupBy(_sample_of_cell().alias("sample_id"), "cov").agg(F.expr("sum(count) AS count"))
+    ranked = histogram.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY sample_id) AS entries",
+        "sum(count) OVER (PARTITION BY sample_id ORDER BY cov) AS up_to",
     )
+    cuts = (F.expr(f"min(cov) FILTER (WHERE 100 * up_to >= {cut} * entries) AS p{cut}") for cut in (50, 90, 99))
+    return ranked.groupBy("sample_id", "entries").agg(*cuts, F.expr("max(cov) AS max_cov"))

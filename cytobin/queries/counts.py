@@ -71,7 +71,7 @@ def approx_distinct_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_coverage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's distribution of coverage per cell and bin, to choose QC bounds and count widths."""
     study = Study(spark, data_dir)
-    return cell_qc.estimate_coverage_quantiles(study["site_calls"], study["chrom_sizes"])
+    return cell_qc.coverage_quantiles(study["site_calls"], study["chrom_sizes"])
 
 
 def dense_count_layers(spark: SparkSession, data_dir: str) -> DataFrame:
