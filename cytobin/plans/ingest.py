@@ -15,7 +15,8 @@ from cytobin.scaling.actions import run_together
 from cytobin.scaling.keys import flag_repeats, with_derived
 from cytobin.scaling.lineage import Measured, measure
 from cytobin.sources.folders import Folder
-from cytobin.sources.study import STORED_SITES, Study
+from cytobin.sources.site_store import REPLACED_FILES, REPLACED_SCHEMA, STORED_SITES, current_rows
+from cytobin.sources.study import Study
 
 log = logging.getLogger(__name__)
 
@@ -28,25 +29,28 @@ FILES_SCHEMA = "file_path string, cell_id string, last_line bigint, lines bigint
 _LINES_SCHEMA = f"{SITES_SCHEMA}, reason string, line_text string"
 _OUTCOMES = ("accepted", "quarantined", "comment")
 
+# Each part that replaces files costs readers a join, so the store is compacted after this many.
+MAX_REPLACING_PARTS = 8
+
 
 def ingested_sites(store: Folder) -> DataFrame:
     """The typed site table: one row per accepted line."""
-    return store.read_parts(STORED_SITES, SITES_SCHEMA)
+    return current_rows(store, STORED_SITES, SITES_SCHEMA)
 
 
 def ingested_files(store: Folder) -> DataFrame:
     """Each part's files, with their `cell_id` and the `last_line`, number and `checksum` of their `lines` in it."""
-    return store.read_parts("files", FILES_SCHEMA)
+    return current_rows(store, "files", FILES_SCHEMA)
 
 
 def quarantined_lines(store: Folder) -> DataFrame:
     """The faulty lines, with their text and the reason."""
-    return store.read_parts("lines/outcome=quarantined", QUARANTINE_SCHEMA)
+    return current_rows(store, "lines/outcome=quarantined", QUARANTINE_SCHEMA)
 
 
 def file_report(store: Folder) -> DataFrame:
     """Per file: how many stored lines were accepted, quarantined and comments, and the summed counts."""
-    comments = store.read_parts("lines/outcome=comment", QUARANTINE_SCHEMA)
+    comments = current_rows(store, "lines/outcome=comment", QUARANTINE_SCHEMA)
     figures = ("accepted", "quarantined", "comments", "total_mc", "total_cov")
     lines = (
         ingested_sites(store)
@@ -59,7 +63,7 @@ def file_report(store: Folder) -> DataFrame:
 
 
 def _stored_lines(store: Folder) -> DataFrame:
-    tables = (store.read_parts(f"lines/outcome={name}", _LINES_SCHEMA) for name in _OUTCOMES)
+    tables = (current_rows(store, f"lines/outcome={name}", _LINES_SCHEMA) for name in _OUTCOMES)
     return reduce(DataFrame.union, (table.withColumn("outcome", F.lit(name)) for table, name in zip(tables, _OUTCOMES)))
 
 
@@ -98,30 +102,46 @@ def carried_over(store: Folder, without: DataFrame | None = None) -> tuple[DataF
 
 
 def _compare_with_store(lines: DataFrame, store: Folder) -> Measured:
-    """For each file that comes again: how far it is `stored_up_to`, and whether that much of it has `changed`."""
+    """For each file that comes again: how many `lines` are `stored_up_to` which, and whether those have `changed`."""
     figures = ("max(last_line) AS stored_up_to", "sum(lines) AS lines", "bit_xor(checksum) AS checksum")
     known = measure(ingested_files(store).groupBy("file_path").agg(*map(F.expr, figures)))
     old = "line_no <= stored_up_to"
-    changed = F.expr(f"count_if({old}) != max(lines) OR {lines_checksum(old)} != max(checksum) AS changed")
-    compared = lines.join(known.lookup(), "file_path").groupBy("file_path", "stored_up_to").agg(changed)
-    return measure(compared, changed="count_if(changed)")
+    changed = F.expr(f"count_if({old}) != lines OR {lines_checksum(old)} != max(checksum) AS changed")
+    compared = lines.join(known.lookup(), "file_path").groupBy("file_path", "lines", "stored_up_to").agg(changed)
+    return measure(compared, changed="count_if(changed)", changed_lines="sum(IF(changed, lines, 0))")
+
+
+def _is_due_for_compaction(store: Folder, changed_lines: int) -> bool:
+    """Whether replacing so many more lines would leave readers too many joins, or more stale lines than current."""
+    if sum((part / REPLACED_FILES).exists() for part in store.parts()) >= MAX_REPLACING_PARTS:
+        return True
+    listed = ingested_files(store), store.read_parts(REPLACED_FILES, REPLACED_SCHEMA)
+    current, stale = (files.selectExpr("coalesce(sum(lines), 0)").first()[0] for files in listed)
+    return stale + changed_lines > current - changed_lines
 
 
 def ingest_sites(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the store up to date with the site files, report files that share a cell, and return the site table.
 
     A checksum tells whether a file still begins with its stored lines. If so, only lines appended since are
-    added. A file that has changed in any other way is replaced whole, which rewrites the store.
+    added. A file that has changed in any other way is replaced whole: readers skip its earlier lines, and the
+    other files stay where they are until the store is due for compaction.
     """
-    lines, carried = study["site_lines"], None
+    lines, carried, replaced = study["site_lines"], None, None
     if out.versions():
         compared = _compare_with_store(lines, out)
         new = "stored_up_to IS NULL OR changed OR line_no > stored_up_to"
         lines = lines.join(compared.lookup(), "file_path", "left").where(new).select(*lines.columns)
         if compared.totals["changed"]:
             log.warning("replacing %d changed files in %s", compared.totals["changed"], out.path)
-            carried = carried_over(out, without=compared.lookup(compared.table.where("changed")))
+            changed = compared.table.where("changed").select("file_path", "lines")
+            if _is_due_for_compaction(out, compared.totals["changed_lines"]):
+                carried = carried_over(out, without=compared.lookup(changed))
+            else:
+                replaced = changed
     with out.publish(addition=carried is None) as part:
+        if replaced is not None:
+            part.write(REPLACED_FILES, replaced)
         files = store_lines(lines, part, settings.strict, carried).unionByName(ingested_files(out))
         shared = flag_repeats(files.select("cell_id", "file_path").distinct(), "cell_id")
         part.write("shared_cells.tsv", shared.where("repeated").drop("repeated"))

@@ -10,6 +10,7 @@ from cytobin.errors import CytobinError
 from cytobin.sources import raw_files
 from cytobin.sources.delimited import TEXT_ENDINGS, read_export
 from cytobin.sources.folders import Folder
+from cytobin.sources.site_store import STORED_SITES, current_rows
 
 # Tables with a fixed layout. Annotations, regions and embeddings are open to further columns.
 SCHEMAS = {
@@ -27,9 +28,6 @@ SCHEMAS = {
 }
 TABLES = (*SCHEMAS, "sample_sheet", "cell_annotations", "retained_regions", "cell_embeddings")
 
-# Where each part of an ingest or conversion output keeps its site rows.
-STORED_SITES = "lines/outcome=accepted"
-
 _FOLDER_READERS = {
     "site_lines": raw_files.read_site_lines,
     "coverage_lines": raw_files.read_coverage_lines,
@@ -110,7 +108,7 @@ class Study:
         if _is_raw(source) and name in _FILE_READERS:
             return _FILE_READERS[name](self.spark, source)
         if _is_raw(source) and name == "site_calls" and (store := Folder(self.spark, source)).versions():
-            return store.read_parts(STORED_SITES, SCHEMAS[name])
+            return current_rows(store, STORED_SITES, f"{SCHEMAS[name]}, file_path string").drop("file_path")
         if source.endswith(TEXT_ENDINGS) and name in _ORDER_COLUMNS:
             order = _ORDER_COLUMNS[name]
             return read_export(self.spark, source).withColumn(order, F.col(order).cast("bigint"))
