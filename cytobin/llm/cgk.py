@@ -74,30 +74,41 @@ class Walk:
 def index_items(items: Sequence[np.ndarray], edit_ratio: float, recall: float, seed: int) -> list[dict]:
     """Hash tables of all windows of the items, which are arrays of 64-bit word hashes.
 
-    Items of one window width get as many walks as it takes to find a share `recall` of test copies that
-    carry the full number of random edits. An unchanged copy is found by any one walk.
+    Items of one window width share their walks, but short ones are probed less often than long ones. So walks
+    are added until, for every item length by itself, a share `recall` of test copies that carry the full
+    number of random edits is found. An unchanged copy is found by any one walk.
     """
     random, tables = np.random.default_rng(seed), []
-    widths = np.array([window_width(len(item)) for item in items])
+    lengths, widths = np.array([len(item) for item in items]), np.array([window_width(len(item)) for item in items])
     for width in np.unique(widths).tolist():
         members = np.flatnonzero(widths == width)
         words, bounds = _end_to_end([items[member] for member in members])
         owner, starts = _window_starts(bounds, width, 1)
-        originals = random.choice(members, _CALIBRATION_COPIES)
-        copies = _end_to_end([_edited(items[original], edit_ratio, width, random) for original in originals])
-        found = np.zeros(len(originals), bool)
-        for walk_seed in random.integers(2**32, size=_MAX_WALKS).tolist():
-            keys = Walk.draw(width, walk_seed).keys(words.astype(np.uint32), starts)
-            tables.append({"width": width, "seed": walk_seed, **_file_by_key(keys, members[owner])})
-            copy, item, _ = candidates(tables[-1:], *copies)
-            found[copy[item == originals[copy]]] = True
-            if found.mean() >= recall:
-                break
-        else:
-            raise ValueError(f"a recall of {recall} can't be reached with an edit ratio of {edit_ratio}")
+        walk_seeds, walks = random.integers(2**32, size=_MAX_WALKS).tolist(), []
+        for length in np.unique(lengths[members]).tolist():
+            originals = random.choice(np.flatnonzero(lengths == length), _CALIBRATION_COPIES)
+            copies = _edited(np.array([items[place] for place in originals], np.uint32), edit_ratio, width, random)
+            missed = np.arange(len(copies))
+            for number, walk_seed in enumerate(walk_seeds):
+                if number == len(walks):
+                    keys = Walk.draw(width, walk_seed).keys(words.astype(np.uint32), starts)
+                    walks.append({"width": width, "seed": walk_seed, **_file_by_key(keys, members[owner])})
+                copy, item, _ = candidates([walks[number]], *_end_to_end([copies[place] for place in missed]))
+                missed = np.delete(missed, copy[item == originals[missed[copy]]])
+                if len(missed) <= _allowed_misses(recall):
+                    break
+            else:
+                raise ValueError(f"a recall of {recall} can't be reached with an edit ratio of {edit_ratio}")
+        tables += walks
     return tables
 
 
+def _allowed_misses(recall: float) -> float:
+    """Three standard deviations fewer than test copies miss at exactly `recall`, so that luck doesn't end the walks."""
+    expected = _CALIBRATION_COPIES * (1 - recall)
+    return max(expected - 3 * (expected * recall) ** 0.5, 0)
+
+
 def _file_by_key(keys: np.ndarray, items: np.ndarray) -> dict:
     """The distinct pairs of `keys` and `item`, sorted, and a bit filter that spares most other keys the search.
 
@@ -124,14 +135,19 @@ def _look_up(table: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(probes, counts), table["item"][np.repeat(first, counts) + places_within(counts)]
 
 
-def _edited(item: np.ndarray, edit_ratio: float, width: int, random: np.random.Generator) -> np.ndarray:
-    """The item amid unrelated words, after as many random edits as are allowed."""
-    words = item.tolist()
-    for where, kind, new in random.integers(2**62, size=(int(edit_ratio * len(item)), 3)).tolist():
-        removed, added = ((1, [new]), (1, []), (0, [new]))[kind % 3]
-        words[where % len(words) : where % len(words) + removed] = added
-    before, after = (random.integers(2**62, size=size).tolist() for size in random.integers(width, size=2))
-    return np.array(before + words + after, np.uint64)
+def _edited(items: np.ndarray, edit_ratio: float, width: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Each row of equally long items amid unrelated words, after as many random edits as are allowed."""
+    count, length = items.shape
+    edits, kinds = int(edit_ratio * length), np.zeros(items.shape, np.int8)
+    # A word is kept (0), gets a new one before it (1), is deleted (2) or is replaced (3).
+    kinds[:, :edits] = random.integers(1, 4, (count, edits))
+    kinds = random.permuted(kinds, axis=1)
+    stays, (before, after) = kinds < 2, random.integers(width, size=(2, count), dtype=np.int32)
+    stops = before[:, None] + np.cumsum(kinds % 2 + stays, axis=1, dtype=np.int32)
+    sizes = stops[:, -1] + after
+    copies = random.integers(2**32, size=(count, sizes.max()), dtype=np.uint32)
+    copies[np.repeat(np.arange(count), stays.sum(axis=1)), stops[stays] - 1] = items[stays]
+    return [copy[:size] for copy, size in zip(copies, sizes.tolist())]
 
 
 def candidates(tables: Sequence[dict], words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -148,7 +164,9 @@ def candidates(tables: Sequence[dict], words: np.ndarray, bounds: np.ndarray) ->
         probes, item = _look_up(table, keys)
         window = probes % max(len(starts), 1)
         found.append(np.stack([owner[window], item, starts[window]]))
-    return np.unique(np.concatenate(found, axis=1), axis=1)
+    collisions = np.concatenate(found, axis=1)
+    collisions = collisions[:, np.lexsort(collisions[::-1])]
+    return collisions[:, run_starts(*collisions)]
 
 
 def edit_distances(item: Sequence[int], words: Sequence[int]) -> Iterator[int]:

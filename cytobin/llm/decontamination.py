@@ -34,8 +34,8 @@ class LeakSearch:
 
     A leak is a passage that at most `edit_ratio` times an item's length in word insertions, deletions and
     replacements turn into the item. Verbatim leaks are always found, and a share `recall` of the most
-    heavily edited ones. Items of fewer than `min_words` words occur by chance, so they can't leak. Each
-    `block_bytes` of benchmark text cost one scan of the corpus.
+    heavily edited ones at every item length. Items of fewer than `min_words` words occur by chance, so they
+    can't leak. Each `block_bytes` of benchmark text cost one scan of the corpus.
     """
 
     edit_ratio: float = 0.1
