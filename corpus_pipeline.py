@@ -19,8 +19,9 @@ from cytobin.llm.storage import store
 from cytobin.session import build_session
 from cytobin.sources.folders import Folder, scratch_folder
 
-# Fifty words of four letters and a space, so that a passage of more than fifty words is long enough to be cut.
+# A repeated passage is cut if it has this many bytes, or this many words however short they are.
 REPEAT_BYTES = 250
+REPEAT_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long repeated passages out wherever they stand, drop texts that this empties, and recount `n_chars`."""
-    return cut_repeats(docs, REPEAT_BYTES)
+    return cut_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

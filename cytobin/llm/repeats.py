@@ -4,8 +4,11 @@ A `SuffixIndex` tells which suffixes are tied. Only the few hundred bytes around
 compared exactly with the surroundings of the suffixes they are tied with. A crowded tie is split over
 several tasks. These settle what they can, and exchange 128-bit fingerprints of their distinct windows
 for the rest.
+
+Passages with many words in too few bytes for the index are rare, so each is fingerprinted where it stands.
 """
 
+import hashlib
 import itertools
 from functools import partial
 
@@ -40,13 +43,25 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 3) -> D
     return cut.selectExpr("row.doc_id", "bigint(length(data)) AS n_bytes", "spans", "kept")
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 3, length_column: str = "n_chars") -> DataFrame:
+def cut_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    batches: int = 3,
+    length_column: str = "n_chars",
+    min_words: int | None = None,
+) -> DataFrame:
     """The documents with the passages of `remove_repeats` cut out of their `text`, and any `length_column` recounted.
 
-    A character that a span cuts into goes whole. A document that the cuts leave without words is
-    dropped; one that had nothing to cut stays as it is, even if its text is null or empty.
+    With `min_words`, a repeated string that ASCII white space splits into so many words goes too, however
+    few bytes it has. A character that a span cuts into goes whole. A document that the cuts leave without
+    words is dropped; one that had nothing to cut stays as it is, even if its text is null or empty.
     """
-    cut = _cut(docs, _spans_in_batches(docs, min_bytes, batches), whole_characters=True)
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    spans = _spans_in_batches(docs, min_bytes, batches)
+    if min_words is not None:
+        spans = spans.unionByName(_wordy_spans(docs, min_words, min_bytes))
+    cut = _cut(docs, spans, whole_characters=True)
     text = F.col("kept").cast("string")
     shortened = F.col("row").withField("text", text)
     if length_column in docs.columns:
@@ -88,6 +103,60 @@ def _spans_in_batches(docs: DataFrame, min_bytes: int, batches: int) -> DataFram
         return repeated_spans(index, docs)
 
 
+def _wordy_spans(docs: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """Spans that cover all repeated strings of `min_words` words in fewer than `min_bytes` bytes.
+
+    Such a string holds a *core*, from the last byte of a word to the first byte of the word `min_words - 1`
+    further on. Cores that repeat grow to either side for as long as another copy agrees.
+    """
+    leftward = "struct(start - n AS start, stop, concat(core, X'00', substr(before, -n, n)) AS passage)"
+    rightward = "struct(start, stop + n AS stop, concat(core, X'01', substr(after, 1, n)) AS passage)"
+    sides = (
+        f"transform(sequence(0, length({side})), n -> {grown})"
+        for side, grown in (("before", leftward), ("after", rightward))
+    )
+
+    def repeated(rows: DataFrame, key: str) -> DataFrame:
+        return with_totals(rows, key, "doc, version, start", "copies > 1", copies="sum(1)")
+
+    with workspace(docs.sparkSession) as work:
+        texts, schema = docs.selectExpr(*DOC_KEY, TEXT_BYTES), f"{PLACE}, core binary, before binary, after binary"
+        cores = store(map_chunks(texts, "data", partial(_short_cores, min_words, min_bytes), schema), work)
+        passages = store(repeated(cores, "core"), work).selectExpr(*_KEY, f"inline(concat({', '.join(sides)}))")
+        return store(repeated(passages, "passage").select(*_KEY, "start", "stop"))
+
+
+def _short_cores(min_words: int, min_bytes: int, rows: pa.RecordBatch) -> Columns:
+    """Each core of under `min_bytes` bytes as a 128-bit fingerprint, with the bytes up to the neighbouring words."""
+    data, bounds = flat_bytes(rows["data"])
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[:-1] & in_word[1:]
+    joined[bounds] = False
+    opens, closes = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
+    stops = opens[min_words - 1 :] + 1
+    word = np.flatnonzero(stops - closes[: len(stops)] + 1 < min_bytes)
+    owner = np.searchsorted(bounds, closes[word]) - 1
+    within_text = stops[word] <= bounds[owner + 1]
+    word, owner = word[within_text], owner[within_text]
+    start, stop = closes[word] - 1, stops[word]
+    left = np.maximum.reduce([np.append(0, closes)[word], bounds[owner], stop - min_bytes])
+    right = np.minimum.reduce([np.append(opens, len(data))[word + min_words], bounds[owner + 1], start + min_bytes])
+    text = data.tobytes()
+
+    def between(firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        return [text[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]
+
+    return {
+        **{name: rows[name].take(owner) for name in _KEY},
+        "start": start - bounds[owner],
+        "stop": stop - bounds[owner],
+        "core": [hashlib.blake2b(core, digest_size=16).digest() for core in between(start, stop)],
+        "before": between(left, start),
+        "after": between(stop, right),
+    }
+
+
 def _cut_contexts(rows: pa.RecordBatch) -> Columns:
     wanted, owner = rows["wanted"].flatten(), np.repeat(np.arange(len(rows)), rows["wanted"].value_lengths())
     columns = {field.name: values for field, values in zip(wanted.type, wanted.flatten())}

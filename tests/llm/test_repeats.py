@@ -38,6 +38,24 @@ def masks_of(spans, texts):
     return masks
 
 
+def test_cutting_by_words_or_bytes_equals_brute_force(frame):
+    draw, pieces = random.Random(0), ["a", "b", "ab", "c" * 19, " ", " ", " ", "\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(300)]
+
+    def long_strings(text):
+        places = itertools.combinations(range(len(text) + 1), 2)
+        return [(start, stop) for start, stop in places if stop - start == 48 or len(text[start:stop].split()) == 4]
+
+    seen, expected = Counter(text[start:stop] for text in texts for start, stop in long_strings(text)), {-1: None}
+    for doc_id, text in enumerate(texts):
+        gone = {at for start, stop in long_strings(text) if seen[text[start:stop]] > 1 for at in range(start, stop)}
+        kept = "".join(letter for at, letter in enumerate(text) if at not in gone)
+        if kept.strip() or not gone:
+            expected[doc_id] = kept
+    docs = frame(DOCS, [(-1, None), *enumerate(texts)])
+    assert dict(rows_of(cut_repeats(docs, min_bytes=48, batches=1, min_words=4))) == expected
+
+
 def test_removal_equals_brute_force_on_planted_and_odd_rows(frame, many_partitions):
     passage, plain = prose(300, 1), prose(300, 2, "abcdefgh")
     texts = [
