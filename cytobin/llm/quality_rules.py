@@ -112,7 +112,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return ledger.withColumns({**verdict, "failed_rules": F.concat_ws(",", *names)})
 
 
-def ablations(ledger: DataFrame, policies: Sequence[Policy] = (MINIMAL, STANDARD, STRICT)) -> DataFrame:
+def ablations(ledger: DataFrame, policies: Sequence[Policy] = (MINIMAL, STANDARD, TRAINING, STRICT)) -> DataFrame:
     """For each `policy` and `rule`: what fails the rule, and what dropping or enforcing it would change.
 
     The ledger is first reduced to one row per combination of bits.
