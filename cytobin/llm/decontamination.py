@@ -1,12 +1,12 @@
 """Find and drop documents that contain a benchmark item, verbatim or lightly edited.
 
 Texts are compared as words, whatever their case, punctuation and spacing. The corpus is only scanned:
-the benchmark goes to the executors, as hash tables of CGK embeddings, in blocks of bounded size.
+tasks turn blocks of the benchmark into hash tables of CGK embeddings, which are broadcast one at a time.
 """
 
+import pickle
 import re
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.llm import cgk
-from cytobin.llm.corpus import DOC_KEY, TEXT, WHOLE_ROW, Columns, map_chunks
-from cytobin.llm.storage import store
+from cytobin.llm.corpus import DOC_KEY, TEXT, WHOLE_ROW, Columns, arrow_schema, map_chunks
+from cytobin.llm.storage import store, workspace
 from cytobin.llm.words import PLAIN_WORD_BYTES, Words, run_starts
 
 _KEY = ["doc", "version"]
 _LEAKS = "doc bigint, version bigint, item_id bigint, edits int, item_words int, stop_word bigint"
 
+# A block's index is stored in pieces, so that no row is large.
+_INDEX = "block bigint, piece int, data binary"
+_PIECE_BYTES = 2**17
+
 # Punctuation and signs beyond ASCII, and the kana and ideographs, each of which counts as a word.
 _WIDE_PUNCTUATION = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u3020]")
 _UNSPACED_LETTER = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
@@ -78,29 +82,50 @@ def _plain_words(texts: list[str]) -> Words:
     return Words.of(pa.array([plain(text) for text in texts], pa.binary()).view(pa.string()))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """The distinct items, each with a `block` that holds about `block_bytes` of text.
+
+    Items of like size share a block, which then needs few window widths. Each size gets a stretch of the
+    benchmark's bytes, and its items are spread over that by their hash.
+    """
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
-    block, size = [], 0
-    for item_id, text in items.orderBy(F.length("text"), "item_id", "text").toLocalIterator():
-        block.append((item_id, text))
-        size += len(text.encode()) + 1
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+    sized = items.withColumn("size", F.octet_length("text") + 1)
+    totals = sized.groupBy("size").agg(F.expr("sum(size) AS total"))
+    stretches = totals.selectExpr("*", "sum(total) OVER (ORDER BY size) - total AS start")
+    block = f"(start + pmod(xxhash64(item_id, text), total)) DIV {block_bytes} AS block"
+    return sized.join(F.broadcast(stretches), "size").selectExpr(block, "item_id", "text")
+
+
+def _index_blocks(blocks: DataFrame, search: LeakSearch) -> DataFrame:
+    """The pieces of each block's pickled ids, items and hash tables; none if it has no item that can leak."""
+    fields = arrow_schema(_INDEX)
+
+    def index(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        words = _plain_words(block["text"].to_pylist())
+        pairs = zip(block["item_id"].to_pylist(), words.by_text(words.hashes()))
+        if not (usable := [(item_id, item) for item_id, item in pairs if len(item) >= search.min_words]):
+            return fields.empty_table()
+        ids, items = map(list, zip(*usable))
+        data = pickle.dumps((ids, items, cgk.index_items(items, search.edit_ratio, search.recall, search.seed)))
+        pieces = [data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES)]
+        return pa.table([pa.repeat(block["block"][0], len(pieces)), np.arange(len(pieces)), pieces], schema=fields)
+
+    return blocks.groupBy("block").applyInArrow(index, _INDEX)
+
+
+def _fetch_index(indexes: DataFrame, block: int) -> tuple:
+    pieces = indexes.where(F.col("block") == block).select("piece", "data")
+    return pickle.loads(b"".join(data for _, data in sorted(pieces.toLocalIterator())))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     spark, texts = docs.sparkSession, docs.selectExpr(*DOC_KEY, f"{TEXT} AS text")
     found = [spark.createDataFrame([], _LEAKS).limit(0)]
-    for block in _blocks(benchmark, search.block_bytes):
-        words = _plain_words([text for _, text in block])
-        usable = [pair for pair in zip(block, words.by_text(words.hashes())) if len(pair[1]) >= search.min_words]
-        if usable:
-            ids, items = [item_id for (item_id, _), _ in usable], [item for _, item in usable]
-            tables = cgk.index_items(items, search.edit_ratio, search.recall, search.seed)
-            found.append(_scan(texts, (ids, items, tables), search.edit_ratio))
+    with workspace(spark) as work:
+        indexes = store(_index_blocks(_in_blocks(benchmark, search.block_bytes), search), work)
+        for (block,) in sorted(indexes.where("piece = 0").select("block").collect()):
+            found.append(_scan(texts, _fetch_index(indexes, block), search.edit_ratio))
     return reduce(DataFrame.union, found)
 
 
