@@ -1,7 +1,9 @@
 """Fingerprints that tie stored results to the inputs they were built from."""
 
 import hashlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +38,27 @@ def ordered_digest(table: DataFrame, order: str, text: str) -> str:
     """The SHA-256 of the SQL expression `text` over all rows, in the order of a unique integer column.
 
     SHA-256 can only be advanced in sequence. Spark therefore sorts and concatenates the rows into
-    pieces of bounded size, and these stream through the hash one partition at a time. It is for
+    pieces of bounded size, and one task streams these through the hash, however many they are. It is for
     comparing with other tools. Stores are guarded by `chunked_digest`, which is parallel.
     """
     pieces = (
         table.selectExpr(f"{order} AS place", f"{text} AS text")
         .groupBy(F.expr(f"place DIV {_ROWS_PER_PIECE} AS piece"))
         .agg(F.expr("binary(array_join(sort_array(collect_list(struct(place, text))).text, '')) AS data"))
-        .orderBy("piece")
+        .repartition(1)
+        .sortWithinPartitions("piece")
     )
+    # For an empty table Spark may start no task at all.
+    hashed = pieces.mapInArrow(_hash_pieces, "digest string").collect()
+    return hashed[0].digest if hashed else hashlib.sha256().hexdigest()
+
+
+def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digest = hashlib.sha256()
-    for piece in pieces.toLocalIterator():
-        digest.update(piece.data)
-    return digest.hexdigest()
+    for batch in batches:
+        for piece in batch["data"]:
+            digest.update(piece.as_buffer())
+    yield pa.record_batch({"digest": [digest.hexdigest()]})
 
 
 def table_checksum(table: DataFrame) -> str:

@@ -9,7 +9,7 @@ from cytobin.config import DEFAULTS, QcBounds
 from cytobin.errors import DataQualityError, StoreConflictError
 from cytobin.operators.cell_qc import judge_cells
 from cytobin.operators.counts import count_call_violations, summarize_cells
-from cytobin.operators.digests import chunked_digest
+from cytobin.operators.digests import chunked_digest, ordered_digest
 from cytobin.operators.matrix import choose_width
 from cytobin.operators.regions import index_regions
 from cytobin.plans import count_matrix
@@ -177,3 +177,21 @@ def test_deliveries_replace_whole_cells_and_can_be_merged_again(study, frame, ou
     assert deliver(without_calls, {**delivery, "IR01_N": "chr1\t1\t+\tCAA\t1\t1"}) == [replaced, kept]
     later = deliver(without_calls, {"IR01_M": "chr1\t1\t+\tCGA\t1\t1"})
     assert [origin for *_, origin in later] == ["kept", "kept", "inserted"]
+
+
+@pytest.mark.parametrize("records", [0, 350_000])
+def test_an_ordered_digest_fetches_nothing_but_the_digest(spark, many_partitions, monkeypatch, records):
+    table, fetched = spark.range(records).repartition(5), []
+
+    def recording(fetch):
+        def recorded(self):
+            fetched.extend(rows := list(fetch(self)))
+            return rows
+
+        return recorded
+
+    for name in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(table), name, recording(getattr(type(table), name)))
+    expected = hashlib.sha256("".join(f"{number}é" for number in range(records)).encode()).hexdigest()
+    assert ordered_digest(table, "id", "concat(id, 'é')") == expected
+    assert all(row == (expected,) for row in fetched)
