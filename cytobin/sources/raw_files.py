@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,12 @@ log = logging.getLogger(__name__)
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
 _FILES_PER_BATCH = 100_000
-_LISTING_TYPES = pa.schema({"file_path": "string", "size_bytes": "int64", "modified_at": pa.timestamp("ms", "UTC")})
+_ENTRY_SCHEMA = f"{LISTING_SCHEMA}, is_folder boolean"
+_ENTRY_TYPES = pa.schema(
+    {"file_path": "string", "size_bytes": "int64", "modified_at": pa.timestamp("us", "UTC"), "is_folder": "bool"}
+)
+
+_Entry = tuple[str, int, int, bool]
 
 
 def _prefix(spark: SparkSession, base: str | None) -> str:
@@ -38,32 +44,56 @@ def _decoded_path(spark: SparkSession, uri: str, base: str | None = None) -> Col
     return F.regexp_replace(decoded, rf"\A{re.escape(_prefix(spark, base))}/", "/")
 
 
-def _walk(folder: Folder, prefix: str) -> Iterator[tuple[str, int, int]]:
+def _in_batches(entries: Iterator[_Entry]) -> Iterator[pa.RecordBatch]:
+    for batch in batched(entries, _FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*batch)), schema=_ENTRY_TYPES)
+
+
+def _walk(folder: Folder) -> Iterator[_Entry]:
+    """What matches a path. Folders are left to tasks, unless only the session's Hadoop client can open them."""
     files, location = folder.locate()
-    pending = [files.globStatus(location)]
+    pending, mounted = [files.globStatus(location)], files.getUri().getScheme() == "file"
     if pending[0] is None:
         raise CytobinError(f"{folder.path} doesn't exist")
     while pending:
         for entry in pending.pop():
-            if entry.isDirectory():
+            if (is_folder := entry.isDirectory()) and not mounted:
                 pending.append(files.listStatus(entry.getPath()))
             else:
-                path = entry.getPath().toUri().getPath()
-                shown = path.removeprefix(prefix) if path.startswith(f"{prefix}/") else path
-                yield shown, entry.getLen(), entry.getModificationTime()
+                yield entry.getPath().toUri().getPath(), entry.getLen(), 1000 * entry.getModificationTime(), is_folder
+
+
+def _children(folder: str) -> Iterator[_Entry]:
+    """A mounted folder's entries as Hadoop shows them: timed to the millisecond, and without its checksum files."""
+    for entry in LocalFileSystem().get_file_info(FileSelector(folder)):
+        is_checksum = entry.base_name.startswith(".") and entry.base_name.endswith(".crc")
+        if entry.type != FileType.NotFound and not is_checksum:
+            yield entry.path, entry.size or 0, entry.mtime_ns // 10**6 * 1000, entry.type == FileType.Directory
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+    return _in_batches(entry for folder in folders for entry in _children(folder))
 
 
 def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """List `file_path`, `size_bytes` and `modified_at` of all files below a folder, without opening any.
 
-    Spark's own listing leaves out empty files and names that start with `_` or `.`. So the file system is
-    walked directly, and the entries are stored in batches as they come.
+    Spark's own listing leaves out empty files and names that start with `_` or `.`. So tasks list a mounted
+    file system themselves, one level of the tree at a time. Any other is walked through the session's
+    Hadoop client, which has its settings and credentials, and the entries are stored in batches as they come.
     """
     listing, names = scratch_folder(spark, "listing"), []
-    for batch in batched(_walk(Folder(spark, folder), _prefix(spark, base)), _FILES_PER_BATCH):
+    for batch in _in_batches(_walk(Folder(spark, folder))):
         names.append(f"batch{len(names)}")
-        listing.write(names[-1], spark.createDataFrame(pa.table(list(zip(*batch)), schema=_LISTING_TYPES)))
-    return listing.read_all(names, LISTING_SCHEMA)
+        listing.write(names[-1], spark.createDataFrame(pa.Table.from_batches([batch])))
+    level = listing.read_all(names, _ENTRY_SCHEMA)
+    while pending := (folders := level.where("is_folder")).count():
+        names.append(f"level{len(names)}")
+        dealt = folders.repartition(min(pending, spark.sparkContext.defaultParallelism))
+        level = listing.write(names[-1], dealt.mapInArrow(_list_folders, _ENTRY_SCHEMA))
+    found = listing.read_all(names, _ENTRY_SCHEMA).where("NOT is_folder").drop("is_folder")
+    return found.withColumn("file_path", F.regexp_replace("file_path", rf"\A{re.escape(_prefix(spark, base))}/", "/"))
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], base: str | None, wanted: str = "true") -> DataFrame:

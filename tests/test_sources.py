@@ -8,6 +8,7 @@ from cytobin.operators.annotations import check_sample_sheet
 from cytobin.operators.catalogs import catalog_site_files
 from cytobin.operators.regions import index_regions, tile_chromosomes
 from cytobin.plans.ingest import ingest_sites
+from cytobin.sources.raw_files import list_files
 from cytobin.sources.study import Study
 from tests.comparison import assert_same_rows, rows_of
 
@@ -51,6 +52,22 @@ def test_empty_and_hidden_files_are_listed(spark, tmp_path):
     assert rows_of(catalog_site_files(listing), "cell_id") == [("IR01__A",)]
 
 
+def test_tasks_list_a_mounted_tree_just_as_hadoop_does(spark, tmp_path, monkeypatch):
+    names = ["top.tsv", "a b+é%/_hidden/.deep", *(f"cells/{number % 3}/{number}.tsv" for number in range(12))]
+    folder = write_files(tmp_path / "in (1)", dict.fromkeys([*names, ".top.tsv.crc"], "x"))
+    Path(folder, "linked").symlink_to(Path(folder, "a b+é%"))
+    Path(folder, "broken").symlink_to(Path(folder, "absent"))
+    Path(folder, "bare").mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./mount", tmp_path.as_uri())
+    through_hadoop = rows_of(list_files(spark, "viewfs://listed/mount/in (1)", "viewfs://listed/mount/in (1)"))
+    assert {row[0] for row in through_hadoop} == {f"/{name}" for name in [*names, "linked/_hidden/.deep"]}
+
+    uploaded, upload = [], spark.createDataFrame
+    monkeypatch.setattr(spark, "createDataFrame", lambda rows: uploaded.append(len(rows)) or upload(rows))
+    assert rows_of(list_files(spark, folder, folder)) == through_hadoop
+    assert uploaded == [1]
+
+
 def test_site_files_of_any_ending_are_ingested_and_unread_ones_reported(spark, tmp_path, out, caplog):
     line = "chr1\t5\t+\tCGA\t1\t2"
     texts = {"IR01_A.allc.tsv.gz": line, "IR01_C.txt": line, "IR01_D.tsv": "", "_IR01_E.tsv": line}
