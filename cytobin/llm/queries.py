@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytobin.llm import quality_rules
+from cytobin.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from cytobin.llm.collocations import count_phrases, rank_collocations
 from cytobin.llm.decontamination import flag_contaminated
+from cytobin.llm.infilling import rearrange, restored_text
 from cytobin.llm.language_id import identify_languages, train_language_model
 from cytobin.llm.licenses import scan_licenses
 from cytobin.llm.line_quality import score_quality, train_quality_model
@@ -26,6 +29,7 @@ from cytobin.sources.folders import scratch_folder
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+BYTE_TOKENIZER_NAME = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
@@ -145,3 +149,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         f"if(gap_reason IS NULL, record_type, {damage}) AS record_type",
         f"{page_id_of('refers_to')} AS refers_to",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases among those of two to five words that occur 100 times or more."""
+    return rank_collocations(count_phrases(read_table(spark, data_dir, "documents")))
+
+
+def byte_pair_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    codec = BytePairCodec.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_NAME))
+    return decode_documents(encode_documents(read_table(spark, data_dir, "documents"), codec), codec).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and its restoration."""
+    return rearrange(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )

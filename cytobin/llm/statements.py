@@ -61,3 +61,58 @@ WITH payloads AS (
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM payloads
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), occurrences AS (
+    SELECT lang, unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i:i + size - 1])) AS words
+    FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces)
+), frequent AS (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 100
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), cuts AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score, cut
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM frequent) whole
+    JOIN frequent head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN frequent rest ON rest.lang = whole.lang AND rest.words = whole.words[cut + 1:]
+    JOIN totals ON totals.lang = whole.lang
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM cuts
+WHERE NOT EXISTS (
+    FROM cuts longer
+    WHERE longer.lang = cuts.lang AND longer.a = cuts.a AND longer.phrase != cuts.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n,
+        list_transform([1, 9, 17, 25], lambda i: ('0x' || substr(sha256(concat('1:', doc_id)), i, 8))::BIGINT) AS h
+    FROM documents
+), parts AS (
+    SELECT doc_id, whole, n, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        coalesce(array_to_string(units[1:a], ''), '') AS before,
+        coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(units[b + 1:n], ''), '') AS after
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(before)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', before, '<S>', after, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', after, '<P>', before, '<M>', middle) ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""

@@ -3,8 +3,9 @@
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,28 +13,43 @@ from cytobin.sources.folders import Folder, scratch_folder
 
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.Lock()
-_cleanup_users: Counter[SparkSession] = Counter()
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each write in the block as it ends, not at a later garbage collection."""
-    with _cleanup_lock:
-        borrowed = spark in _cleanup_users or spark.conf.get(_CLEANUP_SETTING, None) is None
+def _preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Use this value inside the block, unless the session has chosen one of its own."""
+    key = spark, setting
+    with _settings_lock:
+        borrowed = key in _setting_users or spark.conf.get(setting, None) is None
         if borrowed:
-            _cleanup_users[spark] += 1
-            spark.conf.set(_CLEANUP_SETTING, "true")
+            _setting_users[key] += 1
+            spark.conf.set(setting, value)
     try:
         yield
     finally:
-        with _cleanup_lock:
+        with _settings_lock:
             if borrowed:
-                _cleanup_users[spark] -= 1
-                if not _cleanup_users[spark]:
-                    del _cleanup_users[spark]
-                    spark.conf.unset(_CLEANUP_SETTING)
+                _setting_users[key] -= 1
+                if not _setting_users[key]:
+                    del _setting_users[key]
+                    spark.conf.unset(setting)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free the shuffle files of each write in the block as it ends, not at a later garbage collection."""
+    return _preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+@contextmanager
+def merging_in_place(spark: SparkSession) -> Iterator[None]:
+    """Let joins of `SortedTable`s in the block use their stored order, also on more keys than the bucket's."""
+    with (
+        _preferring(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+        _preferring(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
+    ):
+        yield
 
 
 def store(table: DataFrame, folder: Folder | None = None, name: str | None = None) -> DataFrame:
@@ -44,6 +60,37 @@ def store(table: DataFrame, folder: Folder | None = None, name: str | None = Non
     return folder.read(name, table.schema)
 
 
+@dataclass(frozen=True)
+class SortedTable:
+    """A table in `folder` that is dealt into `shards` by its `key` column, and sorted within each.
+
+    Spark learns of such a layout only through its catalog, so the table is listed there for a moment.
+    """
+
+    folder: Folder
+    schema: str
+    key: str
+    shards: int
+
+    def write(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Store the rows. They are shuffled only if they don't already lie in these shards."""
+        spark, name = self.folder.spark, f"sorted_{uuid.uuid4().hex}"
+        writer = rows.repartition(self.shards, self.key).write.bucketBy(self.shards, self.key).sortBy(*order)
+        with shuffles_released(spark):
+            writer.saveAsTable(name, "parquet", path=self.folder.path, **PARQUET_OPTIONS)
+        spark.sql(f"DROP TABLE {name}")
+
+    def read(self, order: Sequence[str]) -> DataFrame:
+        """The rows. `order` is the one they were written in, or any other that follows from it."""
+        spark, name = self.folder.spark, f"sorted_{uuid.uuid4().hex}"
+        location = self.folder.path.replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"CLUSTERED BY ({self.key}) SORTED BY ({', '.join(order)}) INTO {self.shards} BUCKETS"
+        spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION '{location}'")
+        rows = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return rows
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Folder]:
     """A new scratch folder for tables that are needed only inside the block, and removed after it."""

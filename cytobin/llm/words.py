@@ -71,6 +71,12 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def from_flat_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of `flat_bytes`: the bytes of `data` between each two bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def count_byte_kinds(strings: pa.Array) -> dict[str, np.ndarray]:
     """For each kind of byte, how many each string has."""
     data, bounds = flat_bytes(strings)
