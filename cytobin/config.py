@@ -1,7 +1,7 @@
 """One configuration for all jobs, with defaults for a ten-sample whole-genome study."""
 
 import typing
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, is_dataclass, replace
 
 CONDITIONS = ("IR", "NR")
@@ -26,22 +26,32 @@ def _require_positive(section: object, *names: str) -> None:
 
 @dataclass(frozen=True)
 class StudyDesign:
-    """The totals that a complete study is expected to have; `None` switches a check off."""
+    """The totals that a complete study is expected to have; `None` switches a check off.
+
+    `other_samples` is expected of each allowed condition besides IR and NR.
+    """
 
     samples: int | None = 10
     ir_samples: int | None = 5
     nr_samples: int | None = 5
     cells: int | None = None
+    other_samples: int | None = None
+
+    def samples_of(self, condition: str) -> int | None:
+        """How many samples a condition is expected to have."""
+        return {"IR": self.ir_samples, "NR": self.nr_samples}.get(condition, self.other_samples)
 
-    def expectations(self) -> dict[str, int]:
+    def expectations(self, conditions: Sequence[str] = CONDITIONS) -> dict[str, int]:
         """The totals that are switched on, by name."""
-        return {name: total for name, total in vars(self).items() if total is not None}
+        by_condition = {f"{name.lower()}_samples": self.samples_of(name) for name in conditions}
+        totals = {"samples": self.samples, **by_condition, "cells": self.cells}
+        return {name: total for name, total in totals.items() if total is not None}
 
-    def unmet(self, found: Mapping[str, int]) -> list[str]:
+    def unmet(self, found: Mapping[str, int], conditions: Sequence[str] = CONDITIONS) -> list[str]:
         """Describe each total in `found` that differs from its expectation."""
         return [
             f"expected {total} {name}, found {found[name]}"
-            for name, total in self.expectations().items()
+            for name, total in self.expectations(conditions).items()
             if name in found and found[name] != total
         ]
 
@@ -97,18 +107,29 @@ class CountSettings:
 
 @dataclass(frozen=True)
 class ScoreSettings:
-    """From hypomethylation scores to the components that clustering works on."""
+    """From hypomethylation scores to the components that clustering works on.
+
+    `loadings` are `shared` with all tasks, which is fastest, or kept as a `table`, which suits any number of bins.
+    """
 
     store_cutoff: float = 0.9
     binarize_cutoff: float = 0.95
     min_cell_percent: float = 0.5
     components: int = 30
     p_cutoff: float = 0.1
+    loadings: str = "shared"
+
+    def __post_init__(self) -> None:
+        _require_choice("loadings", self.loadings, ("shared", "table"))
 
 
 @dataclass(frozen=True)
 class ClusterSettings:
-    """Communities, t-SNE and consensus clusters on uncorrected components."""
+    """Communities, t-SNE and consensus clusters on uncorrected components.
+
+    The `classifier` that assigns cells to consensus cores is `discriminant` or a `forest` of `trees`. The upper
+    levels of every Leiden run, on any graph, are dealt into one shard per `rows_per_shard` nodes and edges.
+    """
 
     neighbors: int = 25
     resolution: float = 1.0
@@ -121,9 +142,15 @@ class ClusterSettings:
     max_train_cells: int = 500
     max_confusion: float = 0.25
     max_merge_steps: int = 20
+    classifier: str = "discriminant"
+    trees: int = 64
+    tree_depth: int = 12
+    rows_per_shard: int = 250_000
 
     def __post_init__(self) -> None:
+        _require_choice("classifier", self.classifier, ("discriminant", "forest"))
         _require_positive(self, "neighbors", "perplexity", "repeats", "train_share", "max_train_cells")
+        _require_positive(self, "trees", "tree_depth", "rows_per_shard")
 
 
 @dataclass(frozen=True)
@@ -157,7 +184,11 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class LayoutSettings:
-    """The neighbour graph of the corrected latent, its communities and its layouts."""
+    """The neighbour graph of the corrected latent, its communities and its layouts.
+
+    In any layout, blocks of cells tell each other their positions `exchanges` times in 250 epochs. A cell with
+    over 1,024 edges moves only then, so with 250 exchanges it moves as often as any other.
+    """
 
     neighbors: int = 15
     resolution: float = 1.0
@@ -165,9 +196,10 @@ class LayoutSettings:
     spread: float = 1.0
     target_column: str = "cell_type"
     target_weights: str = "0.2 0.5 0.7 0.9"
+    exchanges: int = 10
 
     def __post_init__(self) -> None:
-        _require_positive(self, "neighbors", "spread")
+        _require_positive(self, "neighbors", "spread", "exchanges")
 
 
 @dataclass(frozen=True)

@@ -26,8 +26,7 @@ from cytobin.graph.space import CellSpace
 from cytobin.scaling.keys import uniform_draw
 from cytobin.scaling.lineage import materialize, measure
 
-EXCHANGES = 10
-EPOCHS_PER_EXCHANGE = 25
+EPOCHS = 250
 
 _REPORTS_PER_CELL = 3
 _EXCHANGES_PER_CHECKPOINT = 5
@@ -152,11 +151,12 @@ def _starting_position(space: CellSpace, scale: float, seed: int) -> str:
     return f"array({', '.join(coordinates)})"
 
 
-def _advance(block: Block, optimize: Optimizer, exchange: int, seed: int) -> pa.Table:
+def _advance(block: Block, optimize: Optimizer, exchange: int, exchanges: int, seed: int) -> pa.Table:
     sample = np.flatnonzero((block.matrix("reported_to") == block.number).any(axis=1))
     if len(sample) < 2:
         sample = np.arange(len(block.nodes))
-    progress = (exchange + np.arange(EPOCHS_PER_EXCHANGE) / EPOCHS_PER_EXCHANGE) / EXCHANGES
+    epochs = math.ceil(EPOCHS / exchanges)
+    progress = (exchange + np.arange(epochs) / epochs) / exchanges
     layouts = block.matrix("position").view(np.complex64).T.copy()
     strains = np.zeros((len(layouts), 3, len(block.nodes)))
     for points, weights, strain in zip(layouts, block.weights.T, strains):
@@ -180,18 +180,18 @@ def _settle_hubs(state: DataFrame, layers: int) -> DataFrame:
 
 
 def _lay_out(
-    space: CellSpace, graph: BlockGraph, optimize: Optimizer, scale: float, layers: int, seed: int
+    space: CellSpace, graph: BlockGraph, optimize: Optimizer, scale: float, layers: int, exchanges: int, seed: int
 ) -> DataFrame:
     position = f"flatten(array_repeat({_starting_position(space, scale, seed)}, {layers})) AS position"
     state = graph.nodes.table.selectExpr(*NODE_COLUMNS, position)
-    for exchange in range(EXCHANGES):
+    for exchange in range(exchanges):
         if exchange and exchange % _EXCHANGES_PER_CHECKPOINT == 0:
             state = materialize(state)
         draws = (uniform_draw("node", seed, f"report {exchange} {turn}") for turn in range(_REPORTS_PER_CELL))
         reported_to = F.expr(f"array({', '.join(f'int({draw} * {graph.blocks})' for draw in draws)})")
         state = graph.update(
             state.withColumn("reported_to", reported_to),
-            partial(_advance, optimize=optimize, exchange=exchange, seed=seed),
+            partial(_advance, optimize=optimize, exchange=exchange, exchanges=exchanges, seed=seed),
             "position array<float>, strain array<double>",
             F.col("reported_to"),
         )
@@ -214,16 +214,17 @@ def umap(
     spread: float = DEFAULTS.layout.spread,
     seed: int = 0,
     layers: int = 1,
+    exchanges: int = DEFAULTS.layout.exchanges,
 ) -> DataFrame:
     """Lay out each `layer` of a fuzzy graph as `cell_id`, `umap1`, `umap2`, verified to be finite."""
     a, b = similarity_curve(min_dist, spread)
-    placed = _lay_out(space, graph, partial(_umap_epochs, a=a, b=b), 4.0, layers, seed)
+    placed = _lay_out(space, graph, partial(_umap_epochs, a=a, b=b), 4.0, layers, exchanges, seed)
     return placed.withColumnsRenamed({"x": "umap1", "y": "umap2"})
 
 
-def tsne(space: CellSpace, graph: BlockGraph, seed: int = 0) -> DataFrame:
+def tsne(space: CellSpace, graph: BlockGraph, seed: int = 0, exchanges: int = DEFAULTS.layout.exchanges) -> DataFrame:
     """Lay out a graph of perplexity pairs as `cell_id`, `tsne1`, `tsne2`, verified to be finite."""
     # A t-SNE layout's area grows with its cells; starting near that size saves the slow expansion.
     scale = 0.3 * math.sqrt(graph.size)
-    placed = _lay_out(space, graph, partial(_tsne_epochs, cells=graph.size), scale, 1, seed)
+    placed = _lay_out(space, graph, partial(_tsne_epochs, cells=graph.size), scale, 1, exchanges, seed)
     return placed.selectExpr("cell_id", "x AS tsne1", "y AS tsne2")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from cytobin.config import DEFAULTS, Settings
 from cytobin.graph.affinities import fuzzy_pairs, perplexity_pairs
 from cytobin.graph.blocks import BlockGraph, build_block_graph
+from cytobin.graph.communities import find_communities
+from cytobin.graph.layouts import umap
 from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
 from cytobin.graph.space import CellSpace, index_space
 from cytobin.scaling.lineage import materialize
@@ -21,6 +23,12 @@ def perplexity_neighbors(perplexity: float) -> int:
     return math.ceil(3 * perplexity)
 
 
+def communities_of(graph: BlockGraph, resolution: float, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each `cell_id` with its `community`, found as the settings say."""
+    found = find_communities(graph, resolution, settings.seed, rows_per_shard=settings.clusters.rows_per_shard)
+    return found.drop("community_size")
+
+
 @dataclass(frozen=True)
 class Neighborhoods:
     """One search's ranked neighbours, from which graphs with that many or fewer are cut."""
@@ -50,3 +58,8 @@ class Neighborhoods:
         """The graph for t-SNE."""
         nearest = self.edges.where(f"neighbor_rank <= {perplexity_neighbors(perplexity)}")
         return build_block_graph(self.space, perplexity_pairs(nearest, perplexity))
+
+    def umap(self, graph: BlockGraph, settings: Settings = DEFAULTS, layers: int = 1) -> DataFrame:
+        """The UMAP layouts of a graph of these cells, made as the settings say."""
+        options = settings.layout
+        return umap(self.space, graph, options.min_dist, options.spread, settings.seed, layers, options.exchanges)

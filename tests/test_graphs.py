@@ -17,7 +17,7 @@ from cytobin.graph.neighbors import approximate_neighbors, exact_neighbors
 from cytobin.graph.silhouette import silhouettes
 from cytobin.graph.space import index_space
 from cytobin.operators.classify import cross_validate
-from cytobin.plans.neighborhoods import Neighborhoods
+from cytobin.plans.neighborhoods import Neighborhoods, communities_of
 from cytobin.scaling.actions import run_together
 from tests import brute_force
 from tests.comparison import rows_of
@@ -108,6 +108,20 @@ def test_communities_survive_hubs_and_summaries_of_many_shards(cells_at):
     )
 
 
+def test_shard_size_and_exchanges_are_settings(spark, cells_at):
+    points = blobs([70, 60, 50], distance=5)
+    near = Neighborhoods.search(cells_at(points), "vector", 8)
+    graph = near.fuzzy_graph(8)
+    settings = Settings().override({"clusters.rows_per_shard": 100, "layout.exchanges": 3})
+    with patch("cytobin.graph.levels._deal", wraps=levels._deal) as dealt:
+        communities = dict(rows_of(communities_of(graph, 1.0, settings)))
+    assert max(call.args[1] for call in dealt.call_args_list) > 1
+    brute_force.assert_good_communities(rows_of(near.fuzzy_pairs(8), "cell_a", "cell_b", "weight"), communities)
+    with patch.object(type(graph), "update", autospec=True, side_effect=type(graph).update) as exchanged:
+        plane = np.array([point for _, *point in rows_of(near.umap(graph, settings), "cell_id", "umap1", "umap2")])
+    assert exchanged.call_count == 3 and brute_force.kept_neighbors(points, plane) > 0.5
+
+
 def test_levels_end_when_nothing_merges_although_no_shard_holds_the_graph(cells_at, frame):
     links = [(name_of(place), name_of(place + 20), 1.0) for place in range(20)]
     space = index_space(cells_at(blobs([40])), "vector")
