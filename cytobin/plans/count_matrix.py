@@ -7,6 +7,7 @@ finished result: the cell and region tables, and the list of the verified parts
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -29,10 +30,12 @@ from cytobin.operators.matrix import (
     summarize_counts,
 )
 from cytobin.operators.regions import Regions, index_regions
+from cytobin.operators.vectors import scale_vectors, to_vectors
 from cytobin.plans.annotations import load_annotator
 from cytobin.scaling.actions import run_together
-from cytobin.scaling.keys import in_parts, rows_of_part
+from cytobin.scaling.keys import rows_of_part
 from cytobin.scaling.lineage import Measured, materialize, measure
+from cytobin.scaling.parts import work_in_parts
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
 
@@ -204,28 +207,32 @@ def _reusable_cells(axes: Axes, out: Folder) -> DataFrame:
     return valid
 
 
-def _count_part(study: Study, axes: Axes, cells: Measured, out: Folder, settings: Settings) -> None:
-    """Count some cells in one scan. A second one, for the quarantine, runs only if it has rows to find."""
-    context = settings.counts.context
+def _scan_calls(study: Study, axes: Axes, context: str, cells: Measured) -> tuple[DataFrame, DataFrame]:
+    """The tallies of some cells, and their invalid calls."""
     calls = rows_of_part(study["site_calls"].where(context_matches(context)), "cell_id", cells, "match_id")
+    return tally_regions(calls, axes.regions, context), invalid_calls(calls, axes.regions.chromosomes(), context)
+
+
+def _count_part(out: Folder, settings: Settings, cells: Measured, tallies: DataFrame, invalid: DataFrame) -> int:
+    """Store some cells' rows and return their number. The invalid calls are read only if there are any to find."""
     with (out / "rows").publish(addition=True) as part:
-        rows = part.write("rows", sparse_rows(cells.table, tally_regions(calls, axes.regions, context), "suspect"))
-        doubtful = calls.limit(0) if rows.where("suspect > 0").isEmpty() else calls
+        rows = part.write("rows", sparse_rows(cells.table, tallies, "suspect"))
         reports = part.write_all(
             {
-                "invalid_calls": invalid_calls(doubtful, axes.regions.chromosomes(), context),
+                "invalid_calls": invalid.limit(0) if rows.where("suspect > 0").isEmpty() else invalid,
                 "cells_without_calls": cells.table.where("calls = 0").select("cell_id"),
             }
         )
         if settings.strict:
             refuse_any(reports["invalid_calls"].select("cell_id", "rule").distinct(), "invalid site calls")
             refuse_any(reports["cells_without_calls"], "selected cells have no site calls")
+    return cells.rows
 
 
 def _complete_rows(study: Study, axes: Axes, out: Folder, settings: Settings) -> tuple[DataFrame, int]:
     """Count the cells that lack a valid stored row; return each cell's `status`, and how many were built.
 
-    A part is a range of cell ids, so with calls stored cell by cell its scan skips those of other parts.
+    However many parts there are, the calls are scanned once each for depths, for sums and for invalid ones.
     """
     resuming = bool((out / "rows").versions())
     cells = axes.cells.table.withColumn("valid", F.lit(False))
@@ -236,9 +243,8 @@ def _complete_rows(study: Study, axes: Axes, out: Folder, settings: Settings) ->
     if not (resuming and pending.isEmpty()):
         depths = study["site_calls"].groupBy(F.expr("cell_id AS match_id")).agg(F.expr("count(*) AS calls"))
         sized = pending.join(depths, "match_id", "left").fillna(0, ["calls"])
-        for part in in_parts(sized, "match_id", settings.counts.calls_per_part, "calls"):
-            _count_part(study, axes, part, out, settings)
-            built += part.rows
+        scan, count = partial(_scan_calls, study, axes, settings.counts.context), partial(_count_part, out, settings)
+        built = sum(work_in_parts(sized, "match_id", settings.counts.calls_per_part, "calls", scan, "cell_id", count))
     return statuses, built
 
 
@@ -301,6 +307,13 @@ def build_matrix(study: Study, out: Folder, settings: Settings = DEFAULTS) -> Da
     return CountMatrix.open(out).table()
 
 
+def publish_vectors(matrix: CountMatrix, out: Folder) -> DataFrame:
+    """Publish both layers as sparse `pyspark.ml` vectors, plain and scaled, with the cell and region tables."""
+    vectors = scale_vectors(to_vectors(matrix.layers, matrix.features))
+    with out.publish() as result:
+        return result.write_all({"vectors": vectors, "cells": matrix.cells, "regions": matrix.regions})["vectors"]
+
+
 def summarize_build(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
     """Size up the matrix without building it; fail if `counts.width` would be too narrow for it."""
     cells, regions = study["selected_cells"], index_regions(study["retained_regions"], settings.counts.bin_size)

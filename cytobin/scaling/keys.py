@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytobin.scaling.lineage import Measured, materialize, measure
@@ -15,6 +15,9 @@ _PLACE_BITS = 33
 # Running sums are taken within stretches of this many rows, and then over the stretches.
 _ROWS_PER_STRETCH = 2**16
 
+# The column in which `number_parts` puts a row's part.
+PART = "_part"
+
 
 def number_rows(table: DataFrame, order: Sequence[str | Column], name: str, **totals: str) -> Measured:
     """Add `name`, numbering the rows from 0 without gaps in the given order.
@@ -34,21 +37,48 @@ def number_rows(table: DataFrame, order: Sequence[str | Column], name: str, **to
     return replace(ranges, table=numbered)
 
 
+def salt(spark: SparkSession, *spread_by: str | Column) -> Column:
+    """A number that spreads the rows of one key over all shuffle partitions, the same way on every attempt."""
+    return F.pmod(F.xxhash64(*spread_by), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def first_in_group(table: DataFrame, group: str, order: Sequence[str | Column], limit: int) -> DataFrame:
+    """The first `limit` rows of each group in ascending `order`, with their `place` from 1.
+
+    They are among the first of their salts, so no task sorts a whole group.
+    """
+    for keys in ([group, salt(table.sparkSession, *order)], [group]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        table = table.withColumn("place", place).where(F.col("place") <= limit)
+    return table
+
+
+def measure_part(items: DataFrame, key: str, work: str) -> Measured:
+    """Measure some of a to-do list, with its `first` and `last` key and its total `work`."""
+    return measure(items, first=f"min({key})", last=f"max({key})", work=f"sum({work})")
+
+
+def number_parts(pending: DataFrame, key: str, size: int, work: str) -> tuple[DataFrame, list[int]]:
+    """Add the `PART` of each row, and list the parts: ranges of `key` with `size` of `work` plus at most one row's."""
+    numbered = number_rows(pending, [key], "_place").table
+    rows = numbered.selectExpr("*", f"_place DIV {_ROWS_PER_STRETCH} AS _stretch", f"{work} AS _work")
+    stretches = rows.groupBy("_stretch").agg(F.expr("sum(_work) AS _work"))
+    starts = stretches.selectExpr("_stretch", "sum(_work) OVER (ORDER BY _stretch) - _work AS _start")
+    before = "_start + sum(_work) OVER (PARTITION BY _stretch ORDER BY _place) - _work"
+    part = F.expr(f"({before}) DIV {size}").alias(PART)
+    dealt = materialize(rows.join(starts, "_stretch").select(*pending.columns, part))
+    return dealt, sorted(number for (number,) in dealt.select(PART).distinct().collect())
+
+
 def in_parts(pending: DataFrame, key: str, size: int, work: str = "1") -> Iterator[Measured]:
     """Cut a to-do list into consecutive ranges of `key`, each with `size` of `work` plus at most one row's."""
-    bounds = {"first": f"min({key})", "last": f"max({key})", "work": f"sum({work})"}
-    whole = measure(pending, **bounds)
+    whole = measure_part(pending, key, work)
     if whole.rows and whole.totals["work"] <= size:
         yield whole
     elif whole.rows:
-        numbered = number_rows(whole.table, [key], "_place").table
-        rows = numbered.selectExpr("*", f"_place DIV {_ROWS_PER_STRETCH} AS _stretch", f"{work} AS _work")
-        stretches = rows.groupBy("_stretch").agg(F.expr("sum(_work) AS _work"))
-        starts = stretches.selectExpr("_stretch", "sum(_work) OVER (ORDER BY _stretch) - _work AS _start")
-        before = "_start + sum(_work) OVER (PARTITION BY _stretch ORDER BY _place) - _work"
-        dealt = materialize(rows.join(starts, "_stretch").withColumn("_part", F.expr(f"({before}) DIV {size}")))
-        for (part,) in sorted(dealt.select("_part").distinct().collect()):
-            yield measure(dealt.where(f"_part = {part}").select(*pending.columns), **bounds)
+        dealt, numbers = number_parts(whole.table, key, size, work)
+        for number in numbers:
+            yield measure_part(dealt.where(F.col(PART) == number).drop(PART), key, work)
 
 
 def rows_of_part(table: DataFrame, column: str, part: Measured, key: str) -> DataFrame:

@@ -24,7 +24,7 @@ COMPLETE_MARKER = "_COMPLETE"
 
 # A whole-genome row of counts is megabytes long but compresses well, and a reader may unpack a whole
 # row group at once. Tables with lists therefore get small row groups, checked after every few rows.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 4}
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 4}
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,8 @@ class Folder:
         if name.endswith(TEXT_ENDINGS):
             write_delimited(table, (self / name).path, partition_by)
         else:
-            options = _SMALL_ROW_GROUPS if any(kind.startswith("array") for _, kind in table.dtypes) else {}
+            has_lists = any(kind.startswith(("array", "vector")) for _, kind in table.dtypes)
+            options = SMALL_ROW_GROUPS if has_lists else {}
             table.write.options(**options).partitionBy(*partition_by).parquet((self / name).path)
         return self.read(name, table.schema)
 
@@ -176,3 +177,14 @@ class Version(Folder):
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty output folder in the session's shared storage."""
     return Folder(spark, shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Folder]:
+    """A new scratch folder for tables that are needed only inside the block, and removed after it."""
+    folder = scratch_folder(spark, "work")
+    try:
+        yield folder
+    finally:
+        files, location = folder.locate()
+        files.delete(location, True)

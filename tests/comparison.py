@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from cytobin.sources.study import TABLES
@@ -59,3 +60,9 @@ def results_of(spark: SparkSession, data_dir: str, queries: Iterable[Callable])
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in table.select(*columns or ["*"]).collect()), key=repr)
+
+
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a running count of the rows that jobs have read from it."""
+    read = table.sparkSession.sparkContext.accumulator(0)
+    return table.mapInArrow(lambda batches: (read.add(len(rows)) or rows for rows in batches), table.schema), read

@@ -4,20 +4,24 @@ import hashlib
 from pathlib import Path
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.stat import Summarizer
 
 from cytobin.config import DEFAULTS, QcBounds
 from cytobin.errors import DataQualityError, StoreConflictError
 from cytobin.operators.cell_qc import judge_cells
 from cytobin.operators.counts import count_call_violations, summarize_cells
 from cytobin.operators.digests import chunked_digest, ordered_digest
-from cytobin.operators.matrix import choose_width
+from cytobin.operators.matrix import choose_width, densify
 from cytobin.operators.regions import index_regions
+from cytobin.operators.vectors import expand_vectors, scale_vectors, to_vectors
 from cytobin.plans import count_matrix
 from cytobin.plans.bin_dataset import build_bins
 from cytobin.plans.deliveries import merge_delivery
 from cytobin.sources.folders import COMPLETE_MARKER
 from cytobin.sources.study import SCHEMAS, Study
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, counting_reads, rows_of
 
 CALLS = [
     ("IR01__A", "chr1", 1, "+", "CGN", 1, 2, 1),
@@ -112,6 +116,30 @@ def test_an_interrupted_build_reuses_its_finished_parts_and_stores_counts_once(s
     assert all(f"{out.path}/rows/" in path for path in count_matrix.CountMatrix.open(out).layers.inputFiles())
 
 
+def test_ten_parts_of_shuffled_calls_take_three_scans(study, frame, out):
+    cells = [f"IR01__{number}" for number in range(10)]
+    rows = [(cell, "chr1", pos, "+", "CGA", mc, 2, 1) for pos, mc in ((1, 1), (5001, 2), (9, 3)) for cell in cells]
+    calls, read = counting_reads(frame(SCHEMAS["site_calls"], rows))
+    shuffled = study.replace(site_calls=calls, selected_cells=frame(SCHEMAS["selected_cells"], enumerate(cells)))
+    built = count_matrix.build_matrix(shuffled, out, DEFAULTS.override({"counts.calls_per_part": 3}))
+    assert rows_of(built, "cell_id", "mc") == [(cell, [1, 2]) for cell in cells]
+    assert rows_of((out / "rows").read_parts("invalid_calls", "cell_id string")) == [*zip(cells)]
+    assert len((out / "rows").parts()) == 10 and read.value == 3 * len(rows)
+
+
+def test_sparse_vectors_keep_covered_zeros_and_feed_ml_stages(study, out):
+    matrix = count_matrix.unstored_matrix(study)
+    vectors = count_matrix.publish_vectors(matrix, out)
+    first, second, third = sorted(vectors.collect())
+    assert all(isinstance(row[name], SparseVector) for row in (first, second, third) for name in vectors.columns[2:])
+    assert (second.mc.indices.tolist(), second.mc.values.tolist(), third.cov.numNonzeros()) == ([0], [0], 0)
+    assert (list(first.scaled_mc), list(first.scaled_cov)) == ([1, 1], pytest.approx([5 / 70_000, 1]))
+    assert_same_rows(expand_vectors(vectors), densify(matrix.layers, matrix.features))
+    assembled = VectorAssembler(inputCols=["mc", "cov"], outputCol="both").transform(vectors)
+    assert assembled.select(Summarizer.sum(assembled.both)).first()[0].tolist() == [3, 4, 70_005, 5]
+    assert scale_vectors(to_vectors(matrix.layers.limit(0), 2)).columns == vectors.columns
+
+
 @pytest.mark.parametrize("records", [0, 1024, 2049])
 def test_a_chunked_digest_is_the_digest_of_its_chunks_digests(spark, records):
     chunks = ["".join(f"{no}é" for no in range(at, min(at + 1024, records))) for at in range(0, records, 1024)]
