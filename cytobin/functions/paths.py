@@ -38,6 +38,11 @@ def has_ending(path: Column | str, *endings: str) -> Column:
     return F.rlike(path, F.lit(rf"{any_of(endings)}\z"))
 
 
+def is_hidden(path: Column | str) -> Column:
+    """Whether Spark's readers skip the file: a part of its path starts with `.`, or with `_` and has no `=`."""
+    return F.rlike(path, F.lit(r"(?:\A|/)(?:\.|_[^=/]*(?:/|\z))"))
+
+
 def site_file_cell_id(path: Column | str) -> Column:
     """The canonical id of the cell that a site file is named after."""
     stem = F.regexp_replace(file_name(path), rf"(?:{any_of(SITE_ENDINGS)}|\.[^.]*)\z", "")

@@ -94,6 +94,48 @@ def files_without_sample(listing: DataFrame, site_folder: str = DEFAULTS.site_fo
     )
 
 
+def classify_files(listing: DataFrame, site_folder: str = DEFAULTS.site_folder) -> DataFrame:
+    """Add each file's `root`, `kind` and `cell_id`, and the first `problem` that shows without opening it.
+
+    The kinds are `raw_site`, `site`, `coverage`, `index` and `other`. Any but the last can be `hidden` from
+    Spark's readers or `empty`, have a path with `no_sample`, be a raw site file with `no_index` or a
+    `stale_index`, or be an `orphaned_index`.
+    """
+    path, kind = F.col("file_path"), F.col("kind")
+    kinds = {
+        "raw_site": [paths.RAW_SITE_ENDING],
+        "site": [paths.COMPRESSED_SITE_ENDING, paths.PLAIN_SITE_ENDING],
+        "coverage": paths.COVERAGE_ENDINGS,
+        "index": [paths.INDEX_ENDING],
+    }
+    barcode = without_ending(paths.file_name(path), paths.RAW_SITE_ENDING)
+    cell_id = (
+        F.when(kind == "raw_site", make_cell_id(paths.raw_site_file_sample(path, site_folder), barcode))
+        .when(kind == "site", paths.site_file_cell_id(path))
+        .when(kind == "coverage", paths.coverage_file_cell_id(path))
+    )
+    problem = (
+        F.when(kind == "other", None)
+        .when(paths.is_hidden(path), "hidden")
+        .when(F.expr("size_bytes = 0"), "empty")
+        .when(kind == "index", F.expr("IF(partner_size IS NULL, 'orphaned_index', NULL)"))
+        .when(F.expr("cell_id IS NULL"), "no_sample")
+        .when(F.expr("kind = 'raw_site' AND coalesce(partner_size, 0) = 0"), "no_index")
+        .when(F.expr("kind = 'raw_site' AND partner_time < modified_at"), "stale_index")
+    )
+    fitting = (F.when(paths.has_ending(path, *endings), name) for name, endings in kinds.items())
+    # An index's partner is its file, and any other file's is its index.
+    index_path = F.concat(path, F.lit(paths.INDEX_ENDING))
+    partner = F.when(kind == "index", without_ending(path, paths.INDEX_ENDING)).otherwise(index_path)
+    listed = listing.select("file_path", "size_bytes", "modified_at")
+    return (
+        listed.withColumn("kind", F.coalesce(*fitting, F.lit("other")))
+        .withColumns({"cell_id": cell_id, "partner": partner})
+        .join(listed.toDF("partner", "partner_size", "partner_time"), "partner", "left")
+        .select(*listed.columns, paths.root_of(path).alias("root"), "kind", "cell_id", problem.alias("problem"))
+    )
+
+
 def choose_cell_files(
     listing: DataFrame, whitelist: DataFrame | None, site_folder: str = DEFAULTS.site_folder
 ) -> DataFrame:

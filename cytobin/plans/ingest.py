@@ -13,7 +13,7 @@ from cytobin.operators.digests import lines_checksum
 from cytobin.operators.site_files import parse_site_lines
 from cytobin.scaling.actions import run_together
 from cytobin.scaling.keys import flag_repeats, with_derived
-from cytobin.scaling.lineage import Measured, measure
+from cytobin.scaling.lineage import Measured, materialize, measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.site_store import REPLACED_FILES, REPLACED_SCHEMA, STORED_SITES, current_rows
 from cytobin.sources.study import Study
@@ -101,13 +101,17 @@ def carried_over(store: Folder, without: DataFrame | None = None) -> tuple[DataF
     return tables if without is None else tuple(table.join(without, "file_path", "left_anti") for table in tables)
 
 
-def _compare_with_store(lines: DataFrame, store: Folder) -> Measured:
+def _compare_with_store(lines: DataFrame, delivered: DataFrame | None, store: Folder) -> Measured:
     """For each file that comes again: how many `lines` are `stored_up_to` which, and whether those have `changed`."""
     figures = ("max(last_line) AS stored_up_to", "sum(lines) AS lines", "bit_xor(checksum) AS checksum")
     known = measure(ingested_files(store).groupBy("file_path").agg(*map(F.expr, figures)))
     old = "line_no <= stored_up_to"
     changed = F.expr(f"count_if({old}) != lines OR {lines_checksum(old)} != max(checksum) AS changed")
     compared = lines.join(known.lookup(), "file_path").groupBy("file_path", "lines", "stored_up_to").agg(changed)
+    if delivered is not None:
+        compared = materialize(compared)
+        emptied = known.table.join(delivered, "file_path", "left_semi").join(compared, "file_path", "left_anti")
+        compared = compared.union(emptied.selectExpr("file_path", "lines", "stored_up_to", "true"))
     return measure(compared, changed="count_if(changed)", changed_lines="sum(IF(changed, lines, 0))")
 
 
@@ -120,16 +124,21 @@ def _is_due_for_compaction(store: Folder, changed_lines: int) -> bool:
     return stale + changed_lines > current - changed_lines
 
 
-def ingest_sites(study: Study, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
+def ingest_sites(
+    study: Study, out: Folder, settings: Settings = DEFAULTS, delivered: DataFrame | None = None
+) -> DataFrame:
     """Bring the store up to date with the site files, report files that share a cell, and return the site table.
 
     A checksum tells whether a file still begins with its stored lines. If so, only lines appended since are
     added. A file that has changed in any other way is replaced whole: readers skip its earlier lines, and the
-    other files stay where they are until the store is due for compaction.
+    other files stay where they are until the store is due for compaction. A file that has been emptied thus
+    loses its rows, whereas one that is absent keeps them. `delivered` lists the `file_path` of all files that
+    came, where the study can't tell.
     """
     lines, carried, replaced = study["site_lines"], None, None
     if out.versions():
-        compared = _compare_with_store(lines, out)
+        delivered = study.delivered_files("site_lines") if delivered is None else delivered
+        compared = _compare_with_store(lines, delivered, out)
         new = "stored_up_to IS NULL OR changed OR line_no > stored_up_to"
         lines = lines.join(compared.lookup(), "file_path", "left").where(new).select(*lines.columns)
         if compared.totals["changed"]:

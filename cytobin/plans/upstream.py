@@ -19,31 +19,47 @@ from cytobin.sources.study import Study
 # Spark plans a scan from a list of paths, so files are handed to it in lists of at most this length.
 FILES_PER_SCAN = 100_000
 
+# How a raw file looked when it was last loaded.
+_STAMP = ("cell_id", "size_bytes", "modified_at")
+_STAMP_SCHEMA = "cell_id string, size_bytes bigint, modified_at timestamp, load_no int"
+
 
 def _staged_path(settings: Settings, ending: str) -> Column:
     """A raw file is named after its barcode alone; once staged, it goes by its cell's full id."""
     return F.concat(F.lit(f"{settings.staged_folder}/"), "cell_id", F.lit(ending)).alias("file_path")
 
 
+def _last_stamps(stamps: Folder) -> DataFrame:
+    latest = (F.max_by(name, "load_no").alias(name) for name in _STAMP[1:])
+    return stamps.read_parts("files", _STAMP_SCHEMA).groupBy("cell_id").agg(*latest)
+
+
 def load_staged_calls(study: Study, files: DataFrame, out: Folder, settings: Settings = DEFAULTS) -> DataFrame:
-    """Read one root's staged files, and no others, into a stored site table; finished cells are skipped."""
+    """Read one root's staged files, and no others, into a stored site table.
+
+    A finished cell is skipped while its file keeps its size and time. Otherwise the file is read again: if its
+    content has changed, a site file replaces the stored one and a coverage file is refused.
+    """
     staged = files.where("status = 'staged'")
     sources = staged.select("root", "source").distinct().take(2)
     if len(sources) != 1 or study.raw_root is None:
         raise DataQualityError("reading staged files needs a real folder as file_listing, and exactly one root")
-    if sources[0].source == "sites":
-        table, ending = "site_lines", COMPRESSED_SITE_ENDING
-        load, finished, stored = ingest_sites, ingested_files, ingested_sites
-    else:
-        table, ending = "coverage_lines", COVERAGE_ENDINGS[0]
-        load, finished, stored = convert_coverage, converted_cells, converted_sites
-
-    pending = staged.select("cell_id", "file_path").join(finished(out), "cell_id", "left_anti")
-    for part in in_parts(pending, "cell_id", FILES_PER_SCAN):
-        paths = [study.raw_root.rstrip("/") + file.file_path for file in part.table.collect()]
+    from_sites = sources[0].source == "sites"
+    finished, stored = (ingested_files, ingested_sites) if from_sites else (converted_cells, converted_sites)
+    staged_path = _staged_path(settings, COMPRESSED_SITE_ENDING if from_sites else COVERAGE_ENDINGS[0])
+
+    unchanged = _last_stamps(out / "stamps").join(finished(out), "cell_id", "left_semi")
+    stamped = staged.join(study["file_listing"], "file_path").select("file_path", *_STAMP)
+    for part in in_parts(stamped.join(unchanged, list(_STAMP), "left_anti"), "cell_id", FILES_PER_SCAN):
+        paths = [study.raw_root.rstrip("/") + path for (path,) in part.table.select("file_path").collect()]
         lines = read_lines(study.spark, paths, study.raw_root)
-        renamed = lines.join(part.lookup(), "file_path").select(_staged_path(settings, ending), "line_no", "line_text")
-        load(study.replace(**{table: renamed}), out, settings)
+        renamed = lines.join(part.lookup(), "file_path").select(staged_path, "line_no", "line_text")
+        if from_sites:
+            ingest_sites(study.replace(site_lines=renamed), out, settings, part.table.select(staged_path))
+        else:
+            convert_coverage(study.replace(coverage_lines=renamed), out, settings)
+        with (out / "stamps").publish(addition=True) as loaded:
+            loaded.write("files", part.table.select(*_STAMP, F.lit(loaded.number).alias("load_no")))
     return stored(out)
 
 

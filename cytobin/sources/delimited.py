@@ -35,6 +35,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_VERBATIM, sep=_separator(path), multiLine=True).csv(path)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that is CSV or TSV if its name ends like one, and Parquet otherwise."""
+    return read_export(spark, path) if path.lower().rstrip("/").endswith(TEXT_ENDINGS) else spark.read.parquet(path)
+
+
 def write_delimited(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write part files with a header; the path's ending chooses separator and compression."""
     compression = "gzip" if path.endswith(".gz") else "none"

@@ -6,31 +6,30 @@ base's subfolders act as the study's data roots wherever it is mounted.
 
 import logging
 import re
-from collections.abc import Iterator
-from itertools import batched
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cytobin.errors import CytobinError
 from cytobin.functions.paths import COVERAGE_ENDINGS, INDEX_ENDING, has_ending
 from cytobin.functions.text import extract
 from cytobin.scaling.lineage import measure
+from cytobin.sources.file_tasks import ENTRY_SCHEMA, list_folders
 from cytobin.sources.folders import Folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
 LISTING_SCHEMA = "file_path string, size_bytes bigint, modified_at timestamp"
 
-_FILES_PER_BATCH = 100_000
-_ENTRY_SCHEMA = f"{LISTING_SCHEMA}, is_folder boolean"
-_ENTRY_TYPES = pa.schema(
-    {"file_path": "string", "size_bytes": "int64", "modified_at": pa.timestamp("us", "UTC"), "is_folder": "bool"}
-)
+# The piece of a file that a scanned line comes from.
+SPLIT_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start")
 
-_Entry = tuple[str, int, int, bool]
+# Listing mostly waits, and folders differ in size, so each core gets a few tasks.
+_LISTING_TASKS_PER_CORE = 2
 
 
 def _prefix(spark: SparkSession, base: str | None) -> str:
@@ -44,56 +43,55 @@ def _decoded_path(spark: SparkSession, uri: str, base: str | None = None) -> Col
     return F.regexp_replace(decoded, rf"\A{re.escape(_prefix(spark, base))}/", "/")
 
 
-def _in_batches(entries: Iterator[_Entry]) -> Iterator[pa.RecordBatch]:
-    for batch in batched(entries, _FILES_PER_BATCH):
-        yield pa.record_batch(list(zip(*batch)), schema=_ENTRY_TYPES)
+def _matches(pattern: Folder) -> DataFrame:
+    """The entries that a path names: one, unless it has wildcards."""
+    files, location = pattern.locate()
+    if (found := files.globStatus(location)) is None:
+        raise CytobinError(f"{pattern.path} doesn't exist")
+    paths = [files.makeQualified(entry.getPath()) for entry in found]
+    entries = {
+        "location": [path.toString() for path in paths],
+        "file_path": [path.toUri().getPath() for path in paths],
+        "size_bytes": [entry.getLen() for entry in found],
+        "modified_ms": [entry.getModificationTime() for entry in found],
+        "is_folder": [entry.isDirectory() for entry in found],
+    }
+    return pattern.spark.createDataFrame(pa.table(entries, to_arrow_schema(StructType.fromDDL(ENTRY_SCHEMA))))
 
 
-def _walk(folder: Folder) -> Iterator[_Entry]:
-    """What matches a path. Folders are left to tasks, unless only the session's Hadoop client can open them."""
-    files, location = folder.locate()
-    pending, mounted = [files.globStatus(location)], files.getUri().getScheme() == "file"
-    if pending[0] is None:
-        raise CytobinError(f"{folder.path} doesn't exist")
-    while pending:
-        for entry in pending.pop():
-            if (is_folder := entry.isDirectory()) and not mounted:
-                pending.append(files.listStatus(entry.getPath()))
-            else:
-                yield entry.getPath().toUri().getPath(), entry.getLen(), 1000 * entry.getModificationTime(), is_folder
+def walk_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files in and below a folder on any file system, empty and hidden ones included, as in `ENTRY_SCHEMA`.
 
-
-def _children(folder: str) -> Iterator[_Entry]:
-    """A mounted folder's entries as Hadoop shows them: timed to the millisecond, and without its checksum files."""
-    for entry in LocalFileSystem().get_file_info(FileSelector(folder)):
-        is_checksum = entry.base_name.startswith(".") and entry.base_name.endswith(".crc")
-        if entry.type != FileType.NotFound and not is_checksum:
-            yield entry.path, entry.size or 0, entry.mtime_ns // 10**6 * 1000, entry.type == FileType.Directory
+    Tasks list the tree one level at a time, so a wide or lopsided one spreads over the cluster, and the
+    entries go straight into shared storage.
+    """
+    levels = [measure(_matches(Folder(spark, folder)), folders="count_if(is_folder)")]
+    while pending := levels[-1].totals["folders"]:
+        tasks = min(pending, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        dealt = levels[-1].table.where("is_folder").repartition(tasks, "location")
+        levels.append(measure(list_folders(dealt), folders="count_if(is_folder)"))
+    return reduce(DataFrame.union, (level.table for level in levels)).where("NOT is_folder")
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
-    return _in_batches(entry for folder in folders for entry in _children(folder))
+def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """List `file_path`, `size_bytes` and `modified_at` of all files below a folder, without opening any."""
+    from_base = F.regexp_replace("file_path", rf"\A{re.escape(_prefix(spark, base))}/", "/").alias("file_path")
+    modified_at = F.timestamp_millis("modified_ms").alias("modified_at")
+    return walk_files(spark, folder).select(from_base, "size_bytes", modified_at)
 
 
-def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """List `file_path`, `size_bytes` and `modified_at` of all files below a folder, without opening any.
+def number_splits(rows: DataFrame, lines: str, last_place: str, base: str | None) -> DataFrame:
+    """For each `uri` and `split_start`: the `file_path`, and the `shift` from a line's place to its number from 1.
 
-    Spark's own listing leaves out empty files and names that start with `_` or `.`. So tasks list a mounted
-    file system themselves, one level of the tree at a time. Any other is walked through the session's
-    Hadoop client, which has its settings and credentials, and the entries are stored in batches as they come.
+    Places count up within a split. The SQL aggregates `lines` and `last_place` tell how many a split has, and its last.
     """
-    listing, names = scratch_folder(spark, "listing"), []
-    for batch in _in_batches(_walk(Folder(spark, folder))):
-        names.append(f"batch{len(names)}")
-        listing.write(names[-1], spark.createDataFrame(pa.Table.from_batches([batch])))
-    level = listing.read_all(names, _ENTRY_SCHEMA)
-    while pending := (folders := level.where("is_folder")).count():
-        names.append(f"level{len(names)}")
-        dealt = folders.repartition(min(pending, spark.sparkContext.defaultParallelism))
-        level = listing.write(names[-1], dealt.mapInArrow(_list_folders, _ENTRY_SCHEMA))
-    found = listing.read_all(names, _ENTRY_SCHEMA).where("NOT is_folder").drop("is_folder")
-    return found.withColumn("file_path", F.regexp_replace("file_path", rf"\A{re.escape(_prefix(spark, base))}/", "/"))
+    in_file_order = Window.partitionBy("uri").orderBy("split_start")
+    return (
+        rows.groupBy("uri", "split_start")
+        .agg(F.expr(f"{lines} AS lines"), F.expr(f"{last_place} AS last_place"))
+        .withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last_place"))
+        .select("uri", "split_start", "shift", _decoded_path(rows.sparkSession, "uri", base).alias("file_path"))
+    )
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], base: str | None, wanted: str = "true") -> DataFrame:
@@ -103,21 +101,11 @@ def read_lines(spark: SparkSession, paths: str | list[str], base: str | None, wa
     split numbers its own and is shifted by the line counts of the splits before it. The text is
     unpacked once into Parquet, which also lets later steps split a large gzip file.
     """
-    text = spark.read.text(paths, recursiveFileLookup=True).where(wanted).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
-    )
-    lines = scratch_folder(spark, "unpacked").write("lines", text)
-    in_file_order = Window.partitionBy("uri").orderBy("split_start")
-    splits = (
-        lines.groupBy("uri", "split_start")
-        .agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place"))
-        .withColumn("shift", F.sum("lines").over(in_file_order) - F.col("last_place"))
-        .select("uri", "split_start", "shift", _decoded_path(spark, "uri", base).alias("file_path"))
-    )
-    numbered = lines.join(measure(splits).lookup(), ["uri", "split_start"])
+    text = spark.read.text(paths, recursiveFileLookup=True).where(wanted)
+    placed = text.selectExpr(*SPLIT_COLUMNS, "monotonically_increasing_id() AS place", "value AS line_text")
+    lines = scratch_folder(spark, "unpacked").write("lines", placed)
+    splits = measure(number_splits(lines, "count(*)", "max(place)", base))
+    numbered = lines.join(splits.lookup(), ["uri", "split_start"])
     return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
 
 

@@ -94,6 +94,18 @@ class Study:
         by_default = isinstance(source, str) and source == self._in_folder.get(name)
         return None if source is None or (by_default and not Folder(self.spark, source).exists()) else self[name]
 
+    def delivered_files(self, name: str) -> DataFrame | None:
+        """The `file_path` of files that are known to belong to a table of lines, even if they have none.
+
+        For a raw folder those are all its files. Otherwise only the empty files of the listing, if any, can be told.
+        """
+        if _is_raw(source := self._sources.get(name)):
+            return raw_files.list_files(self.spark, source, self.raw_root).select("file_path")
+        listing = self.optional("file_listing")
+        if listing is not None and "size_bytes" in listing.columns:
+            return listing.where("size_bytes = 0").select("file_path")
+        return None
+
     def replace(self, **sources: DataFrame | str) -> "Study":
         """The same study with some tables taken from elsewhere."""
         changed = Study(self.spark, self.folder, {**self._sources, **self._tables, **sources})

@@ -1,14 +1,19 @@
 import gzip
+import os
+import uuid
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from cytobin.errors import DataQualityError, StoreConflictError
+from cytobin.errors import CytobinError, DataQualityError, StoreConflictError
 from cytobin.operators.annotations import check_sample_sheet
 from cytobin.operators.catalogs import catalog_site_files
 from cytobin.operators.regions import index_regions, tile_chromosomes
+from cytobin.plans.discovery import INVENTORY, discover_files
 from cytobin.plans.ingest import ingest_sites
-from cytobin.sources.raw_files import list_files
+from cytobin.sources.file_tasks import read_blocks, rename_files
+from cytobin.sources.raw_files import list_files, walk_files
 from cytobin.sources.study import Study
 from tests.comparison import assert_same_rows, rows_of
 
@@ -21,6 +26,13 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
     return str(folder)
 
 
+def mount(spark, folder: Path) -> str:
+    """A path to the folder that only the session's Hadoop client can open."""
+    table = f"m{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./mount", folder.as_uri())
+    return f"viewfs://{table}/mount"
+
+
 def test_lines_are_numbered_across_splits_and_blank_ones_are_kept(spark, tmp_path):
     lines = ["" if number % 50 == 0 else f"line {number}" for number in range(1, 402)]
     names = ["a b+é%.allc.tsv", "deep/c.allc.tsv.gz"]
@@ -52,20 +64,73 @@ def test_empty_and_hidden_files_are_listed(spark, tmp_path):
     assert rows_of(catalog_site_files(listing), "cell_id") == [("IR01__A",)]
 
 
-def test_tasks_list_a_mounted_tree_just_as_hadoop_does(spark, tmp_path, monkeypatch):
+def test_tasks_list_a_tree_on_any_file_system(spark, tmp_path, monkeypatch):
     names = ["top.tsv", "a b+é%/_hidden/.deep", *(f"cells/{number % 3}/{number}.tsv" for number in range(12))]
-    folder = write_files(tmp_path / "in (1)", dict.fromkeys([*names, ".top.tsv.crc"], "x"))
+    folder = write_files(tmp_path / "in (1)", {**dict.fromkeys([*names, ".top.tsv.crc"], "x"), "cells/[0]/empty": ""})
     Path(folder, "linked").symlink_to(Path(folder, "a b+é%"))
     Path(folder, "broken").symlink_to(Path(folder, "absent"))
     Path(folder, "bare").mkdir()
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./mount", tmp_path.as_uri())
-    through_hadoop = rows_of(list_files(spark, "viewfs://listed/mount/in (1)", "viewfs://listed/mount/in (1)"))
-    assert {row[0] for row in through_hadoop} == {f"/{name}" for name in [*names, "linked/_hidden/.deep"]}
-
+    remote = f"{mount(spark, tmp_path)}/in (1)"
     uploaded, upload = [], spark.createDataFrame
     monkeypatch.setattr(spark, "createDataFrame", lambda rows: uploaded.append(len(rows)) or upload(rows))
-    assert rows_of(list_files(spark, folder, folder)) == through_hadoop
-    assert uploaded == [1]
+
+    listed = rows_of(list_files(spark, remote, remote))
+    sizes = {f"/{name}": 1 for name in [*names, "linked/_hidden/.deep"]}
+    assert {path: size for path, size, _ in listed} == {**sizes, "/cells/[0]/empty": 0}
+    assert rows_of(list_files(spark, folder, folder)) == listed
+    assert uploaded == [1, 1]
+    assert list_files(spark, f"{remote}/cells/[01]").count() == 8
+    with pytest.raises(CytobinError, match="doesn't exist"):
+        list_files(spark, f"{remote}/absent")
+
+
+def test_a_remote_tree_is_inventoried_and_compared_with_its_last_inventory(spark, tmp_path, out):
+    sites = "main/7_IR01_Met/sites"
+    expected = {
+        f"{sites}/A_allc.gz": ("raw_site", "IR01__A", None),
+        f"{sites}/A_allc.gz.tbi": ("index", None, None),
+        f"{sites}/B_allc.gz": ("raw_site", "IR01__B", "no_index"),
+        f"{sites}/B_allc.gz.tbi": ("index", None, "empty"),
+        f"{sites}/C_allc.gz": ("raw_site", "IR01__C", "stale_index"),
+        f"{sites}/C_allc.gz.tbi": ("index", None, None),
+        f"{sites}/D_allc.gz.tbi": ("index", None, "orphaned_index"),
+        "spare/7_NR02_Met/cov_dedup_probability/A.cov.gz": ("coverage", "NR02__A", None),
+        "spare/misc/cov_dedup_probability/A.cov.gz": ("coverage", None, "no_sample"),
+        "staged/_old/IR01-A.allc.tsv": ("site", "IR01__A", "hidden"),
+        "notes.txt": ("other", None, None),
+    }
+    tree = Path(write_files(tmp_path / "in", {path: "x" * (row[2] != "empty") for path, row in expected.items()}))
+    os.utime(tree / sites / "C_allc.gz.tbi", (0, 0))
+    sources = {"file_listing": mount(spark, tree)}
+    inventory = discover_files(Study(spark, sources=sources), out).collect()
+    assert {row.file_path[1:]: (row.kind, row.cell_id, row.problem) for row in inventory} == expected
+
+    (tree / "notes.txt").unlink()
+    write_files(tree, {f"{sites}/B_allc.gz.tbi": "index", "staged/IR01_E.allc.tsv": ""})
+    discover_files(Study(spark, sources=sources), out)
+    changes = {f"/{sites}/B_allc.gz.tbi": "modified", "/notes.txt": "removed", "/staged/IR01_E.allc.tsv": "added"}
+    assert dict(rows_of(out.latest().read("changes"))) == changes
+    reused = Study(spark, sources={"file_listing": (out.latest() / INVENTORY).path})["file_listing"]
+    assert rows_of(catalog_site_files(reused).where("folder = '/staged'"), "cell_id") == [("IR01__E",)]
+
+
+def test_tasks_rename_and_read_files_that_spark_itself_would_skip(spark, frame, tmp_path):
+    remote = mount(spark, Path(write_files(tmp_path, {"plain": "0123456789", "taken": "x", "empty": ""})))
+    moves = frame("location string, target string", [(f"{remote}/plain", f"{remote}/_hidden")])
+    assert rename_files(moves) == rename_files(moves) == 1
+    with pytest.raises(Py4JJavaError, match="can't be renamed"):
+        rename_files(frame("location string, target string", [(f"{remote}/_hidden", f"{remote}/taken")]))
+    blocks = rows_of(read_blocks(walk_files(spark, remote), block_bytes=4), "size_bytes", "offset", "data")
+    assert blocks == [(1, 0, b"x"), (10, 0, b"0123"), (10, 4, b"4567"), (10, 8, b"89")]
+
+
+def test_an_emptied_site_file_loses_its_stored_rows_and_an_absent_one_keeps_them(spark, tmp_path, out):
+    line = "chr1\t5\t+\tCGA\t1\t2\n"
+    folder = write_files(tmp_path / "in", {"A.tsv": line * 2, "B.tsv.gz": line, "C.tsv": line * 5, "D.tsv": line})
+    ingest_sites(Study(spark, sources={"site_lines": folder}), out)
+    write_files(tmp_path / "in", {"A.tsv": "", "B.tsv.gz": ""})
+    Path(folder, "D.tsv").unlink()
+    assert rows_of(ingest_sites(Study(spark, sources={"site_lines": folder}), out), "cell_id") == [*zip("CCCCCD")]
 
 
 def test_site_files_of_any_ending_are_ingested_and_unread_ones_reported(spark, tmp_path, out, caplog):
