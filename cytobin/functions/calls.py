@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The rules that `broken_call_rule` names, in order of precedence.
+CALL_RULES = ("missing_number", "bad_position", "negative_count", "mc_above_cov")
+
 
 def context_matches(requested: str, column: str = "context") -> Column:
     """Whether a call belongs to the requested context, ignoring case.
