@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep results current while a sequencing run is still delivering.
 
-Each takes a `Study` in which one table is a stream (see `cytobin.sources.study.stream_table`).
-None of them sets a watermark: calls and files may arrive days late and must still count.
+Most take a `Study` in which one table is a stream (see `cytobin.sources.study.stream_table`); `site_files`
+watches a folder of raw files. None of them sets a watermark: calls and files may arrive days late and must still count.
 """
