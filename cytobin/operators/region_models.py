@@ -1,8 +1,12 @@
 """Closed-form statistics of region counts: dispersion, residuals, likelihoods and group contrasts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytobin.config import CONDITIONS
+from cytobin.errors import CytobinError
 from cytobin.functions.probability import beta_binomial_factors, binomial_log_pmf, log_rising_factorial
 from cytobin.functions.text import named
 from cytobin.scaling.lineage import materialize, measure
@@ -13,6 +17,8 @@ NO_BATCH = "all"
 # Smaller magnitudes are floating-point noise and are reported as zero.
 _NOISE = 1e-9
 
+_SUMMED_OVER = {"cell_id": "regions", "feature_index": "cells"}
+
 
 def estimate_dispersion(counts: DataFrame) -> DataFrame:
     """Each region's `mean_rate` and beta-binomial `dispersion` by the method of moments.
@@ -63,8 +69,13 @@ def batch_residuals(counts: DataFrame, cells: DataFrame, batch_column: str | Non
     )
 
 
-def log_likelihoods(counts: DataFrame) -> DataFrame:
-    """Each cell's log-likelihood under the regions' binomial and beta-binomial models."""
+def log_likelihoods(counts: DataFrame, by: str = "cell_id") -> DataFrame:
+    """The log-likelihood of the counts under the regions' binomial and beta-binomial models.
+
+    It is summed `by` each `cell_id` over its `regions`, or by each `feature_index` over its `cells`.
+    """
+    if by not in _SUMMED_OVER:
+        raise ValueError(f"likelihoods are summed by {' or '.join(_SUMMED_OVER)}, not by {by!r}")
     counts = materialize(counts.select("cell_id", "feature_index", "mc", "cov"))
     models = estimate_dispersion(counts).selectExpr(
         "feature_index",
@@ -75,13 +86,13 @@ def log_likelihoods(counts: DataFrame) -> DataFrame:
     # Without dispersion, and for a single read, the two models agree.
     rows = counts.join(measure(models).lookup(), "feature_index").selectExpr("*", "alpha IS NULL OR cov = 1 AS agree")
     plain = rows.selectExpr("*", f"IF(rate IN (0, 1), 0D, {binomial_log_pmf('mc', 'cov', 'rate')}) AS binomial")
-    factors = rows.where("NOT agree").selectExpr("cell_id", beta_binomial_factors("mc", "cov", "alpha", "beta"))
+    factors = rows.where("NOT agree").selectExpr(by, beta_binomial_factors("mc", "cov", "alpha", "beta"))
     return (
-        plain.selectExpr("cell_id", "1 AS regions", "binomial", "IF(agree, binomial, 0) AS beta_binomial")
-        .union(factors.selectExpr("cell_id", "0", "0", f"sign * {log_rising_factorial('base', 'steps')}"))
-        .groupBy("cell_id")
+        plain.selectExpr(by, "1 AS entries", "binomial", "IF(agree, binomial, 0) AS beta_binomial")
+        .union(factors.selectExpr(by, "0", "0", f"sign * {log_rising_factorial('base', 'steps')}"))
+        .groupBy(by)
         .agg(
-            F.expr("sum(regions) AS regions"),
+            F.sum("entries").alias(_SUMMED_OVER[by]),
             F.expr("sum(binomial) AS binomial"),
             F.expr("least(sum(beta_binomial), 0) AS beta_binomial"),
         )
@@ -99,30 +110,30 @@ def pool_counts(counts: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def contrast_conditions(pooled: DataFrame) -> DataFrame:
-    """Welch's t between IR and NR per label and region, with samples, not cells, as replicates."""
+def contrast_conditions(pooled: DataFrame, conditions: Sequence[str] = CONDITIONS) -> DataFrame:
+    """Welch's t between the first two conditions per label and region, with samples, not cells, as replicates."""
+    if len(conditions) < 2:
+        raise CytobinError("a contrast needs two conditions")
+    sides = dict(zip(("one", "other"), conditions))
 
-    def moments(condition: str) -> list:
-        rate, side = f"IF(condition = '{condition}', rate, NULL)", condition.lower()
-        return [
-            F.expr(f"count({rate}) AS {side}_samples"),
-            F.expr(f"avg({rate}) AS {side}_rate"),
-            F.expr(f"var_samp({rate}) AS {side}_variance"),
-        ]
+    def moments(side: str) -> list[Column]:
+        rate = F.when(F.col("condition") == sides[side], F.col("rate"))
+        figures = {"samples": F.count(rate), "rate": F.avg(rate), "variance": F.var_samp(rate)}
+        return [figure.alias(f"{side}_{name}") for name, figure in figures.items()]
 
+    reported = (
+        F.col(f"{side}_{name}").alias(f"{sides[side].lower()}_{name}") for name in ("samples", "rate") for side in sides
+    )
     return (
         pooled.groupBy("label", "feature_index")
-        .agg(*moments("IR"), *moments("NR"))
-        .where("ir_samples >= 2 AND nr_samples >= 2")
-        .selectExpr("*", "sqrt(ir_variance / ir_samples + nr_variance / nr_samples) AS error")
-        .selectExpr(
+        .agg(*moments("one"), *moments("other"))
+        .where("one_samples >= 2 AND other_samples >= 2")
+        .selectExpr("*", "sqrt(one_variance / one_samples + other_variance / other_samples) AS error")
+        .select(
             "label",
             "feature_index",
-            "ir_samples",
-            "nr_samples",
-            "ir_rate",
-            "nr_rate",
-            "ir_rate - nr_rate AS difference",
-            f"IF(error >= {_NOISE}, (ir_rate - nr_rate) / error, NULL) AS t_value",
+            *reported,
+            F.expr("one_rate - other_rate AS difference"),
+            F.expr(f"IF(error >= {_NOISE}, (one_rate - other_rate) / error, NULL) AS t_value"),
         )
     )

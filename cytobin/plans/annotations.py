@@ -15,7 +15,7 @@ from cytobin.operators.annotations import (
     rejected_annotations,
     standardize_annotations,
 )
-from cytobin.operators.tabulations import cross_samples_and_conditions
+from cytobin.operators.tabulations import count_labels, cross_samples_and_conditions
 from cytobin.scaling.lineage import measure
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
@@ -50,6 +50,14 @@ def clean_annotation_table(study: Study, out: Folder, settings: Settings = DEFAU
     return written["annotations"]
 
 
+def cells_per_label(annotated: DataFrame) -> dict[str, dict[str, int]]:
+    """The number of cells of each `cell_type` and of each `condition`, for a report."""
+    counts = {"cell_type": {}, "condition": {}}
+    for row in sorted(count_labels(annotated, list(counts)).drop("share").collect()):
+        counts[row.attribute][row.category] = row.cells
+    return counts
+
+
 def write_sample_by_condition(annotated: DataFrame, folder: Folder, keys: CellKeys = DEFAULTS.keys) -> DataFrame:
     """Write the sample-by-condition table, and warn if samples and conditions are fully confounded."""
     samples = measure(cross_samples_and_conditions(annotated, keys), confounded="bool_and(single_condition)")

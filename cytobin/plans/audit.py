@@ -12,7 +12,7 @@ from cytobin.errors import MAX_EXAMPLES, DataQualityError
 from cytobin.operators.annotations import check_sample_sheet, standardize_annotations
 from cytobin.operators.catalogs import staged_site_files
 from cytobin.operators.regions import index_regions
-from cytobin.plans.annotations import load_annotator
+from cytobin.plans.annotations import cells_per_label, load_annotator
 from cytobin.plans.whitelist import load_whitelist
 from cytobin.scaling.actions import run_together
 from cytobin.scaling.keys import repeated_keys
@@ -61,11 +61,11 @@ def _first(table: DataFrame, value: str, order: str) -> Column:
 def _findings(study: Study, settings: Settings) -> dict:
     annotator = load_annotator(study, replace(settings, strict=False))
     staged = staged_site_files(study["file_listing"], settings.staged_folder).selectExpr("cell_id AS match_id", "files")
-    sheet = check_sample_sheet(study["sample_sheet"]).selectExpr(
-        "count_if(status != 'ok') AS faulty_samples",
-        "count(condition) AS samples",
-        "count_if(condition = 'IR') AS ir_samples",
-        "count_if(condition = 'NR') AS nr_samples",
+    conditions = settings.keys.allowed_conditions
+    sheet = check_sample_sheet(study["sample_sheet"], conditions).agg(
+        F.expr("count_if(status != 'ok') AS faulty_samples"),
+        F.expr("count(condition) AS samples"),
+        *(F.count_if(F.col("condition") == name).alias(f"{name.lower()}_samples") for name in conditions),
     )
     cells, files, regions, design = run_together(
         study.spark,
@@ -88,14 +88,16 @@ def _findings(study: Study, settings: Settings) -> dict:
             "repeated_annotations": _count(_repeated_annotations(study)) if annotated else F.lit(0),
         }
     )
+    totals, labels = run_together(study.spark, figures.first, lambda: cells_per_label(cells.table))
     return {
         "cells": cells.rows,
         "regions": regions.count,
         "rejected_regions": regions.measured.rows - regions.count,
         "dense_gib": round(cells.rows * regions.count * 4 / 2**30, 2),
-        "sample_sheet": {**design, "unmet_expectations": settings.design.unmet(design)},
+        "sample_sheet": {**design, "unmet_expectations": settings.design.unmet(design, conditions)},
         "colliding_site_files": files.totals["collisions"],
-        **figures.first().asDict(),
+        **totals.asDict(),
+        "selected_cells": labels,
     }
 
 
