@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.config import UNANNOTATED, CellKeys
+from cytobin.config import CONDITIONS, UNANNOTATED, CellKeys
 from cytobin.functions.cell_ids import canonical_cell_id, infer_sample_id
 from cytobin.functions.text import named
 from cytobin.operators.annotations import LABEL_COLUMNS, is_excluded
@@ -70,6 +70,42 @@ def compose_samples(labelled: DataFrame) -> DataFrame:
     )
 
 
+def describe_communities(cells: DataFrame, conditions: Sequence[str] = CONDITIONS) -> DataFrame:
+    """One row per `community` of cells that have a `label`, a `sample_id` and a `condition`.
+
+    It has the number of `cells`, the commonest label with its share of the labelled ones, and the commonest sample
+    with its share, also relative to that sample's share of all cells. Ties go to the smaller text. Last comes the
+    share of the first condition among the cells with any of the `conditions`.
+    """
+    counts = materialize(cells.groupBy("community", "label", "sample_id", "condition").count())
+    total = F.expr("sum(count) AS count")
+
+    def commonest(column: str, name: str, share: str) -> DataFrame:
+        tallies = counts.where(f"{column} IS NOT NULL").groupBy("community", column).agg(total)
+        winner = F.expr(f"min(struct(-count, {column})).{column} AS {name}")
+        return tallies.groupBy("community").agg(winner, F.expr(f"max(count) / sum(count) AS {share}"))
+
+    def cells_with(*names: str) -> Column:
+        return F.sum(F.when(F.col("condition").isin(*names), F.col("count")).otherwise(0))
+
+    first_share = f"{conditions[0].lower()}_share"
+    sizes = counts.groupBy("community").agg(
+        F.expr("sum(count) AS cells"), F.try_divide(cells_with(conditions[0]), cells_with(*conditions)).alias("share")
+    )
+    samples = counts.groupBy(F.expr("sample_id AS top_sample")).agg(total)
+    enrichment = F.col("sample_share") / (F.col("count") / counts.agg(total).scalar())
+    return (
+        sizes.join(commonest("label", "community_label", "label_share"), "community", "left")
+        .join(commonest("sample_id", "top_sample", "sample_share"), "community")
+        .join(samples, "top_sample")
+        .select(
+            *("community", "cells", "community_label", "label_share", "top_sample", "sample_share"),
+            enrichment.alias("sample_enrichment"),
+            F.col("share").alias(first_share),
+        )
+    )
+
+
 def count_funnel(raw: DataFrame, passed: DataFrame, selected: DataFrame, annotations: DataFrame) -> DataFrame:
     """Count distinct cells per inferred sample at each step from sequencing to analysis, and in total."""
 
