@@ -11,18 +11,18 @@ from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import refuse_any
 from cytobin.graph.affinities import guide_pairs, parse_target_weights
 from cytobin.graph.blocks import build_block_graph
-from cytobin.graph.layouts import umap
 from cytobin.operators.embeddings import check_vectors
 from cytobin.operators.labels import encode_labels, with_labels
 from cytobin.operators.plots import COLOURINGS, colour_points
 from cytobin.plans.annotations import load_annotator
 from cytobin.plans.neighborhoods import Neighborhoods
-from cytobin.scaling.lineage import materialize, measure
+from cytobin.scaling.lineage import Measured, materialize, measure
 from cytobin.sources.delimited import require_columns
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
 
-# A summary spells out the codes of up to this many labels. The tables always have them all.
+# The table with every label's code. A summary names it, and spells out its first rows too.
+LABEL_TABLE = "label_codes.tsv"
 _MAX_LISTED_LABELS = 100_000
 
 
@@ -31,18 +31,19 @@ def weight_tag(weight: float) -> str:
     return f"{weight:.15g}".translate(str.maketrans(".-", "pm"))
 
 
-def _label_mapping(cells: DataFrame) -> dict[str, int] | None:
-    codes = cells.select("label", "label_code").dropna().distinct().take(_MAX_LISTED_LABELS + 1)
-    return dict(sorted(codes)) if len(codes) <= _MAX_LISTED_LABELS else None
+def _describe_labels(codes: Measured) -> dict:
+    listed = codes.table.where(F.col("label_code") < _MAX_LISTED_LABELS).collect()
+    return {"labels": codes.rows, "label_table": LABEL_TABLE, "label_mapping": dict(sorted(listed))}
 
 
 @dataclass(frozen=True)
 class _Guided:
-    """The usable, annotated `cells`, their `layouts` by weight, the `unusable` cells, and a `summary`."""
+    """The usable, annotated `cells`, their `layouts`, the `unusable` cells, the labels' `codes`, and a `summary`."""
 
     cells: DataFrame
     layouts: DataFrame
     unusable: DataFrame
+    codes: DataFrame
     summary: dict
 
     @property
@@ -51,7 +52,7 @@ class _Guided:
 
     def publish(self, out: Folder, tables: dict[str, DataFrame]) -> DataFrame:
         with out.publish() as result:
-            written = result.write_all({**tables, "quarantine": self.unusable})
+            written = result.write_all({**tables, "quarantine": self.unusable, LABEL_TABLE: self.codes})
             result.write_json("summary.json", {**self.summary, "tables": list(tables)})
         return reduce(DataFrame.union, (written[name] for name in tables))
 
@@ -73,15 +74,16 @@ def _lay_out(study: Study, settings: Settings, vectors: dict[str, int] | None, n
         unlabelled_cells="count_if(usable AND label IS NULL)",
         unusable_cells="count_if(NOT usable)",
     )
-    summary = {"target_column": options.target_column, "label_mapping": _label_mapping(cells.table), **cells.totals}
+    codes = measure(cells.table.select("label", "label_code").dropna().distinct())
+    summary = {"target_column": options.target_column, **_describe_labels(codes), **cells.totals}
 
     near = Neighborhoods.search(checked.where("usable"), "latent", options.neighbors, settings)
     graph = build_block_graph(near.space, guide_pairs(near.fuzzy_pairs(options.neighbors), cells.table, weights))
-    layouts = umap(near.space, graph, options.min_dist, options.spread, settings.seed, layers=len(weights))
+    layouts = near.umap(graph, settings, layers=len(weights))
     strengths = {"weight_tag": [weight_tag(weight) for weight in weights], "target_weight": weights}
     layouts = layouts.withColumns({name: F.lit(values)[F.col("layer")] for name, values in strengths.items()})
     usable = cells.table.where("usable").drop("usable", "umap1", "umap2", *strengths)
-    return _Guided(usable, layouts.drop("layer"), unusable, {**summary, "target_weights": weights})
+    return _Guided(usable, layouts.drop("layer"), unusable, codes.table, {**summary, "target_weights": weights})
 
 
 def guide_layouts(
