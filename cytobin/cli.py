@@ -19,25 +19,32 @@ from cytobin.plans import (
     count_matrix,
     coverage,
     deliveries,
+    discovery,
     end_to_end,
     figures,
     guided,
+    history,
     ingest,
+    labelling,
     latent,
     model_comparison,
     reports,
+    sample_counts,
     stages,
     staging,
     upstream,
+    validation,
     whitelist,
 )
 from cytobin.session import build_session
+from cytobin.sources.delimited import read_table
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import TABLES, Study, check_table_names, stream_table
-from cytobin.streaming import calls, files
+from cytobin.streaming import calls, files, site_files
 
 # Jobs that need nothing but a study, an output folder and the settings.
 JOBS = {
+    "discover": discovery.discover_files,
     "whitelist": whitelist.build_whitelist,
     "stage": staging.stage_inputs,
     "convert": coverage.convert_coverage,
@@ -51,6 +58,7 @@ JOBS = {
     "audit": audit.audit_inputs,
     "size": count_matrix.summarize_build,
     "build": count_matrix.build_matrix,
+    "publish-counts": sample_counts.publish_counts,
     "refresh": annotations.refresh_embedding,
     "plots": figures.plot_embedding,
     "export": figures.export_embedding,
@@ -82,7 +90,7 @@ def _train(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFr
 
 
 def _compare(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
-    """Compare IR with NR per region and cell type, on the counts of a built matrix."""
+    """Compare the first two conditions per region and cell type, on the counts of a built matrix."""
     return reports.compare_conditions(study, count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
 
 
@@ -91,6 +99,21 @@ def _compare_models(study: Study, out: Folder, settings: Settings, matrix: str)
     return model_comparison.compare_models(count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
 
 
+def _vectors(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
+    """Publish a built matrix as sparse vectors for pyspark.ml."""
+    return count_matrix.publish_vectors(count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out)
+
+
+def _history(study: Study, out: Folder, settings: Settings, records: str, maximize: list[str]) -> DataFrame:
+    """Put training metrics side by side by epoch, and report each one's best epoch."""
+    return history.publish_history(read_table(study.spark, records), out, maximize)
+
+
+def _watch(study: Study, out: Folder, settings: Settings, landing: str, every: str | None) -> DataFrame:
+    """Count raw plain and gzip site files over the retained regions as they arrive in a landing folder."""
+    return site_files.follow_site_files(study, site_files.Landing(landing), out, settings, every).finish()
+
+
 def _encode(study: Study, out: Folder, settings: Settings, trained: str) -> DataFrame:
     """Place the cells of new site files in a trained model's space."""
     return latent.encode_delivery(study, Folder(study.spark, trained).latest() / "model", out, settings)
@@ -141,7 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("run", stages.run_stages).add_argument("stage", choices=[*stages.STAGES, "all"])
     for name, job in JOBS.items():
         command(name, job)
-    for name, job in (("train", _train), ("compare", _compare), ("compare-models", _compare_models)):
+    on_matrix = {"train": _train, "compare": _compare, "compare-models": _compare_models, "vectors": _vectors}
+    for name, job in on_matrix.items():
         command(name, job).add_argument("--matrix", metavar="FOLDER", required=True, help="the output of build")
     cluster_plots = command("cluster-plots", figures.plot_clusters)
     cluster_plots.add_argument("--clustered", metavar="FOLDER", help="the output of cluster; else it runs first")
@@ -149,12 +173,23 @@ def build_parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--before", metavar="PATH", help="an embedding with the uncorrected vectors")
     command("encode", _encode).add_argument("--trained", metavar="FOLDER", required=True, help="the output of train")
     command("query", _query).add_argument("name", help="module and function, such as counts.region_counts")
-    validate = command("validate", clustering.validate_labels)
-    validate.add_argument("--label", default="cell_type", help="an annotation, or a column of the embedding")
+    for name, job in (("validate", clustering.validate_labels), ("vote", labelling.vote_labels)):
+        command(name, job).add_argument("--label", default="cell_type", help="an annotation, or an embedding's column")
+    naming = command("name-clusters", labelling.name_clusters)
+    naming.add_argument("--clusters", metavar="PATH", help="a table of cells and clusters; else they are found first")
+    naming.add_argument("--column", default="community", help="the clusters' column in that table")
+    command("check", validation.check_study).add_argument("--matrix", metavar="FOLDER", help="the output of build")
+    condition = command("condition-counts", sample_counts.export_condition)
+    condition.add_argument("condition", help=f"an allowed condition, or {sample_counts.OTHER}")
+    condition.add_argument("--counts", metavar="FOLDER", required=True, help="the output of publish-counts")
+    metrics = command("history", _history)
+    metrics.add_argument("--records", metavar="PATH", required=True, help="a table of epoch, metric and value")
+    metrics.add_argument("--maximize", metavar="METRIC", action="append", default=[], help="its highest value is best")
     stream = command("stream", _stream)
     stream.add_argument("result", choices=STREAMS)
-    stream.add_argument("--landing", metavar="FOLDER", required=True, help="where new Parquet files arrive")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else just catch up")
+    for following in (stream, command("watch", _watch)):
+        following.add_argument("--landing", metavar="FOLDER", required=True, help="where new files arrive")
+        following.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else just catch up")
     return parser
 
 

@@ -1,14 +1,19 @@
 """Queries that aggregate site calls into bins, regions and the count matrix."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytobin.config import SHALLOW_QC
 from cytobin.operators import cell_qc, counts
 from cytobin.operators.matrix import densify
 from cytobin.operators.regions import index_regions, tile_chromosomes
+from cytobin.operators.vectors import vector_entries
 from cytobin.plans import count_matrix
 from cytobin.plans.bin_dataset import build_bins
 from cytobin.plans.deliveries import merge_delivery
+from cytobin.plans.sample_counts import publish_counts
 from cytobin.sources.folders import scratch_folder
 from cytobin.sources.study import Study
 
@@ -81,6 +86,20 @@ def dense_count_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return densify(count_matrix.unstored_layers(study, axes), axes.regions.count)
 
 
+def scaled_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of both layers as sparse ML vectors, as counts and scaled by each region's largest count."""
+    matrix = count_matrix.unstored_matrix(Study(spark, data_dir))
+    return vector_entries(count_matrix.publish_vectors(matrix, scratch_folder(spark, "vectors")))
+
+
+def publish_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region counts, stored by sample and read back one `selection` at a time: IR, NR and all other samples."""
+    study = Study(spark, data_dir)
+    selections = publish_counts(study, scratch_folder(spark, "counts")).by_condition(study["sample_sheet"])
+    reads = (rows.select(F.lit(name).alias("selection"), "*") for name, rows in selections.items())
+    return reduce(DataFrame.union, reads)
+
+
 def build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count matrix's shape and maxima, and the narrowest integer width that holds it."""
     return count_matrix.summarize_build(Study(spark, data_dir), scratch_folder(spark, "summary"))

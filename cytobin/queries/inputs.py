@@ -14,6 +14,7 @@ from cytobin.plans.audit import audit_inputs, find_duplicate_keys
 from cytobin.plans.coverage import convert_coverage
 from cytobin.plans.ingest import ingest_sites
 from cytobin.plans.staging import stage_inputs
+from cytobin.plans.validation import check_study
 from cytobin.plans.whitelist import build_whitelist, load_whitelist
 from cytobin.sources.folders import scratch_folder
 from cytobin.sources.study import Study
@@ -116,6 +117,11 @@ def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_inputs(Study(spark, data_dir), scratch_folder(spark, "audit"))
 
 
+def validate_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule on files, calls, regions, samples, cells and vectors, with its violations and up to ten examples."""
+    return check_study(Study(spark, data_dir), scratch_folder(spark, "validation"))
+
+
 def cell_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each sample were sequenced, passed QC, and were selected, annotated and retained."""
     study = Study(spark, data_dir)

@@ -54,6 +54,12 @@ def lsi_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_scores(hypomethylated, cells.rows).components.long()
 
 
+def tiled_lsi_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same components by joins of matrix tiles, with the loadings kept as a table instead of in one machine."""
+    hypomethylated, cells = _binary_matrix(materialize(bin_counts(spark, data_dir)))
+    return reduce_scores(hypomethylated, cells.rows, DEFAULTS.override({"scores.loadings": "table"})).components.long()
+
+
 def marker_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell type's 20 bins whose hypomethylation best sets it apart from the other types."""
     hypomethylated, cells = _binary_matrix(materialize(bin_counts(spark, data_dir)))
@@ -73,6 +79,12 @@ def count_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_models.log_likelihoods(counts)
 
 
+def region_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same per region, which shows where allowing for dispersion explains the cells' counts better."""
+    counts, _ = _selected_counts(Study(spark, data_dir))
+    return region_models.log_likelihoods(counts, by="feature_index")
+
+
 def batch_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region counts standardized against their own sample's methylation level."""
     counts, _ = _selected_counts(Study(spark, data_dir))

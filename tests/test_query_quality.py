@@ -15,6 +15,7 @@ from tests.conftest import sample_study
 QUERIES = [
     clusters.cluster_cells,
     latent.whitelist_to_latent,
+    methylation.tiled_lsi_components,
     latent.compare_latent_models,
     clusters.cluster_plot_tables,
     clusters.guided_plot_tables,
@@ -30,6 +31,8 @@ QUERIES = [
     latent.encode_delivered_cells,
     latent.training_history,
     clusters.label_cross_validation,
+    clusters.forest_label_votes,
+    clusters.name_communities,
     methylation.lsi_components,
     methylation.batch_adjusted_components,
     embeddings.approx_knn_graph,
@@ -245,10 +248,38 @@ def test_cross_validation_predicts_held_out_labels(result, label_of):
     assert len(sizes) == 10 and sizes.max() - sizes.min() <= 1
 
 
+def test_a_forest_on_half_of_each_label_predicts_the_other_half(result, label_of, vectors_of):
+    cells = result(clusters.forest_label_votes)
+    labelled, shares = cells.dropna(), np.stack(cells.vote_shares)
+    assert cells.label.tolist() == label_of(cells.cell_id) and len(vectors_of("latent", cells.cell_id))
+    drawn = labelled.groupby("label").trained.agg(["size", "sum"])
+    assert (drawn["sum"] == (drawn["size"] + 1) // 2).all() and cells.trained.sum() == drawn["sum"].sum()
+    assert shares.min() >= 0 and shares.sum(axis=1) == pytest.approx(1)
+    assert cells.predicted.tolist() == drawn.index[shares.argmax(axis=1)].tolist()
+    assert (cells.probability == shares.max(axis=1)).all()
+    untrained = labelled[~labelled.trained]
+    assert (untrained.predicted.str.lower() == untrained.label.str.lower()).mean() >= 0.75
+
+
+def test_communities_are_named_and_described_by_their_own_cells(result, exact, label_of):
+    cells, found = result(clusters.name_communities), result(clusters.latent_communities)
+    assert dict(zip(cells.cell_id, cells.community)) == dict(zip(found.cell_id, found.community))
+    annotated = exact("refresh_annotations").set_index("cell_id").loc[cells.cell_id, ["sample_id", "condition"]]
+    assert cells[annotated.columns].values.tolist() == annotated.values.tolist()
+    assert cells.label.tolist() == label_of(cells.cell_id)
+    for _, members in cells.groupby("community"):
+        labels, samples = (members[name].value_counts(normalize=True).sort_index() for name in ("label", "sample_id"))
+        enrichment = samples.max() / (cells.sample_id == samples.idxmax()).mean()
+        ir_share = (members.condition == "IR").sum() / members.condition.isin(["IR", "NR"]).sum()
+        expected = [labels.idxmax(), labels.max(), samples.idxmax(), samples.max(), enrichment, ir_share]
+        assert members.loc[:, "community_label":].drop_duplicates().values.tolist() == [pytest.approx(expected)]
+
+
 @pytest.mark.parametrize(
     "query, source, feature, value, components",
     [
         (methylation.lsi_components, "tfidf_weights", ["chrom", "start_pos"], "weight", 30),
+        (methylation.tiled_lsi_components, "tfidf_weights", ["chrom", "start_pos"], "weight", 30),
         (methylation.batch_adjusted_components, "batch_residuals", "feature_index", "residual", 20),
     ],
 )

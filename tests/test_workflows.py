@@ -5,6 +5,7 @@ import pytest
 from cytobin.cli import main
 from cytobin.config import DEFAULTS
 from cytobin.errors import DataQualityError
+from cytobin.operators.catalogs import choose_cell_files
 from cytobin.plans.figures import export_embedding
 from cytobin.plans.guided import plot_guided_layouts
 from cytobin.plans.stages import STAGES, run_stages
@@ -62,6 +63,18 @@ def test_a_root_without_site_files_falls_back_to_coverage(spark, raw_sources, ou
     assert rows_of(calls, "cell_id", "pos", "mc", "cov") == [("IR01__A", 7, 1, 4)]
 
 
+def test_a_staged_file_is_read_again_only_if_it_has_changed(spark, raw_sources, tmp_path, out):
+    def load() -> list[tuple]:
+        study = Study(spark, sources=raw_sources)
+        files = choose_cell_files(study["file_listing"], None).where("root = 'main'")
+        return rows_of(load_staged_calls(study, files, out), "cell_id", "cov")
+
+    load()
+    write_files(tmp_path / f"raw/data/main/{RUN}/sites", {"A_allc.gz": "chr1\t1\t+\tCGA\t0\t7", "B_allc.gz": ""})
+    assert load() == load() == [("IR01__A", 7), ("IR01__X", 30), ("IR01__X", 9)]
+    assert [version.read("files").count() for version in (out / "stamps").versions()] == [3, 2]
+
+
 def test_all_stages_run_in_order_and_a_restart_reuses_the_matrix(spark, small_dir, out):
     study, settings = Study(spark, small_dir), DEFAULTS.override({"model.max_epochs": 2, "model.latent_size": 4})
     assert rows_of(run_stages(study, out, settings, "build"), "stage_no", "stage") == [(3, "build")]
@@ -73,6 +86,11 @@ def test_all_stages_run_in_order_and_a_restart_reuses_the_matrix(spark, small_di
     assert (out / "train").latest().read_json("summary.json")["training"]["epochs"] == 2
     guided = (out / "supervised").latest().read_json("summary.json")
     assert guided["guided_cells"] + guided["unlabelled_cells"] == written["train"]
+    codes = (out / "supervised").latest().read(guided["label_table"], "label string, label_code int")
+    assert dict(rows_of(codes)) == guided["label_mapping"] and guided["labels"] == codes.count()
+    records = (out / "train").latest() / "training_records"
+    assert main(["history", f"--records={records.path}", f"--out={out.path}/history"]) == 0
+    assert list((out / "history").latest().read_json("summary.json")["metrics"]) == ["train_loss", "validation_loss"]
     assert all((out / "logs" / stage).latest().read_json("status.json")["status"] == "succeeded" for stage in STAGES)
     trained = study.replace(cell_embeddings=(out / "train").latest().read("embedding"))
     assert export_embedding(trained, out / "export", settings).select("x", "latent_4").count() == written["train"]
