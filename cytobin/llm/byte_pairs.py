@@ -22,9 +22,6 @@ from cytobin.llm.token_automaton import TokenAutomaton
 from cytobin.llm.tokens import ID_TYPE
 from cytobin.llm.words import flat_bytes, from_flat_bytes
 
-# Each distinct word of a chunk is encoded once, so larger chunks save work.
-_CHUNK_BYTES = 2 * 2**20
-
 # Vocabulary files spell these bytes as the characters with their own codes, and the others as U+0100 and up.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -60,20 +57,24 @@ class BytePairCodec:
         return cls(automaton, {content.encode(): token for content, token in added.items()})
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec, match_added: bool = True) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, codec: BytePairCodec, match_added: bool = True, round_trip: bool = False
+) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, and its `ids` as little-endian unsigned 32-bit integers.
 
     The ids are those of the tokenizers library, with no special token added; a null or empty text has none.
-    Without `match_added`, the spelling of an added token such as `<|endoftext|>` is ordinary text.
+    Without `match_added`, the spelling of an added token such as `<|endoftext|>` is ordinary text. A
+    `round_trip` also adds the `text` that `decode_documents` would, without a second Python worker per task.
     """
     tables = docs.sparkSession.sparkContext.broadcast((vars(codec.automaton), _character_kinds()))
     added = codec.added if match_added else {}
 
     def encode(texts: pa.Array) -> Columns:
-        automaton, kinds = tables.value
-        return encode_texts(texts, TokenAutomaton(**automaton), added, kinds)
+        automaton, kinds = TokenAutomaton(**tables.value[0]), tables.value[1]
+        columns = encode_texts(texts, automaton, added, kinds)
+        return {**columns, "text": decode_ids(columns["ids"], automaton)} if round_trip else columns
 
-    encoded = of_text(encode, "n_tokens bigint, ids binary", _CHUNK_BYTES)
+    encoded = of_text(encode, "n_tokens bigint, ids binary" + ", text string" * round_trip)
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
@@ -95,7 +96,7 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def encode_texts(texts: pa.Array, automaton: TokenAutomaton, added: dict[bytes, int], kinds: np.ndarray) -> Columns:
-    """The `n_tokens` and `ids` of some texts, given the `kinds` of all code points."""
+    """The `n_tokens` and `ids` of some texts, given the `kinds` of all code points. Equal words are encoded once."""
     words = split_words(texts, kinds, list(added))
     numbers, distinct = words.numbered()
     ids, bounds = automaton.encode(distinct)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytobin.llm import quality_rules
-from cytobin.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from cytobin.llm.byte_pairs import BytePairCodec, encode_documents
 from cytobin.llm.collocations import count_phrases, rank_collocations
 from cytobin.llm.decontamination import flag_contaminated
 from cytobin.llm.infilling import rearrange, restored_text
@@ -159,7 +159,7 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
     codec = BytePairCodec.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_NAME))
-    return decode_documents(encode_documents(read_table(spark, data_dir, "documents"), codec), codec).selectExpr(
+    return encode_documents(read_table(spark, data_dir, "documents"), codec, round_trip=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
