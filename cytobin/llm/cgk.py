@@ -19,6 +19,10 @@ _MIN_FILTER_BITS = 18
 _CALIBRATION_COPIES = 2000
 _MAX_WALKS = 256
 
+# A key of more items than this, as from an instruction that they share, is filed once, under the item `CROWD`.
+_MAX_ITEMS_PER_KEY = 8
+CROWD = -1
+
 
 def window_width(words: int) -> int:
     """The window for an item: the largest power of two that leaves a fifth of the item to slide over."""
@@ -94,7 +98,9 @@ def index_items(items: Sequence[np.ndarray], edit_ratio: float, recall: float, s
                     keys = Walk.draw(width, walk_seed).keys(words.astype(np.uint32), starts)
                     walks.append({"width": width, "seed": walk_seed, **_file_by_key(keys, members[owner])})
                 copy, item, _ = candidates([walks[number]], *_end_to_end([copies[place] for place in missed]))
-                missed = np.delete(missed, copy[item == originals[missed[copy]]])
+                wanted = originals[missed[copy]]
+                in_crowd = (item == CROWD) & np.isin(wanted, walks[number]["crowd"])
+                missed = np.delete(missed, copy[(item == wanted) | in_crowd])
                 if len(missed) <= _allowed_misses(recall):
                     break
             else:
@@ -113,14 +119,19 @@ def _file_by_key(keys: np.ndarray, items: np.ndarray) -> dict:
     """The distinct pairs of `keys` and `item`, sorted, and a bit filter that spares most other keys the search.
 
     The filter grows with the keys, so that at most one in 16 of its bits is set. A key's leading bits,
-    which `shift` leaves, choose a byte of it, and its last three a bit.
+    which `shift` leaves, choose a byte of it, and its last three a bit. `crowd` lists the items of crowded keys.
     """
     pairs = np.sort(keys.astype(np.uint64) << 32 | items.astype(np.uint64), axis=None)
     pairs = pairs[run_starts(pairs)]
-    keys, bits = (pairs >> 32).astype(np.uint32), max(len(pairs).bit_length() + 1, _MIN_FILTER_BITS)
+    keys, items = (pairs >> 32).astype(np.uint32), pairs.astype(np.int32)
+    sizes = np.diff(np.flatnonzero(first := run_starts(keys)), append=len(keys))
+    crowded = np.repeat(sizes > _MAX_ITEMS_PER_KEY, sizes)
+    crowd, filed = np.unique(items[crowded]), first | ~crowded
+    keys, items = keys[filed], np.where(crowded, np.int32(CROWD), items)[filed]
+    bits = max(len(keys).bit_length() + 1, _MIN_FILTER_BITS)
     present = np.zeros(2**bits, np.uint8)
     np.bitwise_or.at(present, keys >> (32 - bits), 1 << (keys.astype(np.uint8) & 7))
-    return {"keys": keys, "item": pairs.astype(np.int32), "present": present, "shift": 32 - bits}
+    return {"keys": keys, "item": items, "crowd": crowd, "present": present, "shift": 32 - bits}
 
 
 def _look_up(table: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +165,7 @@ def candidates(tables: Sequence[dict], words: np.ndarray, bounds: np.ndarray) ->
     """Where windows collide, as three sorted rows: the sequence, the item, and the start of the window.
 
     The tables hold an item's windows at every offset, so the sequences need a window only every quarter
-    of a width.
+    of a width. The item `CROWD` stands for any of those in the tables' `crowd`.
     """
     symbols, found = words.astype(np.uint32), [np.empty((3, 0), np.int64)]
     windows = {width: _window_starts(bounds, width, max(width // 4, 1)) for width in {t["width"] for t in tables}}
@@ -162,8 +173,9 @@ def candidates(tables: Sequence[dict], words: np.ndarray, bounds: np.ndarray) ->
         owner, starts = windows[table["width"]]
         keys = Walk.draw(table["width"], table["seed"]).keys(symbols, starts).ravel()
         probes, item = _look_up(table, keys)
-        window = probes % max(len(starts), 1)
-        found.append(np.stack([owner[window], item, starts[window]]))
+        pairs = np.sort(probes % max(len(starts), 1) << 32 | item.view(np.uint32))
+        pairs = pairs[run_starts(pairs)]
+        found.append(np.stack([owner[pairs >> 32], pairs.astype(np.int32), starts[pairs >> 32]]))
     collisions = np.concatenate(found, axis=1)
     collisions = collisions[:, np.lexsort(collisions[::-1])]
     return collisions[:, run_starts(*collisions)]

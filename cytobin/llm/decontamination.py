@@ -1,12 +1,18 @@
 """Find and drop documents that contain a benchmark item, verbatim or lightly edited.
 
-Texts are compared as words, whatever their case, punctuation and spacing. The corpus is only scanned:
-tasks turn blocks of the benchmark into hash tables of CGK embeddings, which are broadcast one at a time.
+Texts are compared as words, whatever their case, punctuation and spacing. Tasks turn blocks of the benchmark
+into hash tables of CGK embeddings, which are broadcast one at a time. The corpus is scanned once and never
+shuffled: with several blocks, that scan sets aside for each block the few texts that could hold one of its items.
+
+A window that many items share is not paired with each of them. A text that has one is searched for those
+items' rarest words instead, which misses none of them.
 """
 
+import logging
 import pickle
 import re
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,21 +21,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytobin.llm import cgk
-from cytobin.llm.corpus import DOC_KEY, TEXT, WHOLE_ROW, Columns, arrow_schema, map_chunks
+from cytobin.llm import cgk, pigeonholes
+from cytobin.llm.corpus import DOC_KEY, TEXT, WHOLE_ROW, Columns, arrow_schema, map_chunks, of_text
 from cytobin.llm.storage import store, workspace
 from cytobin.llm.words import PLAIN_WORD_BYTES, Words, run_starts
+from cytobin.scaling.arrays import shared
+from cytobin.sources.folders import Folder
+
+log = logging.getLogger(__name__)
 
 _KEY = ["doc", "version"]
 _LEAKS = "doc bigint, version bigint, item_id bigint, edits int, item_words int, stop_word bigint"
 
-# A block's index is stored in pieces, so that no row is large.
-_INDEX = "block bigint, piece int, data binary"
+# A block's index is stored in pieces from 1 on, so that no row is large. Piece 0 has the keys that texts are
+# routed by, and the number of items that are too short to be searched.
+_INDEX = "block bigint, piece int, data binary, left_out bigint"
 _PIECE_BYTES = 2**17
 
-# Punctuation and signs beyond ASCII, and the kana and ideographs, each of which counts as a word.
+# Punctuation and signs beyond ASCII.
 _WIDE_PUNCTUATION = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u3000-\u3003\u3008-\u3020]")
-_UNSPACED_LETTER = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
+
+# The scripts that put no spaces between words, so that each of their characters counts as one.
+_UNSPACED_SCRIPTS = {
+    "Thai, Lao, Tibetan and Myanmar": r"\u0e00-\u109f",
+    "Khmer": r"\u1780-\u17ff",
+    "Tai": r"\u1950-\u19df\u1a20-\u1aaf",
+    "Balinese and Javanese": r"\u1b00-\u1b7f\ua980-\ua9df",
+    "kana and Bopomofo": r"\u3040-\u312f",
+    "ideographs and Yi": r"\u3400-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff",
+}
+_UNSPACED_LETTER = re.compile(f"[{''.join(_UNSPACED_SCRIPTS.values())}]")
 
 
 @dataclass(frozen=True)
@@ -38,13 +59,14 @@ class LeakSearch:
 
     A leak is a passage that at most `edit_ratio` times an item's length in word insertions, deletions and
     replacements turn into the item. Verbatim leaks are always found, and a share `recall` of the most
-    heavily edited ones at every item length. Items of fewer than `min_words` words occur by chance, so they
-    can't leak. Each `block_bytes` of benchmark text cost one scan of the corpus.
+    heavily edited ones at every item length. Items of fewer than `min_words` words occur by chance in
+    countless texts, so they aren't searched: a warning counts them, and `unsearched_items` lists them. About
+    `block_bytes` of benchmark text are searched at a time.
     """
 
     edit_ratio: float = 0.1
     recall: float = 0.95
-    min_words: int = 5
+    min_words: int = 3
     block_bytes: int = 2**22
     seed: int = 0
 
@@ -72,6 +94,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return docs.selectExpr(WHOLE_ROW, *DOC_KEY).join(leaking, _KEY, "left_anti").select("row.*")
 
 
+def unsearched_items(benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The `item_id`, `text` and `item_words` of the rows that are too short to be searched, null and empty ones too."""
+    counted = of_text(lambda texts: {"words": _plain_words(texts.to_pylist()).counts}, "words bigint")["words"]
+    return benchmark.select("item_id", "text", counted.alias("item_words")).where(f"item_words < {search.min_words}")
+
+
 def _plain_words(texts: list[str]) -> Words:
     def plain(text: str) -> bytes:
         if not text.isascii():
@@ -97,25 +125,29 @@ def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _index_blocks(blocks: DataFrame, search: LeakSearch) -> DataFrame:
-    """The pieces of each block's pickled ids, items and hash tables; none if it has no item that can leak."""
+    """Each block's routing keys, and if any item can leak, its pickled ids, items, hash tables and rarest words."""
     fields = arrow_schema(_INDEX)
 
     def index(block: pa.Table) -> pa.Table:
         block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words = _plain_words(block["text"].to_pylist())
         pairs = zip(block["item_id"].to_pylist(), words.by_text(words.hashes()))
-        if not (usable := [(item_id, item) for item_id, item in pairs if len(item) >= search.min_words]):
-            return fields.empty_table()
-        ids, items = map(list, zip(*usable))
-        data = pickle.dumps((ids, items, cgk.index_items(items, search.edit_ratio, search.recall, search.seed)))
-        pieces = [data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES)]
-        return pa.table([pa.repeat(block["block"][0], len(pieces)), np.arange(len(pieces)), pieces], schema=fields)
+        usable, pieces = [(item_id, item) for item_id, item in pairs if len(item) >= search.min_words], [b""]
+        if usable:
+            ids, items = map(list, zip(*usable))
+            tables = cgk.index_items(items, search.edit_ratio, search.recall, search.seed)
+            crowd = np.unique(np.concatenate([table["crowd"] for table in tables]))
+            data = pickle.dumps((ids, items, tables, pigeonholes.rarest_words(items, crowd, search.edit_ratio)))
+            pieces = [pigeonholes.segment_keys(items, search.edit_ratio).tobytes()]
+            pieces += [data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES)]
+        number, left_out = (pa.repeat(value, len(pieces)) for value in (block["block"][0], len(block) - len(usable)))
+        return pa.table([number, np.arange(len(pieces)), pieces, left_out], schema=fields)
 
     return blocks.groupBy("block").applyInArrow(index, _INDEX)
 
 
 def _fetch_index(indexes: DataFrame, block: int) -> tuple:
-    pieces = indexes.where(F.col("block") == block).select("piece", "data")
+    pieces = indexes.where(f"block = {block} AND piece > 0").select("piece", "data")
     return pickle.loads(b"".join(data for _, data in sorted(pieces.toLocalIterator())))
 
 
@@ -124,20 +156,44 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     found = [spark.createDataFrame([], _LEAKS).limit(0)]
     with workspace(spark) as work:
         indexes = store(_index_blocks(_in_blocks(benchmark, search.block_bytes), search), work)
-        for (block,) in sorted(indexes.where("piece = 0").select("block").collect()):
-            found.append(_scan(texts, _fetch_index(indexes, block), search.edit_ratio))
+        headers = sorted(indexes.where("piece = 0").collect())
+        if left_out := sum(header.left_out for header in headers):
+            log.warning("%d benchmark items have under %d words and are not searched", left_out, search.min_words)
+        keys = {header.block: np.frombuffer(header.data, np.uint64) for header in headers if header.data}
+        routed = _route(texts, keys, work) if len(keys) > 1 else None
+        for block in keys:
+            own = texts if routed is None else routed.where(F.col("block") == block).drop("block")
+            found.append(_scan(own, _fetch_index(indexes, block), search.edit_ratio))
     return reduce(DataFrame.union, found)
 
 
+def _route(texts: DataFrame, keys: dict[int, np.ndarray], work: Folder) -> DataFrame:
+    """Store each text under every `block` of which it holds a key. It can hold no item of any other."""
+    sorted_keys, blocks = pigeonholes.sorted_pairs(list(keys.values()), list(keys))
+    with shared(work.spark, np.stack([sorted_keys, blocks.view(np.uint64)])) as table:
+
+        def route(rows: pa.RecordBatch) -> Columns:
+            words, routes = _plain_words(rows["text"].to_pylist()), set()
+            for runs in pigeonholes.run_keys(words.hashes()):
+                for places, found in pigeonholes.look_up(table.value, runs):
+                    routes.update(zip((np.searchsorted(words.bounds, places, "right") - 1).tolist(), found.tolist()))
+            row, block = np.array(sorted(routes), np.int64).reshape(-1, 2).T.copy()
+            return {**{name: rows[name].take(row) for name in rows.column_names}, "block": block}
+
+        schema = "doc bigint, version bigint, text string, block bigint"
+        return work.write("routed", map_chunks(texts, "text", route, schema), ["block"])
+
+
 def _scan(texts: DataFrame, block: tuple, edit_ratio: float) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+    index = texts.sparkSession.sparkContext.broadcast(block)
 
     def search(rows: pa.RecordBatch) -> Columns:
-        ids, items, tables = shared.value
+        ids, items, tables, rarest = index.value
         words = _plain_words(rows["text"].to_pylist())
-        hashes = words.hashes()
-        suspects = cgk.candidates(tables, hashes, words.bounds)
-        leaks = _verify(suspects, items, hashes, words.bounds, edit_ratio)
+        hashes, leaks = words.hashes(), {}
+        for suspects in _suspects(tables, rarest, hashes, words.bounds):
+            for pair, best in _verify(suspects, items, hashes, words.bounds, edit_ratio):
+                leaks[pair] = min(best, leaks.get(pair, best))
         owner = np.array([row for row, _ in leaks], np.int64)
         return {
             **{name: rows[name].take(owner) for name in _KEY},
@@ -150,13 +206,23 @@ def _scan(texts: DataFrame, block: tuple, edit_ratio: float) -> DataFrame:
     try:
         return store(map_chunks(texts, "text", search, _LEAKS))
     finally:
-        shared.destroy()
+        index.destroy()
+
+
+def _suspects(tables: list[dict], rarest: tuple, words: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Places at which a text may hold an item, as sorted rows of text, item and place, a bounded number at a time."""
+    collisions = cgk.candidates(tables, words, bounds)
+    with_crowd = collisions[1] == cgk.CROWD
+    yield collisions[:, ~with_crowd]
+    for text in np.unique(collisions[0, with_crowd]).tolist():
+        for places, item in pigeonholes.look_up(rarest, words[bounds[text] : bounds[text + 1]]):
+            yield np.stack([np.full(len(item), text), item, bounds[text] + places])[:, np.lexsort((places, item))]
 
 
 def _verify(
     suspects: np.ndarray, items: list[np.ndarray], words: np.ndarray, bounds: np.ndarray, edit_ratio: float
-) -> dict[tuple[int, int], tuple[int, int]]:
-    """Align each item with the surroundings of its collisions; maps (text, item) to (edits, stop)."""
+) -> Iterator[tuple[tuple[int, int], tuple[int, int]]]:
+    """Align each item with the surroundings of its suspect places, and yield (text, item) with (edits, stop)."""
     text, item, window = suspects
     reach = np.array([3 * len(items[number]) // 2 for number in item.tolist()], np.int64)
     opens = run_starts(text, item)
@@ -164,7 +230,6 @@ def _verify(
     closes = np.roll(opens, -1)
     starts = np.maximum(window - reach, bounds[text])[opens]
     stops = np.minimum(window + reach, bounds[text + 1])[closes]
-    leaks: dict[tuple[int, int], tuple[int, int]] = {}
     for row, number, start, stop in zip(*(values.tolist() for values in (text[opens], item[opens], starts, stops))):
         wanted, passage = items[number].tolist(), words[start:stop].tolist()
         allowed = int(edit_ratio * len(wanted))
@@ -172,5 +237,4 @@ def _verify(
             first = start - int(bounds[row]) + 1
             best = min((edits, end) for end, edits in enumerate(cgk.edit_distances(wanted, passage), first))
             if best[0] <= allowed:
-                leaks[row, number] = min(best, leaks.get((row, number), best))
-    return leaks
+                yield (row, number), best
