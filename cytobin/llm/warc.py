@@ -6,28 +6,35 @@ import math
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytobin.errors import StoreConflictError
-from cytobin.llm.corpus import CHUNK_BYTES, Columns, arrow_schema, map_chunks, with_totals
+from cytobin.errors import StoreConflictError, refuse_any
+from cytobin.functions.paths import has_ending
+from cytobin.llm.corpus import CHUNK_BYTES, Columns, arrow_schema, chunks, map_chunks, with_totals
 from cytobin.llm.storage import shuffles_released, store, workspace
-from cytobin.llm.warc_records import Gap, Record, digest_hex, format_record, labelled_digest, salvage
+from cytobin.llm.warc_records import Gap, Record, Stream, digest_hex, format_record, labelled_digest, salvage
+from cytobin.scaling.keys import number_rows
+from cytobin.sources.file_tasks import read_blocks, rename_files
 from cytobin.sources.folders import Folder
+from cytobin.sources.raw_files import walk_files
 
 log = logging.getLogger(__name__)
 
-ARCHIVE_PATTERN = "*.{warc,warc.gz}"
+ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 
-# Archives up to this size reach their task through Spark. Larger ones are streamed from their store.
-MAX_LOADED_BYTES = 128 * 2**20
+# Lies in a folder until all its archives are there.
+WRITING_MARKER = "_WRITING"
+
+_BYTES_PER_TASK = 32 * 2**20
 
 _ENTRIES = (
     "path string, offset bigint, length bigint, gap_reason string, record_type string, record_id string, "
@@ -51,12 +58,16 @@ def write_archives(
     The payload is the html in UTF-8, empty if null. Of equal payloads of at least `min_revisit_bytes`, the
     one with the largest page id is a response, as often as that row occurs, and the others revisit it. A
     null id counts as smaller than any. A null URL becomes `about:invalid`, and characters that a URI can't
-    hold are percent-encoded. An archive holds about `bytes_per_archive` before compression.
+    hold are percent-encoded. An archive holds about `bytes_per_archive` before compression. If the job
+    stops early, `read_archives` refuses the folder.
     """
     spark, date = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC)
     payloads = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(string(html), '')) AS payload"
     ).selectExpr("*", "unhex(sha1(payload)) AS digest", "xxhash64(page_id) AS page")
+    if folder.exists():
+        raise StoreConflictError(f"{folder.path} already exists")
+    folder.write_text(WRITING_MARKER, "")
     with workspace(spark) as work, shuffles_released(spark):
         digests = store(payloads.selectExpr("page_id", "page", "digest", "length(payload) AS size"), work)
         large = digests.where(F.col("size") >= min_revisit_bytes)
@@ -66,37 +77,41 @@ def write_archives(
         members = map_chunks(planned, "payload", partial(_members, f"{date:%Y-%m-%dT%H:%M:%SZ}"), "member binary")
         record_bytes = (digests.agg(F.avg("size")).first()[0] or 0) + 512
         # Spark's text writer passes bytes through and commits files safely. Its separator is each member's last byte.
-        writer = members.selectExpr("string(member)").write.option("lineSep", "\0")
+        writer = members.selectExpr("string(member)").write.mode("append").option("lineSep", "\0")
         writer.option("maxRecordsPerFile", math.ceil(bytes_per_archive / record_bytes)).text(folder.path, "none")
-    files, written = (folder / "part-*.txt").locate()
-    for status in files.globStatus(written) or ():
-        _, target = (folder / f"{status.getPath().getName().removesuffix('.txt')}.warc.gz").locate()
-        if not files.rename(status.getPath(), target):
-            raise StoreConflictError(f"{target.toString()} can't be created")
+    written = walk_files(spark, folder.path).where(has_ending("location", ".txt"))
+    moves = written.select("location", F.regexp_replace("location", r"\.txt\z", ".warc.gz").alias("target"))
+    rename_files(moves.repartition(spark.sparkContext.defaultParallelism, "location"))
+    files, marker = (folder / WRITING_MARKER).locate()
+    files.delete(marker, False)
 
 
-def read_archives(
-    spark: SparkSession, path: str, pattern: str = ARCHIVE_PATTERN, max_loaded_bytes: int = MAX_LOADED_BYTES
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, endings: Sequence[str] = ARCHIVE_ENDINGS) -> DataFrame:
     """A row for each intact record and each quarantined gap in the archives below `path`.
 
     Both have the file's `path` and their `offset` and `length` in it. A gap has only a `gap_reason`
     besides, which is null for records. `payload_bytes` and the hexadecimal `payload_digest` describe the
-    full payload, also for a revisit, whose own `payload` is empty. Empty files give no rows.
+    full payload, also for a revisit, whose own `payload` is empty. Empty files give no rows. Archives of any
+    size and name, hidden ones too, stream through their task from any file system that the session can reach.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(path)
-    loaded = files.where(F.col("length") <= max_loaded_bytes).select("path", "content")
-    streamed = files.where(F.col("length") > max_loaded_bytes).selectExpr("path", "binary(NULL)")
-    return loaded.union(streamed).mapInArrow(partial(_entries, arrow_schema(_ENTRIES)), _ENTRIES)
-
-
-def salvage_archives(path: str, out: Folder, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
+    listed = walk_files(spark, path)
+    unfinished = listed.where(has_ending("location", f"/{WRITING_MARKER}")).select("location")
+    refuse_any(unfinished, "archives are still being written, or their job stopped early", StoreConflictError)
+    largest_first = [F.desc("size_bytes"), "location"]
+    wanted = listed.where(has_ending("location", *endings))
+    archives = number_rows(wanted, largest_first, "archive_no", total="coalesce(sum(size_bytes), 0)")
+    tasks = max(spark.sparkContext.defaultParallelism, min(archives.rows, archives.totals["total"] // _BYTES_PER_TASK))
+    blocks = read_blocks(archives.table.repartitionById(tasks, F.expr(f"int(archive_no % {tasks})")))
+    return blocks.drop("offset").mapInArrow(partial(_entries, arrow_schema(_ENTRIES)), _ENTRIES)
+
+
+def salvage_archives(path: str, out: Folder, endings: Sequence[str] = ARCHIVE_ENDINGS) -> DataFrame:
     """Publish the intact records of the archives below `path`, with a log of the gaps in `quarantine.tsv`.
 
     Returns the records as read back. Each archive is read once.
     """
     with out.publish() as result:
-        entries = store(read_archives(out.spark, path, pattern), result, "entries")
+        entries = store(read_archives(out.spark, path, endings), result, "entries")
         damaged = entries.where("gap_reason IS NOT NULL").select("path", "offset", "length", "gap_reason")
         gaps, lost = result.write("quarantine.tsv", damaged).agg(F.count("*"), F.sum("length")).first()
     if gaps:
@@ -159,22 +174,14 @@ def _describe(entry: Record | Gap) -> dict:
     }
 
 
-def _open(path: str, content: pa.Scalar) -> pa.NativeFile:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    files, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-    return files.open_input_file(name)
-
-
 def _entries(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (batch[part].to_pydict().values() for batch in batches for part in chunks(batch["data"]))
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _open(path, content) as source:
-                for entry in salvage(source):
-                    rows.append({"path": path, **_describe(entry)})
-                    size += 512 + len(rows[-1].get("payload", b""))
-                    if size >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+    for (path, file_size), blocks in groupby((block for piece in pieces for block in zip(*piece)), itemgetter(0, 1)):
+        for entry in salvage(Stream(map(itemgetter(2), blocks), file_size)):
+            rows.append({"path": path, **_describe(entry)})
+            size += 512 + len(rows[-1].get("payload", b""))
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)

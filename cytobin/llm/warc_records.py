@@ -52,8 +52,8 @@ class Gap:
     reason: str
 
 
-class _Content:
-    """The content of a member, which is inflated as it is read and held only until it is passed."""
+class Stream:
+    """So many bytes, which arrive in pieces as they are read and are held only until they are passed."""
 
     def __init__(self, pieces: Iterator[bytes], size: int) -> None:
         self._pieces, self._size, self._held, self._start = pieces, size, bytearray(), 0
@@ -71,7 +71,11 @@ class _Content:
         self._start = position
 
 
-_Source = pa.NativeFile | _Content
+class _Content(Stream):
+    """The inflated content of a member."""
+
+
+_Source = pa.NativeFile | Stream
 
 
 class _Member:
@@ -81,7 +85,7 @@ class _Member:
     places are exact only if they lie after `bytewise_from`.
     """
 
-    def __init__(self, source: pa.NativeFile, offset: int, bytewise_from: float = math.inf, up_to: float = math.inf):
+    def __init__(self, source: _Source, offset: int, bytewise_from: float = math.inf, up_to: float = math.inf):
         self._source, self._bytewise_from, self._kept = source, bytewise_from, []
         self.offset, self.stop, self.size, self.damage = offset, offset, 0, None
         try:
@@ -134,8 +138,8 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([b"WARC/1.1\r\n", header.encode(), b"\r\n", block, _BLANK_LINE])
 
 
-def salvage(source: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
-    """Go through an archive of plain records or gzip members. Memory depends on its records' size, not its members'.
+def salvage(source: _Source, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
+    """Go through an archive of plain records or gzip members, a record at a time.
 
     A member must inflate with the right checksum. A record needs a version line, well-formed mandatory
     fields, its stated length, a closing blank line and right digests. After a failed check, reading
@@ -143,7 +147,8 @@ def salvage(source: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) ->
 
     A member may hold many records, as when a file was compressed whole. If it inflates, damage inside it is
     reported as a gap over the member, beside its intact records. If it doesn't, it gives up the records
-    that their block digests vouch for, and the gap starts after the last of them.
+    that their block digests vouch for, and the gap starts after the last of them. A member is checked before
+    it is read, so a `Stream` holds it meanwhile, compressed.
     """
     return _scan(source, max_record_bytes)
 
@@ -151,10 +156,10 @@ def salvage(source: pa.NativeFile, max_record_bytes: int = MAX_RECORD_BYTES) ->
 def _scan(source: _Source, limit: int) -> Iterator[Record | Gap]:
     position, size, gap = 0, source.size(), None
     while position < size:
-        if within_member := isinstance(source, _Content):
+        if isinstance(source, Stream):
             source.forget_before(position)
         try:
-            if not within_member and source.read_at(len(_GZIP_MAGIC), position) == _GZIP_MAGIC:
+            if not isinstance(source, _Content) and source.read_at(len(_GZIP_MAGIC), position) == _GZIP_MAGIC:
                 found, length, broken_off = _read_member(source, position, limit)
             else:
                 record = _read_record(source, position, limit)
@@ -174,14 +179,14 @@ def _scan(source: _Source, limit: int) -> Iterator[Record | Gap]:
 
 def _next_start(source: _Source, position: int) -> int:
     for start in range(position, source.size(), _FIRST_READ_BYTES):
-        if isinstance(source, _Content):
+        if isinstance(source, Stream):
             source.forget_before(start)
         if found := _RESTART.search(source.read_at(_FIRST_READ_BYTES + len(b"WARC/1.1\r\n"), start)):
             return start + found.start()
     return source.size()
 
 
-def _read_member(source: pa.NativeFile, offset: int, limit: int) -> tuple[Iterator[Record | Gap], int, str | None]:
+def _read_member(source: _Source, offset: int, limit: int) -> tuple[Iterator[Record | Gap], int, str | None]:
     """What a gzip member holds, which may be nothing; its length in the file; and why it breaks off, if it does."""
     member = _Member(source, offset)
     if member.damage:
@@ -196,7 +201,7 @@ def _read_member(source: pa.NativeFile, offset: int, limit: int) -> tuple[Iterat
     return (replace(entry, offset=offset, length=stop - offset) for entry in found), stop - offset, member.damage
 
 
-def _recover(source: pa.NativeFile, damaged: _Member, limit: int) -> tuple[Iterator[Record], int]:
+def _recover(source: _Source, damaged: _Member, limit: int) -> tuple[Iterator[Record], int]:
     """The trustworthy records of a damaged member, and where in the file the last of them ends."""
     member = _Member(source, damaged.offset, bytewise_from=damaged.stop)
 

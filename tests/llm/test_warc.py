@@ -11,12 +11,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cytobin.llm import queries
+from cytobin.errors import StoreConflictError
+from cytobin.llm import queries, warc
 from cytobin.llm.statements import ARCHIVED_PAGES_SQL
 from cytobin.llm.warc import page_id_of, read_archives, salvage_archives, write_archives
-from cytobin.llm.warc_records import Gap, Record, format_record, salvage
+from cytobin.llm.warc_records import Gap, Record, Stream, format_record, salvage
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.texts import prose, run_sql, with_clashes
+from tests.test_sources import mount
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -104,6 +106,7 @@ def test_untouched_records_survive_and_every_byte_is_accounted_for(zipped, start
     whole = b"".join(parts)
     archive = whole[:start] + noise + whole[start + lost :]
     entries = list(salvage(pa.BufferReader(archive)))
+    assert list(salvage(Stream((archive[at : at + 7] for at in range(0, len(archive), 7)), len(archive)))) == entries
     assert b"".join(archive[entry.offset : entry.offset + entry.length] for entry in entries) == archive
     recovered = {entry.payload for entry in entries if isinstance(entry, Record)}
     originals = [prose(30, number).encode() for number in range(6)]
@@ -139,13 +142,33 @@ def test_odd_pages_make_the_round_trip_through_standard_gzip_files(spark, frame,
     assert ("http://a.test/%0D%0AWARC-Type:%20x%20%C3%A9", 1000) in rows_of(entries, "target_uri", "payload_bytes")
 
 
-def test_loaded_and_streamed_archives_give_the_same_records_and_gaps(spark, tmp_path, out, caplog):
+def test_a_large_archive_streams_from_a_remote_file_system(spark, tmp_path):
+    with open(tmp_path / "large.warc.gz", "wb") as archive:
+        archive.writelines([gzip.compress(record(0, bytes(2**20)), 0)] * 130)
+    entries = read_archives(spark, mount(spark, tmp_path))
+    assert rows_of(entries.groupBy("gap_reason", "payload_bytes").count()) == [(None, 2**20, 130)]
+
+
+def test_an_interrupted_write_is_never_read_as_complete(spark, frame, out, monkeypatch):
+    def stop(moves):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(warc, "rename_files", stop)
+    with pytest.raises(KeyboardInterrupt):
+        write_archives(frame(PAGES, [(1, None, "page")]), out)
+    with pytest.raises(StoreConflictError, match="stopped early"):
+        read_archives(spark, out.path)
+    with pytest.raises(StoreConflictError, match="already exists"):
+        write_archives(frame(PAGES, []), out)
+
+
+def test_hidden_and_oddly_named_archives_give_their_records_and_gaps(spark, tmp_path, out, caplog):
     first, second = gzip.compress(record(0)), gzip.compress(record(1))
-    (tmp_path / "a b%20.warc.gz").write_bytes(first + second[:50] + first)
+    (tmp_path / "_a b%20.warc.gz").write_bytes(first + second[:50] + first)
     (tmp_path / "empty.warc").write_bytes(b"")
-    loaded, streamed = (read_archives(spark, str(tmp_path), max_loaded_bytes=limit) for limit in (10**6, 0))
-    assert rows_of(loaded) == rows_of(streamed) and loaded.count() == 3
-    assert rows_of(loaded.where("gap_reason IS NOT NULL"), "offset", "length") == [(len(first), 50)]
+    local, remote = (read_archives(spark, path).drop("path") for path in (str(tmp_path), mount(spark, tmp_path)))
+    assert rows_of(local) == rows_of(remote) and local.count() == 3
+    assert rows_of(local.where("gap_reason IS NOT NULL"), "offset", "length") == [(len(first), 50)]
 
     assert rows_of(salvage_archives(str(tmp_path), out), "record_id") == [("<urn:test:0>",)] * 2
     logged = out.latest().read("quarantine.tsv", "path string, offset int, length int, gap_reason string")
