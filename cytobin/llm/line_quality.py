@@ -6,7 +6,6 @@ forward-backward marginals, weighted by their lengths.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cytobin.llm.chain_crf import ChainCrf
 from cytobin.llm.corpus import Columns, of_text
-from cytobin.llm.words import Words, count_byte_kinds, places_within, run_starts
+from cytobin.llm.words import Words, count_byte_kinds, run_starts
 from cytobin.scaling.arrays import flat_values
 
 _OWN_FEATURES = 13
@@ -36,24 +35,19 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 4000,
-    max_lines: int = 64,
-    penalty: float = 1.0,
-    steps: int = 60,
+    docs: DataFrame, labels: DataFrame, max_documents: int = 4000, penalty: float = 1.0, steps: int = 60
 ) -> QualityModel:
     """Fit on `labels`, rows of `doc_id` and `quality`, 1 for good and 0 for bad.
 
-    The sample is at most `max_lines` evenly spaced lines from each of at most `max_documents` documents.
-    Labels that are null, neither 0 nor 1, or without a document are ignored; of conflicting ones, bad
-    wins. With nothing to learn from, every text scores 0.5.
+    The sample is all lines of at most `max_documents` documents. Labels that are null, neither 0 nor 1, or
+    without a document are ignored; of conflicting ones, bad wins. Of several texts under one id, the one that
+    sorts first trains. With nothing to learn from, every text scores 0.5.
     """
     usable = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.expr("int(min(quality)) AS label"))
     present = usable.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     chosen = docs.select("doc_id", "text").join(F.broadcast(present.orderBy("draw").limit(max_documents)), "doc_id")
     texts = chosen.groupBy("draw", "label").agg(F.min("text").alias("text"))
-    lines = of_text(partial(_training_lines, max_lines), "features array<float>")["features"].alias("features")
+    lines = of_text(_training_lines, "features array<float>")["features"].alias("features")
     sample = texts.select("draw", "label", lines).toArrow().sort_by("draw")
 
     own = flat_values(sample["features"]).reshape(-1, _OWN_FEATURES)
@@ -121,9 +115,7 @@ def _with_neighbours(own: np.ndarray, opens: np.ndarray) -> np.ndarray:
     return np.column_stack([own, before, after, np.ones(len(own), own.dtype)])
 
 
-def _training_lines(max_lines: int, texts: pa.Array) -> Columns:
+def _training_lines(texts: pa.Array) -> Columns:
     own, document, _ = _describe_lines(texts)
-    sizes = np.bincount(document, minlength=len(texts))
-    taken = places_within(sizes) % np.ceil(sizes / max_lines).astype(int)[document] == 0
-    bounds = np.searchsorted(document[taken], np.arange(len(texts) + 1)) * _OWN_FEATURES
-    return {"features": pa.ListArray.from_arrays(bounds.astype(np.int32), own[taken].ravel())}
+    bounds = np.searchsorted(document, np.arange(len(texts) + 1)) * _OWN_FEATURES
+    return {"features": pa.ListArray.from_arrays(bounds.astype(np.int32), own.ravel())}

@@ -1,4 +1,6 @@
 import itertools
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,6 +19,19 @@ def junk(count, seed):
     return prose(count, seed).replace(" ", "$$$ ")
 
 
+def plain_features(text):
+    """A row for each line with a word, and the lines' lengths."""
+    lines, rows = [line for raw in text.split("\n") if (line := raw.strip(" \t\v\f\r"))], []
+    for place, line in enumerate(lines):
+        own, kinds = re.findall("[^ \t\v\f\r]+", line), ("[a-z\x80-\U0010ffff]", "[A-Z]", "[0-9]", "[#*$%&|<>]")
+        shares = [len(re.findall(kind, line)) / len(line) for kind in kinds]
+        shape = [*shares, len("".join(own)) / len(line) - sum(shares), shares[3] ** 0.5]
+        variety = len(set(own)), max(Counter(own).values()) - 1, sum(a == b for a, b in itertools.pairwise(own))
+        sizes = np.log([len(line), len("".join(own)) / len(own)])
+        rows.append([*sizes, *shape, *np.divide(variety, len(own)), line[-1] in ".!?", line not in lines[:place]])
+    return np.array(rows), list(map(len, lines))
+
+
 @pytest.fixture(scope="module")
 def model(frame):
     rows = [(number, (junk, prose)[number % 2](20 + 20 * (number % 7), number)) for number in range(120)]
@@ -52,6 +67,34 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(model, frame):
     assert row.score == pytest.approx(np.average(row.line_scores, weights=lengths))
 
 
+def test_scores_equal_enumerating_the_labellings_of_plainly_described_lines(model, frame):
+    texts = [
+        f"{prose(25, 1)}\n \n{junk(9, 2)}\nOne ONE one 12 é€!\n\tla la la \nla la la",
+        "x",
+        f"{junk(30, 3)}\r\n{prose(10, 4)}",
+    ]
+    for text, row in zip(texts, score_quality(frame(DOCS, enumerate(texts)), model).collect()):
+        own, lengths = plain_features(text)
+        padded = np.pad((own - model.centre) / model.spread, [(1, 1), (0, 0)])
+        odds = np.column_stack([padded[1:-1], padded[:-2], padded[2:], np.ones(len(own))]) @ model.crf.weights
+        paths = np.array(list(itertools.product((0, 1), repeat=len(own))))
+        chances = np.exp(paths @ odds.clip(-30, 30) + model.crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        good = chances @ paths / chances.sum()
+        assert [*row.line_scores, row.score] == pytest.approx([*good, np.average(good, weights=lengths)], abs=1e-4)
+
+
+def test_training_takes_every_line_of_just_the_usably_labelled_documents(frame, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(ChainCrf, "fit", lambda features, labels, *_: fitted.append(labels))
+    long_text = prose(20 * 300, 1)
+    rows = [(1, long_text), (2, "in\nconflict"), (3, "null"), (4, "out of range"), (5, "b\nb\nb"), (5, "a")]
+    labels = [(1, 1), (2, 1), (2, 0), (3, None), (4, 7), (5, 1), (6, 0)]
+    trained = train_quality_model(frame(DOCS, rows), frame(LABELS, labels))
+    assert Counter(fitted[0].tolist()) == {1: 301, 0: 2}
+    lines = np.vstack([plain_features(text)[0] for text in (long_text, "in\nconflict", "a")])
+    assert trained.centre == pytest.approx(lines.mean(axis=0), abs=1e-4)
+
+
 def test_odd_rows(model, odd_docs):
     found = score_quality(odd_docs, model).collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in ODD_ROWS]
