@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.llm.corpus import TEXT, Columns, chunks, of_text
+from cytobin.llm.storage import store, workspace
 from cytobin.llm.words import every_window
 from cytobin.scaling.arrays import share, shared, sum_over_partitions
 from cytobin.scaling.keys import uniform_draw
@@ -28,6 +29,7 @@ _BUCKET_BITS = 17
 _SMOOTHING = 0.01
 _BYTES_AT_ONCE = 2**15
 _CODE_DRAWS = 200
+_TEXTS_PER_TASK = 4000
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 # The masks that cut n-grams of two, three and four bytes out of four, and a hash multiplier for each.
@@ -60,6 +62,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 10_000,
     """Learn from `text` and `lang` of about `texts_per_language` randomly chosen rows of each language.
 
     Rows with a null `lang` or without a letter are ignored. If none is left, the model knows no language.
+    Copies of a text are drawn together and count once. The sample is stored once, in a few partitions.
     """
     usable = labelled.selectExpr(f"{TEXT} AS text", "string(lang) AS lang").where("lang IS NOT NULL")
     usable = usable.where(F.col("text").rlike(r"\p{L}"))
@@ -72,9 +75,12 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 10_000,
 
     numbered = usable.withColumn("number", F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1)
     chance = F.lit([texts_per_language / size for size in sizes.values()])[F.col("number")]
-    sample = numbered.where(F.expr(uniform_draw("text", seed, "language sample")) < chance).select("number", "text")
-    weights = _bit_classifiers(sample, codewords)
-    return LanguageModel(languages, codewords, weights, _trust(sample, codewords, weights))
+    drawn = numbered.where(F.expr(uniform_draw("text", seed, "language sample")) < chance).select("number", "text")
+    tasks = math.ceil(sum(min(size, texts_per_language) for size in sizes.values()) / _TEXTS_PER_TASK)
+    with workspace(labelled.sparkSession) as work:
+        sample = store(drawn.distinct(), work).coalesce(tasks)
+        weights = _bit_classifiers(sample, codewords)
+        return LanguageModel(languages, codewords, weights, _trust(sample, codewords, weights))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:

@@ -1,12 +1,13 @@
+import re
 import zlib
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from cytobin.llm import queries
+from cytobin.llm import language_id, queries
 from cytobin.llm.language_id import design_codewords, identify_languages, train_language_model
-from tests.comparison import rows_of
+from tests.comparison import counting_reads, rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, prose, with_clashes
 
 LABELLED = "text string, lang string"
@@ -44,6 +45,40 @@ def test_the_code_corrects_classifiers_that_are_always_wrong(model, unseen):
     assert rows_of(identify_languages(unseen, broken), "doc_id", "lang_pred") == list(enumerate(ALPHABETS))
 
 
+def plain_buckets(text):
+    spaced = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode()) + b".."
+    multipliers = language_id._GRAM_MULTIPLIERS.ravel().tolist()
+    return [
+        int.from_bytes(spaced[at : at + size], "little") * multiplier % 2**32 >> 15
+        for at in range(len(spaced) - 3)
+        for size, multiplier in zip((2, 3, 4), multipliers)
+    ]
+
+
+def test_training_and_decoding_equal_plain_python_and_copies_count_once(frame):
+    training = {lang: [prose(9, seed, ALPHABETS[lang]) for seed in range(3)] for lang in ("l0", "l1", "l7")}
+    training["l0"].append(training["l1"][0][:15])
+    rows = [(text, lang) for lang, texts in training.items() for text in texts]
+    labelled, read = counting_reads(frame(LABELLED, rows + rows[:1] * 50))
+    model, code = train_language_model(labelled), design_codewords(3)
+    assert read.value == 2 * (len(rows) + 50)
+
+    counts = [np.bincount(np.concatenate([*map(plain_buckets, own)]), minlength=2**17) for own in training.values()]
+    shares = np.array([own / own.sum() + 0.01 / 2**17 for own in counts])
+    log_odds = np.array([np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in code.T])
+
+    def margins(text):
+        return log_odds[:, plain_buckets(text)].sum(axis=1) / (len(plain_buckets(text)) + 1) ** 0.5
+
+    right = [0.01 + sum(margins(text) * word > 0 for text in own) for word, own in zip(code, training.values())]
+    texts = ["Fed", "DEAF, αβ 12 hij", "q", prose(5, 9, ALPHABETS["l1"])]
+    for text, row in zip(texts, identify_languages(frame(DOCS, enumerate(texts)), model).collect()):
+        losses = [np.average(np.log1p(np.exp(-word * margins(text))), weights=own) for word, own in zip(code, right)]
+        odds = np.exp(np.negative(losses))
+        assert row.lang_pred == list(training)[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), 1e-4)
+
+
 def test_a_tie_is_ambiguous_and_goes_to_the_first_language(frame):
     twins = train_language_model(frame(LABELLED, [("same text", "b"), ("same text", "a")]))
     assert rows_of(identify_languages(frame(DOCS, [(1, "same")]), twins)) == [(1, "a", 0.5, "b", True)]
