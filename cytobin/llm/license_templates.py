@@ -47,7 +47,7 @@ _CREATIVE_COMMONS = (
     ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     ("mit", _UNDER + "MIT" + _LICENSE),
     (
         "mit",
@@ -99,3 +99,8 @@ TEMPLATES = (
         for version in ("3.0", "4.0")
     ),
 )
+
+# A source file's one-line tag. Labels are the tags' own identifiers, which may follow others in an expression.
+_TAG = "SPDX-License-Identifier: <<beginOptional>><<var;name=others;words=12>> <<var;name=link;match=OR|AND>>"
+
+TEMPLATES = (*_WORDINGS, *((label, f"{_TAG}<<endOptional>> {label}") for label in dict(_WORDINGS)))

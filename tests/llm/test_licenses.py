@@ -66,6 +66,10 @@ def test_mandatory_wording_must_match_exactly(frame):
         "Licensed under the Apache License, Version 1.1.": [],
         "Available under the terms of the GNU Lesser General Public License v2.1": ["lgpl-2.1", "gpl"],
         "Creative Commons Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["mit", "apache-2.0"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl-2.1"],
+        "SPDX-License-Identifier: Apache-1.1": [],
     }
     found = scan_licenses(frame(DOCS, enumerate(cases))).collect()
     assert [[match.label for match in row.matches] for row in found] == list(cases.values())
