@@ -22,12 +22,15 @@ from cytobin.llm.packing import pack_pieces
 from cytobin.llm.repeats import remove_repeats
 from cytobin.llm.storage import store
 from cytobin.llm.tokens import tokenize_pieces
+from cytobin.llm.url_filter import ALLOW, BLOCK, judge_urls, train_url_model
 from cytobin.llm.warc import page_id_of, read_archives, write_archives
 from cytobin.sources.folders import scratch_folder
 
 # The quarter of the documents that no model learns from.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+
 TOKENIZER_NAME = "word_bpe_49k.json"
 BYTE_TOKENIZER_NAME = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 4096
@@ -103,6 +106,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict: that of the longest of `URL_RULES` that fits its URL, or else that of boosted trees.
+
+    They learn from `labelled`, rows of `url` and `blocked`, which default to the table `url_labels`.
+    """
+    model = train_url_model(read_table(spark, data_dir, "url_labels") if labelled is None else labelled)
+    return judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence phrases in each document, and the licences whose templates it matches.
 

@@ -1,9 +1,12 @@
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
-from cytobin.llm.url_filter import _entropy, judge_urls, train_url_model
+from cytobin.llm import queries
+from cytobin.llm.url_filter import _entropy, _with_features, judge_urls, split_urls, train_url_model
 from cytobin.scaling import lineage
 from tests.comparison import rows_of
 from tests.llm.texts import with_clashes, words
@@ -25,6 +28,51 @@ def made_up_urls(count, seed):
         ][number % 5]
 
 
+def host_and_path(url):
+    host, path = re.search("://([^/?#]*)([^?#]*)|$", url or "").groups("")
+    return host.encode().lower().decode(), path
+
+
+def suffixes_of(url):
+    host, path = host_and_path(url)
+    return host.split(".")[-1], host.split(".")[-2:], re.findall("[.]([A-Za-z0-9]{1,5})$", path)
+
+
+def plain_features(url, blocked_of):
+    (host, path), parameters = host_and_path(url), url.partition("#")[0].partition("?")[2].split("&")
+    features = [len(url), len(host), len(path)]
+    features += [sum(map(bool, parts)) for parts in (host.split("."), path.split("/"))] + [host.count("-")]
+    features += [len(re.findall("[0-9]", text)) / max(len(text), 1) for text in (url, host)]
+    tracking = [text for text in parameters if text.startswith(("utm_", "ref=", "gclid=", "fbclid="))]
+    features += [sum(map(bool, parameters)), len(tracking)]
+    features += [sum(n / len(text) * math.log2(len(text) / n) for n in Counter(text).values()) for text in (url, host)]
+    for kind, suffix in enumerate(suffixes_of(url)):
+        labels = [blocked for known, blocked in blocked_of.items() if suffixes_of(known)[kind] == suffix]
+        features += [math.log1p(len(labels)), (sum(labels) + 1) / (len(labels) + 2)]
+    return features
+
+
+def test_every_feature_equals_plain_python_and_blocked_wins_a_conflict(frame):
+    blocked_of = {**dict(made_up_urls(20, 3)), "http://a.b.test/x.pdf": True}
+    labelled = frame(LABELLED, [*blocked_of.items(), *[("http://a.b.test/x.pdf", False)] * 2])
+    urls = ["", "no scheme", "http://C-3.b.TEST/1//y.pdf?utm_a=1&&ref=2&pref=3#x?y", *list(blocked_of)[:5]]
+    pages, suffixes = split_urls(frame(PAGES, enumerate(urls))), train_url_model(labelled, trees=1).suffixes
+    for row in _with_features(pages, suffixes, "{0}[0] + {0}[1]").collect():
+        assert list(row.features) == pytest.approx(plain_features(row.url, blocked_of))
+
+
+def test_query_applies_its_rules_as_brute_force_does(spark, frame, medium_dir):
+    urls = dict(rows_of(queries.read_table(spark, medium_dir, "pages"), "page_id", "url"))
+    rows = queries.url_verdicts(spark, medium_dir, frame(LABELLED, made_up_urls(50, 4))).collect()
+    assert len(rows) == len(urls) and {row.rule for row in rows} > {None, "net/"}
+    for row in rows:
+        host, path = host_and_path(urls[row.page_id])
+        parents = [".".join(host.split(".")[skipped:]) for skipped in range(host.count(".") + 1)]
+        fitting = [rule for rule in queries.URL_RULES for parent in parents if (parent + path).startswith(rule)]
+        assert (row.host, row.path, row.rule) == (host, path, max(fitting, key=len, default=None))
+        assert row.verdict == queries.URL_RULES.get(row.rule, "block" if row.block_score > 0.5 else "allow")
+
+
 def test_trees_judge_unseen_urls(frame, monkeypatch):
     unseen = list(made_up_urls(300, 2))
     odd = [(None, None), (-1, ""), (-2, "https://a.test/" + "x1/" * 50_000)]
