@@ -56,7 +56,7 @@ def follow_cell_qc(study: Study, out: Folder, settings: Settings = DEFAULTS, int
 
     def judge(batch: DataFrame, batch_no: int) -> None:
         masks.upsert(covered_stretches(batch), batch_no)
-        verdicts.upsert(judge_stretches(masks.touched(batch_no, "cell_id"), settings.qc), batch_no)
+        verdicts.upsert(judge_stretches(masks.touched(batch_no), settings.qc), batch_no)
 
     query = start(study["site_calls"].writeStream.foreachBatch(judge), out / "progress", interval)
     return RunningJob([query], verdicts.read)

@@ -36,7 +36,7 @@ def follow_indexed_files(
     def announce(batch: DataFrame, batch_no: int) -> None:
         arrivals = (F.expr(f"max(modified_at) FILTER (WHERE {half}) AS {name}") for name, half in times.items())
         seen.upsert(batch.groupBy(key).agg(*arrivals), batch_no)
-        ready = seen.touched(batch_no, "file_path").dropna()
+        ready = seen.touched(batch_no).dropna()
         described = ("greatest(file_at, index_at) AS ready_at", "index_at < file_at AS stale_index")
         manifest.upsert(ready.selectExpr(*key, *described), batch_no)
 

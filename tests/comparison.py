@@ -66,3 +66,15 @@ def counting_reads(table: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same table, and a running count of the rows that jobs have read from it."""
     read = table.sparkSession.sparkContext.accumulator(0)
     return table.mapInArrow(lambda batches: (read.add(len(rows)) or rows for rows in batches), table.schema), read
+
+
+def parquet_scans(table: DataFrame) -> Iterator:
+    """Run a query, and go through the Parquet scans of its plan, whose metrics tell what they have read."""
+    table.collect()
+    pending = [table._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        children = node.children()
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+        if node.nodeName().startswith("Scan parquet"):
+            yield node

@@ -11,7 +11,7 @@ from cytobin.errors import DataQualityError
 from cytobin.plans.sample_counts import SampleCounts, export_condition, publish_counts
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import SCHEMAS, Study
-from tests.comparison import rows_of
+from tests.comparison import parquet_scans, rows_of
 
 SHEET = "sample_id string, condition string"
 
@@ -41,16 +41,9 @@ def published(study, tmp_path_factory) -> Folder:
 
 def scanned_folders(table) -> int:
     """Run a read, and tell how many of the store's folders it opened."""
-    table.collect()
-    pending, opened = [table._jdf.queryExecution().executedPlan().executedPlan()], 0
-    while pending:
-        node = pending.pop()
-        children = node.children()
-        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
-        if node.nodeName().startswith("Scan parquet") and node.metrics().contains("numPartitions"):
-            assert "dynamicpruning" in node.partitionFilters().toString()
-            opened += node.metrics().apply("numPartitions").value()
-    return opened
+    (scan,) = parquet_scans(table)
+    assert "dynamicpruning" in scan.partitionFilters().toString()
+    return scan.metrics().apply("numPartitions").value()
 
 
 def test_any_sample_name_reads_back_and_a_cell_is_stored_once(published):

@@ -12,7 +12,7 @@ from cytobin.plans.ingest import quarantined_lines
 from cytobin.sources.study import SCHEMAS, Study, stream_table
 from cytobin.streaming import calls, files, sinks
 from cytobin.streaming.sinks import UpsertTable
-from tests.comparison import rows_of
+from tests.comparison import parquet_scans, rows_of
 
 SITES = "/main/7_IR01_Met/sites"
 
@@ -108,6 +108,17 @@ def test_a_large_snapshot_is_not_rewritten_for_small_changes(spark, frame, out):
     assert rows_of(table.read().where("value != 1")) == [(7, 31)]
 
 
+def test_a_batch_with_scattered_keys_rereads_little_of_the_store(spark, frame, out, monkeypatch):
+    monkeypatch.setattr(sinks, "_ROW_GROUPS", {"parquet.block.size": 2**15})
+    table = UpsertTable(out, ["key"], "key bigint, value bigint", {"value": "sum"})
+    table.upsert(spark.range(0, 200_000, 1, 1).selectExpr("id AS key", "1L AS value"), 0)
+    keys = range(0, 200_000, 15_000)
+    table.upsert(frame(table.schema, [(key, 10) for key in keys]), 1)
+    assert sorted(rows_of(table.touched(1))) == [(key, 11) for key in keys]
+    (scan,) = parquet_scans(table.touched(1))
+    assert scan.metrics().apply("numOutputRows").value() < 70_000
+
+
 def test_snapshots_bound_the_parts_of_an_upserted_table(frame, out):
     table = UpsertTable(out, ["key"], "key string, value int", batches_per_snapshot=2)
     for number, rows in enumerate([[("a", 1), ("b", 1), ("c", 1)], [("a", None)], [("b", 3)]]):
