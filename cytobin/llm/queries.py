@@ -62,13 +62,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice go, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """What each document loses when all strings of 400 bytes that occur twice go, and a digest of the rest.
+
+    Fifty words often take fewer bytes than that. So it also tells whether a document has any repeated passage,
+    of 400 bytes or of over fifty words, and how many bytes those cover.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400, report_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(passages) > 0 AS has_repeated_passage",
+        "aggregate(passages, 0L, (total, span) -> total + span.stop - span.start) AS repeated_passage_bytes",
     )
 
 

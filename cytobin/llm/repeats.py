@@ -4,11 +4,8 @@ A `SuffixIndex` tells which suffixes are tied. Only the few hundred bytes around
 compared exactly with the surroundings of the suffixes they are tied with. A crowded tie is split over
 several tasks. These settle what they can, and exchange 128-bit fingerprints of their distinct windows
 for the rest.
-
-Passages with many words in too few bytes for the index are rare, so each is fingerprinted where it stands.
 """
 
-import hashlib
 import itertools
 from functools import partial
 
@@ -18,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.llm.corpus import DOC_KEY, WHOLE_ROW, Columns, arrow_schema, map_chunks, map_groups, with_totals
+from cytobin.llm.passages import PassageLength
 from cytobin.llm.storage import store, workspace
 from cytobin.llm.suffix_index import PLACE, TEXT_BYTES, SuffixIndex
 from cytobin.llm.words import every_window, flat_bytes, mix, odd_numbers, places_within, run_starts
@@ -25,22 +23,30 @@ from cytobin.llm.words import every_window, flat_bytes, mix, odd_numbers, places
 TIES_PER_TASK = 1024
 
 _KEY = ["doc", "version"]
-_CUT = "spans array<struct<start: int, stop: int>>, kept binary"
+_SPAN = f"{PLACE}, by_bytes boolean"
+_SPAN_LIST = "array<struct<start: int, stop: int>>"
+_CUT = f"spans {_SPAN_LIST}, kept binary, passages {_SPAN_LIST}"
 _COMPARED_BYTES = 2**17
 
 # A window as the tasks of a crowded tie exchange it. `start` is -1 if it is already known to repeat.
-_WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i4")])
+_WINDOW = np.dtype(
+    [("high", "<u8"), ("low", "<u8"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i4"), ("length", "<u2")]
+)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 3) -> DataFrame:
-    """For each row: `doc_id`, `n_bytes`, the removed `spans` of its UTF-8 bytes, and the `kept` bytes.
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, batches: int = 3, report_words: int | None = None
+) -> DataFrame:
+    """For each row: `doc_id`, `n_bytes`, the removed `spans` of its UTF-8 bytes, the `kept` bytes, and `passages`.
 
     A byte is removed if it lies in a string of `min_bytes` bytes that also starts anywhere else, in the
-    same document too. Spans are maximal and half-open. Repeated rows are copies like any others. The
-    documents enter the index in `batches`, whose number doesn't change the result.
+    same document too. `passages` covers these bytes and, with `report_words`, also the repeats that have so
+    many words in fewer bytes, which stay. Spans are maximal and half-open. Repeated rows are copies like any
+    others. The documents enter the index in `batches`, whose number doesn't change the result.
     """
-    cut = _cut(docs, _spans_in_batches(docs, min_bytes, batches), whole_characters=False)
-    return cut.selectExpr("row.doc_id", "bigint(length(data)) AS n_bytes", "spans", "kept")
+    spans = _spans_in_batches(docs, PassageLength(min_bytes, report_words), batches)
+    cut = _cut(docs, spans.withColumnRenamed("by_bytes", "goes"), whole_characters=False)
+    return cut.selectExpr("row.doc_id", "bigint(length(data)) AS n_bytes", "spans", "kept", "passages")
 
 
 def cut_repeats(
@@ -55,13 +61,10 @@ def cut_repeats(
     With `min_words`, a repeated string that ASCII white space splits into so many words goes too, however
     few bytes it has. A character that a span cuts into goes whole. A document that the cuts leave without
     words is dropped; one that had nothing to cut stays as it is, even if its text is null or empty.
+    Every copy of a passage goes, so repeated rows erase each other unless they are deduplicated first.
     """
-    if min_words is not None and min_words < 2:
-        raise ValueError("min_words must be at least 2")
-    spans = _spans_in_batches(docs, min_bytes, batches)
-    if min_words is not None:
-        spans = spans.unionByName(_wordy_spans(docs, min_words, min_bytes))
-    cut = _cut(docs, spans, whole_characters=True)
+    spans = _spans_in_batches(docs, PassageLength(min_bytes, min_words), batches)
+    cut = _cut(docs, spans.withColumn("goes", F.lit(True)), whole_characters=True)
     text = F.col("kept").cast("string")
     shortened = F.col("row").withField("text", text)
     if length_column in docs.columns:
@@ -75,86 +78,41 @@ def repeated_spans(
 ) -> DataFrame:
     """The repeats in `docs`, the documents added to `index`, as rows of `doc`, `version`, `start` and `stop`.
 
-    The spans may overlap. With `newest_only`, repeats that don't involve the last batch may be left out.
+    The spans may overlap. Those that aren't `by_bytes` are long enough only by their words. With
+    `newest_only`, repeats that don't involve the last batch may be left out.
     """
-    length = index.min_bytes
     with workspace(docs.sparkSession) as work:
-        ties = with_totals(store(index.ties(newest_only), work), "tie", "doc, version, start", members="sum(1)")
-        wanted = ties.groupBy(_KEY).agg(
-            F.expr(f"collect_list(struct(tie, ceil(members / {ties_per_task}) AS tasks, start, stop)) AS wanted")
-        )
-        texts = docs.selectExpr(*DOC_KEY, TEXT_BYTES).join(wanted, _KEY)
-        contexts = map_chunks(texts, "data", _cut_contexts, f"{PLACE}, tie bigint, tasks bigint, data binary")
-        dealt = contexts.withColumn("group", F.expr("xxhash64(tie, pmod(xxhash64(doc, version, start), tasks))"))
-        schema = f"{PLACE}, group bigint, windows binary"
-        compared = store(map_groups(dealt, "data", partial(_compare, length), schema, _COMPARED_BYTES), work)
-        exchanged = compared.where("windows IS NOT NULL").select("group", "windows")
-        across_tasks = map_groups(exchanged, "windows", partial(_match_windows, length), PLACE)
-        return store(compared.where("group IS NULL").drop("group", "windows").union(across_tasks))
+        return _settle_ties(store(index.ties(newest_only), work), docs, index.length, ties_per_task)
 
 
-def _spans_in_batches(docs: DataFrame, min_bytes: int, batches: int) -> DataFrame:
+def _spans_in_batches(docs: DataFrame, length: PassageLength, batches: int) -> DataFrame:
     if batches < 1:
         raise ValueError("batches must be positive")
     with workspace(docs.sparkSession) as work:
-        index = SuffixIndex(work, min_bytes)
-        for batch in range(batches):
-            index.add(docs.where(f"pmod(xxhash64(doc_id), {batches}) = {batch}"))
-        return repeated_spans(index, docs)
+        # The levels make room as soon as their ties are known.
+        with workspace(docs.sparkSession) as levels:
+            index = SuffixIndex(levels, length.min_bytes, min_words=length.min_words)
+            for batch in range(batches):
+                index.add(docs.where(f"pmod(xxhash64(doc_id), {batches}) = {batch}"))
+            ties = store(index.ties(), work)
+        return _settle_ties(ties, docs, length, TIES_PER_TASK)
 
 
-def _wordy_spans(docs: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
-    """Spans that cover all repeated strings of `min_words` words in fewer than `min_bytes` bytes.
-
-    Such a string holds a *core*, from the last byte of a word to the first byte of the word `min_words - 1`
-    further on. Cores that repeat grow to either side for as long as another copy agrees.
-    """
-    leftward = "struct(start - n AS start, stop, concat(core, X'00', substr(before, -n, n)) AS passage)"
-    rightward = "struct(start, stop + n AS stop, concat(core, X'01', substr(after, 1, n)) AS passage)"
-    sides = (
-        f"transform(sequence(0, length({side})), n -> {grown})"
-        for side, grown in (("before", leftward), ("after", rightward))
-    )
-
-    def repeated(rows: DataFrame, key: str) -> DataFrame:
-        return with_totals(rows, key, "doc, version, start", "copies > 1", copies="sum(1)")
-
+def _settle_ties(ties: DataFrame, docs: DataFrame, length: PassageLength, ties_per_task: int) -> DataFrame:
     with workspace(docs.sparkSession) as work:
-        texts, schema = docs.selectExpr(*DOC_KEY, TEXT_BYTES), f"{PLACE}, core binary, before binary, after binary"
-        cores = store(map_chunks(texts, "data", partial(_short_cores, min_words, min_bytes), schema), work)
-        passages = store(repeated(cores, "core"), work).selectExpr(*_KEY, f"inline(concat({', '.join(sides)}))")
-        return store(repeated(passages, "passage").select(*_KEY, "start", "stop"))
-
-
-def _short_cores(min_words: int, min_bytes: int, rows: pa.RecordBatch) -> Columns:
-    """Each core of under `min_bytes` bytes as a 128-bit fingerprint, with the bytes up to the neighbouring words."""
-    data, bounds = flat_bytes(rows["data"])
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = in_word[:-1] & in_word[1:]
-    joined[bounds] = False
-    opens, closes = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
-    stops = opens[min_words - 1 :] + 1
-    word = np.flatnonzero(stops - closes[: len(stops)] + 1 < min_bytes)
-    owner = np.searchsorted(bounds, closes[word]) - 1
-    within_text = stops[word] <= bounds[owner + 1]
-    word, owner = word[within_text], owner[within_text]
-    start, stop = closes[word] - 1, stops[word]
-    left = np.maximum.reduce([np.append(0, closes)[word], bounds[owner], stop - min_bytes])
-    right = np.minimum.reduce([np.append(opens, len(data))[word + min_words], bounds[owner + 1], start + min_bytes])
-    text = data.tobytes()
-
-    def between(firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        return [text[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]
-
-    return {
-        **{name: rows[name].take(owner) for name in _KEY},
-        "start": start - bounds[owner],
-        "stop": stop - bounds[owner],
-        "core": [hashlib.blake2b(core, digest_size=16).digest() for core in between(start, stop)],
-        "before": between(left, start),
-        "after": between(stop, right),
-    }
+        wanted = (
+            with_totals(ties, "tie", "doc, version, start", members="sum(1)")
+            .groupBy(_KEY)
+            .agg(F.expr(f"collect_list(struct(tie, ceil(members / {ties_per_task}) AS tasks, start, stop)) AS wanted"))
+        )
+        texts = docs.selectExpr(*DOC_KEY, TEXT_BYTES).join(wanted, _KEY)
+        contexts = map_chunks(texts, "data", _cut_contexts, f"{PLACE}, tie bigint, tasks bigint, data binary")
+        dealt = contexts.withColumn("group", F.expr("xxhash64(tie, pmod(xxhash64(doc, version, start), tasks))"))
+        schema = f"{_SPAN}, group bigint, windows binary"
+        compared = store(map_groups(dealt, "data", partial(_compare, length), schema, _COMPARED_BYTES), work)
+        exchanged = compared.where("windows IS NOT NULL").select("group", "windows")
+        across_tasks = map_groups(exchanged, "windows", partial(_match_windows, length), _SPAN)
+        return store(compared.where("group IS NULL").drop("group", "windows").union(across_tasks))
 
 
 def _cut_contexts(rows: pa.RecordBatch) -> Columns:
@@ -166,103 +124,129 @@ def _cut_contexts(rows: pa.RecordBatch) -> Columns:
     return {**{name: rows[name].take(owner) for name in _KEY}, **columns, "data": contexts}
 
 
-def _window_names(data: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """A 64-bit name for the `length` bytes at each position, built by doubling the named prefix."""
-    multipliers = iter(odd_numbers(np.random.default_rng(seed), length.bit_length()))
-    names, named = every_window(data, "<u8"), 8
-    while named < length:
-        step = min(named, length - named)
-        head = names[:-step] ^ (names[:-step] >> 29)
-        head *= next(multipliers)
-        head ^= head >> 32
-        names, named = np.add(head, names[step:], out=head), named + step
-    return names
-
+def _window_names(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, shortest: int, seed: int) -> np.ndarray:
+    """A 64-bit name for each window, none shorter than `shortest`, from the names of two stretches that cover it.
 
-def _repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    Stretches of a power of two are named at every position, by doubling.
+    """
+    multipliers = iter(odd_numbers(np.random.default_rng(seed), 16))
+    named, window_names, longest = 8 if shortest >= 8 else 1, np.empty(len(starts), np.uint64), lengths.max(initial=0)
+    names = every_window(data, f"<u{named}").astype(np.uint64)
+    while named <= longest:
+        multiplier = next(multipliers)
+        if shortest < 2 * named:
+            fitting = np.flatnonzero((named <= lengths) & (lengths < 2 * named))
+            start, length = starts[fitting], lengths[fitting]
+            head = mix(mix(names[start]) + length.view(np.uint64)) * multiplier
+            window_names[fitting] = head + names[start + length - named]
+        if 2 * named <= longest:
+            head = names[:-named] ^ (names[:-named] >> 29)
+            head *= multiplier
+            head ^= head >> 32
+            names = np.add(head, names[named:], out=head)
+        named *= 2
+    return window_names
+
+
+def _repeated_windows(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, length: PassageLength
+) -> tuple[np.ndarray, np.ndarray]:
     """Mark the windows that equal another one, and list one window of each content.
 
-    The outermost repeats in each stretch of `length` positions cover those between them, so checking
-    their bytes proves the whole result. Should two names ever collide, others are drawn.
+    The outermost repeats of a kind in each stretch of `shortest` positions cover those between them, so
+    checking their bytes proves the whole result. Should two names ever collide, others are drawn.
     """
-    windows = every_window(data, f"S{length}")
+    padded = np.append(data, np.zeros(length.min_bytes, np.uint8))
+    from_each_place = np.lib.stride_tricks.sliding_window_view(padded, length.min_bytes)
     for seed in itertools.count():
-        names = _window_names(data, length, seed)[starts]
+        names = _window_names(data, starts, lengths, length.shortest, seed)
         order = np.argsort(names)
         first = run_starts(names[order])
         later = np.flatnonzero(~first)
         twin = np.full(len(starts), -1)
         twin[order[later - 1]], twin[order[later]] = order[later], order[later - 1]
         repeats = np.flatnonzero(twin >= 0)
-        opens = run_starts(starts[repeats] // length)
-        outermost = repeats[opens | np.roll(opens, -1)]
-        if np.array_equal(windows[starts[outermost]], windows[starts[twin[outermost]]]):
+        opens = run_starts(starts[repeats] // length.shortest, lengths[repeats] == length.min_bytes)
+        own = repeats[opens | np.roll(opens, -1)]
+        differs = from_each_place[starts[own]] != from_each_place[starts[twin[own]]]
+        agreeing = np.where(differs.any(axis=1), differs.argmax(axis=1), length.min_bytes)
+        if (agreeing >= lengths[own]).all() and np.array_equal(lengths[own], lengths[twin[own]]):
             return twin >= 0, order[first]
 
 
-def _covered(length: int, start: np.ndarray, *owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join sorted windows of one owner that touch; returns each span's first window and its stop."""
-    opens = run_starts(*owner)
-    opens[1:] |= np.diff(start) > length
-    return np.flatnonzero(opens), start[np.roll(opens, -1)] + length
+def _covered(windows: Columns, min_bytes: int) -> Columns:
+    """Join consecutive windows of one document and kind into a span, as long as they ascend and touch."""
+    start, stop, by_bytes = windows["start"], windows["start"] + windows["length"], windows["length"] == min_bytes
+    opens = run_starts(windows["doc"], windows["version"], by_bytes)
+    opens[1:] |= (start[1:] > stop[:-1]) | (start[1:] < start[:-1]) | (stop[1:] < stop[:-1])
+    firsts = {name: windows[name][opens] for name in (*_KEY, "start")}
+    return {**firsts, "stop": stop[np.roll(opens, -1)], "by_bytes": by_bytes[opens]}
 
 
-def _compare(length: int, rows: pa.RecordBatch) -> Columns:
+def _compare(length: PassageLength, rows: pa.RecordBatch) -> Columns:
     """The spans that repeat within these contexts, then packets of the windows of crowded ties."""
     data, bounds = flat_bytes(rows["data"])
-    doc, version, offset, tie, tasks = (rows[name].to_numpy() for name in (*_KEY, "start", "tie", "tasks"))
-    counts = np.diff(bounds) - length + 1
-    owner, place = np.repeat(np.arange(len(rows)), counts), places_within(counts)
-    position, start = bounds[owner] + place, offset[owner] + place
-    repeated, distinct = _repeated_windows(data, position, length)
-    first, stop = _covered(length, start[repeated], owner[repeated])
-    first = np.flatnonzero(repeated)[first]
-    spans = {"doc": doc[owner[first]], "version": version[owner[first]], "start": start[first], "stop": stop}
+    doc, version, offset, end, tie, tasks = (rows[name].to_numpy() for name in (*_KEY, "start", "stop", "tie", "tasks"))
+    counts = end - offset - length.min_bytes + 1
+    owner = np.repeat(np.arange(len(rows)), counts)
+    position = bounds[owner] + places_within(counts)
+    window, lengths = length.windows(data, position, bounds[owner + 1])
+    owner, position = owner[window], position[window]
+    start = position + (offset - bounds[:-1])[owner]
+    repeated, distinct = _repeated_windows(data, position, lengths, length)
+    context = owner[repeated]
+    repeats = {"doc": doc[context], "version": version[context], "start": start[repeated], "length": lengths[repeated]}
+    spans = _covered(repeats, length.min_bytes)
 
     groups, packets = [], []
     if len(shown := distinct[tasks[owner[distinct]] > 1]):
         context = owner[shown]
-        high, low = (_window_names(data, length, seed)[position[shown]] for seed in (0, 1))
+        high, low = (_window_names(data, position[shown], lengths[shown], length.shortest, seed) for seed in (0, 1))
         unsettled_start = np.where(repeated[shown], -1, start[shown])
-        windows = np.rec.fromarrays([high, low, doc[context], version[context], unsettled_start], _WINDOW)
-        group = tie[context] + mix(high).view(np.int64) % tasks[context]
+        fields = [high, low, doc[context], version[context], unsettled_start, lengths[shown]]
+        windows, group = np.rec.fromarrays(fields, _WINDOW), tie[context] + mix(high).view(np.int64) % tasks[context]
         order = np.argsort(group)
         opens = np.flatnonzero(run_starts(group[order]))
         groups, packets = group[order[opens]].tolist(), [part.tobytes() for part in np.split(windows[order], opens[1:])]
     padded = {name: values.tolist() + [None] * len(groups) for name, values in spans.items()}
-    return {**padded, "group": [None] * len(first) + groups, "windows": [None] * len(first) + packets}
+    blanks = [None] * len(spans["doc"])
+    return {**padded, "group": blanks + groups, "windows": blanks + packets}
 
 
-def _match_windows(length: int, rows: pa.RecordBatch) -> Columns:
+def _match_windows(length: PassageLength, rows: pa.RecordBatch) -> Columns:
     """The spans of the windows that more than one task has seen."""
     windows = flat_bytes(rows["windows"])[0].view(_WINDOW)
     order = np.lexsort((windows["low"], windows["high"]))
     first = run_starts(windows["high"][order], windows["low"][order])
     found = windows[order[~(first & np.roll(first, -1))]]
     found = found[found["start"] >= 0]
-    found = found[np.lexsort((found["start"], found["version"], found["doc"]))]
-    opening, stop = _covered(length, found["start"], found["doc"], found["version"])
-    return {**{name: found[name][opening] for name in (*_KEY, "start")}, "stop": stop}
+    by_place = [found[name] for name in ("length", "start", "version", "doc")]
+    return _covered(found[np.lexsort([*by_place, found["length"] == length.min_bytes])], length.min_bytes)
 
 
-def _cut_text(data: bytes, spans: list[dict], whole_characters: bool) -> dict:
-    merged: list[list[int]] = []
+def _merge_spans(data: bytes, spans: list[dict], whole_characters: bool) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
     for start, stop in sorted((span["start"], span["stop"]) for span in spans):
         while whole_characters and start and data[start] & 0xC0 == 0x80:
             start -= 1
         while whole_characters and stop < len(data) and data[stop] & 0xC0 == 0x80:
             stop += 1
         if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], stop)
+            merged[-1] = merged[-1][0], max(merged[-1][1], stop)
         else:
-            merged.append([start, stop])
-    edges = [0, *itertools.chain(*merged), len(data)]
+            merged.append((start, stop))
+    return merged
+
+
+def _cut_text(data: bytes, found: list[dict], whole_characters: bool) -> dict:
+    spans = _merge_spans(data, [span for span in found if span["goes"]], whole_characters)
+    edges = [0, *itertools.chain(*spans), len(data)]
     kept = b"".join(data[start:stop] for start, stop in itertools.batched(edges, 2))
-    return {"spans": [tuple(span) for span in merged], "kept": kept}
+    return {"spans": spans, "kept": kept, "passages": _merge_spans(data, found, whole_characters)}
 
 
 def _cut(docs: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame:
-    """Each document's `row` and `data` with its merged `spans` and `kept` bytes."""
+    """Each document's `row` and `data`, the merged `spans` of what `goes`, the `kept` bytes, and all `passages`."""
     result_type = pa.struct(arrow_schema(_CUT))
 
     @F.arrow_udf(_CUT)
@@ -273,10 +257,10 @@ def _cut(docs: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame
         )
         return pa.array(results, result_type, size=len(texts))
 
-    by_document = spans.groupBy(_KEY).agg(F.expr("collect_set(struct(start, stop)) AS found"))
+    by_document = spans.groupBy(_KEY).agg(F.expr("collect_set(struct(start, stop, goes)) AS found"))
     joined = docs.selectExpr(WHOLE_ROW, *DOC_KEY).join(by_document, _KEY, "left")
     texts = joined.selectExpr("row", "found", "row.text").selectExpr("row", "found", TEXT_BYTES)
     results = texts.withColumn("cut", cut(F.expr("if(found IS NULL, NULL, data)"), "found"))
     # Unpacking through a generator keeps later filters from evaluating the cut a second time.
-    unpacked = "inline(array(struct(coalesce(cut.spans, array()) AS spans, coalesce(cut.kept, data) AS kept)))"
-    return results.selectExpr("row", "data", unpacked)
+    uncut = "struct(array() AS spans, data AS kept, array() AS passages)"
+    return results.selectExpr("row", "data", f"inline(array(coalesce(cut, {uncut})))")

@@ -28,28 +28,52 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
-# Texts are spelled in hexadecimal, two characters to a byte, so that they can be cut anywhere.
+# Texts are spelled in hexadecimal, two characters to a byte, so that they can be cut anywhere. A string of 51
+# words holds a core, from the last byte of a word to the first of the 51st, and reaches up to the words around it.
 REPEATED_PASSAGES_SQL = """
 WITH spelled AS (
     SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, strlen(coalesce(text, '')) AS n_bytes FROM documents
+), word_bytes AS (
+    SELECT doc_id, place, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS word
+    FROM (SELECT doc_id, unnest(range(n_bytes)) AS place, unnest(regexp_extract_all(digits, '..')) AS byte FROM spelled)
+    WHERE byte NOT IN ('09', '0A', '0B', '0C', '0D', '20')
+), cores AS (
+    SELECT doc_id, coalesce(lag(max(place) + 1) OVER words, 0) AS earliest, max(place) AS start,
+        lead(min(place) + 1, 50) OVER words AS stop, lead(min(place), 51) OVER words AS latest
+    FROM word_bytes GROUP BY doc_id, word WINDOW words AS (PARTITION BY doc_id ORDER BY word)
+), wordy AS (
+    SELECT doc_id, flatten(list(list_transform(range(earliest, start + 1), lambda i: [i, stop])
+        || list_transform(range(stop + 1, coalesce(latest, n_bytes) + 1), lambda j: [start, j]))) AS spans
+    FROM cores JOIN spelled USING (doc_id) WHERE stop IS NOT NULL GROUP BY doc_id
+), spanned AS (
+    SELECT doc_id, digits, list_concat(list_transform(range(n_bytes - 399), lambda i: [i, i + 400]),
+        list_filter(coalesce(spans, []), lambda s: s[2] - s[1] < 400)) AS spans
+    FROM spelled LEFT JOIN wordy USING (doc_id)
 ), windows AS (
-    SELECT doc_id, unnest(range(n_bytes - 399)) AS start,
-        unnest(list_transform(range(n_bytes - 399), lambda i: md5_number(substr(digits, 2 * i + 1, 800)))) AS name
-    FROM spelled
+    SELECT doc_id, unnest(spans) AS span,
+        unnest(list_transform(spans, lambda s: md5_number(substr(digits, 2 * s[1] + 1, 2 * (s[2] - s[1]))))) AS name
+    FROM spanned
 ), repeats AS (
-    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY name) > 1
+    SELECT doc_id, span[1] AS start, span[2] AS stop FROM windows QUALIFY count(*) OVER (PARTITION BY name) > 1
 ), gaps AS (
-    SELECT doc_id, start, lag(start + 400) OVER (PARTITION BY doc_id ORDER BY start) AS previous_stop,
-        max(start + 400) OVER (PARTITION BY doc_id) AS last_stop
-    FROM repeats QUALIFY previous_stop IS NULL OR previous_stop < start
+    SELECT doc_id, start, lag(stop) OVER (PARTITION BY doc_id ORDER BY start) AS previous_stop,
+        max(stop) OVER (PARTITION BY doc_id) AS last_stop
+    FROM repeats WHERE stop - start = 400 QUALIFY previous_stop IS NULL OR previous_stop < start
 ), remains AS (
     SELECT doc_id, n_bytes, count(start) AS n_spans, concat(
         string_agg(digits[2 * coalesce(previous_stop, 0) + 1:2 * start], '' ORDER BY start),
         substr(digits, 2 * coalesce(max(last_stop), 0) + 1)) AS kept
     FROM spelled LEFT JOIN gaps USING (doc_id) GROUP BY doc_id, n_bytes, digits
+), covered AS (
+    SELECT doc_id, sum(gained)::BIGINT AS bytes FROM (
+        SELECT doc_id, greatest(0, stop - greatest(start, max(stop) OVER (
+            PARTITION BY doc_id ORDER BY start, stop ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) AS gained
+        FROM repeats
+    ) GROUP BY doc_id
 )
-SELECT doc_id, n_bytes, n_bytes - length(kept) // 2 AS n_removed, n_spans, sha256(unhex(kept)) AS kept_sha256
-FROM remains
+SELECT doc_id, n_bytes, n_bytes - length(kept) // 2 AS n_removed, n_spans, sha256(unhex(kept)) AS kept_sha256,
+    bytes IS NOT NULL AS has_repeated_passage, coalesce(bytes, 0) AS repeated_passage_bytes
+FROM remains LEFT JOIN covered USING (doc_id)
 """
 
 ARCHIVED_PAGES_SQL = """

@@ -1,9 +1,9 @@
 """A growing suffix index: a logarithmic family of sparse suffix arrays.
 
-Every window of `min_bytes` bytes picks, by its content alone, one suffix that starts in it: its
-minimizer. Equal windows therefore pick suffixes that begin alike, and it is enough to index the picked
-suffixes, about one in `0.4 * min_bytes`, in the order of their first `min_bytes / 6` bytes. Suffixes that
-agree that far are *tied*. No repeat of `min_bytes` bytes can exist without a tie.
+The shortest passage at each place picks, by its content alone, one suffix that starts in it: its
+minimizer. Equal passages therefore pick suffixes that begin alike, and it is enough to index the picked
+suffixes, one in about 0.4 times a passage's bytes, in the order of their first `min_bytes / 6` bytes or
+fewer. Suffixes that agree that far are *tied*. No passage can repeat without a tie.
 
 A level is a table bucketed and sorted by those leading bytes. A new batch is shuffled into a level of
 its own, merge-scanned against the existing levels, which don't move, and then merged with the levels of
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from cytobin.errors import StoreConflictError
 from cytobin.llm.corpus import DOC_KEY, Columns, map_chunks
+from cytobin.llm.passages import MAX_PASSAGE_BYTES, PassageLength
 from cytobin.llm.storage import PARQUET_OPTIONS, shuffles_released, store, workspace
 from cytobin.llm.words import GOLDEN, every_window, run_starts
 from cytobin.sources.folders import Folder
 
 TEXT_BYTES = "binary(coalesce(string(text), '')) AS data"
 
-# A suffix's place: its document, and the bytes from `start` to `stop` that the windows picking it cover.
+# A suffix's place: its document, the `start` of the first passage picking it, and `min_bytes` after the last's.
 PLACE = "doc bigint, version bigint, start int, stop int"
 _PLACE_COLUMNS = ("doc", "version", "start", "stop")
 
@@ -37,31 +38,31 @@ _LEVEL = f"prefix binary, suffixes bigint, {PLACE}"
 # Levels count as equal-sized unless the older one is at least this many times as large.
 _GROWTH = 1.5
 
-_SHORTEST_WINDOW = 48
 _POSITION_BITS = 17
-_WINDOWS_AT_ONCE = 2**15
+_WINDOWS_AT_ONCE = MAX_PASSAGE_BYTES
 
 
 class SuffixIndex:
     """The index in `folder`, which is created by the first `add`.
 
-    `shards`, by default the session's number of shuffle partitions, is fixed from then on. Each `add`
+    It finds the repeats of `min_bytes` bytes, and those of `min_words` words if that is given. These and
+    `shards`, by default the session's number of shuffle partitions, are fixed from then on. Each `add`
     appears at once or not at all, so an interrupted one can simply be repeated.
     """
 
-    def __init__(self, folder: Folder, min_bytes: int = 400, shards: int | None = None) -> None:
-        if not _SHORTEST_WINDOW <= min_bytes <= _WINDOWS_AT_ONCE:
-            raise ValueError(f"min_bytes must be between {_SHORTEST_WINDOW} and {_WINDOWS_AT_ONCE}")
+    def __init__(
+        self, folder: Folder, min_bytes: int = 400, shards: int | None = None, min_words: int | None = None
+    ) -> None:
+        self.folder, self.length = folder, PassageLength(min_bytes, min_words)
         stored = folder.latest().read_json("index.json") if folder.versions() else {}
-        if stored.get("min_bytes", min_bytes) != min_bytes:
-            raise StoreConflictError(f"{folder.path} indexes repeats of {stored['min_bytes']} bytes")
-        self.folder, self.min_bytes = folder, min_bytes
+        if stored and (indexed := PassageLength(stored["min_bytes"], stored.get("min_words"))) != self.length:
+            raise StoreConflictError(f"{folder.path} indexes repeats of {indexed}")
         self.shards = stored.get("shards") or shards or int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[dict] = stored.get("levels", [])
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch of documents, and record its ties with itself and with all earlier batches."""
-        sample = partial(_sample_suffixes, self.min_bytes)
+        sample = partial(_sample_suffixes, self.length)
         with self.folder.publish(addition=True) as batch, workspace(docs.sparkSession) as work:
             texts = docs.selectExpr(*DOC_KEY, TEXT_BYTES)
             suffixes = store(map_chunks(texts, "data", sample, _LEVEL), work)
@@ -74,7 +75,7 @@ class SuffixIndex:
             if len(merging) > 1:
                 newest = self._write_level(reduce(DataFrame.union, map(self._read_level, merging)), batch / "merged")
             levels.append(newest)
-            batch.write_json("index.json", {"min_bytes": self.min_bytes, "shards": self.shards, "levels": levels})
+            batch.write_json("index.json", {**vars(self.length), "shards": self.shards, "levels": levels})
         self.levels = levels
 
     def ties(self, newest_only: bool = False) -> DataFrame:
@@ -118,32 +119,39 @@ class SuffixIndex:
         return array
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _picked_suffixes(text: bytes, length: int, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The `prefix`, number, `start` and `stop` of the suffixes that the text's windows pick, a stretch at a time."""
-    for base in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        data = text[base : base + _WINDOWS_AT_ONCE + length - 1]
+def _range_minima(values: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The least of the `widths[i]` values from each place `i` on, from minima over doubling stretches."""
+    minima, covered, narrowest = np.empty(len(widths), values.dtype), 1, widths.min()
+    for _ in range(int(widths.max()).bit_length()):
+        if narrowest < 2 * covered:
+            places = np.flatnonzero((covered <= widths) & (widths < 2 * covered))
+            minima[places] = np.minimum(values[places], values[places + widths[places] - covered])
+        values, covered = np.minimum(values[:-covered], values[covered:]), 2 * covered
+    return minima
+
+
+def _picked_suffixes(text: bytes, length: PassageLength, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The `prefix`, number, `start` and `stop` of the suffixes that the text's passages pick, a stretch at a time."""
+    ranked_bits = np.uint64(2 ** (8 * min(depth, 8)) - 1)
+    for base in range(0, len(text) - length.shortest + 1, _WINDOWS_AT_ONCE):
+        data = text[base : base + _WINDOWS_AT_ONCE + length.min_bytes - 1]
+        stops = length.earliest_stops(np.frombuffer(data, np.uint8))[:_WINDOWS_AT_ONCE]
+        if not (passages := stops.searchsorted(len(data), "right")):
+            return
         prefixes = every_window(data, f"S{depth}")
-        ranks = every_window(data, "<u8")[: len(prefixes)] * GOLDEN >> _POSITION_BITS << _POSITION_BITS
-        ranks |= np.arange(len(ranks), dtype=np.uint64)
-        picked = _sliding_minimum(ranks, length - depth + 1)
+        ranks = (every_window(data + bytes(7), "<u8")[: len(prefixes)] & ranked_bits) * GOLDEN
+        ranks = ranks >> _POSITION_BITS << _POSITION_BITS | np.arange(len(ranks), dtype=np.uint64)
+        picked = _range_minima(ranks, stops[:passages] - np.arange(depth - 1, passages + depth - 1))
         first = np.flatnonzero(run_starts(picked))
         prefixes = prefixes[picked[first] % 2**_POSITION_BITS]
         # Periodic text picks a new suffix in every period. They begin alike, so they can share an entry.
-        entries = np.flatnonzero(run_starts(prefixes, first // length))
+        entries = np.flatnonzero(run_starts(prefixes, first // length.min_bytes))
         suffixes, start = np.diff(entries, append=len(first)), base + first[entries]
-        yield prefixes[entries], suffixes, start, np.append(start[1:], base + len(picked)) + length - 1
+        yield prefixes[entries], suffixes, start, np.append(start[1:], base + passages) + length.min_bytes - 1
 
 
-def _sample_suffixes(length: int, rows: pa.RecordBatch) -> Columns:
-    depth = length // 6
+def _sample_suffixes(length: PassageLength, rows: pa.RecordBatch) -> Columns:
+    depth = min(length.min_bytes // 6, 2 * length.shortest // 3)
     parts = [(np.empty(0, int), np.empty(0, f"S{depth}"), *np.empty((3, 0), int))]
     for row, text in enumerate(rows["data"].to_pylist()):
         parts += [(np.full(len(part[0]), row), *part) for part in _picked_suffixes(text, length, depth)]

@@ -24,6 +24,24 @@ def brute_force_masks(texts, length):
     return masks
 
 
+def brute_force_passages(texts, min_bytes, min_words):
+    def long_strings(text):
+        for start, stop in itertools.combinations(range(len(text) + 1), 2):
+            if stop - start == min_bytes or len(text[start:stop].split()) == min_words:
+                yield start, stop
+
+    data = [text.encode() for text in texts]
+    seen = Counter(own[start:stop] for own in data for start, stop in long_strings(own))
+    return [mask_of(own, [(a, b) for a, b in long_strings(own) if seen[own[a:b]] > 1]) for own in data]
+
+
+def mask_of(data, spans):
+    mask = bytearray(len(data))
+    for start, stop in spans:
+        mask[start:stop] = b"\1" * (stop - start)
+    return mask
+
+
 def brute_force_rows(rows, length):
     for (doc_id, text), mask in zip(rows, brute_force_masks([text for _, text in rows], length)):
         edges = [place for place, (a, b) in enumerate(itertools.pairwise([0, *mask, 0])) if a != b]
@@ -56,6 +74,21 @@ def test_cutting_by_words_or_bytes_equals_brute_force(frame):
     assert dict(rows_of(cut_repeats(docs, min_bytes=48, batches=1, min_words=4))) == expected
 
 
+def test_wordy_repeats_come_through_the_index_and_are_reported_but_stay(frame, out):
+    draw = random.Random(1)
+    phrases = ["".join(draw.choices(["a ", "é\t", "bb  ", "c" * 17], k=draw.randint(2, 9))) for _ in range(25)]
+    texts = ["".join(draw.choices(phrases, k=3))[draw.randrange(5) :] + draw.choice("ax ") for _ in range(70)]
+    docs, expected = frame(DOCS, enumerate(texts)), brute_force_passages(texts, 64, 9)
+    found = sorted(remove_repeats(docs, min_bytes=64, batches=1, report_words=9).collect())
+    assert [mask_of(text.encode(), row.passages) for text, row in zip(texts, found)] == expected
+    assert [mask_of(text.encode(), row.spans) for text, row in zip(texts, found)] == brute_force_masks(texts, 64)
+    assert sum(row.passages != row.spans for row in found) > 10 and any(row.spans for row in found)
+
+    index = SuffixIndex(out, min_bytes=64, shards=2, min_words=9)
+    index.add(docs)
+    assert masks_of(repeated_spans(index, docs, ties_per_task=2), texts) == expected
+
+
 def test_removal_equals_brute_force_on_planted_and_odd_rows(frame, many_partitions):
     passage, plain = prose(300, 1), prose(300, 2, "abcdefgh")
     texts = [
