@@ -84,24 +84,30 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _open_matrix(study: Study, settings: Settings, path: str) -> count_matrix.CountMatrix:
+    folder = Folder(study.spark, path)
+    is_watched = (folder / "progress").exists()
+    return site_files.landed_matrix(study, folder, settings) if is_watched else count_matrix.CountMatrix.open(folder)
+
+
 def _train(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
     """Train the batch-correcting model on a built matrix, and publish latent, communities and layout."""
-    return latent.train_latent(count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
+    return latent.train_latent(_open_matrix(study, settings, matrix), out, settings)
 
 
 def _compare(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
     """Compare the first two conditions per region and cell type, on the counts of a built matrix."""
-    return reports.compare_conditions(study, count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
+    return reports.compare_conditions(study, _open_matrix(study, settings, matrix), out, settings)
 
 
 def _compare_models(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
     """Train the configured model, a batch-free and a binomial one on a built matrix, and compare their latents."""
-    return model_comparison.compare_models(count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out, settings)
+    return model_comparison.compare_models(_open_matrix(study, settings, matrix), out, settings)
 
 
 def _vectors(study: Study, out: Folder, settings: Settings, matrix: str) -> DataFrame:
     """Publish a built matrix as sparse vectors for pyspark.ml."""
-    return count_matrix.publish_vectors(count_matrix.CountMatrix.open(Folder(study.spark, matrix)), out)
+    return count_matrix.publish_vectors(_open_matrix(study, settings, matrix), out)
 
 
 def _history(study: Study, out: Folder, settings: Settings, records: str, maximize: list[str]) -> DataFrame:
@@ -166,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
         command(name, job)
     on_matrix = {"train": _train, "compare": _compare, "compare-models": _compare_models, "vectors": _vectors}
     for name, job in on_matrix.items():
-        command(name, job).add_argument("--matrix", metavar="FOLDER", required=True, help="the output of build")
+        command(name, job).add_argument("--matrix", metavar="FOLDER", required=True, help="from build, or from watch")
     cluster_plots = command("cluster-plots", figures.plot_clusters)
     cluster_plots.add_argument("--clustered", metavar="FOLDER", help="the output of cluster; else it runs first")
     evaluate = command("evaluate", reports.evaluate_correction)
@@ -179,6 +185,8 @@ def build_parser() -> argparse.ArgumentParser:
     naming.add_argument("--clusters", metavar="PATH", help="a table of cells and clusters; else they are found first")
     naming.add_argument("--column", default="community", help="the clusters' column in that table")
     command("check", validation.check_study).add_argument("--matrix", metavar="FOLDER", help="the output of build")
+    update = command("update-counts", sample_counts.update_counts)
+    update.add_argument("--recount", metavar="SAMPLE", action="append", default=[], help="its calls have changed")
     condition = command("condition-counts", sample_counts.export_condition)
     condition.add_argument("condition", help=f"an allowed condition, or {sample_counts.OTHER}")
     condition.add_argument("--counts", metavar="FOLDER", required=True, help="the output of publish-counts")

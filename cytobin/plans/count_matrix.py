@@ -119,9 +119,14 @@ def unstored_layers(study: Study, axes: Axes, settings: Settings = DEFAULTS) ->
 def unstored_matrix(study: Study, settings: Settings = DEFAULTS) -> CountMatrix:
     """The study's matrix without a store, for a job that needs it only while it runs."""
     axes = Axes.of(study, settings)
-    cells, layers = _annotated_cells(study, axes, settings), materialize(unstored_layers(study, axes, settings))
-    regions = axes.regions
-    return CountMatrix(layers, cells, regions.valid, regions.count, settings.counts.context, regions.bin_size)
+    return matrix_of(unstored_layers(study, axes, settings), study, axes, settings)
+
+
+def matrix_of(layers: DataFrame, study: Study, axes: Axes, settings: Settings = DEFAULTS) -> CountMatrix:
+    """Packed rows as a matrix with the study's annotations."""
+    cells, regions = _annotated_cells(study, axes, settings), axes.regions
+    counted_as = settings.counts.context, regions.bin_size
+    return CountMatrix(materialize(layers), cells, regions.valid, regions.count, *counted_as)
 
 
 def _manifest(axes: Axes, settings: Settings, **digests: object) -> dict:
@@ -140,6 +145,12 @@ def build_manifest(axes: Axes, settings: Settings = DEFAULTS) -> dict:
     return _manifest(axes, settings, **chunks, cell_digest=cell_digest, region_digest=region_digest)
 
 
+def region_manifest(regions: Regions, context: str) -> dict:
+    """What counts depend on in a store that is open to any cells."""
+    _, digest = chunked_digest(regions.valid, "feature_index", REGION_RECORD)
+    return {"features": regions.count, "region_digest": digest, "context": context, "bin_size": regions.bin_size}
+
+
 def plain_manifest(axes: Axes, settings: Settings = DEFAULTS) -> dict:
     """The same with one plain SHA-256 each for cells and regions, which any other tool can recompute."""
     cells = ordered_digest(axes.cells.table, "cell_index", CELL_RECORD)

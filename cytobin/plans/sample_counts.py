@@ -3,23 +3,26 @@
 A published version holds `counts/`, with a folder per sample, and the `samples`, `cells` and `regions` beside
 it. Folders go by a sample's number, so that any name survives any file system. Conditions aren't stored with
 the counts: they are looked up when reading, so a corrected sample sheet rewrites nothing.
+
+An update adds a version with just the samples that it has counted again. These get new numbers, and since
+`samples` lists only current numbers, no reader opens their earlier folders.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cytobin.config import CONDITIONS, DEFAULTS, Settings
-from cytobin.errors import CytobinError, DataQualityError
+from cytobin.errors import CytobinError, DataQualityError, StoreConflictError
 from cytobin.functions.calls import CALL_RULES
 from cytobin.operators.annotations import check_sample_sheet
-from cytobin.operators.counts import canonical_ids, count_regions, judge_calls
+from cytobin.operators.counts import count_regions, judge_calls
 from cytobin.operators.rules import enforce_rules, named_by, reporting_broken_rules, require_rules
 from cytobin.plans.annotations import load_annotator
-from cytobin.plans.count_matrix import Axes
+from cytobin.plans.count_matrix import Axes, region_manifest
 from cytobin.scaling.actions import run_together
 from cytobin.scaling.keys import number_rows
 from cytobin.scaling.lineage import Measured, materialize, measure
@@ -41,71 +44,58 @@ _TOTALS = {
 
 @dataclass(frozen=True)
 class SampleCounts:
-    """One published version. Every read gives `sample_id`, `cell_id`, `feature_index`, `feature` and the counts."""
+    """A full version and the updates since, as `parts`.
+
+    Every read gives `sample_id`, `cell_id`, `feature_index`, `feature`, `mc`, `cov` and `sites`.
+    """
 
-    folder: Folder
+    parts: Sequence[Folder]
 
     @classmethod
     def open(cls, out: Folder) -> "SampleCounts":
-        """The newest complete version in an output folder."""
-        return cls(out.latest())
+        """The current counts in an output folder."""
+        return cls(out.parts() or [out.latest()])
 
-    @cached_property
-    def stored(self) -> DataFrame:
-        """All counts as they are stored, by `sample_no`."""
-        return self.folder.read("counts", COUNTS_SCHEMA)
+    @property
+    def folder(self) -> Folder:
+        """The part with the current `samples`, `cells`, `regions` and `summary.json`."""
+        return self.parts[-1]
 
     @cached_property
-    def _features(self) -> Measured:
-        return measure(self.folder.read("regions", "feature_index bigint, feature string"))
+    def samples(self) -> DataFrame:
+        """Each current `sample_id` with its `sample_no`."""
+        return self.folder.read("samples", SAMPLES_SCHEMA)
 
     def of_samples(self, *sample_ids: str) -> DataFrame:
         """The counts of the samples with exactly these names; an unknown name adds no rows."""
-        return self._read(measure(self.folder.read("samples", SAMPLES_SCHEMA)), F.col("sample_id").isin([*sample_ids]))
+        return self._read(measure(self.samples), F.col("sample_id").isin([*sample_ids]))
 
     def by_condition(self, sheet: DataFrame, conditions: Sequence[str] = CONDITIONS) -> dict[str, DataFrame]:
         """The counts of each condition's ok samples in a sample sheet, and under `OTHER` those of all the rest."""
         stated = check_sample_sheet(sheet, conditions).select("sample_id", "condition")
-        samples = measure(self.folder.read("samples", SAMPLES_SCHEMA).join(stated, "sample_id", "left").fillna(OTHER))
+        samples = measure(self.samples.join(stated, "sample_id", "left").fillna(OTHER))
         return {name: self._read(samples, F.col("condition") == name) for name in (*conditions, OTHER)}
 
     def verify(self) -> None:
-        """Read everything back, and fail unless the shape, the totals and every entry agree with the summary."""
-        summary = self.folder.read_json("summary.json")
-        faults = {
-            "missing_layer": "mc IS NULL OR cov IS NULL",
-            "impossible_counts": "NOT (mc BETWEEN 0 AND cov AND cov > 0 AND sites > 0)",
-            "unknown_region": f"NOT coalesce(feature_index BETWEEN 0 AND {summary['features'] - 1}, false)",
-        }
-        figures = _TOTALS | {name: f"count_if({fault})" for name, fault in faults.items()}
-        by_cell = _as_entries(self.stored).groupBy("cell_id").agg(*_aggregates(figures))
-        sides = {"samples": "samples", "cells": "cells", "features": "regions"}
-        cells, *sizes = run_together(
-            self.folder.spark,
-            lambda: measure(by_cell, **_TOTALS),
-            *(lambda table=table: self.folder.read(table).count() for table in sides.values()),
-        )
-        require_rules(cells.table, {name: F.col(name) for name in faults}, "cell_id", f"in {self.folder.path}")
-        found, expected = cells.totals | dict(zip(sides, sizes)), summary | summary["totals"]
-        if differing := [name for name, value in found.items() if value != expected[name]]:
-            raise DataQualityError(f"{self.folder.path} differs from its summary in {', '.join(differing)}")
+        """Read everything back, and fail unless each part's shape, totals and entries agree with its summary."""
+        for part in self.parts:
+            _verify_part(part)
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return reduce(DataFrame.union, (part.read("counts", COUNTS_SCHEMA) for part in self.parts))
+
+    @cached_property
+    def _features(self) -> Measured:
+        return measure(self.folder.read("regions", "feature_index bigint, feature string"))
 
     def _read(self, samples: Measured, wanted: Column) -> DataFrame:
         """Spark prunes the folders by the chosen samples once it has found them, and opens no other."""
         chosen = samples.lookup(samples.table.where(wanted).select("sample_no", "sample_id"))
-        named = self.stored.join(chosen, "sample_no").join(self._features.lookup(), "feature_index")
+        named = self._stored.join(chosen, "sample_no").join(self._features.lookup(), "feature_index")
         return named.select("sample_id", "cell_id", "feature_index", "feature", "mc", "cov", "sites")
 
 
-def _as_entries(counts: DataFrame) -> DataFrame:
-    """The checksum also tells if an entry has moved to another cell, region or sample."""
-    return counts.selectExpr("*", "1 AS entries", "xxhash64(sample_no, cell_id, feature_index, mc, cov) AS checksum")
-
-
-def _aggregates(figures: dict[str, str]) -> list[Column]:
-    return [F.expr(aggregate).alias(name) for name, aggregate in figures.items()]
-
-
 def publish_counts(study: Study, out: Folder, settings: Settings = DEFAULTS) -> SampleCounts:
     """Count the selected cells, and publish the long table by sample with the cell and region tables.
 
@@ -113,33 +103,18 @@ def publish_counts(study: Study, out: Folder, settings: Settings = DEFAULTS) ->
     be `Unknown`. The version appears only after it has been read back and verified. Strict mode stops at the
     first invalid call.
     """
-    axes, context, calls = Axes.of(study, settings), settings.counts.context, study["site_calls"]
-    annotated = materialize(load_annotator(study, settings).annotate(axes.cells.table).drop("sample_no"))
-    samples = number_rows(annotated.select("sample_id").distinct(), ["sample_id"], "sample_no")
-    cells = annotated.join(samples.lookup(), "sample_id")
-    filed = measure(cells.selectExpr("match_id AS cell_id", "sample_no").distinct())
-    if settings.strict:
-        selected = calls.join(canonical_ids(axes.cells.table), "cell_id", "left_semi")
-        judged = judge_calls(selected, axes.regions.chromosomes(), context)
-        calls = enforce_rules(judged, named_by("rule", *CALL_RULES), "cell_id")
-    counts = count_regions(calls, axes.regions, study["selected_cells"], context).join(filed.lookup(), "cell_id")
+    return _publish(study, out, settings, None, ())
 
-    # Ranges spread a large sample, or even a large cell, over tasks, yet leave each sample only a few files.
-    order, written = ("sample_no", "cell_id", "feature_index"), Observation()
-    observed = _as_entries(counts.repartitionByRange(*order)).observe(written, *_aggregates(_TOTALS))
-    ranged = observed.select(counts.columns).sortWithinPartitions(*order)
-    shape = {"samples": samples.rows, "cells": axes.cells.rows, "features": axes.regions.count}
-    with out.publish() as version, reporting_broken_rules():
-        run_together(
-            study.spark,
-            lambda: version.write("counts", ranged, ["sample_no"]),
-            lambda: version.write_all({"samples": samples.table, "cells": cells, "regions": axes.regions.valid}),
-        )
-        counted_as = {"context": context, "bin_size": settings.counts.bin_size}
-        version.write_json("summary.json", {**shape, **counted_as, "totals": written.get})
-        store = SampleCounts(version)
-        store.verify()
-    return store
+
+def update_counts(
+    study: Study, out: Folder, settings: Settings = DEFAULTS, recount: Sequence[str] = ()
+) -> SampleCounts:
+    """Bring published counts up to date, and leave the folders of unaffected samples where they are.
+
+    A sample is counted again if it is new, has gained or lost a cell, or is named in `recount` because its calls
+    have changed. Counts that were published for other regions, another context or bin size are refused.
+    """
+    return _publish(study, out, settings, SampleCounts.open(out), recount)
 
 
 def export_condition(study: Study, out: Folder, settings: Settings, counts: str, condition: str) -> DataFrame:
@@ -150,3 +125,90 @@ def export_condition(study: Study, out: Folder, settings: Settings, counts: str,
         raise CytobinError(f"choose a condition from {', '.join(selections)}, not {condition!r}")
     with out.publish() as result:
         return result.write("counts", selections[condition])
+
+
+def _publish(
+    study: Study, out: Folder, settings: Settings, earlier: SampleCounts | None, recount: Sequence[str]
+) -> SampleCounts:
+    axes = Axes.of(study, settings)
+    cells, manifest = run_together(
+        study.spark,
+        lambda: materialize(load_annotator(study, settings).annotate(axes.cells.table)),
+        lambda: region_manifest(axes.regions, settings.counts.context),
+    )
+    members = cells.select("sample_id", F.expr("match_id AS cell_id")).distinct()
+    kept, first_no = out.read_all([], SAMPLES_SCHEMA), 0
+    if earlier:
+        summary = earlier.folder.read_json("summary.json")
+        if differing := [name for name, value in manifest.items() if summary[name] != value]:
+            raise StoreConflictError(f"the counts in {out.path} differ in {', '.join(differing)}; publish them anew")
+        kept, first_no = _unaffected_samples(earlier, members, recount), summary["next_sample_no"]
+    due = members.select("sample_id").distinct().join(kept, "sample_id", "left_anti")
+    fresh = number_rows(due, ["sample_id"], "place")
+    numbered = fresh.table.selectExpr("sample_id", f"place + {first_no} AS sample_no")
+    counts = _count_cells(study, axes, measure(members.join(fresh.lookup(numbered), "sample_id")), settings)
+
+    # Ranges spread a large sample, or even a large cell, over tasks, yet leave each sample only a few files.
+    order, written = ("sample_no", "cell_id", "feature_index"), Observation()
+    observed = _as_entries(counts.repartitionByRange(*order)).observe(written, *_aggregates(_TOTALS))
+    ranged = observed.select(counts.columns).sortWithinPartitions(*order)
+    with out.publish(addition=earlier is not None) as version, reporting_broken_rules():
+        *_, samples = run_together(
+            study.spark,
+            lambda: version.write("counts", ranged, ["sample_no"]),
+            lambda: version.write_all({"samples": kept.union(numbered), "cells": cells, "regions": axes.regions.valid}),
+            cells.select("sample_id").distinct().count,
+        )
+        shape = {"samples": samples, "cells": axes.cells.rows, **manifest}
+        progress = {"samples_counted": fresh.rows, "next_sample_no": first_no + fresh.rows}
+        version.write_json("summary.json", {**shape, **progress, "totals": written.get})
+        _verify_part(version)
+    return SampleCounts.open(out)
+
+
+def _unaffected_samples(earlier: SampleCounts, members: DataFrame, recount: Sequence[str]) -> DataFrame:
+    stored = earlier.folder.read("cells", "sample_id string, match_id string").distinct()
+    moved = members.union(stored).groupBy("sample_id", "cell_id").count().where("count = 1")
+    unnamed = earlier.samples.where(~F.col("sample_id").isin([*recount]))
+    return materialize(unnamed.join(moved.select("sample_id").distinct(), "sample_id", "left_anti"))
+
+
+def _count_cells(study: Study, axes: Axes, filed: Measured, settings: Settings) -> DataFrame:
+    """The counts of the cells in `filed`, each with its `sample_no`."""
+    context, calls, cells = settings.counts.context, study["site_calls"], filed.table.select("cell_id", "sample_no")
+    if filed.is_small or settings.strict:
+        calls = calls.join(filed.lookup(cells), "cell_id", "left_semi")
+    if settings.strict:
+        judged = judge_calls(calls, axes.regions.chromosomes(), context)
+        calls = enforce_rules(judged, named_by("rule", *CALL_RULES), "cell_id")
+    return count_regions(calls, axes.regions, context=context).join(filed.lookup(cells), "cell_id")
+
+
+def _verify_part(part: Folder) -> None:
+    summary = part.read_json("summary.json")
+    faults = {
+        "missing_layer": "mc IS NULL OR cov IS NULL",
+        "impossible_counts": "NOT (mc BETWEEN 0 AND cov AND cov > 0 AND sites > 0)",
+        "unknown_region": f"NOT coalesce(feature_index BETWEEN 0 AND {summary['features'] - 1}, false)",
+    }
+    figures = _TOTALS | {name: f"count_if({fault})" for name, fault in faults.items()}
+    by_cell = _as_entries(part.read("counts", COUNTS_SCHEMA)).groupBy("cell_id").agg(*_aggregates(figures))
+    sides = {"samples": "samples", "cells": "cells", "features": "regions"}
+    cells, *sizes = run_together(
+        part.spark,
+        lambda: measure(by_cell, **_TOTALS),
+        *(lambda table=table: part.read(table).count() for table in sides.values()),
+    )
+    require_rules(cells.table, {name: F.col(name) for name in faults}, "cell_id", f"in {part.path}")
+    found, expected = cells.totals | dict(zip(sides, sizes)), summary | summary["totals"]
+    if differing := [name for name, value in found.items() if value != expected[name]]:
+        raise DataQualityError(f"{part.path} differs from its summary in {', '.join(differing)}")
+
+
+def _as_entries(counts: DataFrame) -> DataFrame:
+    """The checksum also tells if an entry has moved to another cell, region or sample."""
+    return counts.selectExpr("*", "1 AS entries", "xxhash64(sample_no, cell_id, feature_index, mc, cov) AS checksum")
+
+
+def _aggregates(figures: dict[str, str]) -> list[Column]:
+    return [F.expr(aggregate).alias(name) for name, aggregate in figures.items()]

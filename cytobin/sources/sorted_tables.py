@@ -4,11 +4,16 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cytobin.sources.folders import Folder
 
 
+def allowed_shards(spark: SparkSession, wanted: int) -> int:
+    """The wanted number of shards, or the most that the session allows a table."""
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 @dataclass(frozen=True)
 class SortedTable:
     """A table in `folder` that is dealt into `shards` by its `key` column, and sorted within each.

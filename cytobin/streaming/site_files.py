@@ -17,11 +17,11 @@ from cytobin.errors import refuse_any
 from cytobin.functions.calls import context_matches
 from cytobin.functions.paths import COMPRESSED_SITE_ENDING, PLAIN_SITE_ENDING, has_ending, is_hidden, site_file_cell_id
 from cytobin.operators.counts import assign_to_regions
-from cytobin.operators.digests import REGION_RECORD, chunked_digest
+from cytobin.operators.matrix import sparse_rows
 from cytobin.operators.regions import Regions, index_regions
 from cytobin.operators.site_files import parse_site_lines
-from cytobin.plans.count_matrix import guard_store
-from cytobin.scaling.keys import flag_repeats
+from cytobin.plans.count_matrix import Axes, CountMatrix, guard_store, matrix_of, region_manifest
+from cytobin.scaling.keys import flag_repeats, repeated_keys
 from cytobin.scaling.lineage import measure
 from cytobin.sources.folders import Folder, workspace
 from cytobin.sources.raw_files import SPLIT_COLUMNS, list_files, number_splits
@@ -84,10 +84,9 @@ def follow_site_files(
     rows are marked `ambiguous`, and the part that brings such a file lists them in `shared_cells.tsv`. A store
     that was begun with other regions, context or bin size is refused. Strict mode stops at a faulty line.
     """
-    context, bin_size = settings.counts.context, settings.counts.bin_size
-    regions, store = index_regions(study["retained_regions"], bin_size, settings.strict), out / "rows"
-    _, digest = chunked_digest(regions.valid, "feature_index", REGION_RECORD)
-    guard_store({"features": regions.count, "region_digest": digest, "context": context, "bin_size": bin_size}, out)
+    context, store = settings.counts.context, out / "rows"
+    regions = index_regions(study["retained_regions"], settings.counts.bin_size, settings.strict)
+    guard_store(region_manifest(regions, context), out)
 
     def take_in(lines: DataFrame, batch_no: int) -> None:
         with workspace(study.spark) as work:
@@ -107,6 +106,22 @@ def follow_site_files(
     return RunningJob([start(writer, out / "progress", interval)], read)
 
 
+def landed_matrix(study: Study, out: Folder, settings: Settings = DEFAULTS) -> CountMatrix:
+    """The selected cells' matrix from what a watcher has counted into `out`, ready to train on; no file is read again.
+
+    A selected cell with several files is refused. One whose file is yet to land has no counts, or in strict mode
+    is refused too.
+    """
+    axes = Axes.of(study, settings)
+    guard_store(region_manifest(axes.regions, settings.counts.context), out)
+    selected, files = axes.cells.table.selectExpr("match_id AS cell_id"), stored_table(out, "files")
+    shared = repeated_keys(files, "cell_id").select("cell_id")
+    refuse_any(shared.join(selected, "cell_id", "left_semi"), "selected cells have several site files")
+    if settings.strict:
+        refuse_any(selected.join(files, "cell_id", "left_anti"), "selected cells have no site file yet")
+    return matrix_of(sparse_rows(axes.cells.table, stored_table(out, "counts")), study, axes, settings)
+
+
 def _tally(lines: DataFrame, regions: Regions, context: str) -> DataFrame:
     """Per file split: a row for each region's sums, one for each faulty line, and one per outcome for the rest."""
     parsed = parse_site_lines(lines.withColumn("place", F.monotonically_increasing_id()))

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cytobin.config import DEFAULTS
-from cytobin.errors import DataQualityError
-from cytobin.plans.sample_counts import SampleCounts, export_condition, publish_counts
+from cytobin.errors import DataQualityError, StoreConflictError
+from cytobin.plans.sample_counts import SampleCounts, export_condition, publish_counts, update_counts
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import SCHEMAS, Study
 from tests.comparison import parquet_scans, rows_of
@@ -41,9 +41,9 @@ def published(study, tmp_path_factory) -> Folder:
 
 def scanned_folders(table) -> int:
     """Run a read, and tell how many of the store's folders it opened."""
-    (scan,) = parquet_scans(table)
-    assert "dynamicpruning" in scan.partitionFilters().toString()
-    return scan.metrics().apply("numPartitions").value()
+    scans = list(parquet_scans(table))
+    assert all("dynamicpruning" in scan.partitionFilters().toString() for scan in scans)
+    return sum(scan.metrics().apply("numPartitions").value() for scan in scans)
 
 
 def test_any_sample_name_reads_back_and_a_cell_is_stored_once(published):
@@ -66,6 +66,23 @@ def test_a_condition_opens_only_its_own_samples_by_the_current_sheet(published,
     assert sorted(Path(published.path).rglob("*")) == files
 
 
+def test_an_update_counts_only_the_affected_samples_and_equals_a_new_publication(study, frame, out):
+    publish_counts(study, out / "updated")
+    # One cell moves to another sample, one is dropped, and one has been sequenced deeper.
+    changed = study.replace(
+        cell_annotations=study["cell_annotations"].replace("007", "7", "sample_id"),
+        selected_cells=study["selected_cells"].where("cell_id != 'stranger'"),
+        site_calls=study["site_calls"].union(study["site_calls"].where("cell_id = 'IR01__5'")),
+    )
+    store = update_counts(changed, out / "updated", recount=["ir01"])
+    assert rows_of(store.folder.read("counts"), "cell_id") == [("IR01__0",), ("IR01__1",), ("IR01__5",)]
+    reads = store.by_condition(frame(SHEET, []))
+    assert rows_of(reads["other"]) == rows_of(publish_counts(changed, out / "new").of_samples(*SAMPLES, "IR01"))
+    assert scanned_folders(reads["other"]) == 7
+    with pytest.raises(StoreConflictError, match="context"):
+        update_counts(study, out / "updated", DEFAULTS.override({"counts.context": "CHN"}))
+
+
 def test_verification_notices_changed_and_impossible_counts(study, out):
     version = publish_counts(study, out).folder
     file = next(Path(version.path, "counts", "sample_no=0").glob("*.parquet"))
@@ -79,7 +96,7 @@ def test_verification_notices_changed_and_impossible_counts(study, out):
     ):
         pq.write_table(damaged, file)
         with pytest.raises(DataQualityError, match=problem):
-            SampleCounts(version).verify()
+            SampleCounts.open(out).verify()
 
 
 def test_a_strict_run_stops_inside_its_scan_and_publishes_nothing(study, out):

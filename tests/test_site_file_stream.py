@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cytobin.config import DEFAULTS
-from cytobin.errors import StoreConflictError
+from cytobin.errors import DataQualityError, StoreConflictError
 from cytobin.functions.calls import context_matches
 from cytobin.operators.counts import sum_by_region
 from cytobin.operators.regions import index_regions
 from cytobin.plans.ingest import ingest_sites, quarantined_lines
-from cytobin.sources.study import Study
+from cytobin.sources.study import SCHEMAS, Study
 from cytobin.streaming import sinks
-from cytobin.streaming.site_files import Landing, follow_site_files, stored_table
+from cytobin.streaming.site_files import Landing, follow_site_files, landed_matrix, stored_table
 from tests.comparison import rows_of
 from tests.test_sources import mount, write_files
 
@@ -28,7 +28,7 @@ def study(spark, frame) -> Study:
     return Study(spark, sources={"retained_regions": regions})
 
 
-def test_files_count_once_across_restarts_replays_and_compaction(study, tmp_path, out, monkeypatch):
+def test_files_count_once_across_restarts_replays_and_compaction(study, frame, tmp_path, out, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     # Made-up files, with some deliberately faulty lines.
     first = {
@@ -55,6 +55,14 @@ def test_files_count_once_across_restarts_replays_and_compaction(study, tmp_path
     (part,) = (out / "rows").parts()
     assert rows_of(part.read("shared_cells.tsv", "cell_id string, file_path string"), "cell_id") == [("IR01__A",)] * 2
 
+    def selecting(*cells: str) -> Study:
+        return study.replace(selected_cells=frame(SCHEMAS["selected_cells"], enumerate(cells)))
+
+    matrix = landed_matrix(selecting("IR01-C", "IR01_D"), out)
+    assert rows_of(matrix.layers) == [(0, "IR01-C", [0], [1], [1]), (1, "IR01_D", [], [], [])]
+    with pytest.raises(DataQualityError, match="several site files: IR01__A$"):
+        landed_matrix(selecting("IR01_A", "IR01_C"), out)
+
 
 def test_batches_of_split_files_equal_a_batch_ingest(spark, small_dir, tmp_path, out):
     study, texts = Study(spark, small_dir), {}

@@ -10,8 +10,11 @@ from cytobin.plans.figures import export_embedding
 from cytobin.plans.guided import plot_guided_layouts
 from cytobin.plans.stages import STAGES, run_stages
 from cytobin.plans.upstream import load_staged_calls, prepare_study
+from cytobin.queries import counts
+from cytobin.queries.sql import statement
+from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.test_sources import write_files
 
 RUN = "7_IR01_Met"
@@ -109,6 +112,22 @@ def test_a_ready_made_query_is_stored_by_name(spark, small_dir, out):
     assert out.latest().read("result").columns == ["chrom", "bin", "start_pos", "end_pos"]
 
 
+def test_watched_files_become_vectors_and_published_counts_serve_a_condition(spark, small_dir, tmp_path, out):
+    def run(job: str, *options: str) -> Folder:
+        assert main([job, *options, f"--data={small_dir}", f"--out={out.path}/{job}"]) == 0
+        return out / job
+
+    region, cell = counts.parse_regions(spark, small_dir).where("status = 'ok'").first(), "IR01_A"
+    line = f"{region.chrom}\t{region.end_pos}\t+\tCGA\t1\t3"
+    landing = write_files(tmp_path / "in", {f"{cell}.allc.tsv": line, "cells.csv": f"cell_no,cell_id\n1,{cell}"})
+    watched = run("watch", f"--landing={landing}")
+    vectors = run("vectors", f"--matrix={watched.path}", f"--table=selected_cells={landing}/cells.csv")
+    assert vectors.latest().read("vectors").first().cov[region.feature_index] == 3
+    exported = run("condition-counts", "NR", f"--counts={run('publish-counts').path}").latest().read("counts")
+    expected = f"SELECT * EXCLUDE (selection) FROM ({statement('publish_sample_counts')}) WHERE selection = 'NR'"
+    assert_same_rows(exported, run_sql(expected, small_dir))
+
+
 def test_a_missing_input_is_named(spark, tmp_path, out, capsys):
     assert main(["qc", f"--data={tmp_path}", f"--out={out.path}"]) == 1
     assert "site_calls can't be read" in capsys.readouterr().err
