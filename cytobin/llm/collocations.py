@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytobin.llm.corpus import TEXT
-from cytobin.llm.storage import SortedTable, merging_in_place, shuffles_released, workspace
+from cytobin.llm.storage import PARQUET_OPTIONS, merging_in_place, shuffles_released
 from cytobin.scaling.lineage import MAX_BROADCAST_BYTES, Measured, materialize, measure
+from cytobin.sources.folders import workspace
+from cytobin.sources.sorted_tables import SortedTable, allowed_shards
 
 UNDETERMINED = "und"
 
@@ -56,7 +58,7 @@ def count_phrases(
     if min_count < 1 or max_words < 1:
         raise ValueError("min_count and max_words must be positive")
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = allowed_shards(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = docs.selectExpr("hash(doc_id, text) AS doc", f"coalesce(string(lang), '{UNDETERMINED}') AS lang", "text")
     with workspace(spark) as work, shuffles_released(spark), merging_in_place(spark):
         tallies = _tally_words(texts, min_count)
@@ -64,7 +66,8 @@ def count_phrases(
         candidates = _word_occurrences(texts.repartition(shards, "doc"))
         while len(levels) < max_words and levels[-1].rows:
             relation = SortedTable(work / f"length-{len(levels)}", _OCCURRENCES, "doc", shards)
-            relation.write(_keep_frequent(candidates, levels[-1], keys, broadcast_bytes), _BY_POSITION)
+            occurrences = _keep_frequent(candidates, levels[-1], keys, broadcast_bytes)
+            relation.write(occurrences, _BY_POSITION, **PARQUET_OPTIONS)
             candidates, keys = _extend(relation), ["head", "tail"]
             levels.append(_frequent_extensions(candidates, levels[-1], min_count))
     phrases = reduce(DataFrame.unionByName, (level.table for level in levels)).drop("word")

@@ -10,7 +10,6 @@ its own, merge-scanned against the existing levels, which don't move, and then m
 its size. So there are only logarithmically many levels, and a suffix is rewritten as rarely.
 """
 
-import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -22,9 +21,10 @@ from pyspark.sql import functions as F
 from cytobin.errors import StoreConflictError
 from cytobin.llm.corpus import DOC_KEY, Columns, map_chunks
 from cytobin.llm.passages import MAX_PASSAGE_BYTES, PassageLength
-from cytobin.llm.storage import PARQUET_OPTIONS, shuffles_released, store, workspace
+from cytobin.llm.storage import PARQUET_OPTIONS, shuffles_released, store
 from cytobin.llm.words import GOLDEN, every_window, run_starts
-from cytobin.sources.folders import Folder
+from cytobin.sources.folders import Folder, workspace
+from cytobin.sources.sorted_tables import SortedTable
 
 TEXT_BYTES = "binary(coalesce(string(text), '')) AS data"
 
@@ -98,25 +98,15 @@ class SuffixIndex:
 
     def _write_level(self, entries: DataFrame, target: Folder) -> dict:
         """Sort entries into a level. Equal prefixes are counted before the shuffle, so none is hot."""
-        spark, table = self.folder.spark, f"suffix_level_{uuid.uuid4().hex}"
         columns = [F.sum("suffixes").alias("suffixes"), *(F.min(name).alias(name) for name in _PLACE_COLUMNS)]
-        array = entries.groupBy("prefix").agg(*columns).repartition(self.shards, "prefix")
-        writer = array.write.format("parquet").bucketBy(self.shards, "prefix").sortBy("prefix")
-        with shuffles_released(spark):
-            writer.saveAsTable(table, path=target.path, **PARQUET_OPTIONS)
-        spark.sql(f"DROP TABLE {table}")
+        array = entries.groupBy("prefix").agg(*columns)
+        with shuffles_released(target.spark):
+            SortedTable(target, _LEVEL, "prefix", self.shards).write(array, ["prefix"], **PARQUET_OPTIONS)
         name = target.path.removeprefix(self.folder.path).lstrip("/")
         return {"name": name, "rows": self.folder.read(name, _LEVEL).count()}
 
     def _read_level(self, level: dict) -> DataFrame:
-        """Spark learns of buckets only through its catalog, so the level is listed there for a moment."""
-        spark, table = self.folder.spark, f"suffix_level_{uuid.uuid4().hex}"
-        location = (self.folder / level["name"]).path.replace("\\", "\\\\").replace("'", "\\'")
-        layout = f"CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self.shards} BUCKETS"
-        spark.sql(f"CREATE TABLE {table} ({_LEVEL}) USING parquet {layout} LOCATION '{location}'")
-        array = spark.table(table)
-        spark.sql(f"DROP TABLE {table}")
-        return array
+        return SortedTable(self.folder / level["name"], _LEVEL, "prefix", self.shards).read(["prefix"])
 
 
 def _range_minima(values: np.ndarray, widths: np.ndarray) -> np.ndarray:

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from cytobin.errors import StoreConflictError, refuse_any
 from cytobin.functions.paths import has_ending
 from cytobin.llm.corpus import CHUNK_BYTES, Columns, arrow_schema, chunks, map_chunks, with_totals
-from cytobin.llm.storage import shuffles_released, store, workspace
+from cytobin.llm.storage import shuffles_released, store
 from cytobin.llm.warc_records import Gap, Record, Stream, digest_hex, format_record, labelled_digest, salvage
 from cytobin.scaling.keys import number_rows
 from cytobin.sources.file_tasks import read_blocks, rename_files
-from cytobin.sources.folders import Folder
+from cytobin.sources.folders import Folder, workspace
 from cytobin.sources.raw_files import walk_files
 
 log = logging.getLogger(__name__)
