@@ -18,21 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytobin.errors import StoreConflictError, refuse_any
-from cytobin.functions.paths import has_ending
+from cytobin.functions.paths import folder_of, has_ending
 from cytobin.llm.corpus import CHUNK_BYTES, Columns, arrow_schema, chunks, map_chunks, with_totals
 from cytobin.llm.storage import shuffles_released, store
 from cytobin.llm.warc_records import Gap, Record, Stream, digest_hex, format_record, labelled_digest, salvage
 from cytobin.scaling.keys import number_rows
 from cytobin.sources.file_tasks import read_blocks, rename_files
-from cytobin.sources.folders import Folder, workspace
+from cytobin.sources.folders import COMPLETE_MARKER, Folder, workspace
 from cytobin.sources.raw_files import walk_files
 
 log = logging.getLogger(__name__)
 
 ARCHIVE_ENDINGS = (".warc", ".warc.gz")
 
-# Lies in a folder until all its archives are there.
-WRITING_MARKER = "_WRITING"
+# A folder with this marker counts only once it is marked complete too.
+STARTED_MARKER = "_STARTED"
 
 _BYTES_PER_TASK = 32 * 2**20
 
@@ -67,7 +67,7 @@ def write_archives(
     ).selectExpr("*", "unhex(sha1(payload)) AS digest", "xxhash64(page_id) AS page")
     if folder.exists():
         raise StoreConflictError(f"{folder.path} already exists")
-    folder.write_text(WRITING_MARKER, "")
+    folder.write_text(STARTED_MARKER, "")
     with workspace(spark) as work, shuffles_released(spark):
         digests = store(payloads.selectExpr("page_id", "page", "digest", "length(payload) AS size"), work)
         large = digests.where(F.col("size") >= min_revisit_bytes)
@@ -82,8 +82,7 @@ def write_archives(
     written = walk_files(spark, folder.path).where(has_ending("location", ".txt"))
     moves = written.select("location", F.regexp_replace("location", r"\.txt\z", ".warc.gz").alias("target"))
     rename_files(moves.repartition(spark.sparkContext.defaultParallelism, "location"))
-    files, marker = (folder / WRITING_MARKER).locate()
-    files.delete(marker, False)
+    folder.write_text(COMPLETE_MARKER, "")
 
 
 def read_archives(spark: SparkSession, path: str, endings: Sequence[str] = ARCHIVE_ENDINGS) -> DataFrame:
@@ -95,8 +94,11 @@ def read_archives(spark: SparkSession, path: str, endings: Sequence[str] = ARCHI
     size and name, hidden ones too, stream through their task from any file system that the session can reach.
     """
     listed = walk_files(spark, path)
-    unfinished = listed.where(has_ending("location", f"/{WRITING_MARKER}")).select("location")
-    refuse_any(unfinished, "archives are still being written, or their job stopped early", StoreConflictError)
+    started, complete = (
+        listed.where(has_ending("location", f"/{marker}")).select(folder_of("location").alias("folder"))
+        for marker in (STARTED_MARKER, COMPLETE_MARKER)
+    )
+    refuse_any(started.subtract(complete), "archives are being written, or their job stopped early", StoreConflictError)
     largest_first = [F.desc("size_bytes"), "location"]
     wanted = listed.where(has_ending("location", *endings))
     archives = number_rows(wanted, largest_first, "archive_no", total="coalesce(sum(size_bytes), 0)")
