@@ -9,6 +9,7 @@ be installed. A `location` is a path as Hadoop prints it, with its scheme and wi
 import io
 import threading
 import zipfile
+import zlib
 from importlib.resources import files
 from weakref import WeakKeyDictionary
 
@@ -58,5 +59,5 @@ def _compile(spark: SparkSession):
     with zipfile.ZipFile(jar, "w") as archive:
         for name, code in sorted(compiler.getBytecodes().items()):
             archive.writestr(zipfile.ZipInfo(f"{name.replace('.', '/')}.class"), bytes(code))
-    spark._jsparkSession.addArtifact(jar.getvalue(), "cytobin-file-tasks.jar")
+    spark._jsparkSession.addArtifact(jar.getvalue(), f"cytobin-file-tasks-{zlib.crc32(jar.getvalue()):08x}.jar")
     return compiler.getClassLoader()

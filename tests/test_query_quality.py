@@ -6,10 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cytobin.config import DEFAULTS
+from cytobin.plans.neighborhoods import Neighborhoods, communities_of
 from cytobin.queries import clusters, counts, embeddings, latent, methylation
 from cytobin.queries.sql import statement
+from cytobin.scaling.actions import run_together
 from tests import brute_force
-from tests.comparison import results_of, run_sql
+from tests.comparison import results_of, rows_of, run_sql
 from tests.conftest import sample_study
 
 QUERIES = [
@@ -90,6 +93,18 @@ def test_communities_are_connected_and_as_good_as_sequential_ones(result, exact)
     assert (cells.community_size == cells.groupby("community").cell_id.transform("size")).all()
 
 
+def test_communities_of_a_larger_study_are_as_good_in_many_shards_as_in_one(spark):
+    near = Neighborhoods.search(embeddings.embedded_cells(spark, sample_study("sf0.1")), "latent", 15)
+    graph, pairs = near.fuzzy_graph(15), rows_of(near.fuzzy_pairs(15), "cell_a", "cell_b", "weight")
+
+    def modularity(rows_per_shard: int) -> float:
+        found = communities_of(graph, 1.0, DEFAULTS.override({"clusters.rows_per_shard": rows_per_shard}))
+        return brute_force.modularity(pairs, dict(rows_of(found)))
+
+    in_many, in_one = run_together(spark, lambda: modularity(2000), lambda: modularity(10**9))
+    assert in_many >= in_one - 0.01
+
+
 @pytest.mark.parametrize("query", [clusters.consensus_clusters, clusters.cluster_cells])
 def test_consensus_clusters_recover_cell_types(query, result, label_of):
     cells = result(query)
