@@ -8,7 +8,7 @@ from cytobin.errors import DataQualityError
 from cytobin.functions.paths import COMPRESSED_SITE_ENDING, COVERAGE_ENDINGS, root_of
 from cytobin.plans.clustering import cluster_study
 from cytobin.plans.coverage import convert_coverage, converted_cells, converted_sites
-from cytobin.plans.ingest import ingest_sites, ingested_files, ingested_sites
+from cytobin.plans.ingest import ingest_sites, ingested_sites
 from cytobin.plans.staging import MANIFEST_SCHEMA, stage_inputs
 from cytobin.plans.whitelist import build_whitelist
 from cytobin.scaling.keys import in_parts
@@ -45,10 +45,12 @@ def load_staged_calls(study: Study, files: DataFrame, out: Folder, settings: Set
     if len(sources) != 1 or study.raw_root is None:
         raise DataQualityError("reading staged files needs a real folder as file_listing, and exactly one root")
     from_sites = sources[0].source == "sites"
-    finished, stored = (ingested_files, ingested_sites) if from_sites else (converted_cells, converted_sites)
     staged_path = _staged_path(settings, COMPRESSED_SITE_ENDING if from_sites else COVERAGE_ENDINGS[0])
 
-    unchanged = _last_stamps(out / "stamps").join(finished(out), "cell_id", "left_semi")
+    unchanged = _last_stamps(out / "stamps")
+    if not from_sites:
+        # A rejected coverage file isn't finished, so it is judged again.
+        unchanged = unchanged.join(converted_cells(out), "cell_id", "left_semi")
     stamped = staged.join(study["file_listing"], "file_path").select("file_path", *_STAMP)
     for part in in_parts(stamped.join(unchanged, list(_STAMP), "left_anti"), "cell_id", FILES_PER_SCAN):
         paths = [study.raw_root.rstrip("/") + path for (path,) in part.table.select("file_path").collect()]
@@ -60,7 +62,7 @@ def load_staged_calls(study: Study, files: DataFrame, out: Folder, settings: Set
             convert_coverage(study.replace(coverage_lines=renamed), out, settings)
         with (out / "stamps").publish(addition=True) as loaded:
             loaded.write("files", part.table.select(*_STAMP, F.lit(loaded.number).alias("load_no")))
-    return stored(out)
+    return ingested_sites(out) if from_sites else converted_sites(out)
 
 
 def prepare_study(
