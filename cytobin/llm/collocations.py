@@ -13,11 +13,12 @@ import string
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.llm.corpus import TEXT
 from cytobin.llm.storage import PARQUET_OPTIONS, merging_in_place, shuffles_released
+from cytobin.scaling.keys import number_rows
 from cytobin.scaling.lineage import MAX_BROADCAST_BYTES, Measured, materialize, measure
 from cytobin.sources.folders import workspace
 from cytobin.sources.sorted_tables import SortedTable, allowed_shards
@@ -30,8 +31,6 @@ _BY_POSITION, _BY_FOLLOWING = ("piece", "position", "doc"), ("piece", "following
 # With the full stop, these characters end a piece. No phrase reaches across them.
 _PIECE_ENDS = ",;:!?\n\v\f\r"
 
-_RANKING_SALTS = 64
-
 
 @dataclass(frozen=True)
 class PhraseCounts:
@@ -102,12 +101,12 @@ def rank_collocations(counts: PhraseCounts, per_language: int = 2000, absorbed_p
         .join(measure(counts.totals).lookup(), "lang")
         .selectExpr("lang", "phrase", "count AS a", "n", f"inline(array(array_min({cuts})))")
     )
-    # A language's best are among the best of its salts, so no task sorts a whole language.
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), _RANKING_SALTS)], ["lang"]):
-        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        scored = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= per_language)
+    # Sorted ranges number all phrases together, so a language spreads over as many tasks as it needs.
+    numbered = number_rows(scored, ["lang", F.desc("score"), F.desc("a"), "phrase"], "place").table
+    starts = measure(numbered.groupBy("lang").agg(F.expr("min(place) AS start")))
     figures = ("a", "l", "r", "n", "score", "bigint(cut) AS cut")
-    return scored.selectExpr("lang", "bigint(rank) AS rank", "phrase", *figures)
+    ranked = numbered.join(starts.lookup(), "lang").selectExpr("lang", "place - start + 1 AS rank", "phrase", *figures)
+    return ranked.where(F.col("rank") <= per_language)
 
 
 def _word_occurrences(texts: DataFrame) -> DataFrame:
