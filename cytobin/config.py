@@ -158,7 +158,8 @@ class ModelSettings:
     """The variational count model and its training; `batch_column=None` corrects for nothing.
 
     `workers` tasks train side by side, and their weights are averaged after about `steps_per_averaging`
-    minibatches each. More cells therefore mean more averagings per epoch, not larger ones.
+    minibatches each. More cells therefore mean more averagings per epoch, not larger ones. In between,
+    the `weights` are `shared` from where the job was submitted, or stay on the cluster as a `table`.
     """
 
     batch_column: str | None = "sample_id"
@@ -174,8 +175,10 @@ class ModelSettings:
     learning_rate: float = 0.01
     validation_share: float = 0.1
     patience: int = 5
+    weights: str = "shared"
 
     def __post_init__(self) -> None:
+        _require_choice("weights", self.weights, ("shared", "table"))
         _require_choice("likelihood", self.likelihood, ("betabinomial", "binomial"))
         _require_choice("dispersion", self.dispersion, ("region", "region-cell"))
         _require_positive(self, "latent_size", "hidden_size", "hidden_layers", "max_epochs")

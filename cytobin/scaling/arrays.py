@@ -21,9 +21,15 @@ MAX_GATHERED_BYTES = 64 * 2**20
 PARTIALS_PER_GROUP = 256
 
 _SLICE_LENGTH, _SLICES_PER_BATCH = 2**17, 16
+
+# As raw bytes a slice is copied in one piece; a list would be converted value by value.
+_SLICES = "slice bigint, part int, values binary"
+
 _CHUNK_ENTRIES = 2**21
 _UNITS_PER_TASK = 8
 
+Summarizer = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+
 
 def _single(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -100,34 +106,52 @@ def _add_slices(partials: pa.Table, dtype: type) -> pa.Table:
     return pa.table({"slice": ordered["slice"][:1], "part": ordered["next_part"][:1], "values": [total.tobytes()]})
 
 
-def sum_over_partitions(
-    table: DataFrame,
-    summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    length: int,
-    dtype: type = np.float64,
-) -> np.ndarray:
-    """Add up the vector of `length` values that `summarize` makes of each partition's batches.
+def _slice_batches(vector: np.ndarray, part: int) -> Iterator[pa.RecordBatch]:
+    for starts in batched(range(0, len(vector), _SLICE_LENGTH), _SLICES_PER_BATCH):
+        values = [vector[start : start + _SLICE_LENGTH].tobytes() for start in starts]
+        yield pa.record_batch({"slice": starts, "part": np.full(len(starts), part, np.int32), "values": values})
 
-    When the partial vectors are too large to gather, they are cut into slices that are summed in a tree
-    across the cluster, and only the total comes back. Partitions are added in order, so reruns agree.
+
+def to_slices(spark: SparkSession, vector: np.ndarray) -> DataFrame:
+    """A vector as a table, in which each row has the `values` from the place `slice` on."""
+    return spark.createDataFrame(pa.Table.from_batches(_slice_batches(vector, 0)))
+
+
+def gather_slices(slices: DataFrame, length: int, dtype: type, first: int = 0) -> np.ndarray:
+    """The sum of the slices' parts as one vector of `length` values, from the place `first` on."""
+    gathered = (slices.where(F.col("slice") > first - _SLICE_LENGTH) if first else slices).toArrow().sort_by("part")
+    total = np.zeros(length, dtype)
+    for start, values in zip(gathered["slice"].to_pylist(), gathered["values"]):
+        piece = np.frombuffer(values.as_buffer(), dtype)
+        total[start : start + len(piece)] += piece
+    return total[first:]
+
+
+def sum_into_slices(
+    table: DataFrame, parts: int, summarize: Summarizer, length: int, dtype: type, unsummed_bytes: int = 0
+) -> DataFrame:
+    """Cut the vector that `summarize` makes of each of the table's `parts` into slices, and add them in a tree.
+
+    That stops early once the remaining parts have no more than `unsummed_bytes`.
     """
-    # As raw bytes a slice is copied in one piece; a list would be converted value by value.
-    schema = "slice bigint, part int, values binary"
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.broadcast_to(np.asarray(summarize(batches), dtype).ravel(), length)
-        for starts in batched(range(0, length, _SLICE_LENGTH), _SLICES_PER_BATCH):
-            part = np.full(len(starts), TaskContext.get().partitionId(), np.int32)
-            values = [vector[start : start + _SLICE_LENGTH].tobytes() for start in starts]
-            yield pa.record_batch({"slice": starts, "part": part, "values": values})
+        return _slice_batches(vector, TaskContext.get().partitionId())
 
-    partials, parts = table.mapInArrow(sliced, schema), table.rdd.getNumPartitions()
-    while parts > 1 and parts * length * np.dtype(dtype).itemsize > MAX_GATHERED_BYTES:
+    partials = table.mapInArrow(sliced, _SLICES)
+    while parts > 1 and parts * length * np.dtype(dtype).itemsize > unsummed_bytes:
         grouped = partials.withColumn("next_part", F.expr(f"int(part DIV {PARTIALS_PER_GROUP})"))
-        partials = grouped.groupBy("slice", "next_part").applyInArrow(lambda group: _add_slices(group, dtype), schema)
+        partials = grouped.groupBy("slice", "next_part").applyInArrow(lambda group: _add_slices(group, dtype), _SLICES)
         parts = math.ceil(parts / PARTIALS_PER_GROUP)
-    gathered = partials.toArrow().sort_by("part")
-    total = np.zeros(length, dtype)
-    for start, values in zip(gathered["slice"].to_pylist(), gathered["values"]):
-        total[start : start + _SLICE_LENGTH] += np.frombuffer(values.as_buffer(), dtype)
-    return total
+    return partials
+
+
+def sum_over_partitions(table: DataFrame, summarize: Summarizer, length: int, dtype: type = np.float64) -> np.ndarray:
+    """Add up the vector of `length` values that `summarize` makes of each partition's batches.
+
+    When the partial vectors are too large to gather, they are cut into slices that are summed in a tree
+    across the cluster, and only the total comes back. Partitions are added in order, so reruns agree.
+    """
+    slices = sum_into_slices(table, table.rdd.getNumPartitions(), summarize, length, dtype, MAX_GATHERED_BYTES)
+    return gather_slices(slices, length, dtype)
