@@ -62,7 +62,8 @@ def count_phrases(
     with workspace(spark) as work, shuffles_released(spark), merging_in_place(spark):
         tallies = _tally_words(texts, min_count)
         levels, keys = [_frequent_words(tallies)], ["lang", "word"]
-        candidates = _word_occurrences(texts.repartition(shards, "doc"))
+        # Pieces are numbered as they come, so the texts must come in the same order whenever they are read.
+        candidates = _word_occurrences(texts.repartition(shards, "doc").sortWithinPartitions(*texts.columns))
         while len(levels) < max_words and levels[-1].rows:
             relation = SortedTable(work / f"length-{len(levels)}", _OCCURRENCES, "doc", shards)
             occurrences = _keep_frequent(candidates, levels[-1], keys, broadcast_bytes)
