@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from cytobin.config import DEFAULTS
+from cytobin.plans.clustering import cluster_vectors
 from cytobin.plans.neighborhoods import Neighborhoods, communities_of
 from cytobin.queries import clusters, counts, embeddings, latent, methylation
 from cytobin.queries.sql import statement
@@ -114,6 +115,14 @@ def test_consensus_clusters_recover_cell_types(query, result, label_of):
     assert_numbered_by_size(cells, "cluster", "c")
 
 
+def test_consensus_clusters_by_forest_recover_cell_types(spark, medium_dir, out, label_of):
+    settings = DEFAULTS.override({"clusters.classifier": "forest", "clusters.repeats": 50})
+    cells = cluster_vectors(embeddings.embedded_cells(spark, medium_dir), "uncorrected", out, settings).toPandas()
+    assert brute_force.adjusted_rand(cells.cluster.tolist(), label_of(cells.cell_id)) >= 0.25
+    assert cells.probability.between(0, 1, inclusive="right").all()
+    assert_numbered_by_size(cells, "cluster", "c")
+
+
 def test_clustered_cells_are_the_whitelisted_ones_with_weights(result, medium_dir):
     calls = run_sql(f"FROM site_calls SEMI JOIN ({statement('qc_whitelist')}) USING (cell_id)", medium_dir)
     weights = run_sql(statement("tfidf_weights"), medium_dir, site_calls=calls)

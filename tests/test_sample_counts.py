@@ -79,6 +79,7 @@ def test_an_update_counts_only_the_affected_samples_and_equals_a_new_publication
     reads = store.by_condition(frame(SHEET, []))
     assert rows_of(reads["other"]) == rows_of(publish_counts(changed, out / "new").of_samples(*SAMPLES, "IR01"))
     assert scanned_folders(reads["other"]) == 7
+    assert update_counts(changed, out / "updated").folder.read_json("summary.json")["samples_counted"] == 0
     with pytest.raises(StoreConflictError, match="context"):
         update_counts(study, out / "updated", DEFAULTS.override({"counts.context": "CHN"}))
 
