@@ -27,7 +27,10 @@ _class_loaders: WeakKeyDictionary[SparkSession, object] = WeakKeyDictionary()
 
 
 def list_folders(folders: DataFrame) -> DataFrame:
-    """The entries of each folder at a `location`, empty and hidden ones included, as in `ENTRY_SCHEMA`."""
+    """The entries of each folder at a `location`, empty and hidden ones included, as in `ENTRY_SCHEMA`.
+
+    A folder that has gone meanwhile has none.
+    """
     return _run("ListFolder", folders.select("location"), ENTRY_SCHEMA)
 
 

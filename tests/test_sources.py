@@ -12,7 +12,7 @@ from cytobin.operators.catalogs import catalog_site_files
 from cytobin.operators.regions import index_regions, tile_chromosomes
 from cytobin.plans.discovery import INVENTORY, discover_files
 from cytobin.plans.ingest import ingest_sites
-from cytobin.sources.file_tasks import read_blocks, rename_files
+from cytobin.sources.file_tasks import list_folders, read_blocks, rename_files
 from cytobin.sources.raw_files import list_files, walk_files
 from cytobin.sources.study import Study
 from tests.comparison import assert_same_rows, rows_of
@@ -122,6 +122,7 @@ def test_tasks_rename_and_read_files_that_spark_itself_would_skip(spark, frame,
         rename_files(frame("location string, target string", [(f"{remote}/_hidden", f"{remote}/taken")]))
     blocks = rows_of(read_blocks(walk_files(spark, remote), block_bytes=4), "size_bytes", "offset", "data")
     assert blocks == [(1, 0, b"x"), (10, 0, b"0123"), (10, 4, b"4567"), (10, 8, b"89")]
+    assert list_folders(frame("location string", [(f"{remote}/gone",)])).isEmpty()
 
 
 def test_an_emptied_site_file_loses_its_stored_rows_and_an_absent_one_keeps_them(spark, tmp_path, out):
