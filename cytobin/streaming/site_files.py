@@ -21,8 +21,8 @@ from cytobin.operators.matrix import sparse_rows
 from cytobin.operators.regions import Regions, index_regions
 from cytobin.operators.site_files import parse_site_lines
 from cytobin.plans.count_matrix import Axes, CountMatrix, guard_store, matrix_of, region_manifest
-from cytobin.scaling.keys import flag_repeats, repeated_keys
-from cytobin.scaling.lineage import measure
+from cytobin.scaling.keys import repeated_keys
+from cytobin.scaling.lineage import materialize, measure
 from cytobin.sources.folders import Folder, workspace
 from cytobin.sources.raw_files import SPLIT_COLUMNS, list_files, number_splits
 from cytobin.sources.study import Study
@@ -46,7 +46,8 @@ class Landing:
     """A `folder` in or below which site files arrive, each whole, as by a rename.
 
     Files with another ending than `.allc.tsv` or `.allc.tsv.gz`, and paths with a part that starts with `.` or
-    `_`, are ignored. A file goes by its path from the folder on, or by what `naming` makes of that.
+    `_`, are ignored. A file goes by its path from the folder on, or by what `naming` makes of that. A gzip file
+    that is cut off stops the job rather than count in part; put a sound copy in its place and start again.
     """
 
     folder: str
@@ -98,9 +99,9 @@ def follow_site_files(
 
     def read() -> DataFrame:
         files = stored_table(out, "files").select("file_path", "cell_id").union(landing.present(study.spark))
-        shared = measure(flag_repeats(files.distinct(), "cell_id").where("repeated").drop("cell_id"))
-        marked = stored_table(out, "counts").join(shared.lookup(), "file_path", "left")
-        return marked.selectExpr("* EXCEPT (repeated)", "repeated IS NOT NULL AS ambiguous")
+        shared, counts = measure(_shared_cells(files)), stored_table(out, "counts")
+        marked = counts.join(shared.lookup(), "cell_id", "left")
+        return marked.selectExpr(*counts.columns, "ambiguous IS NOT NULL AS ambiguous")
 
     writer = landing.lines(study.spark).writeStream.foreachBatch(take_in)
     return RunningJob([start(writer, out / "progress", interval)], read)
@@ -151,15 +152,21 @@ def _new_tables(tally: DataFrame, landing: Landing, out: Folder) -> dict[str, Da
     return {
         "counts": rows.where("cov > 0").selectExpr(*sums).sortWithinPartitions("file_path", "feature_index"),
         "quarantine": rows.where("reason IS NOT NULL").selectExpr(*faults),
-        "files": rows.groupBy("file_path", "cell_id").agg(*totals),
+        "files": materialize(rows.groupBy("file_path", "cell_id").agg(*totals)),
     }
 
 
+def _shared_cells(files: DataFrame) -> DataFrame:
+    """Each `cell_id` that has more than one `file_path`, marked `ambiguous`."""
+    return files.groupBy("cell_id").agg(F.expr("min(file_path) < max(file_path) AS ambiguous")).where("ambiguous")
+
+
 def _add_part(tables: dict[str, DataFrame], out: Folder, compact: bool) -> None:
     """Publish the tables together. A part that is to `compact` the store takes over all earlier rows too."""
     arrived = tables["files"].select("cell_id", "file_path")
     earlier = stored_table(out, "files").join(arrived, "cell_id", "left_semi").select(arrived.columns)
-    shared = flag_repeats(arrived.union(earlier), "cell_id").where("repeated").drop("repeated")
+    related = materialize(arrived.union(earlier))
+    shared = related.join(_shared_cells(related), "cell_id", "left_semi")
     if compact:
         tables = {name: table.union(stored_table(out, name)) for name, table in tables.items()}
     with (out / "rows").publish(addition=not compact) as part:
