@@ -12,6 +12,7 @@ from cytobin.plans.stages import STAGES, run_stages
 from cytobin.plans.upstream import load_staged_calls, prepare_study
 from cytobin.queries import counts
 from cytobin.queries.sql import statement
+from cytobin.sources.delimited import read_export
 from cytobin.sources.folders import Folder
 from cytobin.sources.study import Study
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -128,6 +129,25 @@ def test_watched_files_become_vectors_and_published_counts_serve_a_condition(spa
     assert_same_rows(exported, run_sql(expected, small_dir))
 
 
+def test_checking_discovering_and_labelling_from_the_command_line(spark, small_dir, raw_sources, out, capsys):
+    def run(job: str, *options: str) -> int:
+        return main([job, *options, f"--data={small_dir}", f"--out={out.path}/{job}"])
+
+    assert run("build") == 0 and run("check", "--strict", f"--matrix={out.path}/build") == 1
+    rules = (out / "check").latest().read_json("report.json")["rules"]
+    assert {rule["violations"] for rule in rules if rule["subject"].startswith("matrix")} == {0}
+    assert "rules are broken" in capsys.readouterr().err
+
+    assert run("discover", f"--table=file_listing={raw_sources['file_listing']}") == 0
+    totals = read_export(spark, ((out / "discover").latest() / "totals.tsv").path)
+    assert rows_of(totals, "kind", "files") == [("coverage", "1"), ("index", "3"), ("raw_site", "3")]
+
+    assert run("vote", "--set=clusters.trees=4") == 0
+    votes = (out / "vote").latest() / "votes"
+    assert run("name-clusters", f"--clusters={votes.path}", "--column=predicted") == 0
+    assert (out / "name-clusters").latest().read("cells").count() == spark.read.parquet(votes.path).count()
+
+
 def test_a_missing_input_is_named(spark, tmp_path, out, capsys):
     assert main(["qc", f"--data={tmp_path}", f"--out={out.path}"]) == 1
     assert "site_calls can't be read" in capsys.readouterr().err
