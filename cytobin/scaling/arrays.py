@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from itertools import batched
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytobin.scaling.lineage import materialize
+from cytobin.scaling.preferences import shuffles_released
 
 # Only model state is shared, never data. Its size depends on the genome and on settings.
 MAX_SHARED_BYTES = 2**30
@@ -153,5 +154,8 @@ def sum_over_partitions(table: DataFrame, summarize: Summarizer, length: int, dt
     When the partial vectors are too large to gather, they are cut into slices that are summed in a tree
     across the cluster, and only the total comes back. Partitions are added in order, so reruns agree.
     """
-    slices = sum_into_slices(table, table.rdd.getNumPartitions(), summarize, length, dtype, MAX_GATHERED_BYTES)
-    return gather_slices(slices, length, dtype)
+    parts = table.rdd.getNumPartitions()
+    # An iterative job would otherwise pile up the shuffles of all its passes.
+    is_shuffled = parts * length * np.dtype(dtype).itemsize > MAX_GATHERED_BYTES
+    with shuffles_released(table.sparkSession) if is_shuffled else nullcontext():
+        return gather_slices(sum_into_slices(table, parts, summarize, length, dtype, MAX_GATHERED_BYTES), length, dtype)
