@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytobin.llm.corpus import TEXT
-from cytobin.llm.storage import PARQUET_OPTIONS, merging_in_place, shuffles_released
+from cytobin.llm.storage import PARQUET_OPTIONS, merging_in_place
 from cytobin.scaling.keys import number_rows
 from cytobin.scaling.lineage import MAX_BROADCAST_BYTES, Measured, materialize, measure
+from cytobin.scaling.preferences import shuffles_released
 from cytobin.sources.folders import workspace
 from cytobin.sources.sorted_tables import SortedTable, allowed_shards
 

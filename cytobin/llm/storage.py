@@ -1,52 +1,23 @@
 """Intermediate tables in the session's shared folder, where they survive the loss of an executor."""
 
-import threading
 import uuid
-from collections import Counter
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytobin.scaling.preferences import preferring, shuffles_released
 from cytobin.sources.folders import Folder, scratch_folder
 
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
 
-_settings_lock = threading.Lock()
-_setting_users: Counter[tuple[SparkSession, str]] = Counter()
-
-
-@contextmanager
-def _preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Use this value inside the block, unless the session has chosen one of its own."""
-    key = spark, setting
-    with _settings_lock:
-        borrowed = key in _setting_users or spark.conf.get(setting, None) is None
-        if borrowed:
-            _setting_users[key] += 1
-            spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        with _settings_lock:
-            if borrowed:
-                _setting_users[key] -= 1
-                if not _setting_users[key]:
-                    del _setting_users[key]
-                    spark.conf.unset(setting)
-
-
-def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let Spark free the shuffle files of each write in the block as it ends, not at a later garbage collection."""
-    return _preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-
 
 @contextmanager
 def merging_in_place(spark: SparkSession) -> Iterator[None]:
     """Let joins of `SortedTable`s in the block use their stored order, also on more keys than the bucket's."""
     with (
-        _preferring(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
-        _preferring(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
+        preferring(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+        preferring(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true"),
     ):
         yield
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from cytobin.errors import StoreConflictError
 from cytobin.llm.corpus import DOC_KEY, Columns, map_chunks
 from cytobin.llm.passages import MAX_PASSAGE_BYTES, PassageLength
-from cytobin.llm.storage import PARQUET_OPTIONS, shuffles_released, store
+from cytobin.llm.storage import PARQUET_OPTIONS, store
 from cytobin.llm.words import GOLDEN, every_window, run_starts
+from cytobin.scaling.preferences import shuffles_released
 from cytobin.sources.folders import Folder, workspace
 from cytobin.sources.sorted_tables import SortedTable
 
