@@ -31,6 +31,9 @@ _NONE = -1
 # Follows each word's bytes, and begins no label.
 _WORD_END = 256
 
+# However few words take a step together, it costs about as much as this many steps of one word alone.
+_JOINT_STEP_COST = 24
+
 
 @dataclass(frozen=True)
 class TokenAutomaton:
@@ -86,6 +89,7 @@ class TokenAutomaton:
 
         All words step through the tables together. Each tries the arcs that fit its next bytes, longest first,
         and takes back its last step where none is left. Only one path leads to a place, so it is left only once.
+        The few words that outlast all others take their remaining steps one by one.
         """
         data, bounds = flat_bytes(words)
         symbols, starts = np.insert(data.astype(np.int16), bounds[1:], _WORD_END), bounds + np.arange(len(bounds))
@@ -93,7 +97,7 @@ class TokenAutomaton:
         arrived_by = np.full(len(symbols), _NONE, np.int32)
         place = starts[:-1][np.diff(bounds) > 0]
         tried = longest[place]
-        while len(place):
+        while len(place) > _JOINT_STEP_COST:
             previous, stuck = arrived_by[place], tried == _NONE
             moves = self.has_arc(previous, tried) & ~stuck
             arrived_by[place[stuck]] = _NONE
@@ -102,6 +106,8 @@ class TokenAutomaton:
             arrived_by[place[moves]] = tried[moves]
             unfinished = symbols[place] != _WORD_END
             place, tried = place[unfinished], np.where(moves, longest[place], self.shorter[tried])[unfinished]
+        for reached, token in zip(place.tolist(), tried.tolist()):
+            self._finish_word(reached, token, *map(memoryview, (longest, length, arrived_by)))
         ends = np.flatnonzero(arrived_by != _NONE)
         return arrived_by[ends], np.searchsorted(ends, starts)
 
@@ -112,6 +118,22 @@ class TokenAutomaton:
         places = np.repeat(self.label_bounds[tokens], lengths) + places_within(lengths)
         return self.label_bytes[places], np.append(0, np.cumsum(lengths))
 
+    def _finish_word(
+        self, place: int, tried: int, longest: memoryview, length: memoryview, arrived_by: memoryview
+    ) -> None:
+        """Step one word from `place` to its end, beginning with the arc for `tried`, and note its path."""
+        target, column, closed, shorter = map(memoryview, (self.target, self.column, self.closed, self.shorter))
+        while longest[place] != _NONE:
+            previous = arrived_by[place]
+            if tried == _NONE:
+                arrived_by[place] = _NONE
+                place, tried = place - length[previous], shorter[previous]
+            elif bisect_right(closed, target[previous] + column[tried]) % 2:
+                tried = shorter[tried]
+            else:
+                place += length[tried]
+                arrived_by[place], tried = tried, longest[place]
+
     def _longest_labels(self, symbols: np.ndarray) -> np.ndarray:
         """For each place, the longest token whose bytes start there."""
         reached = np.zeros(len(symbols), np.int32)

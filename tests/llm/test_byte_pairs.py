@@ -61,6 +61,7 @@ def test_the_automaton_of_random_merges_accepts_and_finds_just_their_encodings(s
     words = [bytes(word) for size in range(10) for word in itertools.product(b"ab", repeat=size)]
     ids, bounds = automaton.encode(pa.array(words))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [merge_in_turn(word, merges) for word in words]
+    assert all(automaton.encode(pa.array([word]))[0].tolist() == merge_in_turn(word, merges) for word in words)
     reachable = [token for token in tokens if merge_in_turn(labels[token], merges) == [token]]
     pairs = list(itertools.product(reachable, repeat=2))
     stays = [merge_in_turn(labels[left] + labels[right], merges) == [left, right] for left, right in pairs]
@@ -78,6 +79,12 @@ def test_ids_and_texts_equal_the_librarys_on_odd_rows(frame, codec, library):
     assert rows_of(found) == sorted(((row[0], len(ids), packed(ids), row[1] or "") for row, ids in expected), key=repr)
 
 
+def test_words_of_a_million_bytes_are_encoded_whole(frame, codec, library):
+    texts = ["".join(random.Random(2).choices("ACGT", k=10**6)), " " * 10**6, "語" * 333_334]
+    found = dict(rows_of(encode_documents(frame(DOCS, enumerate(texts)), codec), "doc_id", "ids"))
+    assert found == dict(enumerate(map(packed, library_ids(library, texts))))
+
+
 def test_the_characters_of_all_scripts_split_as_in_the_library(frame, codec, library):
     points = itertools.chain(range(0xD800), range(0xE000, 0x33500))
     texts = ["".join(f"{chr(point)}'s" for point in stretch) for stretch in itertools.batched(points, 2000)]
