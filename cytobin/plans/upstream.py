@@ -13,11 +13,11 @@ from cytobin.plans.staging import MANIFEST_SCHEMA, stage_inputs
 from cytobin.plans.whitelist import build_whitelist
 from cytobin.scaling.keys import in_parts
 from cytobin.sources.folders import Folder
-from cytobin.sources.raw_files import read_lines
+from cytobin.sources.raw_files import read_lines, with_locations
 from cytobin.sources.study import Study
 
-# Spark plans a scan from a list of paths, so files are handed to it in lists of at most this length.
-FILES_PER_SCAN = 100_000
+# Loading saves its progress after this many files.
+FILES_PER_PART = 100_000
 
 # How a raw file looked when it was last loaded.
 _STAMP = ("cell_id", "size_bytes", "modified_at")
@@ -52,10 +52,8 @@ def load_staged_calls(study: Study, files: DataFrame, out: Folder, settings: Set
         # A rejected coverage file isn't finished, so it is judged again.
         unchanged = unchanged.join(converted_cells(out), "cell_id", "left_semi")
     stamped = staged.join(study["file_listing"], "file_path").select("file_path", *_STAMP)
-    for part in in_parts(stamped.join(unchanged, list(_STAMP), "left_anti"), "cell_id", FILES_PER_SCAN):
-        paths = [study.raw_root.rstrip("/") + path for (path,) in part.table.select("file_path").collect()]
-        lines = read_lines(study.spark, paths, study.raw_root)
-        renamed = lines.join(part.lookup(), "file_path").select(staged_path, "line_no", "line_text")
+    for part in in_parts(stamped.join(unchanged, list(_STAMP), "left_anti"), "cell_id", FILES_PER_PART):
+        renamed = read_lines(with_locations(part.table, study.raw_root).select("location", "size_bytes", staged_path))
         if from_sites:
             ingest_sites(study.replace(site_lines=renamed), out, settings, part.table.select(staged_path))
         else:

@@ -1,7 +1,7 @@
 """List, read and rename files in tasks, on any file system that the session can reach.
 
 Only the JVM has the session's Hadoop client, with its mount tables and credentials, and Spark's own readers
-gather their listing in one place and skip empty and hidden files. So these three steps are small Java
+gather their listing in one place and skip empty and hidden files. So these steps are small Java
 functions, in `FileTask.java`. The compiler that ships with Spark builds them once per session: nothing has to
 be installed. A `location` is a path as Hadoop prints it, with its scheme and without percent escapes.
 """
@@ -39,6 +39,18 @@ def read_blocks(listed: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return _run("ReadBlocks", listed.select("location", "size_bytes", F.lit(block_bytes)), BLOCK_SCHEMA)
 
 
+def read_pieces(pieces: DataFrame) -> DataFrame:
+    """The lines in `length` bytes from `start` of each file at a `location`, each with its `place` from 1.
+
+    They keep their row's `file_path` and `piece`. Adjoining pieces neither share nor lose a line. A file that can
+    only be unpacked from its beginning, such as a gzip file, comes whole with its first piece.
+    """
+    named = pieces.selectExpr("location", "start", "length", "binary(file_path) AS file_path", "piece")
+    # As bytes, texts are copied without being decoded and encoded again.
+    lines = _run("ReadLines", named, "file_path binary, piece bigint, place bigint, line_text binary")
+    return lines.withColumns({name: F.col(name).cast("string") for name in ("file_path", "line_text")})
+
+
 def rename_files(moves: DataFrame) -> int:
     """Give each file at a `location` its new `target`, which must be free, and return how many there were."""
     return _run("Rename", moves.select("location", "target"), "location string, target string").count()

@@ -5,6 +5,7 @@ base's subfolders act as the study's data roots wherever it is mounted.
 """
 
 import logging
+import math
 import re
 from functools import reduce
 
@@ -15,10 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cytobin.errors import CytobinError
-from cytobin.functions.paths import COVERAGE_ENDINGS, INDEX_ENDING, has_ending
+from cytobin.functions.paths import COVERAGE_ENDINGS, INDEX_ENDING, SITE_ENDINGS, folder_of, has_ending, is_hidden
 from cytobin.functions.text import extract
+from cytobin.scaling.keys import number_rows
 from cytobin.scaling.lineage import measure
-from cytobin.sources.file_tasks import ENTRY_SCHEMA, list_folders
+from cytobin.sources.file_tasks import ENTRY_SCHEMA, list_folders, read_pieces
 from cytobin.sources.folders import Folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -31,16 +33,19 @@ SPLIT_COLUMNS = ("_metadata.file_path AS uri", "_metadata.file_block_start AS sp
 # Listing mostly waits, and folders differ in size, so each core gets a few tasks.
 _LISTING_TASKS_PER_CORE = 2
 
+# What tools leave beside the data: markers such as `_SUCCESS`, and copies that are still being written.
+_MARKER_OR_DRAFT = r"(?:/[._][^/]*|\._COPYING_)\z"
 
-def _prefix(spark: SparkSession, base: str | None) -> str:
-    return Folder(spark, base).absolute_path().rstrip("/") if base else ""
+
+def _from_base(spark: SparkSession, path: Column | str, base: str | None) -> Column:
+    prefix = Folder(spark, base).absolute_path().rstrip("/") if base else ""
+    return F.regexp_replace(path, rf"\A{re.escape(prefix)}/", "/")
 
 
 def _decoded_path(spark: SparkSession, uri: str, base: str | None = None) -> Column:
     """The plain path of a file URI: no scheme, no host, no percent escapes and no `base`."""
     path = F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, rf"\A{re.escape(_prefix(spark, base))}/", "/")
+    return _from_base(spark, F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), base)
 
 
 def _matches(pattern: Folder) -> DataFrame:
@@ -75,11 +80,17 @@ def walk_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """List `file_path`, `size_bytes` and `modified_at` of all files below a folder, without opening any."""
-    from_base = F.regexp_replace("file_path", rf"\A{re.escape(_prefix(spark, base))}/", "/").alias("file_path")
+    from_base = _from_base(spark, "file_path", base).alias("file_path")
     modified_at = F.timestamp_millis("modified_ms").alias("modified_at")
     return walk_files(spark, folder).select(from_base, "size_bytes", modified_at)
 
 
+def with_locations(listing: DataFrame, base: str) -> DataFrame:
+    """Add the `location` at which tasks can open each `file_path` that was listed from `base` on."""
+    files, top = Folder(listing.sparkSession, base).locate()
+    return listing.withColumn("location", F.concat(F.lit(files.makeQualified(top).toString().rstrip("/")), "file_path"))
+
+
 def number_splits(rows: DataFrame, lines: str, last_place: str, base: str | None) -> DataFrame:
     """For each `uri` and `split_start`: the `file_path`, and the `shift` from a line's place to its number from 1.
 
@@ -94,42 +105,62 @@ def number_splits(rows: DataFrame, lines: str, last_place: str, base: str | None
     )
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], base: str | None, wanted: str = "true") -> DataFrame:
-    """Read the `wanted` plain and gzip files in or below `paths` as `file_path`, `line_no` from 1, and `line_text`.
+def read_lines(files: DataFrame) -> DataFrame:
+    """Read a table of plain and gzip files, whatever their names, as `file_path`, `line_no` from 1, and `line_text`.
 
-    Blank lines are kept, because they are faults. Lines are numbered without a shuffle: each file
-    split numbers its own and is shifted by the line counts of the splits before it. The text is
-    unpacked once into Parquet, which also lets later steps split a large gzip file.
+    `files` has each one's `location`, `size_bytes` and `file_path`, and never leaves the cluster. Plain files are
+    cut into pieces of `spark.sql.files.maxPartitionBytes`, which are dealt to tasks by size. Lines are numbered
+    without a shuffle: each piece numbers its own and is shifted by the line counts of those before it. Blank
+    lines are kept, because they are faults. The text is unpacked once into Parquet, which also lets later steps
+    split a large gzip file. A gzip file that is cut off is an error that names it.
     """
-    text = spark.read.text(paths, recursiveFileLookup=True).where(wanted)
-    placed = text.selectExpr(*SPLIT_COLUMNS, "monotonically_increasing_id() AS place", "value AS line_text")
-    lines = scratch_folder(spark, "unpacked").write("lines", placed)
-    splits = measure(number_splits(lines, "count(*)", "max(place)", base))
-    numbered = lines.join(splits.lookup(), ["uri", "split_start"])
-    return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
-
-
-def _read_folder(spark: SparkSession, folder: str, base: str | None, wanted: str) -> DataFrame:
-    """Like `read_lines`, and report every file but an index that gave no line."""
-    lines = read_lines(spark, folder, base, wanted)
-    listed = list_files(spark, folder, base).where(~has_ending("file_path", INDEX_ENDING))
+    spark, limits = files.sparkSession, files.sparkSession._jsparkSession.sessionState().conf()
+    step, open_cost = limits.filesMaxPartitionBytes(), limits.filesOpenCostInBytes()
+    cut = files.where("size_bytes > 0").withColumn("start", F.expr(f"explode(sequence(0, size_bytes - 1, {step}))"))
+    sized = cut.selectExpr("location", "file_path", "start", f"least(size_bytes - start, {step}) AS length")
+    work = f"coalesce(sum(length + {open_cost}), 0)"
+    pieces = number_rows(sized, [F.desc("length"), "start", "location"], "piece", work=work)
+    wanted_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pieces.totals["work"] / step))
+    tasks = max(1, min(pieces.rows, wanted_tasks))
+    dealt = pieces.table.repartitionById(tasks, F.expr(f"int(piece % {tasks})"))
+    lines = scratch_folder(spark, "unpacked").write("lines", read_pieces(dealt))
+
+    # Only the later pieces of plain files are shifted, so this table stays small for any number of files.
+    counted = lines.groupBy("piece").count().join(pieces.lookup(), "piece")
+    shift = "sum(count) OVER (PARTITION BY location ORDER BY start) - count AS shift"
+    shifts = measure(counted.selectExpr("piece", shift).where("shift > 0"))
+    numbered = lines.join(shifts.lookup(), "piece", "left")
+    return numbered.selectExpr("file_path", "place + coalesce(shift, 0) AS line_no", "line_text")
+
+
+def _read_folder(spark: SparkSession, folder: str, base: str | None, wanted: Column) -> DataFrame:
+    """The lines of the `wanted` files outside hidden subfolders. Every file but an index that gave none is reported."""
+    depth = Folder(spark, folder).absolute_path().rstrip("/").count("/")
+    subfolder = folder_of(F.regexp_replace("file_path", rf"\A(?:/[^/]*){{{depth}}}", ""))
+    listed = (
+        walk_files(spark, folder)
+        .where(~has_ending("file_path", INDEX_ENDING))
+        .withColumns({"wanted": wanted & ~is_hidden(subfolder), "file_path": _from_base(spark, "file_path", base)})
+    )
+    lines = read_lines(listed.where("wanted"))
+    silent = listed.select("file_path", "size_bytes").join(lines.select("file_path").distinct(), "file_path", "anti")
     report = scratch_folder(spark, "unread")
-    unread = report.write("files.tsv", listed.join(lines.select("file_path").distinct(), "file_path", "left_anti"))
+    unread = report.write("files.tsv", silent)
     if examples := [file.file_path for file in unread.orderBy("file_path").take(5)]:
-        message = "%d files are empty, hidden or of another kind, such as %s; all are listed in %s"
+        message = "%d files are empty, in hidden folders or of another kind, such as %s; all are listed in %s"
         log.warning(message, unread.count(), ", ".join(examples), report.path)
     return lines
 
 
 def read_site_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """The lines of all files below a folder, whatever their ending, except those of indexes."""
-    return _read_folder(spark, folder, base, f"NOT endswith(_metadata.file_name, '{INDEX_ENDING}')")
+    """The lines of all site files below a folder, and of all other files but indexes, markers and drafts."""
+    wanted = has_ending("file_path", *SITE_ENDINGS) | ~F.col("file_path").rlike(_MARKER_OR_DRAFT)
+    return _read_folder(spark, folder, base, wanted)
 
 
 def read_coverage_lines(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """The lines of all coverage files below a folder."""
-    wanted = " OR ".join(f"endswith(_metadata.file_name, '{ending}')" for ending in COVERAGE_ENDINGS)
-    return _read_folder(spark, folder, base, wanted)
+    return _read_folder(spark, folder, base, has_ending("file_path", *COVERAGE_ENDINGS))
 
 
 def read_chrom_sizes(spark: SparkSession, path: str) -> DataFrame:

@@ -12,8 +12,9 @@ from cytobin.operators.catalogs import catalog_site_files
 from cytobin.operators.regions import index_regions, tile_chromosomes
 from cytobin.plans.discovery import INVENTORY, discover_files
 from cytobin.plans.ingest import ingest_sites
+from cytobin.scaling.preferences import preferring
 from cytobin.sources.file_tasks import list_folders, read_blocks, rename_files
-from cytobin.sources.raw_files import list_files, walk_files
+from cytobin.sources.raw_files import list_files, read_lines, walk_files, with_locations
 from cytobin.sources.study import Study
 from tests.comparison import assert_same_rows, rows_of
 
@@ -45,6 +46,26 @@ def test_lines_are_numbered_across_splits_and_blank_ones_are_kept(spark, tmp_pat
     assert sorted(found) == [(f"/{name}", no, text) for name in names for no, text in enumerate(lines, start=1)]
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7])
+def test_a_table_of_remote_files_is_read_whole_wherever_its_pieces_end(spark, tmp_path, piece_bytes):
+    names, lines = ["[0]/{a,b}*.tsv", "_b.tsv.gz"], ["γδ", "", "longer than a piece", "x", "", "end"]
+    texts = {**dict.fromkeys(names, "γδ\r\n\r\nlonger than a piece\nx\r\rend"), "empty": "", "bare.gz": ""}
+    remote = mount(spark, Path(write_files(tmp_path, texts)))
+    listed = with_locations(list_files(spark, remote, remote), remote)
+    with preferring(spark, "spark.sql.files.maxPartitionBytes", str(piece_bytes)):
+        found = read_lines(listed)
+    assert rows_of(found) == [(f"/{name}", no, text) for name in names for no, text in enumerate(lines, start=1)]
+    assert read_lines(listed.where("size_bytes = 0")).collect() == []
+
+
+def test_a_cut_off_gzip_file_is_named_instead_of_read_in_part(spark, tmp_path):
+    # Made up for the test: a file whose copying stopped halfway.
+    packed = gzip.compress("\n".join(map(str, range(5000))).encode())
+    (tmp_path / "A.tsv.gz").write_bytes(packed[: len(packed) // 2])
+    with pytest.raises(Py4JJavaError, match="A.tsv.gz can't be read to its end"):
+        read_lines(walk_files(spark, str(tmp_path)))
+
+
 def test_a_real_folder_is_catalogued_without_reading_contents(spark, tmp_path):
     names = ["staged/IR01_A.allc.tsv.gz", "staged/IR01-A.allc.tsv.gz", "staged/IR01_B.allc.tsv", "x/IR01_B.allc.tsv"]
     listing = Study(spark, sources={"file_listing": write_files(tmp_path, dict.fromkeys(names, "x"))})["file_listing"]
@@ -136,10 +157,11 @@ def test_an_emptied_site_file_loses_its_stored_rows_and_an_absent_one_keeps_them
 
 def test_site_files_of_any_ending_are_ingested_and_unread_ones_reported(spark, tmp_path, out, caplog):
     line = "chr1\t5\t+\tCGA\t1\t2"
-    texts = {"IR01_A.allc.tsv.gz": line, "IR01_C.txt": line, "IR01_D.tsv": "", "_IR01_E.tsv": line}
-    sites = ingest_sites(Study(spark, sources={"site_lines": write_files(tmp_path / "in", texts)}), out)
-    assert rows_of(sites, "cell_id", "mc") == [("IR01__A", 1), ("IR01__C", 1)]
-    assert all(part in caplog.text for part in ("2 files", "IR01_D.tsv", "_IR01_E.tsv"))
+    read = dict.fromkeys(["IR01_A.allc.tsv.gz", "IR01_C.txt", "_E.tsv", ".F.tsv.gz"], line)
+    unread = {"IR01_D.tsv": "", **dict.fromkeys(["_SUCCESS", ".G.tsv.x7", "H.tsv._COPYING_", "_temporary/I.tsv"], line)}
+    sites = ingest_sites(Study(spark, sources={"site_lines": write_files(tmp_path / "_in", read | unread)}), out)
+    assert rows_of(sites, "cell_id", "mc") == [(".F", 1), ("IR01__A", 1), ("IR01__C", 1), ("_E", 1)]
+    assert all(part in caplog.text for part in ("5 files", *unread))
 
 
 @pytest.mark.parametrize("name, separator", [("sheet.csv", ","), ("sheet.tsv", "\t"), ("sheet.tab.gz", "\t")])
