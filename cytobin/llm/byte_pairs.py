@@ -5,9 +5,11 @@ Both directions only scan the corpus. The automaton is compiled once, and its si
 
 import json
 import sys
-from collections.abc import Iterator
+from base64 import b64decode
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from tokenizers import Regex, pre_tokenizers
 
 from cytobin.llm.corpus import Columns, chunks, of_text
 from cytobin.llm.presplit import DIGIT, LETTER, OTHER, SPACE, split_words
-from cytobin.llm.token_automaton import TokenAutomaton
+from cytobin.llm.token_automaton import Merge, TokenAutomaton
 from cytobin.llm.tokens import ID_TYPE
 from cytobin.llm.words import flat_bytes, from_flat_bytes
 
@@ -34,10 +36,11 @@ class BytePairCodec:
     added: dict[bytes, int]
 
     @classmethod
-    def load(cls, tokenizer_file: str) -> "BytePairCodec":
+    def load(cls, tokenizer_file: str, extra_tokens: Sequence[str] = ()) -> "BytePairCodec":
         """Compile a byte-level BPE file of the tokenizers library; it is needed only where the job is submitted.
 
-        Truncation and padding are ignored. Other options that would change the ids are refused.
+        Truncation and padding are ignored. Other options that would change the ids are refused. Any
+        `extra_tokens`, such as the sentinels of `Infilling`, are added; new ones take the next free ids.
         """
         with open(tokenizer_file, encoding="utf-8") as file:
             described = json.load(file)
@@ -53,8 +56,27 @@ class BytePairCodec:
         labels = [b""] * (max((vocabulary | added).values()) + 1)
         for spelling, token in (vocabulary | added).items():
             labels[token] = bytes(map(byte_of.get, spelling)) if byte_of.keys() >= set(spelling) else spelling.encode()
-        automaton = TokenAutomaton.compile(labels, [vocabulary[spelling] for spelling in byte_of], merges)
-        return cls(automaton, {content.encode(): token for content, token in added.items()})
+        reserved = {content.encode(): token for content, token in added.items()} | _add_labels(labels, extra_tokens)
+        return cls(TokenAutomaton.compile(labels, [vocabulary[spelling] for spelling in byte_of], merges), reserved)
+
+    @classmethod
+    def load_ranks(cls, rank_file: str, extra_tokens: Sequence[str] = ()) -> "BytePairCodec":
+        """Compile a tiktoken file, which has a token in base 64 and its rank on each line, and no special tokens.
+
+        The file doesn't say how texts are split into words, so its vocabulary must have been trained on those of
+        `split_words`. It is refused unless each token of several bytes is a merge of two with lower ranks.
+        """
+        with open(rank_file, "rb") as file:
+            ranks = {b64decode(label): int(rank) for label, rank in filter(None, map(bytes.split, file))}
+        alphabet = [rank for label, rank in ranks.items() if len(label) == 1]
+        if len(alphabet) < 256:
+            raise ValueError(f"{rank_file} lacks a token for some bytes")
+        labels = [b""] * (max(ranks.values()) + 1)
+        for label, rank in ranks.items():
+            labels[rank] = label
+        merges = [_last_merge(label, ranks) for label in labels if len(label) > 1]
+        reserved = _add_labels(labels, extra_tokens)
+        return cls(TokenAutomaton.compile(labels, alphabet, merges), reserved)
 
 
 def encode_documents(
@@ -118,6 +140,26 @@ def decode_ids(sequences: pa.Array, automaton: TokenAutomaton) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
 
 
+def _add_labels(labels: list[bytes], tokens: Sequence[str]) -> dict[bytes, int]:
+    """Append those of the tokens that are new to the labels, and return the ids of all."""
+    if not all(tokens):
+        raise ValueError("an added token can't be empty")
+    spellings = dict.fromkeys(map(str.encode, tokens))
+    labels += [spelling for spelling in spellings if spelling not in labels]
+    return {spelling: labels.index(spelling) for spelling in spellings}
+
+
+def _last_merge(label: bytes, ranks: dict[bytes, int]) -> Merge:
+    """The merge that makes a token: of the two parts that the merges of lower rank leave of its bytes."""
+    own, parts = ranks[label], [bytes([byte]) for byte in label]
+    while len(parts) > 2:
+        rank, place = min((ranks.get(left + right, own), place) for place, (left, right) in enumerate(pairwise(parts)))
+        if rank >= own:
+            raise ValueError(f"the token {label!r} is no merge of two earlier ones")
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return ranks[parts[0]], ranks[parts[1]], own
+
+
 def _refuse_unsupported(described: dict) -> None:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

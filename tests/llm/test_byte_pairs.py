@@ -1,19 +1,25 @@
 import itertools
 import os
 import random
+from base64 import b64decode, b64encode
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from cytobin.llm import queries
 from cytobin.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from cytobin.llm.infilling import Infilling, rearrange
 from cytobin.llm.token_automaton import TokenAutomaton
 from tests.comparison import rows_of
 from tests.llm.texts import DOCS, ODD_ROWS, with_clashes
 
+# How the vocabularies in the rank files split texts into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def tokenizer_file(name=queries.BYTE_TOKENIZER_NAME):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -98,6 +104,38 @@ def test_added_tokens_can_be_read_as_ordinary_text(frame, codec, library):
     assert found.first().ids == packed(*library_ids(library, ["one <|endoftext|>two"]))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_as_in_tiktoken(frame, name):
+    with open(tokenizer_file(name), "rb") as file:
+        ranks = {b64decode(label): int(rank) for label, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding(name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={"<end>": len(ranks)})
+    draw, labels = random.Random(3), [*ranks, *[b"<end>"] * 500]
+    texts = [b"".join(draw.choices(labels, k=30)).decode(errors="ignore") for _ in range(3000)]
+    rows = [*ODD_ROWS, *enumerate(texts, 100)]
+    codec = BytePairCodec.load_ranks(tokenizer_file(name), ["<end>"])
+    found = rows_of(encode_documents(frame(DOCS, rows), codec, round_trip=True), "doc_id", "ids", "text")
+    expected = [(no, packed(library.encode(text or "", allowed_special="all")), text or "") for no, text in rows]
+    assert found == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("first_byte, message", [(1, "some bytes"), (0, "no merge")])
+def test_rank_files_that_no_merges_explain_are_refused(tmp_path, first_byte, message):
+    labels = [*(bytes([byte]) for byte in range(first_byte, 256)), b"abc"]
+    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (b64encode(label), no) for no, label in enumerate(labels)))
+    with pytest.raises(ValueError, match=message):
+        BytePairCodec.load_ranks(str(tmp_path / "ranks"))
+
+
+def test_the_sentinels_of_rearranged_texts_become_single_tokens(odd_docs, library):
+    extra_tokens = [*Infilling().marks, "<|endoftext|>"]
+    library.add_special_tokens(extra_tokens)
+    examples = rearrange(odd_docs).selectExpr("doc_id", "output AS text")
+    found = encode_documents(examples, BytePairCodec.load(tokenizer_file(), extra_tokens), round_trip=True)
+    expected = [(no, packed(*library_ids(library, [text])), text) for no, text in rows_of(examples)]
+    assert rows_of(found, "doc_id", "ids", "text") == sorted(expected, key=repr)
+    assert any(ids.startswith(packed([50_257])) for _, ids, _ in expected)
+
+
 def test_any_ids_decode_as_in_the_library(frame, codec, library):
     draw = random.Random(1)
     choices = [*range(256), *draw.sample(range(50_256), 100), 50_256, 50_257, 2**32 - 1]
