@@ -35,7 +35,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long repeated passages out wherever they stand, drop texts that this empties, and recount `n_chars`."""
+    """Cut long repeated passages out wherever they stand, drop texts that this empties, and recount `n_chars`.
+
+    Every copy of a passage goes, so whole copies of a long text erase each other unless `deduplicate` comes first.
+    """
     return cut_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
 
 
