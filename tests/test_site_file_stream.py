@@ -1,6 +1,7 @@
 """Raw site files are counted as they land, each once, whatever happens between the runs."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from cytobin.sources.study import SCHEMAS, Study
 from cytobin.streaming import sinks
 from cytobin.streaming.site_files import Landing, follow_site_files, landed_matrix, stored_table
 from tests.comparison import rows_of
+from tests.costs import recorded_stages
 from tests.test_sources import mount, write_files
 
 
@@ -95,3 +97,18 @@ def test_a_store_is_tied_to_its_settings_and_a_strict_run_takes_in_no_faulty_bat
     with pytest.raises(StreamingQueryException, match="/A.allc.tsv 2 bad_value"):
         follow_site_files(study, landing, out, DEFAULTS.override({"strict": True})).finish()
     assert stored_table(out, "files").isEmpty()
+
+
+def test_a_batch_costs_the_driver_neither_a_task_per_file_nor_the_files_stored_so_far(spark, study, tmp_path, out):
+    # Made-up files: many that are already in the store, and a hundred that land now.
+    names = ("md5(string(id)) AS file_path", "md5(string(-id)) AS cell_id")
+    with (out / "rows").publish() as part:
+        part.write("files", spark.range(60_000).selectExpr(*names, "1L AS accepted"))
+    landing = Landing(write_files(tmp_path / "in", {f"IR01_{no}.allc.tsv": line(1, 1, 1) for no in range(100)}))
+    with patch("cytobin.streaming.site_files.guard_store"), recorded_stages(spark) as stages:
+        job = follow_site_files(study, landing, out)
+        assert [query.id for query in spark.streams.active] == [job.queries[0].id]
+        job.queries[0].awaitTermination()
+    assert job.read().count() == 100
+    assert max(stage.numTasks() for stage in stages) <= max(50, 2 * spark.sparkContext.defaultParallelism)
+    assert sum(stage.resultSize() for stage in stages) < 1_500_000
