@@ -7,7 +7,7 @@ from cytobin.config import QcBounds
 from cytobin.functions.calls import context_matches, is_valid_call
 from cytobin.functions.cell_ids import canonical_cell_id, infer_sample_id
 from cytobin.operators.counts import count_bins
-from cytobin.scaling.keys import with_derived
+from cytobin.scaling.keys import spread_keys, with_derived
 from cytobin.scaling.lineage import measure
 
 TOTAL = "TOTAL"
@@ -42,13 +42,15 @@ def qc_verdicts(totals: DataFrame, bounds: QcBounds) -> DataFrame:
     return rated.withColumn("status", F.coalesce(*broken, F.lit("pass")))
 
 
-def covered_stretches(calls: DataFrame) -> DataFrame:
+def covered_stretches(calls: DataFrame, call_count: int = 0) -> DataFrame:
     """Per cell and `stretch` of 64 positions on a `chrom`: a bit mask of the `covered` ones, and their counts.
 
-    The neighbouring sites of a read so become one row, and masks from different calls merge by OR.
+    The neighbouring sites of a read so become one row, and masks from different calls merge by OR. Given the
+    `call_count`, the work is dealt into tasks of bounded size.
     """
     figures = ("bit_or(shiftleft(1L, int(pos % 64))) AS covered", "sum(mc) AS mc", "sum(cov) AS cov")
-    return qc_readings(calls).groupBy("cell_id", "chrom", F.expr("pos DIV 64 AS stretch")).agg(*map(F.expr, figures))
+    readings, key = qc_readings(calls).withColumn("stretch", F.expr("pos DIV 64")), ("cell_id", "chrom", "stretch")
+    return spread_keys(readings, call_count, *key).groupBy(*key).agg(*map(F.expr, figures))
 
 
 def judge_stretches(stretches: DataFrame, bounds: QcBounds) -> DataFrame:

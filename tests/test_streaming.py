@@ -13,6 +13,7 @@ from cytobin.sources.study import SCHEMAS, Study, stream_table
 from cytobin.streaming import calls, files, sinks
 from cytobin.streaming.sinks import UpsertTable
 from tests.comparison import parquet_scans, rows_of
+from tests.costs import recorded_stages
 
 SITES = "/main/7_IR01_Met/sites"
 
@@ -127,3 +128,12 @@ def test_snapshots_bound_the_parts_of_an_upserted_table(frame, out):
     assert rows_of(table.read()) == [("a", None), ("b", 3), ("c", 1)]
     with pytest.raises(StoreConflictError, match="ahead"):
         table.upsert(frame(table.schema, [("d", 1)]), 0)
+
+
+def test_a_larger_batch_of_calls_is_judged_in_more_tasks_and_not_in_larger_ones(follow, spark, out, monkeypatch):
+    monkeypatch.setattr("cytobin.scaling.keys._ROWS_PER_TASK", 200, raising=False)
+    delivery = [call("A", 64 * stretch + 1, 1, 2) for stretch in range(1500)]
+    with recorded_stages(spark) as stages:
+        verdicts = rows_of(follow(calls.follow_cell_qc, "site_calls", [delivery, delivery[:700]]))
+    assert verdicts == [("IR01__A", 1500, 50.0, "too_few_sites")]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 200
