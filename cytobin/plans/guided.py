@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cytobin.config import DEFAULTS, Settings
 from cytobin.errors import refuse_any
-from cytobin.graph.affinities import guide_pairs, parse_target_weights
-from cytobin.graph.blocks import build_block_graph
+from cytobin.graph.affinities import parse_target_weights
 from cytobin.operators.embeddings import check_vectors
 from cytobin.operators.labels import encode_labels, with_labels
 from cytobin.operators.plots import COLOURINGS, colour_points
@@ -78,7 +77,7 @@ def _lay_out(study: Study, settings: Settings, vectors: dict[str, int] | None, n
     summary = {"target_column": options.target_column, **_describe_labels(codes), **cells.totals}
 
     near = Neighborhoods.search(checked.where("usable"), "latent", options.neighbors, settings)
-    graph = build_block_graph(near.space, guide_pairs(near.fuzzy_pairs(options.neighbors), cells.table, weights))
+    graph = near.guided_graph(options.neighbors, cells.table, weights)
     layouts = near.umap(graph, settings, layers=len(weights))
     strengths = {"weight_tag": [weight_tag(weight) for weight in weights], "target_weight": weights}
     layouts = layouts.withColumns({name: F.lit(values)[F.col("layer")] for name, values in strengths.items()})
