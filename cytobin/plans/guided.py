@@ -16,8 +16,9 @@ from cytobin.operators.plots import COLOURINGS, colour_points
 from cytobin.plans.annotations import load_annotator
 from cytobin.plans.neighborhoods import Neighborhoods
 from cytobin.scaling.lineage import Measured, materialize, measure
+from cytobin.scaling.preferences import shuffles_released
 from cytobin.sources.delimited import require_columns
-from cytobin.sources.folders import Folder
+from cytobin.sources.folders import Folder, workspace
 from cytobin.sources.study import Study
 
 # The table with every label's code. A summary names it, and spells out its first rows too.
@@ -76,9 +77,10 @@ def _lay_out(study: Study, settings: Settings, vectors: dict[str, int] | None, n
     codes = measure(cells.table.select("label", "label_code").dropna().distinct())
     summary = {"target_column": options.target_column, **_describe_labels(codes), **cells.totals}
 
-    near = Neighborhoods.search(checked.where("usable"), "latent", options.neighbors, settings)
-    graph = near.guided_graph(options.neighbors, cells.table, weights)
-    layouts = near.umap(graph, settings, layers=len(weights))
+    with shuffles_released(study.spark):
+        with Neighborhoods.for_graphs(checked.where("usable"), "latent", options.neighbors, settings) as near:
+            graph = near.guided_graph(options.neighbors, cells.table, weights)
+        layouts = near.umap(graph, settings, layers=len(weights))
     strengths = {"weight_tag": [weight_tag(weight) for weight in weights], "target_weight": weights}
     layouts = layouts.withColumns({name: F.lit(values)[F.col("layer")] for name, values in strengths.items()})
     usable = cells.table.where("usable").drop("usable", "umap1", "umap2", *strengths)
@@ -113,15 +115,22 @@ def plot_guided_layouts(
     """
     guided = _lay_out(study, settings, vectors, colourings)
     colours = colour_points(guided.cells, colourings, settings.seed, carried=())
-    panels = materialize(
-        guided.layouts.join(colours, "cell_id").selectExpr(
-            *("cell_id", "weight_tag", "colouring", "target_weight", "umap1 AS x", "umap2 AS y"),
-            *("category", "category_code", "color_position", "draw_order"),
-        )
-    )
-    tables = {
-        f"{tag}_{colouring}": panels.where((F.col("weight_tag") == tag) & (F.col("colouring") == colouring))
+    coordinates = (
+        F.max(F.when(F.col("weight_tag") == tag, F.col(axis))).alias(f"{axis}_{tag}")
         for tag in guided.tags
-        for colouring in colourings
-    }
-    return guided.publish(out, tables)
+        for axis in ("umap1", "umap2")
+    )
+    placed = guided.layouts.groupBy("cell_id").agg(*coordinates).join(colours, "cell_id")
+    with workspace(study.spark) as work, shuffles_released(study.spark):
+        # With a folder per colouring and two columns per weight, each table reads only what it shows.
+        points = work.write("points", placed, ["colouring"])
+        tables = {
+            f"{tag}_{colouring}": points.where(F.col("colouring") == colouring).selectExpr(
+                *("cell_id", f"'{tag}' AS weight_tag", "colouring", f"{weight}D AS target_weight"),
+                *(f"umap1_{tag} AS x", f"umap2_{tag} AS y"),
+                *("category", "category_code", "color_position", "draw_order"),
+            )
+            for tag, weight in zip(guided.tags, guided.summary["target_weights"])
+            for colouring in colourings
+        }
+        return guided.publish(out, tables)
